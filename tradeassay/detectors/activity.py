@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeassay.functions.numeric import round_mean
 from tradeassay.operators.zscores import z_outliers
 
 SPIKE_RATIO = 3
@@ -30,7 +31,7 @@ def activity_spikes(ledger: DataFrame, top: int = 100) -> DataFrame:
         .where(F.col("txn_ratio") > SPIKE_RATIO)
         .orderBy(F.desc("txn_ratio"), "vendor_id", "txn_date")
         .limit(top)
-        .withColumns({name: F.round(name, 2) for name in ("daily_volume_usd", *figures)})
+        .withColumns({name: round_mean(F.col(name)) for name in ("daily_volume_usd", *figures)})
     )
 
 

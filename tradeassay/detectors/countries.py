@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeassay.functions.numeric import total
+from tradeassay.functions.numeric import round_mean, total
 from tradeassay.functions.risk import price_deviation_pct, trade_share_flag
 from tradeassay.operators.lookup import Lookup
 from tradeassay.operators.running import running_totals
@@ -22,7 +22,7 @@ def country_summary(ledger: DataFrame) -> DataFrame:
             n_txns.alias("total_txns"),
             F.count_distinct("vendor_id").alias("unique_vendors"),
             F.round(F.sum("total_value_usd") / 1e6, 3).alias("total_volume_musd"),
-            F.round(F.avg("total_value_usd"), 2).alias("avg_txn_usd"),
+            round_mean(F.avg("total_value_usd")).alias("avg_txn_usd"),
             F.round(F.max("total_value_usd"), 2).alias("max_txn_usd"),
             n_fraud.alias("fraud_txns"),
             F.round(100 * n_fraud / n_txns, 2).alias("fraud_rate_pct"),

@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SUMMATION_NOISE = 1e-14
 _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 
 
@@ -50,6 +51,15 @@ def round_score(score: Column) -> Column:
     return F.floor(score * 1e4 + 0.5) / 1e4
 
 
+def round_mean(mean: Column) -> Column:
+    """Round a mean of decimal figures to two places, halves away from zero.
+
+    Such a mean often ends on exactly a half, and summing doubles can leave it a hair below,
+    depending on the order of the rows.
+    """
+    return F.round(mean * (1 + _SUMMATION_NOISE), 2)
+
+
 def log_size(amount: str) -> Column:
     """``ln(1 + amount)``, with negative amounts counting as zero."""
     return F.log1p(at_least(F.col(amount), 0))

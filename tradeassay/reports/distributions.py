@@ -81,14 +81,13 @@ def distance_histogram(measured: DataFrame, bins: int = 80) -> DataFrame:
     width = (high - low) / bins
 
     bin_no = F.least(F.floor((F.col("distance") - low) / (high - low) * bins) + 1, F.lit(bins))
-    filled = measured.groupBy(bin_no.alias("id")).agg(
-        F.count("*").alias("n_txns"), F.count_if("is_outlier").alias("n_outliers")
-    )
+    every_bin = measured.sparkSession.range(1, n_rows + 1, numPartitions=1)
     number = F.col("id")
     return (
-        measured.sparkSession.range(1, n_rows + 1, numPartitions=1)
-        .join(filled, "id", "left")
-        .fillna(0)
+        measured.select(bin_no.alias("id"), "is_outlier")
+        .unionByName(every_bin, allowMissingColumns=True)
+        .groupBy("id")
+        .agg(F.count("is_outlier").alias("n_txns"), F.count_if("is_outlier").alias("n_outliers"))
         .select(
             number.cast("int").alias("bin_no"),
             (low + (number - 1) * width).alias("bin_start"),

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeassay.functions.numeric import total
+from tradeassay.functions.numeric import round_mean, total
 from tradeassay.functions.risk import BENFORD_SHARES, leading_digit, risk_tier, severity_band
 from tradeassay.functions.text import month_label
 from tradeassay.policy import ALL_SCORES, COMPOSITE
@@ -123,4 +123,4 @@ def top_vendors(scored: DataFrame, top: int = 50) -> DataFrame:
 
 
 def _mean(score: str) -> Column:
-    return F.round(F.avg(score), 2)
+    return round_mean(F.avg(score))

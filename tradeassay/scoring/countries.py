@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeassay.functions.numeric import at_least, clamp, mean_of_present, round_score
+from tradeassay.functions.numeric import at_least, clamp, mean_of_present, round_mean, round_score
 from tradeassay.functions.risk import severity_band
 from tradeassay.scoring.screening import PROXY_MARK
 
@@ -60,7 +60,7 @@ def indicator_risks(countries: DataFrame, indicators: DataFrame) -> DataFrame:
         countries.where("iso2 IS NOT NULL")
         .join(_side_by_side(indicators, INDICATOR_SCALES), "iso2", "left")
         .select("country", "iso2", *columns)
-        .withColumn("composite_risk", F.coalesce(F.round(mean_risk, 2), F.lit(0.0)))
+        .withColumn("composite_risk", F.coalesce(round_mean(mean_risk), F.lit(0.0)))
         .withColumn("band", band)
     )
 

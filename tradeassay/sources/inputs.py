@@ -67,6 +67,12 @@ class Inputs:
             return no_rows(self.spark, schema)
         raise FileNotFoundError(self.path(name))
 
+    def register_views(self) -> None:
+        """Let ``spark.sql`` query each table that the folder has by its name."""
+        for name in schemas.INPUT_TABLES:
+            if name in self:
+                self[name].createOrReplaceTempView(name)
+
     def _text_path(self, name: str) -> str | None:
         if name not in _TEXT_FORMS:
             return None
