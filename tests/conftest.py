@@ -5,12 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward import write_awkward_folder
 from tradeassay.operators.staging import CHECKPOINT_DIR, scratch_scope
 from tradeassay.session import BROADCAST_BYTES, SLICE_ROWS, build_session, session_settings
 from tradeassay.sinks.store import Store
 
-pytest.register_assert_rewrite("tests.support")
-
 # Limits so low that small tables take the paths meant for huge ones.
 TINY_LIMITS = {
     BROADCAST_BYTES: "0",
@@ -36,6 +35,11 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_folder(tmp_path_factory) -> Path:
+    return write_awkward_folder(tmp_path_factory.mktemp("awkward"))
+
+
 @pytest.fixture(params=["usual limits", "tiny limits"])
 def any_limits(request, spark):
     """Runs a test once as for small tables and once as for huge ones."""

@@ -2,30 +2,17 @@
 
 from __future__ import annotations
 
-import importlib
-import inspect
-
 import pytest
 
-from tests.awkward import awkward_tables, write_awkward_folder
+from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, connect, land, plan_of
+from tradeassay.catalog import ready_made_queries
 from tradeassay.crosscheck import has_crosscheck
 
-PACKAGES = "sources scoring detectors reports learning network plans streaming".split()
-QUERIES = {
-    name: query
-    for module in (importlib.import_module(f"tradeassay.{name}.queries") for name in PACKAGES)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and has_crosscheck(name)
-}
+QUERIES = {name: query for name, query in ready_made_queries().items() if has_crosscheck(name)}
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.fixture(scope="module")
-def awkward_folder(tmp_path_factory):
-    return write_awkward_folder(tmp_path_factory.mktemp("awkward"))
-
-
 @pytest.fixture(scope="module")
 def empty_folder(tmp_path_factory):
     return land(tmp_path_factory.mktemp("empty"), **dict.fromkeys(awkward_tables(), []))

@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from tradeassay.catalog import ready_made_queries
 from tradeassay.operators.staging import scratch_scope
 from tradeassay.plans import (
     alerts,
@@ -53,8 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
 
     def command(name: str, job: Callable[..., Results]) -> argparse.ArgumentParser:
-        purpose = job.__doc__.splitlines()[0].replace("``", "")
-        sub = commands.add_parser(name, help=purpose, description=purpose)
+        sub = commands.add_parser(name, help=_purpose(job), description=_purpose(job))
         sub.set_defaults(job=job)
         sub.add_argument("input", help="folder of input tables")
         sub.add_argument("output", help="folder of stored tables, exports and models")
@@ -89,6 +89,11 @@ def _parser() -> argparse.ArgumentParser:
     )
     command("sql", _run_sql).add_argument("statement")
 
+    queries, single = ready_made_queries(), command("query", _run_query)
+    single.add_argument("name", choices=queries, metavar="name", help="one of those below")
+    single.formatter_class = argparse.RawDescriptionHelpFormatter
+    single.epilog = "\n".join(f"{name:27} {_purpose(query)}" for name, query in queries.items())
+
     trade = command("trade", _reconcile_trade)
     trade.add_argument("--reporter", type=int, default=TradeScope.reporter_code, help="M49 code")
     trade.add_argument("--year", type=int, default=TradeScope.trade_year)
@@ -106,6 +111,16 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _purpose(function: Callable) -> str:
+    return function.__doc__.splitlines()[0].replace("``", "")
+
+
+def _run_query(inputs: Inputs, store: Store, name: str) -> Results:
+    """Run one ready-made query and store its result under its name."""
+    result = ready_made_queries()[name](inputs.spark, inputs.folder)
+    return {name: store.table(name).replace(result)}
+
+
 def _run_sql(inputs: Inputs, store: Store, statement: str) -> Results:
     """Query the input tables and the stored tables by name."""
     inputs.register_views()

@@ -85,12 +85,14 @@ def composite_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    features, folds = concurrently(
+    ledger = Inputs(spark, data_dir)["ledger"]
+    scored, builder, folds = concurrently(
         spark,
-        lambda: fraud_features(spark, data_dir),
-        lambda: splits.Folds(splits.labels_of(Inputs(spark, data_dir)["ledger"])),
+        lambda: scored_ledger(spark, data_dir),
+        lambda: FeatureBuilder(ledger),
+        lambda: splits.Folds(splits.labels_of(ledger)),
     )
-    return materialize(folds.assign(features))
+    return materialize(builder.examples(scored, folds))
 
 
 def _predictions(examples: DataFrame, classifier: str) -> DataFrame:

@@ -1,18 +1,9 @@
-"""One logistic regression per segment of the ledger, all fitted in the same passes.
-
-MLlib fits one model at a time, and a segment may be too large for one task. So each step of
-Newton's method is one grouped aggregation: it sums the loss, gradient and Hessian of every
-unfinished segment, and only these few numbers per segment are handed to numpy.
-"""
+"""How well the risk scores predict fraud within each segment of the ledger."""
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,20 +11,18 @@ from tradeassay.functions.risk import fraud_label
 from tradeassay.learning import metrics
 from tradeassay.learning.classifiers import with_prediction
 from tradeassay.learning.features import CATEGORIES, CategoryCodes
+from tradeassay.learning.regressions import fit_per_segment, margin
 from tradeassay.learning.splits import Folds
 from tradeassay.operators.lookup import Lookup
-from tradeassay.operators.staging import materialize
+from tradeassay.operators.staging import concurrently, materialize
 from tradeassay.policy import SCORES
 from tradeassay.scoring.outliers import CORE_FEATURES
 
 MIN_CLASS_ROWS = 5
-MAX_ITERATIONS = 500
-# A fit ends when its next step promises to lower the loss by less than this share.
-TOLERANCE = 1e-6
 
 
 def segment_metrics(view: DataFrame, segment: str = "commodity") -> DataFrame:
-    """Per segment, how well the risk scores predict fraud on a held-out fifth, in percent.
+    """Per segment, a logistic regression's results on a held-out fifth, in percent.
 
     A view without scores is judged on its categories and amounts. A segment with under five
     rows of either class is ``insufficient`` and gets zeros.
@@ -44,25 +33,26 @@ def segment_metrics(view: DataFrame, segment: str = "commodity") -> DataFrame:
         features = [*(f"enc_{name}" for name in CATEGORIES), *CORE_FEATURES]
     labelled = view.select("transaction_id", segment, fraud_label().alias("label"), *features)
     labelled = materialize(labelled.fillna(0))
-    examples = Folds(labelled, [segment, "label"]).assign(labelled)
+    folds, sizes = concurrently(
+        view.sparkSession,
+        lambda: Folds(labelled, [segment, "label"]),
+        lambda: materialize(_sizes(labelled, segment)),
+    )
 
-    profiles = materialize(_profiles(examples, segment, features))
-    scaled = materialize(_standardised(examples, profiles, segment, features))
+    trainable = sizes.where("status = 'trained'").select(segment, "n_txns")
+    scaled = _standardised(folds.assign(labelled), trainable, segment, features)
     coefficients = fit_per_segment(scaled.where("split = 'train'"), segment, features)
     tested = Lookup(coefficients, [segment], "n_rows").attach(scaled.where("split = 'test'"))
-    probability = F.expr(f"1 / (1 + exp(-({_margin_sql(features)})))")
-    predictions = with_prediction(tested, probability)
+    predicted = with_prediction(tested, 1 / (1 + F.exp(-margin(features))))
+    predictions = materialize(predicted.select(segment, "label", "probability", "prediction"))
 
     judged = metrics.with_measures(metrics.confusion_counts(predictions, [segment]))
     areas = metrics.roc_auc(metrics.roc_points(predictions, [segment]), [segment])
     percentages = ("accuracy", *metrics.MEASURES, "roc_auc")
     return (
-        profiles.join(judged.join(areas, segment), segment, "left")
+        sizes.join(judged.join(areas, segment), segment, "left")
         .selectExpr(
-            segment,
-            "n_txns",
-            "n_fraud",
-            "status",
+            *sizes.columns,
             "tp + fp + tn + fn AS n_test",
             *(f"round(100 * `{name}`, 2) AS `{name}`" for name in percentages),
         )
@@ -70,116 +60,30 @@ def segment_metrics(view: DataFrame, segment: str = "commodity") -> DataFrame:
     )
 
 
-def fit_per_segment(train: DataFrame, segment: str, features: Sequence[str]) -> DataFrame:
-    """Each segment's ``coefficients``, the intercept first, and its ``n_rows``.
-
-    They minimise the loss of ``label`` weighted by ``weight``, plus half the squared
-    coefficients without the intercept.
-    """
-    start = F.lit([0.0] * (len(features) + 1))
-    unfinished = materialize(
-        train.groupBy(segment).agg(
-            F.count("*").alias("n_rows"),
-            start.alias("coefficients"),
-            start.alias("best"),
-            F.lit(float("inf")).alias("best_loss"),
-            F.lit(False).alias("done"),
-        )
+def _sizes(labelled: DataFrame, segment: str) -> DataFrame:
+    counts = labelled.groupBy(segment).agg(
+        F.count("*").alias("n_txns"), F.count_if(F.col("label") == 1).alias("n_fraud")
     )
-    finished = []
-    for _ in range(MAX_ITERATIONS):
-        sums = _loss_and_derivatives(train, unfinished, segment, features)
-        stepped = materialize(_newton_step(sums.join(unfinished, segment), unfinished))
-        finished.append(stepped.where("done"))
-        unfinished = stepped.where("NOT done")
-        if unfinished.isEmpty():
-            break
-    fits = reduce(DataFrame.union, finished, unfinished)
-    return materialize(fits.select(segment, "n_rows", "coefficients"))
-
-
-def _profiles(examples: DataFrame, segment: str, features: Sequence[str]) -> DataFrame:
-    """Per segment: its size and status, and the class counts and scaling of its training rows."""
-    on_train = "FILTER (WHERE split = 'train')"
-    smaller_class = "least(count_if(label = 1), count_if(label != 1))"
-    figures = [
-        "count(*) AS n_txns",
-        "count_if(label = 1) AS n_fraud",
-        f"if({smaller_class} < {MIN_CLASS_ROWS}, 'insufficient', 'trained') AS status",
-        f"count(*) {on_train} AS n_train",
-        f"sum(label) {on_train} AS n_train_fraud",
-    ]
-    for name in features:
-        varies = f"min({name}) {on_train} < max({name}) {on_train}"
-        figures.append(f"avg({name}) {on_train} AS mean_{name}")
-        figures.append(f"if({varies}, stddev_pop({name}) {on_train}, NULL) AS std_{name}")
-    return examples.groupBy(segment).agg(*map(F.expr, figures))
+    has_both_classes = F.expr("least(n_fraud, n_txns - n_fraud)") >= MIN_CLASS_ROWS
+    return counts.withColumn("status", F.when(has_both_classes, "trained").otherwise("insufficient"))
 
 
 def _standardised(
-    examples: DataFrame, profiles: DataFrame, segment: str, features: Sequence[str]
+    examples: DataFrame, trainable: DataFrame, segment: str, features: Sequence[str]
 ) -> DataFrame:
-    trained = Lookup(profiles.where("status = 'trained'"), [segment], "n_txns")
-    return trained.attach(examples, "inner").selectExpr(
+    """Scale and weight the rows of the trainable segments by their training rows alone."""
+    figures = ["count(*) AS n_rows", "sum(label) AS n_fraud"]
+    for name in features:
+        figures.append(f"avg({name}) AS mean_{name}")
+        figures.append(f"if(min({name}) < max({name}), stddev_pop({name}), NULL) AS std_{name}")
+    scales = examples.where("split = 'train'").groupBy(segment).agg(*map(F.expr, figures))
+    lookup = Lookup(materialize(scales.join(trainable, segment)), [segment], "n_txns")
+    return lookup.attach(examples, "inner").selectExpr(
         "transaction_id",
         segment,
         "split",
         "label",
-        "n_train / 2 / if(label = 1, n_train_fraud, n_train - n_train_fraud) AS weight",
+        "n_rows",
+        "n_rows / 2 / if(label = 1, n_fraud, n_rows - n_fraud) AS weight",
         *(f"coalesce(try_divide({x} - mean_{x}, std_{x}), 0D) AS {x}" for x in features),
     )
-
-
-def _margin_sql(features: Sequence[str]) -> str:
-    return " + ".join(f"coefficients[{no}] * {x}" for no, x in enumerate(["1", *features]))
-
-
-def _loss_and_derivatives(
-    train: DataFrame, fits: DataFrame, segment: str, features: Sequence[str]
-) -> DataFrame:
-    inputs = ["1", *features]
-    gradient = ", ".join(f"sum(residual * {x})" for x in inputs)
-    pairs = itertools.combinations_with_replacement(inputs, 2)
-    hessian = ", ".join(f"sum(curvature * {x} * {y})" for x, y in pairs)
-    loss = "sum(weight * (greatest(margin, 0) + log1p(exp(-abs(margin))) - label * margin))"
-    return (
-        Lookup(fits.select(segment, "n_rows", "coefficients"), [segment], "n_rows")
-        .attach(train, "inner")
-        .selectExpr("*", f"{_margin_sql(features)} AS margin")
-        .selectExpr("*", "1 / (1 + exp(-margin)) AS p")
-        .selectExpr("*", "weight * (p - label) AS residual", "weight * p * (1 - p) AS curvature")
-        .groupBy(segment)
-        .agg(
-            F.expr(f"{loss} AS loss"),
-            F.expr(f"array({gradient}) AS gradient"),
-            F.expr(f"array({hessian}) AS hessian"),
-        )
-    )
-
-
-def _newton_step(sums: DataFrame, fits: DataFrame) -> DataFrame:
-    """Move each fit by a Newton step, or halfway back if its last step raised the loss."""
-    columns = fits.columns
-
-    def step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            current, best = np.stack(batch.coefficients), np.stack(batch.best)
-            width = current.shape[1]
-            penalised = np.arange(width) > 0
-            loss = batch.loss.to_numpy() + (current**2 * penalised).sum(axis=1) / 2
-            gradient = np.stack(batch.gradient) + current * penalised
-            hessian = np.zeros((len(batch), width, width))
-            upper, lower = np.triu_indices(width)
-            hessian[:, upper, lower] = hessian[:, lower, upper] = np.stack(batch.hessian)
-            move = np.einsum("nij,nj->ni", np.linalg.pinv(hessian + np.diag(penalised)), gradient)
-
-            improved = loss <= batch.best_loss.to_numpy()
-            kept = improved[:, np.newaxis]
-            yield batch.assign(
-                coefficients=list(np.where(kept, current - move, (current + best) / 2)),
-                best=list(np.where(kept, current, best)),
-                best_loss=np.minimum(loss, batch.best_loss),
-                done=improved & ((move * gradient).sum(axis=1) / 2 <= TOLERANCE * loss),
-            )[columns]
-
-    return sums.mapInPandas(step, fits.schema)

@@ -3,7 +3,7 @@
 What remains of a group is always one interval of values. A pass over the rows summarises that
 interval in a fixed number of buckets, and clipping runs on the summaries for as long as its cuts
 fall between buckets. A cut through a bucket starts a new pass on the narrower interval. The
-result is exact, and one or two passes usually serve any number of cuts.
+result is exact, and the many cuts through a sparse tail cost one pass together.
 """
 
 from __future__ import annotations

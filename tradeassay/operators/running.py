@@ -23,20 +23,20 @@ def running_totals(
     """For each ``name: amount``, add the group's running sum ``name`` and its sum ``name_total``.
 
     ``order`` must leave no ties within a group. A plain window would sort a whole group in one
-    task, so larger inputs are cut into ranges of the sort order. Each range is summed alone and
-    then raised by what the group's other ranges hold.
+    task, so if any group is too large for that, the rows are cut into ranges of the sort order.
+    Each range is summed alone and then raised by what the group's other ranges hold.
     """
     rows = materialize(rows)
-    n_slices = math.ceil(rows.count() / size_limit(rows.sparkSession, SLICE_ROWS))
-    if n_slices <= 1:
+    slice_rows = size_limit(rows.sparkSession, SLICE_ROWS)
+    sizes = rows.groupBy(*groups).agg(F.count("*").alias("_size"))
+    n_rows, largest = sizes.agg(F.sum("_size"), F.max("_size")).first()
+    if not n_rows or largest <= slice_rows:
         return _sum_within(rows, groups, order, amounts)
 
     # Range bounds come from a sample, so the slice numbers are stored before they are used twice.
-    sliced = materialize(
-        rows.repartitionByRange(min(n_slices, MAX_SLICES), *groups, *order).withColumn(
-            "_slice", F.spark_partition_id()
-        )
-    )
+    n_slices = min(math.ceil(n_rows / slice_rows), MAX_SLICES)
+    ranges = rows.repartitionByRange(n_slices, *groups, *order)
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
     pieces = [*groups, "_slice"]
     carried = F.broadcast(_carried_over(sliced, groups, amounts))
     joined = _sum_within(sliced, pieces, order, amounts).join(carried, pieces, "left")

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -18,20 +19,23 @@ from tradeassay import storage
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_application_folder = cache(storage.folder_until_exit)
 
 
 def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
-        shared = tempfile.gettempdir()
-    return f"{shared.rstrip('/')}/tradeassay-{spark.sparkContext.applicationId}"
+    if not shared and spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
+    return shared or tempfile.gettempdir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the cluster's checkpoint folder that nothing has used yet."""
-    return f"{_scope.get() or _shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A path in the cluster's checkpoint folder that nothing has used yet.
+
+    What is written there lasts as long as the enclosing ``scratch_scope``, else the application.
+    """
+    parent = _scope.get() or _application_folder(spark, _shared_folder(spark))
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -40,13 +44,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     Only what the block has put in a ``Store`` of its own choosing can be read afterwards.
     """
-    own_folder = scratch_folder(spark, "scope")
-    outer = _scope.set(own_folder)
-    try:
-        yield
-    finally:
-        _scope.reset(outer)
-        storage.remove(spark, own_folder)
+    with storage.temporary_folder(spark, _shared_folder(spark)) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -61,9 +64,11 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run independent steps at once, so that small Spark jobs fill the gaps of large ones."""
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+def concurrently(
+    spark: SparkSession, *steps: Callable[[], Any], at_once: int | None = None
+) -> list[Any]:
+    """Run independent steps side by side, so that small Spark jobs fill the gaps of large ones."""
+    with ThreadPoolExecutor(max_workers=at_once or max(len(steps), 1)) as pool:
         running = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
             for step in steps

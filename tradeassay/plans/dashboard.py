@@ -29,7 +29,6 @@ def run_dashboard(
         "dashboard_kpis": lambda: panels.headline_figures(whole),
         "filter_values": lambda: filter_choices(whole),
         "risk_heatmap": lambda: panels.risk_heatmap(view),
-        "risk_heatmap_matrix": lambda: panels.heatmap_matrix(panels.risk_heatmap(view)),
         "benford_digit_table": lambda: panels.digit_table(view),
         "outlier_scatter": lambda: scatter_points(view),
         "score_histograms": lambda: score_histograms(view),
@@ -43,4 +42,6 @@ def run_dashboard(
     }
     if with_models:
         builders["filtered_model_metrics"] = lambda: segment_metrics(view)
-    return store.replace_tables(builders)
+    stored = store.replace_tables(builders)
+    matrix = panels.heatmap_matrix(stored["risk_heatmap"])
+    return {**stored, "risk_heatmap_matrix": store.table("risk_heatmap_matrix").replace(matrix)}

@@ -17,6 +17,7 @@ from tradeassay.reports.filters import Filters
 from tradeassay.reports.queries import FEATURED_COMMODITIES
 from tradeassay.scoring.queries import price_delta_score, scored_ledger
 from tradeassay.sinks.store import Store
+from tradeassay.sources import deliveries
 from tradeassay.sources.inputs import Inputs
 
 # What stands for a row of each alert report in the digest: subject, label and figure.
@@ -55,6 +56,11 @@ def ledger_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.quarantine_rejects(loading.check_deliveries(inputs), store)["quarantine"]
 
 
+def delivery_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each delivered file were skipped, valid and rejected."""
+    return deliveries.file_counts(loading.check_deliveries(Inputs(spark, data_dir)))
+
+
 def ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger with the delivered new and corrected transactions merged in."""
     return corrections.run_merge(*_workspace(spark, data_dir))["transactions"]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tradeassay.operators.spreading import spread_if_small
 from tradeassay.reports.distributions import score_summary
 from tradeassay.reports.run_summary import tier_distribution, top_transactions
 from tradeassay.scoring.composite import scored_ledger
@@ -25,8 +26,9 @@ def store_scored_ledger(
     inputs: Inputs, store: Store, outside: Enrichment | None = None
 ) -> DataFrame:
     """Score the current ledger and replace the stored scored ledger."""
-    scored = scored_ledger(current_ledger(inputs, store), outside or Enrichment.read(inputs))
-    return store.table(SCORED_TABLE).replace(scored)
+    ledger = current_ledger(inputs, store)
+    scored = scored_ledger(ledger, outside or Enrichment.read(inputs))
+    return store.table(SCORED_TABLE).replace(spread_if_small(scored, ledger.count()))
 
 
 def run_scoring(

@@ -29,7 +29,7 @@ def run_training(inputs: Inputs, store: Store, cross_validate: bool = True) -> d
     builder, folds = concurrently(
         store.spark, lambda: FeatureBuilder(ledger), lambda: Folds(labels_of(ledger))
     )
-    examples = store.table("training_examples").replace(folds.assign(builder.features(ledger)))
+    examples = store.table("training_examples").replace(builder.examples(ledger, folds))
 
     trials = run_trials(examples, range(FOLDS) if cross_validate else [TEST_FOLD])
     tested = {name: trials[name, TEST_FOLD] for name in CLASSIFIERS}

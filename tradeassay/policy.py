@@ -19,8 +19,9 @@ ALL_SCORES = (*SCORES, COMPOSITE)
 
 # Lowest composite of each tier. Anything below, and a missing composite, is LOW.
 TIER_FLOORS = {"CRITICAL": 75, "HIGH": 50, "MEDIUM": 25}
-# Tiers that call for an investigation.
-ALERT_TIERS = ("CRITICAL", "HIGH")
+# The tiers that raise an alert, and what each calls for.
+TIER_ACTIONS = {"CRITICAL": "freeze and escalate", "HIGH": "manual review"}
+ALERT_TIERS = tuple(TIER_ACTIONS)
 
 # Largest plausible share of a country's official trade that one buyer accounts for.
 PLAUSIBLE_TRADE_SHARE = 0.05

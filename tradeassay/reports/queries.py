@@ -4,7 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeassay.reports import distributions, filters, panels, run_summary, scatter, sketches
+from tradeassay.reports import (
+    distributions,
+    filters,
+    follow_up,
+    panels,
+    run_summary,
+    scatter,
+    sketches,
+)
 from tradeassay.scoring.composite import with_all_scores
 from tradeassay.scoring.outliers import with_outlier_score
 from tradeassay.scoring.queries import scored_ledger
@@ -97,6 +105,18 @@ def scoring_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_summary.control_figures(with_all_scores(inputs["ledger"], outside), outside.tokens)
 
 
+def alert_review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CRITICAL and HIGH transactions, what each calls for, and whether it was reviewed in time."""
+    inputs = Inputs(spark, data_dir)
+    scored = with_all_scores(inputs["ledger"], Enrichment.read(inputs))
+    return follow_up.review_backlog(scored, inputs["fraud_reviews"])
+
+
+def fraud_type_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each type of labelled fraud that each score catches."""
+    return follow_up.score_coverage(scored_ledger(spark, data_dir))
+
+
 def filter_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The choices for the dashboard's three filters."""
     return filters.filter_choices(scored_ledger(spark, data_dir))

@@ -82,7 +82,7 @@ class OutlierModel:
         offsets = _offsets_sql(self.features, self.medians)
         centred = [f"({offset} - {mean!r}D)" for offset, mean in zip(offsets, self.mean_offsets)]
         projections = (
-            " + ".join(f"{term} * {weight!r}D" for term, weight in zip(centred, axis))
+            " + ".join(f"{term} * {weight!r}D" for term, weight in zip(centred, axis) if weight)
             for axis in self.axes
         )
         squares = " + ".join(f"pow({projection}, 2)" for projection in projections)
@@ -116,4 +116,5 @@ def _whitening_axes(covariance: np.ndarray) -> np.ndarray:
     rescale = np.divide(1, spread, out=np.zeros_like(spread), where=spread > 0)
     variances, directions = np.linalg.eigh(covariance * np.outer(rescale, rescale))
     kept = variances > _RANK_TOLERANCE * variances.max()
-    return (directions[:, kept] / np.sqrt(variances[kept])).T * rescale
+    # Rotating the axes into a triangle keeps all distances and halves the work per row.
+    return np.linalg.qr((directions[:, kept] / np.sqrt(variances[kept])).T, mode="r") * rescale

@@ -20,6 +20,10 @@ _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Scoring alone compiles more classes than the default of 100, and streams reuse them.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # A class loader per session makes each stream compile everything again.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

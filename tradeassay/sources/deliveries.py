@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeassay.functions.numeric import parse_decimal
+from tradeassay.functions.numeric import count_present, parse_decimal
 from tradeassay.functions.text import parse_iso_date
 from tradeassay.operators.latest import latest_per_key
 from tradeassay.operators.lookup import Lookup
@@ -69,28 +69,32 @@ def check_lines(lines: DataFrame) -> DataFrame:
     """Give every line a ``status``: skipped, valid or rejected.
 
     Valid lines get the twelve typed transaction columns. Rejected ones get a ``reason`` and are
-    the only ones to keep their ``line_text``.
+    the only ones to keep their ``line_text``. Store the result before filtering it: a filter
+    that Spark pushes down parses every line a second time.
     """
-    text, fields = F.col("line_text"), F.col("fields")
-    raw = {name: F.get(fields, index) for index, name in enumerate(TRANSACTIONS.names)}
     types = {field.name: field.dataType.typeName() for field in TRANSACTIONS}
-    typed = [_PARSERS[types[name]](F.nullif(raw[name], F.lit(""))).alias(name) for name in raw]
-
-    is_skipped = text.isNull() | (text == "") | text.startswith(HEADER_START)
+    raw = [f"raw_{name}" for name in types]
+    texts = {
+        name: F.expr(f"""nullif(replace(get(fields, {index}), '""', '"'), '')""")
+        for index, name in enumerate(raw)
+    }
+    typed = {name: _PARSERS[types[name]](F.col(f"raw_{name}")) for name in types}
+
+    text = F.col("line_text")
     outcome = (
-        F.when(is_skipped, "skipped")
-        .when(~F.array_size(fields).eqNullSafe(len(raw)), "bad_shape")
-        .when(F.array_contains(F.slice(fields, 1, REQUIRED_FIELDS), ""), "missing_field")
+        F.when(text.isNull() | (text == "") | text.startswith(HEADER_START), "skipped")
+        .when(~F.array_size("fields").eqNullSafe(len(raw)), "bad_shape")
+        .when(count_present(raw[:REQUIRED_FIELDS]) < REQUIRED_FIELDS, "missing_field")
     )
     for type_name, fault in _TYPE_FAULTS.items():
-        for name in (name for name in raw if types[name] == type_name):
-            outcome = outcome.when(F.isnull(name) & (raw[name] != ""), fault)
+        for name in (name for name in types if types[name] == type_name):
+            outcome = outcome.when(F.expr(f"{name} IS NULL AND raw_{name} IS NOT NULL"), fault)
 
     is_rejected = F.col("outcome") != "skipped"
-    # One-row generators stop later filters from being pushed down, where each would parse again.
     return (
-        lines.withColumn("fields", F.explode(F.array(_split_record(text))))
-        .select("*", F.inline(F.array(F.struct(*typed))))
+        lines.withColumn("fields", _split_record(text))
+        .withColumns(texts)
+        .withColumns(typed)
         .withColumn("outcome", outcome)
         .select(
             "line_id",
@@ -99,16 +103,15 @@ def check_lines(lines: DataFrame) -> DataFrame:
             F.coalesce(F.when(is_rejected, "rejected"), "outcome", F.lit("valid")).alias("status"),
             F.when(is_rejected, F.col("outcome")).alias("reason"),
             F.when(is_rejected, text).alias("line_text"),
-            *raw,
+            *types,
         )
     )
 
 
 def _split_record(text: Column) -> Column:
-    """The unquoted fields of a record; null if its quoting is malformed."""
+    """The fields of a record without their outer quotes; null if its quoting is malformed."""
     contents = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD_CONTENT), 2)
-    unescaped = F.transform(contents, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
-    return F.when(~text.contains('"'), F.split(text, ",")).when(text.rlike(_RECORD), unescaped)
+    return F.when(~text.contains('"'), F.split(text, ",")).when(text.rlike(_RECORD), contents)
 
 
 def valid_lines(checked: DataFrame) -> DataFrame:

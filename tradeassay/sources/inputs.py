@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradeassay import schemas, storage
+from tradeassay.operators.spreading import spread_if_small
+from tradeassay.operators.staging import materialize
 from tradeassay.sources import deliveries, sanctions
 
 log = logging.getLogger(__name__)
@@ -16,6 +18,11 @@ log = logging.getLogger(__name__)
 # Outside services fail. Without these tables the jobs go on with built-in or neutral values.
 OPTIONAL_TABLES = ("sanction_lines", "indicator_responses", "trade_responses")
 
+# Rows of these tables are costly to parse, and their files hold few row groups for their work.
+_PARSED_TABLES = ("ledger_lines", "indicator_responses", "trade_responses", "trade_documents")
+# Their stored bytes that are worth a task of their own.
+_TASK_BYTES = 2**16
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
@@ -24,9 +31,9 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def _read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
-    checked = deliveries.check_lines(deliveries.read_csv_lines(spark, path))
+    checked = materialize(deliveries.check_lines(deliveries.read_csv_lines(spark, path)))
     newest = deliveries.newest_versions(checked).withColumnRenamed("received_at", "booked_at")
-    return newest.select(*schemas.INPUT_TABLES["ledger"].names)
+    return materialize(newest.select(*schemas.INPUT_TABLES["ledger"].names))
 
 
 # Tables that may come as text instead of Parquet: the name of the file or folder, and its reader.
@@ -58,7 +65,10 @@ class Inputs:
     def __getitem__(self, name: str) -> DataFrame:
         schema = schemas.INPUT_TABLES[name]
         if self.is_parquet(name):
-            return self.spark.read.schema(schema).parquet(self.path(name))
+            rows = self.spark.read.schema(schema).parquet(self.path(name))
+            if name not in _PARSED_TABLES:
+                return rows
+            return spread_if_small(rows, storage.size_of(self.spark, self.path(name)), _TASK_BYTES)
         if text_path := self._text_path(name):
             _, read = _TEXT_FORMS[name]
             return read(self.spark, text_path)

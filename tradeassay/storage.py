@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +34,12 @@ def size_of(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def file_count(spark: SparkSession, path: str) -> int:
+    """How many files lie at and below ``path``."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getFileCount()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all. An existing file is never replaced."""
     system, location = _locate(spark, path)
@@ -55,7 +63,28 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def remove(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that this process created."""
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder of a new name below ``parent``, and remove that folder after the block."""
+    folder = _new_folder(spark, parent)
+    system, location = _locate(spark, folder)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
+def folder_until_exit(spark: SparkSession, parent: str) -> str:
+    """Make a folder of a new name below ``parent`` that is removed when the application ends."""
+    folder = _new_folder(spark, parent)
+    system, location = _locate(spark, folder)
+    system.deleteOnExit(location)
+    return folder
+
+
+def _new_folder(spark: SparkSession, parent: str) -> str:
+    folder = f"{parent.rstrip('/')}/tradeassay-{uuid.uuid4().hex}"
     system, location = _locate(spark, folder)
-    system.delete(location, True)
+    if system.exists(location) or not system.mkdirs(location):
+        raise OSError(f"cannot create {folder}")
+    return folder

@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradeassay import storage
 from tradeassay.operators.staging import scratch_folder
 from tradeassay.schemas import INPUT_TABLES
 from tradeassay.sources.inputs import Inputs
@@ -13,14 +14,11 @@ from tradeassay.sources.inputs import Inputs
 REPLAY_BATCHES = 3
 
 
-def watch_folder(
-    spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The files that land in ``folder``, under the declared schema of the input ``table``."""
-    reader = spark.readStream.schema(INPUT_TABLES[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+def watch(inputs: Inputs, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files of an input table as they land."""
+    # As a glob, the path may name a single file as well as a folder.
+    glob = f"{inputs.folder}/{{{table}.parquet}}"
+    return _file_stream(inputs.spark, table, glob, files_per_batch)
 
 
 def replay(inputs: Inputs, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
@@ -28,10 +26,17 @@ def replay(inputs: Inputs, table: str, batches: int = REPLAY_BATCHES) -> DataFra
 
     A table of enough Parquet files is read in place. Any other is first cut into such files.
     """
-    folder, rows = inputs.path(table), inputs[table]
-    n_files = len(rows.inputFiles()) if inputs.is_parquet(table) else 0
-    if n_files < batches:
-        folder = scratch_folder(inputs.spark, table)
+    spark, folder = inputs.spark, inputs.path(table)
+    if not inputs.is_parquet(table) or storage.file_count(spark, folder) < batches:
+        folder, rows = scratch_folder(spark, table), inputs[table]
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-        n_files = len(inputs.spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return watch_folder(inputs.spark, table, folder, math.ceil(n_files / batches))
+    return _file_stream(spark, table, folder, max(storage.file_count(spark, folder) // batches, 1))
+
+
+def _file_stream(
+    spark: SparkSession, table: str, path: str, files_per_batch: int | None
+) -> DataFrame:
+    reader = spark.readStream.schema(INPUT_TABLES[table])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)

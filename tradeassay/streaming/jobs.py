@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tradeassay.sinks.store import Store
 from tradeassay.sources.inputs import Inputs
 from tradeassay.streaming import deliveries, monitors
-from tradeassay.streaming.feeds import watch_folder
+from tradeassay.streaming.feeds import watch
 
 STREAM_JOBS = ("ingest", "score", "classify", "structuring", "tiers", "totals", "drift", "reviews")
 
@@ -22,7 +22,7 @@ def run_stream(
     """Feed a streaming job the Parquet files that have landed since it last ran."""
 
     def feed(table: str) -> DataFrame:
-        return watch_folder(inputs.spark, table, inputs.path(table), files_per_batch)
+        return watch(inputs, table, files_per_batch)
 
     match name:
         case "ingest":
