@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tradeassay import storage
 from tradeassay.crosscheck import crosscheck_sql
 from tradeassay.schemas import INPUT_TABLES
 
@@ -83,6 +87,39 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
+def groups_of(edges: Iterable[tuple[str, str]]) -> list[set[str]]:
+    """The sets of nodes that the edges connect."""
+    groups: list[set[str]] = []
+    for edge in map(set, edges):
+        touched = [group for group in groups if group & edge]
+        groups = [group for group in groups if not group & edge] + [edge.union(*touched)]
+    return groups
+
+
+def area_under_roc(table: pd.DataFrame) -> float:
+    """The share of fraud and clean pairs that ``probability`` ranks rightly, ties counting half."""
+    fraud, clean = (table.probability[table.label == label].to_numpy() for label in (1, 0))
+    return (np.sign(np.subtract.outer(fraud, clean)).mean() + 1) / 2
+
+
+class Stop(Exception):
+    """Stands for the loss of the application."""
+
+
+@contextmanager
+def stop_at(path_part: str) -> Iterator[None]:
+    """Fail any table with ``path_part`` in its path, after its files are written."""
+    write_text = storage.write_text
+
+    def write_or_stop(spark: SparkSession, path: str, text: str) -> None:
+        if path_part in path:
+            raise Stop(path)
+        write_text(spark, path, text)
+
+    with mock.patch.object(storage, "write_text", write_or_stop):
+        yield
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()

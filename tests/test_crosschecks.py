@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 import pytest
 
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, connect, land, plan_of
 from tradeassay.catalog import ready_made_queries
 from tradeassay.crosscheck import has_crosscheck
+from tradeassay.operators.staging import materialize
+from tradeassay.scoring.queries import scored_ledger
 
 QUERIES = {name: query for name, query in ready_made_queries().items() if has_crosscheck(name)}
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -18,6 +22,16 @@ def empty_folder(tmp_path_factory):
     return land(tmp_path_factory.mktemp("empty"), **dict.fromkeys(awkward_tables(), []))
 
 
+@pytest.fixture(scope="module", autouse=True)
+def score_each_folder_once():
+    """The reports on one folder share its scores. The scoring job itself is checked in full."""
+    shared = cache(lambda spark, folder: materialize(scored_ledger(spark, folder)))
+    with pytest.MonkeyPatch.context() as patch:
+        for package in ("detectors", "reports", "learning"):
+            patch.setattr(f"tradeassay.{package}.queries.scored_ledger", shared)
+        yield
+
+
 def check(spark, folder, name):
     result = QUERIES[name](spark, str(folder))
     assert_matches_sql(result, connect(folder), name)
