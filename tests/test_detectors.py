@@ -56,10 +56,10 @@ def test_structuring_alerts_are_numbered_among_all_the_vendors_rows(spark, any_l
 
 
 def test_a_burst_ends_at_a_gap_of_four_days(spark):
-    ledger = payments(spark, (0, 8e3), (3, 8e3), (6, 8e3), (8, 1.0), (10, 8e3), (20, 9e3), (20, 9e3))
+    ledger = payments(spark, *((n, 8e3) for n in (0, 3, 6, 10, 20, 20)), (8, 1.0))
     assert rows_of(structuring.structuring_bursts(ledger)) == [
         ("V1", day(0), day(6), 3, 24e3),
-        ("V1", day(20), day(20), 2, 18e3),
+        ("V1", day(20), day(20), 2, 16e3),
     ]
 
 

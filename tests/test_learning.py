@@ -76,7 +76,7 @@ def test_folds_are_exact_for_strata_of_every_size(spark, any_limits):
 
 
 def test_folds_follow_the_seed_and_not_the_row_order(spark):
-    table = spark.range(6000).selectExpr("string(id) AS transaction_id", "int(id % 30 = 0) AS label")
+    table = spark.range(6000).selectExpr("string(id) AS transaction_id", "int(id < 200) AS label")
 
     def folds(rows, seed=42) -> dict[str, int]:
         return dict(rows_of(Folds(rows, seed=seed).assign(rows), "transaction_id", "fold"))
@@ -126,7 +126,8 @@ def test_cross_validation_tests_every_row_once_and_finds_the_fraud(trials):
 
 def test_the_forest_relies_on_the_planted_feature(spark, trials):
     importances = trials["forest", 0].model.explain(spark)
-    assert rows_of(importances, "importance_rank", "feature", "band")[0] == (1, "price_dev_pct", "HIGH")
+    first, *_ = rows_of(importances, "importance_rank", "feature", "band")
+    assert first == (1, "price_dev_pct", "HIGH")
     assert importances.agg(F.sum("importance")).head()[0] == pytest.approx(1)
 
 
@@ -150,7 +151,8 @@ def test_the_roc_area_counts_ties_half(spark, any_limits):
 
 def test_each_segment_reaches_its_own_optimum(spark, any_limits):
     rng, tables, expected = np.random.default_rng(12), [], {}
-    for name, n_rows, shift in [("hot", 400, [1, -1]), ("small", 15, [0, 2]), ("apart", 60, [6, 0])]:
+    segments = [("hot", 400, [1, -1]), ("small", 15, [0, 2]), ("separable", 60, [6, 0])]
+    for name, n_rows, shift in segments:
         labels = (np.arange(n_rows) % 9 == 0).astype(int)
         features = rng.normal(size=(n_rows, 2)) + np.outer(labels, shift)
         features = (features - features.mean(axis=0)) / features.std(axis=0)
@@ -158,7 +160,7 @@ def test_each_segment_reaches_its_own_optimum(spark, any_limits):
         extras = {"kind": name, "n_rows": n_rows, "weight": balanced_weights(labels)}
         tables.append(pd.DataFrame(features, columns=["x", "y"]).assign(label=labels, **extras))
     train = spark.createDataFrame(pd.concat(tables).reset_index(names="transaction_id"))
-    assert dict(rows_of(fit_per_segment(train, "kind", ["x", "y"]).drop("n_rows"))) == expected
+    assert dict(rows_of(fit_per_segment(train, "kind", ["x", "y"]))) == expected
 
 
 @pytest.mark.parametrize("prepare", [with_price_score, lambda raw: raw], ids=["scored", "raw"])

@@ -89,7 +89,7 @@ def test_a_hub_and_a_bridge_do_not_join_tight_groups(spark):
     expected = [(v, "a0", members[0], 4, False) for members in cliques.values() for v in members]
     expected += [("hub", "a0", "hub", 1, True), *((v, "x0", "x0", 3, False) for v in apart[0])]
     assert rows_of(found.drop("cohesion", "community_fraud_txns")) == expected
-    figures = {row.community_id: (row.cohesion, row.community_fraud_txns) for row in found.collect()}
+    figures = {row.community_id: row[-2:] for row in found.collect()}
     assert (figures["c0"], figures["hub"], figures["x0"]) == ((24 / 28, 28), (0, 16), (1, 3))
 
 

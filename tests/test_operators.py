@@ -42,21 +42,21 @@ def facts(spark):
 
 @pytest.fixture
 def figures(spark):
-    rows = [("hot", 1, 900), ("3", 2, 14), ("unused", 3, 0)]
-    return spark.createDataFrame(rows, "key string, figure int, n long")
+    rows = [("hot", 1), ("3", 2), ("unused", 3)]
+    return spark.createDataFrame(rows, "key string, figure int")
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-@pytest.mark.parametrize("weight", ["n", None])
-def test_lookup_equals_a_plain_join(facts, figures, any_limits, how, weight):
-    joined = Lookup(figures, ["key"], weight).attach(facts, how)
+def test_lookup_equals_a_plain_join(facts, figures, any_limits, how):
+    joined = Lookup(figures, ["key"]).attach(facts, how)
     columns = ("transaction_id", "key", "figure")
     assert rows_of(joined, *columns) == rows_of(facts.join(figures, "key", how), *columns)
 
 
-def test_lookup_deals_a_hot_key_over_tasks(spark, facts, figures, tiny_limits):
+@pytest.mark.parametrize("known", ["true", "key != 'hot'"])
+def test_lookup_deals_a_hot_key_over_tasks_known_or_not(spark, facts, figures, tiny_limits, known):
     with session_settings(spark, KEEP_PARTITIONS):
-        assert largest_task_share(Lookup(figures, ["key"], "n").attach(facts)) < 0.3
+        assert largest_task_share(Lookup(figures.where(known), ["key"]).attach(facts)) < 0.3
 
 
 def test_lookup_measures_text_before_broadcasting(spark, facts, figures):

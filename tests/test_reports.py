@@ -29,8 +29,8 @@ def ledger(spark):
 def test_vendor_estimates_and_their_totals_are_close(ledger):
     months = ledger.withColumn("month", F.date_format("txn_date", "yyyy-MM"))
     exact = months.cube("vendor_country", "month").agg(F.count("*"), F.count_distinct("vendor_id"))
-    estimates = sketches.distinct_vendors(sketches.vendor_sketches(ledger))
-    for (*cell, estimate), (*true_cell, count) in zip(rows_of(estimates), rows_of(exact), strict=True):
+    estimates = rows_of(sketches.distinct_vendors(sketches.vendor_sketches(ledger)))
+    for (*cell, estimate), (*true_cell, count) in zip(estimates, rows_of(exact), strict=True):
         assert cell == true_cell
         assert abs(estimate - count) <= max(0.05 * count, 2)
 
@@ -58,7 +58,8 @@ def test_quantile_estimates_are_values_of_nearly_the_right_rank(spark):
             assert estimate is None
             continue
         assert estimate in values
-        assert (values < estimate).mean() - 0.001 <= pct / 100 <= (values <= estimate).mean() + 0.001
+        assert (values < estimate).mean() <= pct / 100 + 0.001
+        assert (values <= estimate).mean() >= pct / 100 - 0.001
 
 
 def test_the_scatter_sample_is_even_repeatable_and_keeps_rare_classes(spark):

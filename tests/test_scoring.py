@@ -136,7 +136,7 @@ def test_the_fallback_averages_what_there_is_and_keeps_a_given_verdict(spark):
     )
 
     def verdict(rows) -> tuple:
-        return tuple(composite.complete_scores(rows).select("n_scores", COMPOSITE, "risk_tier").head())
+        return composite.complete_scores(rows).select("n_scores", COMPOSITE, "risk_tier").head()
 
     assert verdict(partly) == (2, 45.0, "MEDIUM")
     assert verdict(partly.withColumn(COMPOSITE, F.lit(80.0))) == (2, 80.0, "CRITICAL")

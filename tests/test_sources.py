@@ -120,7 +120,7 @@ def test_the_last_usable_trade_answer_in_scope_counts_alone(spark):
     answers = [answer(1, "X", 1), answer(2, "X", 2, None, 0.5), answer(3, "X"), answer(4, "M", 7)]
     grid = flow_grid(
         frame(spark, "trade_responses", [*answers, *answers, answer(5, "X", "8")]),
-        frame(spark, "countries", [("Aldoria", "AL", 1), ("Oz", "OZ", 2), ("Freeport", None, None)]),
+        frame(spark, "countries", [("Aldoria", "AL", 1), ("Oz", "OZ", 2), ("Port", None, None)]),
         frame(spark, "commodities", [TIN]),
         TradeScope(reporter_code=5, trade_year=2020, flow_code="X"),
     )

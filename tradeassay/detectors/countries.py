@@ -57,7 +57,7 @@ def reconcile_trade(ledger: DataFrame, commodities: DataFrame, flows: DataFrame)
 
 def vendor_trade_shares(ledger: DataFrame, commodities: DataFrame, flows: DataFrame) -> DataFrame:
     """Each single vendor's share of its country's official trade in a goods chapter."""
-    official = Lookup(materialize(_official_totals(flows)), ["vendor_country", "hs_chapter"])
+    official = Lookup.staged(_official_totals(flows), ["vendor_country", "hs_chapter"])
     invoiced = _chapter_totals(ledger, commodities, ["vendor_id", "vendor_country"])
     return (
         official.attach(invoiced, spread_by="vendor_id")

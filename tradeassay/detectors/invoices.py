@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeassay.operators.lookup import Lookup
-from tradeassay.operators.staging import materialize
 
 # Invoices that are equal in these columns are for the same goods.
 GOODS = ["txn_date", "commodity", "volume_mt", "total_value_usd"]
@@ -19,8 +18,8 @@ def repeat_candidates(ledger: DataFrame) -> DataFrame:
     whole rows are grouped; callers group by ``GOODS`` and so settle any hash collision.
     """
     invoices = ledger.where("total_value_usd > 0").withColumn("fingerprint", F.xxhash64(*GOODS))
-    repeated = materialize(invoices.groupBy("fingerprint").count().where("count > 1"))
-    return Lookup(repeated, ["fingerprint"], "count").attach(invoices, "inner").drop("fingerprint")
+    repeated = invoices.groupBy("fingerprint").count().where("count > 1").drop("count")
+    return Lookup.staged(repeated, ["fingerprint"]).attach(invoices, "inner").drop("fingerprint")
 
 
 def multiple_invoicing(ledger: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tradeassay.functions.risk import deviation_pct, drift_flag
 from tradeassay.operators.lookup import Lookup
-from tradeassay.operators.staging import materialize
 from tradeassay.policy import DRIFT_TOLERANCE_PCT
 
 
@@ -53,19 +52,19 @@ def invoices_against_market(
 
     The as-of match is made once per commodity and day, and the ledger then joins it on equality.
     """
-    trade_days = ledger.groupBy("commodity", "txn_date").agg(F.count("*").alias("n_txns"))
+    trade_days = ledger.selectExpr("commodity", "txn_date", "true AS traded").distinct()
     quoted_days = _market_closes(closes, commodities).withColumn("txn_date", F.col("price_date"))
-    # A quote has no count, so it sorts ahead of the trades of its own day.
-    so_far = Window.partitionBy("commodity").orderBy("txn_date", F.asc_nulls_first("n_txns"))
+    # A quote sorts ahead of the trades of its own day.
+    so_far = Window.partitionBy("commodity").orderBy("txn_date", F.asc_nulls_first("traded"))
     carried = {
         name: F.last(name, ignorenulls=True).over(so_far) for name in ("price_date", "market_close")
     }
     in_force = (
         trade_days.unionByName(quoted_days, allowMissingColumns=True)
         .withColumns(carried)
-        .dropna(subset=["n_txns", "market_close"])
+        .dropna(subset=["traded", "market_close"])
     )
-    priced = Lookup(materialize(in_force), ["commodity", "txn_date"], "n_txns").attach(ledger)
+    priced = Lookup.staged(in_force, ["commodity", "txn_date"]).attach(ledger)
     return priced.select(
         "transaction_id",
         "price_date",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tradeassay.functions.risk import is_near_threshold
 from tradeassay.operators.lookup import Lookup
 from tradeassay.operators.running import number_rows
-from tradeassay.operators.staging import concurrently, materialize
+from tradeassay.operators.staging import concurrently
 from tradeassay.policy import REPORTING_THRESHOLD_USD
 
 # One payment near the threshold is chance; this many are a pattern.
@@ -38,7 +38,7 @@ def structuring_alerts(ledger: DataFrame) -> DataFrame:
     numbered, others = concurrently(
         ledger.sparkSession,
         lambda: number_rows(payments, ["vendor_id"], order, "near_no"),
-        lambda: Lookup(materialize(_others_before(ledger)), ["vendor_id", "txn_date"], "n_near"),
+        lambda: Lookup.staged(_others_before(ledger), ["vendor_id", "txn_date"]),
     )
     return (
         others.attach(numbered.where(F.col("near_no_total") >= MIN_PAYMENTS))
@@ -61,7 +61,7 @@ def _others_before(ledger: DataFrame) -> DataFrame:
     )
     through_today = F.sum("n_other").over(Window.partitionBy("vendor_id").orderBy("txn_date"))
     before = (through_today - F.col("n_above")).alias("others_before")
-    return days.select("vendor_id", "txn_date", "n_near", before).where("n_near > 0")
+    return days.select("vendor_id", "txn_date", "n_near", before).where("n_near > 0").drop("n_near")
 
 
 def structuring_bursts(ledger: DataFrame, max_gap_days: int = MAX_BURST_GAP_DAYS) -> DataFrame:

@@ -39,10 +39,10 @@ def segment_metrics(view: DataFrame, segment: str = "commodity") -> DataFrame:
         lambda: materialize(_sizes(labelled, segment)),
     )
 
-    trainable = sizes.where("status = 'trained'").select(segment, "n_txns")
+    trainable = sizes.where("status = 'trained'").select(segment)
     scaled = _standardised(folds.assign(labelled), trainable, segment, features)
     coefficients = fit_per_segment(scaled.where("split = 'train'"), segment, features)
-    tested = Lookup(coefficients, [segment], "n_rows").attach(scaled.where("split = 'test'"))
+    tested = Lookup(coefficients, [segment]).attach(scaled.where("split = 'test'"))
     predicted = with_prediction(tested, 1 / (1 + F.exp(-margin(features))))
     predictions = materialize(predicted.select(segment, "label", "probability", "prediction"))
 
@@ -64,8 +64,8 @@ def _sizes(labelled: DataFrame, segment: str) -> DataFrame:
     counts = labelled.groupBy(segment).agg(
         F.count("*").alias("n_txns"), F.count_if(F.col("label") == 1).alias("n_fraud")
     )
-    has_both_classes = F.expr("least(n_fraud, n_txns - n_fraud)") >= MIN_CLASS_ROWS
-    return counts.withColumn("status", F.when(has_both_classes, "trained").otherwise("insufficient"))
+    has_enough = F.expr("least(n_fraud, n_txns - n_fraud)") >= MIN_CLASS_ROWS
+    return counts.withColumn("status", F.when(has_enough, "trained").otherwise("insufficient"))
 
 
 def _standardised(
@@ -77,7 +77,7 @@ def _standardised(
         figures.append(f"avg({name}) AS mean_{name}")
         figures.append(f"if(min({name}) < max({name}), stddev_pop({name}), NULL) AS std_{name}")
     scales = examples.where("split = 'train'").groupBy(segment).agg(*map(F.expr, figures))
-    lookup = Lookup(materialize(scales.join(trainable, segment)), [segment], "n_txns")
+    lookup = Lookup.staged(scales.join(trainable, segment), [segment])
     return lookup.attach(examples, "inner").selectExpr(
         "transaction_id",
         segment,

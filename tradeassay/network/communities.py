@@ -38,7 +38,9 @@ def vendor_communities(
         lambda: _ring_figures(ties),
         lambda: materialize(_hubs(ties, hub_min_ties, hub_ratio)),
     )
-    close_ties = ties.join(hubs.toDF("a"), "a", "left_anti").join(hubs.toDF("b"), "b", "left_anti")
+    close_ties = ties
+    for end in "ab":
+        close_ties = _at_end(close_ties, end, hubs).where("is_hub IS NULL").drop("is_hub")
     weighed = _at_end(close_ties, "a", rings.select("node", "ring_weight"))
     nodes = _merge_clusters(weighed, rings.selectExpr("node", "ring_id", "node AS cluster"))
 
@@ -48,7 +50,7 @@ def vendor_communities(
         .agg(F.expr("sum(if(a = b, weight, 0)) / sum(weight) AS cohesion"))
     )
     vendors = (
-        nodes.join(hubs.withColumn("is_hub", F.lit(True)), "node", "left")
+        nodes.join(hubs, "node", "left")
         .fillna(False, ["is_hub"])
         .withColumn("vendor_id", _vendor_id("node"))
         .dropna(subset=["vendor_id"])
@@ -58,9 +60,8 @@ def vendor_communities(
         F.min("vendor_id").alias("community_id"),
         F.count("*").alias("community_size"),
         F.sum("n_fraud").alias("community_fraud_txns"),
-        F.count("*").alias("weight"),
     )
-    described = Lookup(materialize(communities.join(cohesion, "cluster")), ["cluster"], "weight")
+    described = Lookup.staged(communities.join(cohesion, "cluster"), ["cluster"])
     return described.attach(vendors, spread_by="vendor_id").select(
         "vendor_id",
         "ring_id",
@@ -102,11 +103,9 @@ def _ring_figures(ties: DataFrame) -> DataFrame:
     strengths = ties.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("strength"))
     by_ring = members.join(strengths, "node").groupBy("component")
     rings = by_ring.agg(
-        F.min(_vendor_id("node")).alias("ring_id"),
-        F.sum("strength").alias("ring_weight"),
-        F.count("*").alias("n_nodes"),
+        F.min(_vendor_id("node")).alias("ring_id"), F.sum("strength").alias("ring_weight")
     )
-    lookup = Lookup(materialize(rings), ["component"], "n_nodes")
+    lookup = Lookup.staged(rings, ["component"])
     return materialize(lookup.attach(members, spread_by="node").drop("component"))
 
 
@@ -117,7 +116,7 @@ def _hubs(ties: DataFrame, min_ties: int, ratio: float) -> DataFrame:
         .groupBy(F.col("a").alias("node"))
         .agg(F.count("*").alias("own"), F.avg("degree").alias("usual"))
         .where((F.col("own") >= min_ties) & (F.col("own") >= ratio * F.col("usual")))
-        .select("node")
+        .select("node", F.lit(True).alias("is_hub"))
     )
 
 

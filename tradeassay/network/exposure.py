@@ -50,8 +50,8 @@ def _with_ring_sizes(memberships: DataFrame) -> DataFrame:
     placed = members.attach(memberships, spread_by="goods_id").selectExpr(
         "ring", "vendor_id", "goods_id", "xxhash64(vendor_id, goods_id) AS seat"
     )
-    sizes = materialize(placed.groupBy("ring").count().selectExpr("*", "count AS ring_rows"))
-    sized = Lookup(sizes, ["ring"], "count").attach(placed, spread_by="seat")
+    sizes = placed.groupBy("ring").agg(F.count("*").alias("ring_rows"))
+    sized = Lookup.staged(sizes, ["ring"]).attach(placed, spread_by="seat")
     return materialize(sized.drop("seat"))
 
 
@@ -92,8 +92,8 @@ def _search_hop_by_hop(memberships: DataFrame, start: DataFrame) -> list[DataFra
     levels = [start]
     while not levels[-1].isEmpty():
         touched = Lookup(levels[-1], ["vendor_id"]).attach(seats, "inner", "goods_id")
-        goods = materialize(touched.groupBy("goods_id").agg(nearest))
-        reached = Lookup(goods, ["goods_id"]).attach(seats, "inner", "vendor_id")
+        goods = touched.groupBy("goods_id").agg(nearest)
+        reached = Lookup.staged(goods, ["goods_id"]).attach(seats, "inner", "vendor_id")
         neighbours = reached.groupBy("vendor_id").agg(F.lit(len(levels)).alias("hops"), nearest)
         # Links run both ways, so a neighbour that is not new lies in one of the last two levels.
         recent = reduce(DataFrame.unionByName, levels[-2:])

@@ -27,9 +27,9 @@ def shared_goods(ledger: DataFrame) -> DataFrame:
         members.groupBy(*GOODS)
         .agg(F.count("*").alias("n_vendors"), F.min("vendor_id").alias("first_vendor"))
         .where("n_vendors > 1")
-        .selectExpr("*", "monotonically_increasing_id() AS goods_id", "n_vendors AS weight")
+        .withColumn("goods_id", F.monotonically_increasing_id())
     )
-    shared = Lookup(materialize(goods), GOODS, "weight").attach(members, "inner", "vendor_id")
+    shared = Lookup.staged(goods, GOODS).attach(members, "inner", "vendor_id")
     return materialize(shared.drop(*GOODS))
 
 
@@ -81,7 +81,7 @@ def _link_counts_with_crowds(partners: DataFrame, crowds: DataFrame) -> DataFram
 
     further = further_kinds.groupBy("kind").agg(F.sum("kind_size").alias("n_further"))
     through_crowds = (
-        Lookup(materialize(further), ["kind"])
+        Lookup.staged(further, ["kind"])
         .attach(vendors, spread_by="vendor_id")
         .selectExpr("vendor_id", "largest_size - 1 + coalesce(n_further, 0) AS n_links")
     )

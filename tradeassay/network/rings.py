@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tradeassay.network.links import link_counts, shared_goods
 from tradeassay.operators.components import connected_components
 from tradeassay.operators.lookup import Lookup
-from tradeassay.operators.staging import materialize
 
 
 def ring_members(memberships: DataFrame) -> DataFrame:
@@ -33,11 +32,10 @@ def vendor_rings(ledger: DataFrame) -> DataFrame:
         F.min("vendor_id").alias("ring_id"),
         F.count("*").alias("ring_size"),
         F.sum("n_fraud").alias("ring_fraud_txns"),
-        F.count("*").alias("weight"),
     )
     linked = members.join(link_counts(memberships), "vendor_id")
     return (
-        Lookup(materialize(rings), ["ring"], "weight")
+        Lookup.staged(rings, ["ring"])
         .attach(linked, spread_by="vendor_id")
         .select("vendor_id", "ring_id", "ring_size", "n_links", "ring_fraud_txns")
     )

@@ -21,18 +21,14 @@ from tradeassay.operators.zscores import LIMIT_SLACK
 from tradeassay.session import SLICE_ROWS, size_limit
 
 _CUT_COLUMNS = (
-    "round_no int, round_mean double, round_std double, low double, high double, "
-    "n_rows long, needs_pass boolean"
+    "round_no int, round_mean double, round_std double, low double, high double, needs_pass boolean"
 )
 
 
 def clipped_rows(rows: DataFrame, group: str, column: str, limit: float) -> DataFrame:
     """The removed rows, with ``round_no``, ``round_mean``, ``round_std`` and ``z_score``."""
     whole = rows.groupBy(group).agg(
-        F.lit(0).alias("round_no"),
-        F.min(column).alias("low"),
-        F.max(column).alias("high"),
-        F.count("*").alias("n_rows"),
+        F.lit(0).alias("round_no"), F.min(column).alias("low"), F.max(column).alias("high")
     )
     intervals, passes = materialize(whole), []
     while not passes or not intervals.isEmpty():
@@ -45,12 +41,11 @@ def clipped_rows(rows: DataFrame, group: str, column: str, limit: float) -> Data
         F.sort_array(F.collect_list(cut)).alias("cuts"),
         F.max("low").alias("low"),
         F.min("high").alias("high"),
-        F.max("n_rows").alias("n_rows"),
     )
     value = F.col(column)
     removing_cut = F.get(F.filter("cuts", lambda cut: ~value.between(cut.low, cut.high)), 0)
     return (
-        Lookup(materialize(histories), [group], "n_rows")
+        Lookup.staged(histories, [group])
         .attach(rows, "inner")
         .where(~value.between(F.col("low"), F.col("high")))
         .withColumn("cut", removing_cut)
@@ -64,7 +59,7 @@ def _buckets(rows: DataFrame, intervals: DataFrame, group: str, column: str) ->
     n_buckets = size_limit(rows.sparkSession, SLICE_ROWS)
     bucket = F.expr(f"floor(({column} - low) / (high - low) * {n_buckets}) AS bucket")
     return (
-        Lookup(intervals.withColumn("weight", F.col("n_rows")), [group], "weight")
+        Lookup(intervals, [group])
         .attach(rows, "inner")
         .where(f"low < high AND {column} BETWEEN low AND high")
         .groupBy(*intervals.columns, bucket)
@@ -95,7 +90,7 @@ def _cuts(buckets: DataFrame, group: str, limit: float) -> DataFrame:
                 break
             leaves = (left.greatest < low) | (left.least > high)
             round_no, needs_pass = round_no + 1, not (stays | leaves).all()
-            cuts.append((*key, round_no, mean, std, low, high, start.n_rows, needs_pass))
+            cuts.append((*key, round_no, mean, std, low, high, needs_pass))
             left = left[stays]
         return pd.DataFrame(cuts)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tradeassay.operators.staging import materialize
 from tradeassay.session import BROADCAST_BYTES, SLICE_ROWS, size_limit
 
-# A key is hot only if it holds over 1/MAX_HOT_KEYS of all rows, so there are fewer than this.
+# Slices are widened until fewer keys than this need more than one.
 MAX_HOT_KEYS = 100_000
 
 _ROW_OVERHEAD_BYTES = 16
@@ -34,23 +34,25 @@ class Lookup:
     It is broadcast if it is small enough. Otherwise both sides are shuffled, with the facts
     of each hot key dealt over as many slices as they need and its row copied to each slice.
 
-    ``table`` is read more than once, so it should be stored or materialized. ``weight`` names
-    a column of it that counts each key's facts; it saves counting them and is not joined.
+    ``table`` is read more than once, so it should be stored; ``Lookup.staged`` sees to that.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], weight: str | None = None):
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.table = table
         self._keys = list(keys)
-        self._weight = weight
-        self._figures = table.drop(weight) if weight else table
-        self._fits = fits_broadcast(self._figures)
+        self._fits = fits_broadcast(table)
+
+    @classmethod
+    def staged(cls, rows: DataFrame, keys: Sequence[str]) -> Lookup:
+        """A lookup of ``rows``, computed once into shared storage."""
+        return cls(materialize(rows), keys)
 
     def attach(
         self, facts: DataFrame, how: str = "left", spread_by: str = "transaction_id"
     ) -> DataFrame:
-        """Add the figures to ``facts``; ``spread_by`` is a column that varies within a key."""
+        """Add the table's columns to ``facts``, whose ``spread_by`` must vary within a key."""
         if self._fits:
-            return facts.join(F.broadcast(self._figures), self._keys, how)
+            return facts.join(F.broadcast(self.table), self._keys, how)
 
         hot_keys = F.broadcast(self._hot_keys(facts))
         is_hot = F.xxhash64(*self._keys) == F.col("_key_hash")
@@ -58,19 +60,19 @@ class Lookup:
         dealt = facts.join(hot_keys, is_hot, "left").select(
             *facts.columns, F.pmod(F.xxhash64(spread_by), slices).alias("_slice")
         )
-        copied = self._figures.join(hot_keys, is_hot, "left").select(
-            *self._figures.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")
+        copied = self.table.join(hot_keys, is_hot, "left").select(
+            *self.table.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")
         )
         return dealt.join(copied.hint("merge"), [*self._keys, "_slice"], how).drop("_slice")
 
     def _hot_keys(self, facts: DataFrame) -> DataFrame:
-        """Hashes of the hot keys and their slice counts: under MAX_HOT_KEYS pairs of integers."""
-        weight = self._weight or "count"
-        counts = self.table if self._weight else materialize(facts.groupBy(*self._keys).count())
-        n_facts = counts.agg(F.sum(weight)).first()[0] or 0
-        per_slice = max(size_limit(facts.sparkSession, SLICE_ROWS), n_facts / MAX_HOT_KEYS)
-        return (
-            counts.where(F.col(weight) > per_slice)
-            .groupBy(F.xxhash64(*self._keys).alias("_key_hash"))
-            .agg(F.ceil(F.max(weight) / per_slice).alias("_slices"))
-        )
+        """Hashes of the hot keys and their slice counts: under MAX_HOT_KEYS pairs of integers.
+
+        The facts are counted, because a key that the table lacks is shuffled like any other.
+        """
+        slice_rows = size_limit(facts.sparkSession, SLICE_ROWS)
+        counts = facts.groupBy(F.xxhash64(*self._keys).alias("_key_hash")).count()
+        large = materialize(counts.where(F.col("count") > slice_rows))
+        per_slice = max(slice_rows, (large.agg(F.sum("count")).first()[0] or 0) / MAX_HOT_KEYS)
+        slices = F.ceil(F.col("count") / per_slice).alias("_slices")
+        return large.select("_key_hash", slices).where("_slices > 1")

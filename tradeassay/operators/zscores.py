@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeassay.operators.lookup import Lookup
-from tradeassay.operators.staging import materialize
 
 # Small groups often put a row exactly on the limit; rounding noise must not push it over.
 LIMIT_SLACK = 1e-10
@@ -31,9 +30,9 @@ def z_outliers(rows: DataFrame, groups: Sequence[str], column: str, limit: float
     with_outliers = (
         figures.where("least < greatest")
         .where(F.greatest(_z_score("least"), _z_score("greatest")) > bound)
-        .selectExpr(*groups, "group_rows", "group_mean", "group_std", "group_rows AS weight")
+        .drop("least", "greatest")
     )
-    joined = Lookup(materialize(with_outliers), groups, "weight").attach(rows, "inner")
+    joined = Lookup.staged(with_outliers, groups).attach(rows, "inner")
     return joined.withColumn("z_score", _z_score(column)).where(F.col("z_score") > bound)
 
 

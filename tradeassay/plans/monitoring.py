@@ -50,9 +50,9 @@ def _alert(inputs: Inputs, store: Store) -> None:
 
 def _gather(_: Inputs, store: Store) -> None:
     """Store every stage's verdict on each transaction in one row."""
-    tiers = store.export("tbml_vendor_tiers").read().select("vendor_id", "n_txns", "tbml_risk_tier")
+    tiers = store.export("tbml_vendor_tiers").read().select("vendor_id", "tbml_risk_tier")
     findings = (
-        Lookup(tiers, ["vendor_id"], "n_txns")
+        Lookup(tiers, ["vendor_id"])
         .attach(store.table(SCORED_TABLE).read())
         .select("transaction_id", "vendor_id", COMPOSITE, "risk_tier", "tbml_risk_tier")
     )

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeassay.operators.lookup import Lookup
+from tradeassay.operators.staging import materialize
 from tradeassay.policy import ALERT_TIERS, ALL_SCORES, COMPOSITE, TIER_ACTIONS, TIER_FLOORS
 
 # An alert is due for review this many hours after its transaction was booked.
@@ -28,19 +30,22 @@ def review_backlog(scored: DataFrame, reviews: DataFrame) -> DataFrame:
         F.coalesce(*actions).alias("action"),
         "booked_at",
     )
-    decided = reviews.where("is_fraud IS NOT NULL").select("transaction_id", "reviewed_at")
+    alerts = materialize(alerts)
+    decided = reviews.where("is_fraud IS NOT NULL")
     wait = (F.unix_micros("reviewed_at") - F.unix_micros("booked_at")) / _MICROS_PER_HOUR
+    waits = (
+        Lookup(alerts.select("transaction_id", "booked_at"), ["transaction_id"])
+        .attach(decided.select("transaction_id", "reviewed_at").distinct(), "inner", "reviewed_at")
+        .where("reviewed_at >= booked_at")
+        .groupBy("transaction_id")
+        .agg(F.min(wait).alias("hours_to_review"))
+    )
     status = (
         F.when(F.isnull("hours_to_review"), "OPEN")
         .when(F.col("hours_to_review") <= REVIEW_DEADLINE_HOURS, "ON_TIME")
         .otherwise("LATE")
     )
-    return (
-        alerts.join(decided.distinct(), "transaction_id", "left")
-        .groupBy(*alerts.columns)
-        .agg(F.min(F.when(wait >= 0, wait)).alias("hours_to_review"))
-        .withColumn("status", status)
-    )
+    return alerts.join(waits, "transaction_id", "left").withColumn("status", status)
 
 
 def score_coverage(scored: DataFrame) -> DataFrame:

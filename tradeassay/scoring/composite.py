@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tradeassay.functions.numeric import add_all, count_present, mean_of_present, round_score
 from tradeassay.functions.risk import risk_tier
 from tradeassay.operators.lookup import Lookup
-from tradeassay.operators.staging import concurrently, materialize
+from tradeassay.operators.staging import concurrently
 from tradeassay.policy import COMPOSITE, SCORE_WEIGHTS, SCORES
 from tradeassay.schemas import SCORED_LEDGER
 from tradeassay.scoring.countries import geopolitical_scores
@@ -49,8 +49,8 @@ class Baselines:
         return cls(
             *concurrently(
                 ledger.sparkSession,
-                lambda: Lookup(vendor_scores(ledger), ["vendor_id"], "n_txns"),
-                lambda: Lookup(materialize(country_scores()), ["vendor_country"]),
+                lambda: Lookup(vendor_scores(ledger), ["vendor_id"]),
+                lambda: Lookup.staged(country_scores(), ["vendor_country"]),
                 lambda: OutlierModel.fit(ledger),
             )
         )
@@ -75,7 +75,7 @@ class Baselines:
     def load(cls, store: Store) -> Baselines:
         """The baselines frozen in ``store``."""
         return cls(
-            Lookup(store.table("baseline_vendors").read(), ["vendor_id"], "n_txns"),
+            Lookup(store.table("baseline_vendors").read(), ["vendor_id"]),
             Lookup(store.table("baseline_countries").read(), ["vendor_country"]),
             OutlierModel(**json.loads(store.table("baseline_outliers").read().first().model)),
         )

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeassay.functions.numeric import at_most, log_size, round_score
+from tradeassay.functions.numeric import log_size, round_score
 from tradeassay.functions.risk import price_deviation_pct
 from tradeassay.operators.medians import exact_medians
 
@@ -91,7 +91,7 @@ class OutlierModel:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``distance``, ``mahalanobis_risk_score`` (100 from the threshold), ``is_outlier``."""
         distance = F.col("distance")
-        score = round_score(at_most(distance / self.threshold * 100, 100))
+        score = round_score(F.least(distance * (100 / self.threshold), F.lit(100.0)))
         return rows.withColumn("distance", self.distance()).withColumns(
             {"mahalanobis_risk_score": score, "is_outlier": distance > self.threshold}
         )

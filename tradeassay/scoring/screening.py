@@ -23,8 +23,8 @@ def with_sanctions_score(
     rows: DataFrame, tokens: DataFrame, spread_by: str = "transaction_id"
 ) -> DataFrame:
     """Add ``ofac_risk_score``: 100 if the vendor's country is sanctioned, else 0."""
-    hits = _sanctioned_spellings(rows, tokens).select("vendor_country", "n_txns", "is_built_in")
-    lookup = Lookup(materialize(hits), ["vendor_country"], "n_txns")
+    hits = _sanctioned_spellings(rows, tokens).select("vendor_country", "is_built_in")
+    lookup = Lookup.staged(hits, ["vendor_country"])
     score = F.when(F.col("is_built_in").isNull(), 0.0).otherwise(100.0).alias("ofac_risk_score")
     return lookup.attach(rows, spread_by=spread_by).select(*rows.columns, score)
 
@@ -32,7 +32,7 @@ def with_sanctions_score(
 def newly_flagged_vendors(ledger: DataFrame, tokens: DataFrame) -> DataFrame:
     """Past trades that only the published list flags, per vendor and normalised country."""
     new_hits = _sanctioned_spellings(ledger, tokens).where("NOT is_built_in").drop("is_built_in")
-    flagged = Lookup(materialize(new_hits), ["vendor_country"], "n_txns").attach(ledger, "inner")
+    flagged = Lookup.staged(new_hits, ["vendor_country"]).attach(ledger, "inner")
     return flagged.groupBy("vendor_id", "country_norm", "matched_token").agg(
         F.count("*").alias("n_txns"),
         F.sum("total_value_usd").alias("total_value_usd"),
@@ -42,16 +42,14 @@ def newly_flagged_vendors(ledger: DataFrame, tokens: DataFrame) -> DataFrame:
 
 
 def _sanctioned_spellings(rows: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Each sanctioned ``vendor_country`` with its row count and its smallest matching token.
+    """Each sanctioned ``vendor_country`` with its normalised form and smallest matching token.
 
     ``is_built_in`` says whether it would be caught without the published list.
     """
-    counted = rows.groupBy("vendor_country").agg(F.count("*").alias("n_txns"))
-    named = counted.withColumns(
-        {
-            "spelling_id": F.monotonically_increasing_id(),
-            "country_norm": normalise_place("vendor_country"),
-        }
+    named = rows.select("vendor_country").distinct().select(
+        "vendor_country",
+        F.monotonically_increasing_id().alias("spelling_id"),
+        normalise_place("vendor_country").alias("country_norm"),
     )
     spellings, tokens = concurrently(
         rows.sparkSession, lambda: materialize(named), lambda: materialize(tokens)

@@ -35,10 +35,10 @@ def benford_scores(ledger: DataFrame) -> DataFrame:
 
 
 def vendor_scores(ledger: DataFrame) -> DataFrame:
-    """Both scores and ``n_txns`` per vendor, from a single pass over the ledger."""
+    """Both scores per vendor, from a single pass over the ledger."""
     profile = _with_digit(ledger).groupBy("vendor_id").agg(*_payment_habits(), *_digit_fit())
     return _with_benford_score(_with_smurfing_score(materialize(profile))).select(
-        "vendor_id", "n_txns", "smurfing_risk_score", "benfords_law_risk_score"
+        "vendor_id", "smurfing_risk_score", "benfords_law_risk_score"
     )
 
 

@@ -22,6 +22,8 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Scoring alone compiles more classes than the default of 100, and streams reuse them.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # The JVM would interpret a longer method; scoring fused with a shuffled join can be one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A class loader per session makes each stream compile everything again.
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression triples the time to build a plan.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from tradeassay.sinks.tables import Table
 COMPACTION_INTERVAL = 16
 
 _BATCH_NO = "_batch_no"
+_KEYS_FILE = "_keys.json"
 
 
 class BatchTable:
@@ -21,7 +23,8 @@ class BatchTable:
 
     A batch writes only its own rows, under its own number, so its cost does not grow with the
     table and a batch that is run again after a failure replaces its first attempt. Readers get,
-    for each key, the row that is greatest in ``order``, then the one of the latest batch.
+    for each key, the row that is greatest in ``order``, then the one of the latest batch. Both
+    are stored with the first batch, so readers need not know them.
     """
 
     def __init__(
@@ -33,17 +36,23 @@ class BatchTable:
     ):
         self.spark = spark
         self.folder = folder
-        self._keys = keys
-        self._order = order
+        self._keys_json = json.dumps({"keys": list(keys), "order": list(order)})
+        self._keys_path = f"{folder}/{_KEYS_FILE}"
 
     def write(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """Store one batch and return its rows as stored."""
+        if not storage.exists(self.spark, self._keys_path):
+            storage.write_text(self.spark, self._keys_path, self._keys_json)
         numbered = rows.withColumn(_BATCH_NO, F.lit(batch_no).cast("long"))
         stored = self._part("batch", batch_no).replace(numbered)
         if (batch_no + 1) % COMPACTION_INTERVAL == 0 and self._has_doubled():
             self._part("base", batch_no).replace(self._merged())
         return stored.drop(_BATCH_NO)
 
+    def exists(self) -> bool:
+        """Whether any batch has been completed."""
+        return bool(self._live_parts())
+
     def read(self) -> DataFrame:
         """The table as of the last complete batch."""
         return self._merged().drop(_BATCH_NO)
@@ -76,4 +85,7 @@ class BatchTable:
             raise FileNotFoundError(f"no batch has been written to {self.folder}")
         reader = self.spark.read.schema(parts[-1].read().schema)
         rows = reader.parquet(*(part.current_path() for part in parts))
-        return latest_per_key(rows, self._keys, [*self._order, _BATCH_NO]) if self._keys else rows
+        stored = json.loads(storage.read_text(self.spark, self._keys_path))
+        if not stored["keys"]:
+            return rows
+        return latest_per_key(rows, stored["keys"], [*stored["order"], _BATCH_NO])

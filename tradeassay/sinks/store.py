@@ -57,13 +57,12 @@ class Store:
         """Build and replace independent exports side by side; return them as read back."""
         return self._replace_all(self.export, builders)
 
-    def register_views(self) -> list[str]:
-        """Let ``spark.sql`` query every stored table by its name; return the names."""
-        names = storage.names_in(self.spark, f"{self.folder}/tables")
-        published = [name for name in names if self.table(name).exists()]
-        for name in published:
-            self.table(name).read().createOrReplaceTempView(name)
-        return published
+    def register_views(self) -> None:
+        """Let ``spark.sql`` query every stored table by its name, live ones as ``live_NAME``."""
+        for kind, prefix, find in (("tables", "", self.table), ("live", "live_", self.live_table)):
+            for name in storage.names_in(self.spark, f"{self.folder}/{kind}"):
+                if find(name).exists():
+                    find(name).read().createOrReplaceTempView(prefix + name)
 
     def _replace_all(
         self, target: Callable[[str], Table], builders: Builders

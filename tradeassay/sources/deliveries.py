@@ -57,9 +57,9 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     block = ["file_path", "block_start"]
     sizes = lines.groupBy(*block).agg(F.count("*").alias("n"), F.min("position").alias("first"))
     shifts = running_totals(sizes, [], block, {"last_id": F.col("n")}).selectExpr(
-        *block, "n", "last_id - n + 1 - first AS shift"
+        *block, "last_id - n + 1 - first AS shift"
     )
-    numbered = Lookup(materialize(shifts), block, "n").attach(lines, spread_by="position")
+    numbered = Lookup.staged(shifts, block).attach(lines, spread_by="position")
     return numbered.selectExpr(
         "position + shift AS line_id", "file_name", "received_at", "line_text"
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeassay.operators.latest import latest_per_key
@@ -40,14 +40,25 @@ def price_history(
     A day appears if any of the commodities was polled on it. Gaps are not filled.
     """
     tickers = commodities.where(F.col("commodity").isin(*names)).select("commodity", "ticker")
-    polls = quotes.join(tickers, "ticker")
     recency = F.when(F.col("close_price").isNotNull(), F.struct(*_POLL_ORDER))
+    days = (
+        quotes.groupBy("ticker", "price_date")
+        .agg(F.max_by("close_price", recency).alias("close_price"))
+        .join(tickers, "ticker")
+    )
     closes = (
-        F.max_by("close_price", F.when(F.col("commodity") == name, recency)).alias(name.lower())
+        F.max(F.when(F.col("commodity") == name, F.col("close_price"))).alias(name.lower())
         for name in names
     )
-    day_before_start = polls.agg(F.add_months(F.max("price_date"), -months)).scalar()
-    return polls.where(F.col("price_date") > day_before_start).groupBy("price_date").agg(*closes)
+    # The window spans one row per calendar day.
+    day_before_start = F.add_months(F.max("price_date").over(Window.partitionBy()), -months)
+    return (
+        days.groupBy("price_date")
+        .agg(*closes)
+        .withColumn("is_recent", F.col("price_date") > day_before_start)
+        .where("is_recent")
+        .drop("is_recent")
+    )
 
 
 def _last_closes(quotes: DataFrame, keys: Sequence[str]) -> DataFrame:

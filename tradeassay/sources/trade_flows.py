@@ -45,7 +45,8 @@ def flow_grid(
         .withColumn("chapters", chapters.scalar())
         .select("country", "m49_code", F.inline("chapters"))
     )
-    return cells.join(_reported_values(responses, scope), ["m49_code", "hs_chapter"], "left").select(
+    reported = _reported_values(responses, scope)
+    return cells.join(reported, ["m49_code", "hs_chapter"], "left").select(
         *cells.columns,
         "trade_value_usd",
         F.lit(FLOW_NAMES[scope.flow_code]).alias("flow"),

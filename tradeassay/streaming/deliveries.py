@@ -1,4 +1,8 @@
-"""Jobs on the stream of delivered CSV lines: load them, score them, classify them."""
+"""Jobs on the stream of delivered CSV lines: load them, score them, classify them.
+
+They keep no state. A line may be repeated at any time and any number of times, so copies are
+merged within each batch and the stored tables are keyed, which shows a later copy only once.
+"""
 
 from __future__ import annotations
 
@@ -20,6 +24,8 @@ from tradeassay.sources.enrichment import Enrichment
 from tradeassay.sources.inputs import Inputs
 from tradeassay.streaming.runner import LiveJob, start
 
+_LINE = ["line_id"]
+
 
 def ingest_lines(lines: DataFrame, store: Store, every: str | None = None) -> LiveJob:
     """Keep each transaction's newest valid version. A late older version never displaces it."""
@@ -50,7 +56,7 @@ def score_lines(
         )
         fitted.save(store)
     baselines, tokens = Baselines.load(store), frozen_tokens.read()
-    scores, alerts = store.live_table("line_scores"), store.live_table("line_alerts")
+    scores, alerts = store.live_table("line_scores", _LINE), store.live_table("line_alerts", _LINE)
 
     def score(valid: DataFrame, batch_no: int) -> None:
         scored = baselines.score(with_sanctions_score(valid, tokens, "line_id"), "line_id")
@@ -67,7 +73,7 @@ def classify_lines(
     """Apply the store's saved model to each valid line, training one only if there is none."""
     if not FraudModel.is_saved(store):
         FraudModel.fit(inputs["ledger"]).save(store)
-    model, table = FraudModel.load(store), store.live_table("line_predictions")
+    model, table = FraudModel.load(store), store.live_table("line_predictions", _LINE)
 
     def classify(valid: DataFrame, batch_no: int) -> None:
         columns = ("line_id", "transaction_id", "label", "probability", "prediction")
@@ -83,17 +89,16 @@ def _on_valid_lines(
     handle: Callable[[DataFrame, int], None],
     every: str | None,
 ) -> StreamingQuery:
-    """Give every valid line to ``handle`` once, and put every invalid one in quarantine once."""
-    quarantine = store.live_table(f"{name}_quarantine")
+    """Give each batch's valid lines to ``handle``, and put the invalid ones in quarantine."""
+    quarantine = store.live_table(f"{name}_quarantine", _LINE)
 
     def route(batch: DataFrame, batch_no: int) -> None:
         with scratch_scope(store.spark):
-            checked = materialize(batch, store.spark)
+            checked = materialize(deliveries.check_lines(batch.distinct()), store.spark)
             concurrently(
                 store.spark,
                 lambda: handle(deliveries.valid_lines(checked), batch_no),
                 lambda: quarantine.write(deliveries.rejected_lines(checked), batch_no),
             )
 
-    fresh = deliveries.check_lines(lines.dropDuplicates(["line_id"]))
-    return start(fresh, store, name, route, every=every)
+    return start(lines, store, name, route, every=every)
