@@ -77,9 +77,3 @@ def test_only_real_iso_dates_are_dates(evaluate):
 def test_places_lose_padding_and_case_but_keep_accents(evaluate):
     expected = {"\t North-DASK\xa0": "north_dask", "ÉLAN  Bay": "élan__bay", " ": "", None: None}
     assert evaluate(text.normalise_place(X), "string", expected) == expected
-
-
-def test_json_must_be_one_whole_document(evaluate):
-    expected = {' {"a": 1} ': '{"a":1}', "[1,2]": "[1,2]"}
-    expected |= dict.fromkeys(['{"a":1', '{"a":1}}', "[1],[2]", "[1]x", "", None])
-    assert evaluate(F.to_json(text.parse_whole_json(X)), "string", expected) == expected

@@ -15,7 +15,7 @@ from tradeassay.learning import metrics, queries, validation
 from tradeassay.learning.classifiers import Forest, Logistic
 from tradeassay.learning.features import BASE_FEATURES, CategoryCodes, FeatureBuilder
 from tradeassay.learning.regressions import fit_per_segment
-from tradeassay.learning.segments import segment_metrics
+from tradeassay.learning.segments import segment_metrics, view_metrics
 from tradeassay.learning.serving import FraudModel
 from tradeassay.learning.splits import Folds, labels_of
 from tradeassay.operators.staging import materialize
@@ -173,6 +173,11 @@ def test_segments_are_judged_on_a_fifth_if_they_have_both_classes(ledger, prepar
         assert row.status == "trained" and row.roc_auc > 95 and row.accuracy > 90
 
 
+def test_a_whole_view_is_judged_as_one_segment(ledger):
+    (row,) = view_metrics(with_price_score(ledger)).collect()
+    assert row[:4] == (803, 101, "trained", 160) and row.roc_auc > 95
+
+
 def test_a_reloaded_model_gives_the_same_probabilities(spark, ledger, store):
     strangers = ({"commodity": "Unseen", "unit_price_usd": price} for price in (150.0, 100.0, None))
     new, model = ledger_of(spark, strangers), FraudModel.fit(ledger)

@@ -12,6 +12,7 @@ from tests.support import day, frame, instant, land, ledger_of, rows_of, trades
 from tradeassay.schemas import TRANSACTIONS
 from tradeassay.session import session_settings
 from tradeassay.sources import deliveries, labels, spot_prices
+from tradeassay.sources.answers import parsed_answers
 from tradeassay.sources.enrichment import read_tokens
 from tradeassay.sources.indicators import latest_indicators
 from tradeassay.sources.inputs import Inputs
@@ -97,6 +98,15 @@ def test_the_sanctions_list_may_be_missing_or_a_text_file(spark, tmp_path):
     assert rows_of(read_tokens(inputs)) == [("far_ria", False, True), ("north_dask", True, True)]
 
 
+def test_a_payload_must_be_one_whole_document(spark):
+    expected = {' {"a": 1} ': '{"a":1}', "[1,2]": "[1,2]"}
+    expected |= dict.fromkeys(['{"a":1', '{"a":1}}', "[1],[2]", "[1]x", "", None])
+    rows = [(number, "lpi", instant(0), 200, payload) for number, payload in enumerate(expected)]
+    parsed = parsed_answers(frame(spark, "indicator_responses", rows))
+    documents = rows_of(parsed.selectExpr("response_id", "to_json(document)"))
+    assert documents == list(enumerate(expected.values()))
+
+
 def test_an_indicator_gap_falls_back_to_an_older_year(spark):
     def answer(response_id, status, *readings):
         records = [{"country": {"id": "AL"}, "date": year, "value": x} for year, x in readings]

@@ -67,7 +67,8 @@ def cross_check(facts: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def _same_name(stated: str, booked: str) -> Column:
-    return normalise_place(stated) == normalise_place(booked)
+    """Most names are spelled alike, which spares normalising them."""
+    return (F.col(stated) == F.col(booked)) | (normalise_place(stated) == normalise_place(booked))
 
 
 def _close(stated: str, booked: str, tolerance: float) -> Column:

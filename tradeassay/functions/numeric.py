@@ -70,6 +70,11 @@ def total(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0.0))
 
 
+def population_std(column: str) -> Column:
+    """Aggregate: the population standard deviation, exactly 0 if all values are equal."""
+    return F.expr(f"if(min({column}) = max({column}), 0D, stddev_pop({column}))")
+
+
 def ratio_or_zero(part: Column, whole: Column) -> Column:
     """``part / whole``, or 0 when there is nothing to divide by."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

@@ -1,4 +1,4 @@
-"""Normalising names and reading dates and JSON out of untrusted text."""
+"""Normalising names and reading dates out of untrusted text."""
 
 from __future__ import annotations
 
@@ -11,8 +11,6 @@ WHITE_SPACE = (
     "\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
-_END_OF_DOCUMENT = "end of document"
-
 
 def strip(text: Column | str) -> Column:
     """Trim tabs, no-break spaces and all other white space, not just blanks."""
@@ -21,7 +19,10 @@ def strip(text: Column | str) -> Column:
 
 def normalise_place(name: Column | str, separators: str = " -") -> Column:
     """Trim and lower-case a place name and turn each of ``separators`` into an underscore."""
-    return F.translate(F.lower(strip(name)), separators, "_" * len(separators))
+    normalised = F.lower(strip(name))
+    for separator in separators:
+        normalised = F.replace(normalised, F.lit(separator), F.lit("_"))
+    return normalised
 
 
 def parse_iso_date(text: Column) -> Column:
@@ -32,14 +33,3 @@ def parse_iso_date(text: Column) -> Column:
 def month_label(day: Column | str) -> Column:
     """The month of a date as ``yyyy-MM``."""
     return F.substring_index(F.to_date(day).cast("string"), "-", 2)
-
-
-def parse_whole_json(text: Column | str) -> Column:
-    """``text`` as a variant if all of it is one JSON document, else null.
-
-    Spark stops reading after the first complete value. Parsing the text inside an array,
-    ahead of an end mark, exposes anything that trails it.
-    """
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_OF_DOCUMENT}"]')))
-    is_whole = F.try_variant_get(framed, "$[1]", "string") == _END_OF_DOCUMENT
-    return F.when(is_whole, F.try_variant_get(framed, "$[0]", "variant"))

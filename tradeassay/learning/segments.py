@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeassay.functions.numeric import population_std
 from tradeassay.functions.risk import fraud_label
 from tradeassay.learning import metrics
 from tradeassay.learning.classifiers import with_prediction
@@ -60,6 +61,11 @@ def segment_metrics(view: DataFrame, segment: str = "commodity") -> DataFrame:
     )
 
 
+def view_metrics(view: DataFrame) -> DataFrame:
+    """The same figures for one regression on the whole view."""
+    return segment_metrics(view.withColumn("whole", F.lit(True)), "whole").drop("whole")
+
+
 def _sizes(labelled: DataFrame, segment: str) -> DataFrame:
     counts = labelled.groupBy(segment).agg(
         F.count("*").alias("n_txns"), F.count_if(F.col("label") == 1).alias("n_fraud")
@@ -72,11 +78,13 @@ def _standardised(
     examples: DataFrame, trainable: DataFrame, segment: str, features: Sequence[str]
 ) -> DataFrame:
     """Scale and weight the rows of the trainable segments by their training rows alone."""
-    figures = ["count(*) AS n_rows", "sum(label) AS n_fraud"]
-    for name in features:
-        figures.append(f"avg({name}) AS mean_{name}")
-        figures.append(f"if(min({name}) < max({name}), stddev_pop({name}), NULL) AS std_{name}")
-    scales = examples.where("split = 'train'").groupBy(segment).agg(*map(F.expr, figures))
+    by_segment = examples.where("split = 'train'").groupBy(segment)
+    scales = by_segment.agg(
+        F.count("*").alias("n_rows"),
+        F.sum("label").alias("n_fraud"),
+        *(F.avg(name).alias(f"mean_{name}") for name in features),
+        *(population_std(name).alias(f"std_{name}") for name in features),
+    )
     lookup = Lookup.staged(scales.join(trainable, segment), [segment])
     return lookup.attach(examples, "inner").selectExpr(
         "transaction_id",

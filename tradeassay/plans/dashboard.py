@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tradeassay.learning.segments import segment_metrics
+from tradeassay.learning.segments import segment_metrics, view_metrics
 from tradeassay.plans.scoring import scored_or_raw_ledger
 from tradeassay.reports import panels
 from tradeassay.reports.distributions import score_histograms
@@ -21,7 +21,8 @@ def run_dashboard(
     """Store every panel for one choice of filters, and an unfiltered snapshot of three of them.
 
     Scores stay those of the whole ledger; outlier distances are measured within the view. The
-    model panel fits a regression per commodity, so it is only refreshed ``with_models``.
+    model panels fit regressions to the view and to each of its commodities, so they are only
+    refreshed ``with_models``.
     """
     whole = complete_scores(scored_or_raw_ledger(inputs, store))
     view = filters.apply(whole)
@@ -41,6 +42,7 @@ def run_dashboard(
         "snapshot_heatmap": lambda: panels.risk_heatmap(whole),
     }
     if with_models:
+        builders["view_model_metrics"] = lambda: view_metrics(view)
         builders["filtered_model_metrics"] = lambda: segment_metrics(view)
     stored = store.replace_tables(builders)
     matrix = panels.heatmap_matrix(stored["risk_heatmap"])

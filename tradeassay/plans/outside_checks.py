@@ -34,9 +34,10 @@ def run_trade_reconciliation(
 
 
 def run_country_risk(inputs: Inputs, store: Store) -> dict[str, DataFrame]:
-    """Export each country's five indicator risks and their composite."""
+    """Export each country's five indicator risks and their composite, safest first."""
     risks = indicator_risks(inputs["countries"], read_indicators(inputs))
-    return store.replace_exports({"country_indicator_risk": lambda: risks})
+    ranked = risks.orderBy("composite_risk", "country")
+    return store.replace_exports({"country_indicator_risk": lambda: ranked})
 
 
 def run_price_validation(

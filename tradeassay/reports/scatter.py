@@ -15,9 +15,9 @@ from tradeassay.scoring.outliers import with_outlier_score
 PRICE_AXIS_LIMIT_PCT = 150
 
 
-def scatter_points(view: DataFrame) -> DataFrame:
+def scatter_points(view: DataFrame, axis_limit_pct: float = PRICE_AXIS_LIMIT_PCT) -> DataFrame:
     """Place each row and class it as fraud, outlier or normal, judged within ``view`` alone."""
-    capped = F.coalesce(at_most(price_deviation_pct(), PRICE_AXIS_LIMIT_PCT), F.lit(0.0))
+    capped = F.coalesce(at_most(price_deviation_pct(), axis_limit_pct), F.lit(0.0))
     point_class = (
         F.when(F.col("is_fraud") == 1, "fraud")
         .when(F.col("is_outlier"), "outlier")

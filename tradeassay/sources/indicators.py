@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeassay.functions.numeric import parse_decimal
-from tradeassay.functions.text import parse_whole_json
 from tradeassay.operators.latest import latest_per_key
+from tradeassay.sources.answers import parsed_answers
 
 # Values are read as text because the service sometimes quotes its numbers.
 _RECORDS = "array<struct<country: struct<id: string>, date: string, value: string>>"
@@ -21,8 +21,7 @@ def latest_indicators(responses: DataFrame) -> DataFrame:
     """
     records = F.try_variant_get("document", "$[1]", _RECORDS)
     readings = (
-        responses.where("http_status = 200")
-        .withColumn("document", parse_whole_json("payload"))
+        parsed_answers(responses)
         # With the outer form Spark adds no emptiness filter, which would parse a second time.
         .select("*", F.posexplode_outer(records).alias("position", "record"))
         .where((F.col("record.country.id") != "") & F.col("record.date").rlike(r"\A[0-9]{4}\z"))

@@ -21,7 +21,7 @@ OPTIONAL_TABLES = ("sanction_lines", "indicator_responses", "trade_responses")
 # Rows of these tables are costly to parse, and their files hold few row groups for their work.
 _PARSED_TABLES = ("ledger_lines", "indicator_responses", "trade_responses", "trade_documents")
 # Their stored bytes that are worth a task of their own.
-_TASK_BYTES = 2**16
+_TASK_BYTES = 200_000
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

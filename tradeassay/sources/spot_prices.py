@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeassay.operators.latest import latest_per_key
@@ -50,15 +50,8 @@ def price_history(
         F.max(F.when(F.col("commodity") == name, F.col("close_price"))).alias(name.lower())
         for name in names
     )
-    # The window spans one row per calendar day.
-    day_before_start = F.add_months(F.max("price_date").over(Window.partitionBy()), -months)
-    return (
-        days.groupBy("price_date")
-        .agg(*closes)
-        .withColumn("is_recent", F.col("price_date") > day_before_start)
-        .where("is_recent")
-        .drop("is_recent")
-    )
+    day_before_start = days.agg(F.add_months(F.max("price_date"), -months)).scalar()
+    return days.groupBy("price_date").agg(*closes).where(F.col("price_date") > day_before_start)
 
 
 def _last_closes(quotes: DataFrame, keys: Sequence[str]) -> DataFrame:

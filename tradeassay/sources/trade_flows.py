@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeassay.functions.numeric import total
-from tradeassay.functions.text import parse_whole_json
 from tradeassay.operators.latest import latest_per_key
+from tradeassay.sources.answers import parsed_answers
 
 FLOW_NAMES = {"M": "Import", "X": "Export"}
 # Harmonized System chapters of precious metals, copper and aluminium.
@@ -66,16 +66,14 @@ def flow_matrix(grid: DataFrame, chapters: Sequence[str] = METAL_CHAPTERS) -> Da
 def _reported_values(responses: DataFrame, scope: TradeScope) -> DataFrame:
     """The sum over the last usable answer to each request. Answers are never added up."""
     in_scope = (
-        (F.col("http_status") == 200)
-        & (F.col("reporter_code") == scope.reporter_code)
+        (F.col("reporter_code") == scope.reporter_code)
         & (F.col("trade_year") == scope.trade_year)
         & (F.col("flow_code") == scope.flow_code)
     )
     records = F.try_variant_get("document", "$.data", "array<struct<primaryValue: variant>>")
     summed = F.aggregate("records", F.lit(0.0), lambda so_far, record: so_far + _amount(record))
     answers = (
-        responses.where(in_scope)
-        .withColumn("document", parse_whole_json("payload"))
+        parsed_answers(responses.where(in_scope))
         # A one-row generator keeps the filter below from parsing the payload again.
         .withColumn("records", F.explode(F.array(records)))
         .select(
