@@ -10,9 +10,11 @@ import pytest
 
 from tests.support import groups_of, ledger_of, rows_of
 from tradeassay.network.communities import vendor_communities
-from tradeassay.network.exposure import sanction_exposure
+from tradeassay.network.exposure import sanction_exposure, sanctioned_vendors
+from tradeassay.network.graph import VendorGraph
 from tradeassay.network.links import MAX_LISTED_VENDORS
 from tradeassay.network.rings import vendor_rings
+from tradeassay.session import SLICE_ROWS, session_settings
 
 
 def invoicing(spark, groups, sanctioned=()):
@@ -55,12 +57,13 @@ def test_rings_equal_brute_force(spark, tangle, any_limits):
         for ring in groups_of((a, b) for a in partners for b in partners[a])
         for vendor in ring
     ]
-    assert rows_of(vendor_rings(invoicing(spark, tangle))) == sorted(expected)
+    ledger = invoicing(spark, tangle)
+    assert rows_of(vendor_rings(VendorGraph.of(ledger), ledger)) == sorted(expected)
 
 
 def test_a_crowd_is_counted_without_listing_its_pairs(spark):
     ledger = ledger_of(spark, ({"vendor_id": f"V{number}"} for number in range(50_000)))
-    rings = vendor_rings(ledger).drop("vendor_id")
+    rings = vendor_rings(VendorGraph.of(ledger), ledger).drop("vendor_id")
     assert rows_of(rings.groupBy(*rings.columns).count()) == [("V0", 50_000, 49_999, 0, 50_000)]
 
 
@@ -74,17 +77,29 @@ def test_exposure_equals_a_breadth_first_search(spark, tangle, any_limits):
         hops += 1
 
     tokens = spark.createDataFrame([("oz", True)], "token string, built_in boolean")
-    found = sanction_exposure(invoicing(spark, [*tangle, ["V100"]], sources), tokens)
+    ledger = invoicing(spark, [*tangle, ["V100"]], sources)
+    found = sanction_exposure(VendorGraph.of(ledger), sanctioned_vendors(ledger, tokens))
     assert expected["c2"] == (2, "c0")
     assert rows_of(found) == sorted((vendor, *path) for vendor, path in expected.items())
 
 
+def test_a_long_chain_off_a_large_ring_is_finished_in_one_step(spark):
+    crowd, chain = [f"V{n}" for n in range(900)], ["V1", *(f"c{n}" for n in range(300))]
+    graph = VendorGraph.of(invoicing(spark, [crowd, *zip(chain, chain[1:])]))
+    with session_settings(spark, {SLICE_ROWS: "1000"}):
+        found = sanction_exposure(graph, spark.sql("SELECT 'V0' AS vendor_id"))
+    expected = {**dict.fromkeys(crowd, 1), "V0": 0, **{v: n for n, v in enumerate(chain, 1)}}
+    assert rows_of(found) == sorted((vendor, hops, "V0") for vendor, hops in expected.items())
+    assert len(found.inputFiles()) < 30
+
+
 def test_a_hub_and_a_bridge_do_not_join_tight_groups(spark):
     cliques = {name: [f"{name}{number}" for number in range(4)] for name in "abcd"}
     inside = [pair for members in cliques.values() for pair in combinations(members, 2)]
     to_hub = [("hub", member) for members in cliques.values() for member in members]
     apart = [("x0", "x1", "x2")]
-    found = vendor_communities(invoicing(spark, [*inside * 2, *to_hub, ("a0", "b0"), *apart]))
+    ledger = invoicing(spark, [*inside * 2, *to_hub, ("a0", "b0"), *apart])
+    found = vendor_communities(VendorGraph.of(ledger), ledger)
 
     expected = [(v, "a0", members[0], 4, False) for members in cliques.values() for v in members]
     expected += [("hub", "a0", "hub", 1, True), *((v, "x0", "x0", 3, False) for v in apart[0])]
@@ -94,4 +109,5 @@ def test_a_hub_and_a_bridge_do_not_join_tight_groups(spark):
 
 
 def test_a_ledger_without_shared_goods_has_no_communities(spark):
-    assert vendor_communities(invoicing(spark, [["a"], ["b", "b"]])).isEmpty()
+    ledger = invoicing(spark, [["a"], ["b", "b"]])
+    assert vendor_communities(VendorGraph.of(ledger), ledger).isEmpty()

@@ -84,6 +84,13 @@ def test_the_ledger_may_be_a_csv_file(spark, tmp_path):
     assert rows_of(ledger, "transaction_id", "total_value_usd") == [("T1", 4500.0)]
 
 
+def test_a_job_does_not_see_files_that_land_while_it_runs(spark, tmp_path):
+    inputs = Inputs(spark, land(tmp_path, sanctioned_places=[("Oz", True)]))
+    before = rows_of(inputs["sanctioned_places"])
+    land(tmp_path, sanctioned_places=[("Ria", True)])
+    assert rows_of(inputs["sanctioned_places"]) == before
+
+
 def test_a_missing_required_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="ledger.parquet"):
         Inputs(spark, tmp_path)["ledger"]
@@ -95,7 +102,8 @@ def test_the_sanctions_list_may_be_missing_or_a_text_file(spark, tmp_path):
 
     remarks = ["Nationality: NORTH-DASK; nationality: later", "citizen of Far Ria..; country: ."]
     (tmp_path / "sanction_list.txt").write_text("\n".join("-," * 11 + text for text in remarks))
-    assert rows_of(read_tokens(inputs)) == [("far_ria", False, True), ("north_dask", True, True)]
+    tokens = read_tokens(Inputs(spark, tmp_path))
+    assert rows_of(tokens) == [("far_ria", False, True), ("north_dask", True, True)]
 
 
 def test_a_payload_must_be_one_whole_document(spark):

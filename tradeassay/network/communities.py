@@ -8,14 +8,13 @@ ring (the modularity gain), until no such neighbour is left.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeassay.network.links import shared_goods
-from tradeassay.network.rings import with_fraud_counts
+from tradeassay.network.graph import VendorGraph, with_fraud_counts
 from tradeassay.operators.components import connected_components
 from tradeassay.operators.lookup import Lookup
-from tradeassay.operators.staging import concurrently, materialize
+from tradeassay.operators.staging import materialize
 
 # A hub has at least this many ties, and this many times as many as its average neighbour.
 HUB_MIN_TIES = 6
@@ -25,35 +24,27 @@ _VENDOR, _GOODS = "vendor:", "goods:"
 
 
 def vendor_communities(
-    ledger: DataFrame, hub_min_ties: int = HUB_MIN_TIES, hub_ratio: float = HUB_RATIO
+    graph: VendorGraph,
+    ledger: DataFrame,
+    hub_min_ties: int = HUB_MIN_TIES,
+    hub_ratio: float = HUB_RATIO,
 ) -> DataFrame:
     """Each linked vendor with its ring and its community, both named by their smallest vendor.
 
     A hub is a community of its own. ``cohesion`` is the share of a community's ties that stay
     inside it, and ``community_fraud_txns`` counts its vendors' labelled fraud.
     """
-    ties = materialize(_ties(shared_goods(ledger)))
-    rings, hubs = concurrently(
-        ledger.sparkSession,
-        lambda: _ring_figures(ties),
-        lambda: materialize(_hubs(ties, hub_min_ties, hub_ratio)),
-    )
-    close_ties = ties
-    for end in "ab":
-        close_ties = _at_end(close_ties, end, hubs).where("is_hub IS NULL").drop("is_hub")
-    weighed = _at_end(close_ties, "a", rings.select("node", "ring_weight"))
-    nodes = _merge_clusters(weighed, rings.selectExpr("node", "ring_id", "node AS cluster"))
+    ties = materialize(_ties(graph))
+    hubs = materialize(_hubs(ties, hub_min_ties, hub_ratio))
+    close_ties = _at_both_ends(ties, hubs).where("a_is_hub IS NULL AND b_is_hub IS NULL")
+    alone = ties.selectExpr("a AS node", "a AS cluster").distinct()
+    clusters = _merge_clusters(close_ties.select(*ties.columns), materialize(alone))
 
-    cohesion = (
-        _between_clusters(ties, nodes.select("node", "cluster"))
-        .groupBy(F.col("a").alias("cluster"))
-        .agg(F.expr("sum(if(a = b, weight, 0)) / sum(weight) AS cohesion"))
-    )
     vendors = (
-        nodes.join(hubs, "node", "left")
+        graph.vendors.withColumn("node", F.concat(F.lit(_VENDOR), "vendor_id"))
+        .join(clusters, "node")
+        .join(hubs, "node", "left")
         .fillna(False, ["is_hub"])
-        .withColumn("vendor_id", _vendor_id("node"))
-        .dropna(subset=["vendor_id"])
     )
     by_cluster = with_fraud_counts(vendors, ledger).groupBy("cluster")
     communities = by_cluster.agg(
@@ -61,6 +52,11 @@ def vendor_communities(
         F.count("*").alias("community_size"),
         F.sum("n_fraud").alias("community_fraud_txns"),
     )
+    cohesion = (
+        _between_clusters(ties, clusters)
+        .groupBy(F.col("a").alias("cluster"))
+        .agg(F.expr("sum(if(a = b, weight, 0)) / sum(weight) AS cohesion"))
+    )
     described = Lookup.staged(communities.join(cohesion, "cluster"), ["cluster"])
     return described.attach(vendors, spread_by="vendor_id").select(
         "vendor_id",
@@ -73,46 +69,25 @@ def vendor_communities(
     )
 
 
-def _ties(memberships: DataFrame) -> DataFrame:
-    """Weighted ties ``a``, ``b`` in both directions.
+def _ties(graph: VendorGraph) -> DataFrame:
+    """Weighted ties ``a``, ``b`` in both directions, with their ``ring_id``.
 
     Goods with two vendors tie them directly. Goods with more become a node that is tied to
     each of them, which keeps the graph no larger than the memberships.
     """
-    one_way = memberships.selectExpr(
+    one_way = graph.memberships_with_rings().selectExpr(
+        "ring_id",
         f"'{_VENDOR}' || vendor_id AS a",
         f"if(n_vendors = 2, '{_VENDOR}' || first_vendor, '{_GOODS}' || goods_id) AS b",
-    ).where("a != b")
-    both_ways = one_way.union(one_way.select("b", "a"))
-    return both_ways.groupBy("a", "b").agg(F.count("*").cast("double").alias("weight"))
-
-
-def _vendor_id(node: str) -> Column:
-    return F.when(F.col(node).startswith(_VENDOR), F.substr(node, F.lit(len(_VENDOR) + 1)))
-
-
-def _at_end(ties: DataFrame, end: str, per_node: DataFrame) -> DataFrame:
-    """Add the columns that ``per_node`` has for one end of each tie."""
-    lookup = Lookup(per_node.withColumnRenamed("node", end), [end])
-    return lookup.attach(ties, spread_by="b" if end == "a" else "a")
-
-
-def _ring_figures(ties: DataFrame) -> DataFrame:
-    """For each node, the ``ring_id`` and the total tie weight of its ring."""
-    members = connected_components(ties.where("a < b"))
-    strengths = ties.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("strength"))
-    by_ring = members.join(strengths, "node").groupBy("component")
-    rings = by_ring.agg(
-        F.min(_vendor_id("node")).alias("ring_id"), F.sum("strength").alias("ring_weight")
     )
-    lookup = Lookup.staged(rings, ["component"])
-    return materialize(lookup.attach(members, spread_by="node").drop("component"))
+    both_ways = one_way.union(one_way.select("ring_id", "b", "a")).where("a != b")
+    return both_ways.groupBy("ring_id", "a", "b").agg(F.count("*").cast("double").alias("weight"))
 
 
 def _hubs(ties: DataFrame, min_ties: int, ratio: float) -> DataFrame:
-    degrees = ties.groupBy(F.col("a").alias("node")).agg(F.count("*").alias("degree"))
+    degrees = Lookup.staged(ties.groupBy("b").agg(F.count("*").alias("degree")), ["b"])
     return (
-        _at_end(ties.where(F.col("a").startswith(_VENDOR)), "b", materialize(degrees))
+        degrees.attach(ties.where(F.col("a").startswith(_VENDOR)), spread_by="a")
         .groupBy(F.col("a").alias("node"))
         .agg(F.count("*").alias("own"), F.avg("degree").alias("usual"))
         .where((F.col("own") >= min_ties) & (F.col("own") >= ratio * F.col("usual")))
@@ -125,30 +100,24 @@ def _merge_clusters(ties: DataFrame, nodes: DataFrame) -> DataFrame:
 
     Every cluster that can still gain merges in each step, so their number at least halves.
     """
-    while True:
-        ties = materialize(ties)
-        choices = materialize(_best_neighbours(ties))
-        if choices.isEmpty():
-            return nodes
+    ties = materialize(ties)
+    ring_weights = ties.groupBy("ring_id").agg(F.sum("weight").alias("ring_weight"))
+    rings = Lookup.staged(ring_weights, ["ring_id"])
+    while not (choices := materialize(_best_neighbours(ties, rings))).isEmpty():
         merged = connected_components(choices)
         moves = Lookup(merged.toDF("cluster", "merged_into"), ["cluster"])
-        nodes = materialize(
-            moves.attach(nodes, spread_by="node")
-            .withColumn("cluster", F.coalesce("merged_into", "cluster"))
-            .drop("merged_into")
-        )
-        ties = (
-            _between_clusters(ties, merged)
-            .groupBy("a", "b", "ring_weight")
-            .agg(F.sum("weight").alias("weight"))
-        )
-
-
-def _best_neighbours(ties: DataFrame) -> DataFrame:
-    strengths = materialize(ties.groupBy("a").agg(F.sum("weight").alias("strength")))
-    candidates = _at_end(ties.where("a != b"), "a", strengths.toDF("node", "a_strength"))
+        moved = moves.attach(nodes, spread_by="node")
+        nodes = materialize(moved.selectExpr("node", "coalesce(merged_into, cluster) AS cluster"))
+        ties = materialize(_between_clusters(ties, merged.toDF("node", "cluster")))
+    return nodes
+
+
+def _best_neighbours(ties: DataFrame, rings: Lookup) -> DataFrame:
+    """For each cluster ``a`` that can gain by a merger, the neighbour ``b`` that gains it most."""
+    strengths = ties.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("strength"))
+    candidates = _at_both_ends(ties.where("a != b"), materialize(strengths))
     return (
-        _at_end(candidates, "b", strengths.toDF("node", "b_strength"))
+        rings.attach(candidates.withColumn("tie", F.xxhash64("a", "b")), spread_by="tie")
         .selectExpr("a", "b", "weight - a_strength * b_strength / ring_weight AS gain")
         .where("gain > 0")
         .groupBy("a")
@@ -157,8 +126,15 @@ def _best_neighbours(ties: DataFrame) -> DataFrame:
 
 
 def _between_clusters(ties: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Rename both ends of each tie after their cluster; ``clusters`` is (node, cluster)."""
-    both = _at_end(ties, "a", clusters.toDF("node", "a_cluster"))
-    both = _at_end(both, "b", clusters.toDF("node", "b_cluster"))
-    renamed = {end: F.coalesce(f"{end}_cluster", end) for end in "ab"}
-    return both.withColumns(renamed).drop("a_cluster", "b_cluster")
+    """Rename both ends of each tie after their ``cluster``, and add up the ties that coincide."""
+    ends = (F.coalesce(f"{end}_cluster", end).alias(end) for end in "ab")
+    by_ends = _at_both_ends(ties, clusters).groupBy("ring_id", *ends)
+    return by_ends.agg(F.sum("weight").alias("weight"))
+
+
+def _at_both_ends(ties: DataFrame, per_node: DataFrame) -> DataFrame:
+    """Add the one figure that ``per_node`` has for each ``node``, as ``a_NAME`` and ``b_NAME``."""
+    _, name = per_node.columns
+    for end, other_end in ("ab", "ba"):
+        ties = Lookup(per_node.toDF(end, f"{end}_{name}"), [end]).attach(ties, spread_by=other_end)
+    return ties

@@ -1,11 +1,13 @@
 """How many shared invoices separate each vendor from a sanctioned one.
 
 No path leaves its ring. Small rings are therefore searched whole, many to a task, in one step.
-A ring too large for that is searched by the whole cluster, one hop at a time.
+A ring too large for that is searched by the whole cluster, one hop at a time, and loses the goods
+that each hop passes. Once its rest is small, a task finishes it, however long its chains are.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections import defaultdict
 from functools import reduce
@@ -14,88 +16,90 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeassay.network.links import shared_goods
-from tradeassay.network.rings import ring_members
+from tradeassay.network.graph import VendorGraph
 from tradeassay.operators.lookup import Lookup
-from tradeassay.operators.staging import concurrently, materialize
+from tradeassay.operators.staging import materialize
 from tradeassay.scoring.screening import with_sanctions_score
 from tradeassay.session import SLICE_ROWS, size_limit
 
 
-def sanction_exposure(ledger: DataFrame, tokens: DataFrame) -> DataFrame:
-    """``hops`` to the ``nearest_source`` for every vendor that is or reaches a sanctioned one.
+def sanctioned_vendors(ledger: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Each ``vendor_id`` with at least one trade from a sanctioned jurisdiction."""
+    sanctioned = with_sanctions_score(ledger, tokens).where("ofac_risk_score = 100")
+    return materialize(sanctioned.select("vendor_id").distinct())
 
-    Of equally near sources, the one with the smallest id is named.
-    """
 
-    def find_sources() -> DataFrame:
-        sanctioned = with_sanctions_score(ledger, tokens).where("ofac_risk_score = 100")
-        return materialize(sanctioned.select("vendor_id").distinct())
+def sanction_exposure(graph: VendorGraph, sources: DataFrame) -> DataFrame:
+    """``hops`` to the ``nearest_source`` for every vendor that is or reaches one of ``sources``.
 
-    sources, memberships = concurrently(
-        ledger.sparkSession, find_sources, lambda: _with_ring_sizes(shared_goods(ledger))
+    Of equally near sources, the one with the smallest id is named.
+    """
+    slice_rows = size_limit(sources.sparkSession, SLICE_ROWS)
+    is_small = F.col("n_seats") <= slice_rows
+    frontier = sources.selectExpr("vendor_id", "0 AS hops", "vendor_id AS nearest_source")
+    unpassed = graph.memberships_with_rings().selectExpr(
+        "ring_id", "vendor_id", "goods_id", "xxhash64(vendor_id, goods_id) AS seat"
     )
-    start = sources.selectExpr("vendor_id", "0 AS hops", "vendor_id AS nearest_source")
-    is_small = F.col("ring_rows") <= size_limit(ledger.sparkSession, SLICE_ROWS)
-    found = [
-        start,
-        _search_in_tasks(memberships.where(is_small), sources),
-        *_search_hop_by_hop(memberships.where(~is_small), start),
-    ]
+    found = [frontier]
+    for hops in itertools.count(1):
+        seats = materialize(Lookup(frontier, ["vendor_id"]).attach(unpassed, spread_by="seat"))
+        rings = materialize(_exposed_rings(seats))
+        small, large = rings.where(is_small), rings.where(~is_small)
+        if n_seats := small.agg(F.sum("n_seats")).first()[0]:
+            found.append(_search_in_tasks(_seats_of(small, seats), math.ceil(n_seats / slice_rows)))
+        if large.isEmpty():
+            break
+        frontier, unpassed = _hop(_seats_of(large, seats), hops)
+        found.append(frontier)
     return reduce(DataFrame.unionByName, found)
 
 
-def _with_ring_sizes(memberships: DataFrame) -> DataFrame:
-    members = Lookup(ring_members(memberships), ["vendor_id"])
-    placed = members.attach(memberships, spread_by="goods_id").selectExpr(
-        "ring", "vendor_id", "goods_id", "xxhash64(vendor_id, goods_id) AS seat"
+def _exposed_rings(seats: DataFrame) -> DataFrame:
+    """The rings that the frontier is in, and how many seats, or memberships, each has left."""
+    rings = seats.groupBy("ring_id").agg(F.count("*").alias("n_seats"), F.max("hops").alias("hops"))
+    return rings.dropna().drop("hops")
+
+
+def _seats_of(rings: DataFrame, seats: DataFrame) -> DataFrame:
+    return Lookup(rings.select("ring_id"), ["ring_id"]).attach(seats, "inner", "seat")
+
+
+def _hop(seats: DataFrame, hops: int) -> tuple[DataFrame, DataFrame]:
+    """The vendors that share goods with the frontier, and the seats in all other goods."""
+    passed = seats.dropna().groupBy("goods_id").agg(F.min("nearest_source").alias("offered"))
+    ahead = Lookup.staged(passed, ["goods_id"]).attach(seats.where("hops IS NULL"), "left", "seat")
+    reached = (
+        ahead.where("offered IS NOT NULL")
+        .groupBy("vendor_id")
+        .agg(F.lit(hops).alias("hops"), F.min("offered").alias("nearest_source"))
     )
-    sizes = placed.groupBy("ring").agg(F.count("*").alias("ring_rows"))
-    sized = Lookup.staged(sizes, ["ring"]).attach(placed, spread_by="seat")
-    return materialize(sized.drop("seat"))
+    unpassed = ahead.where("offered IS NULL").drop("hops", "nearest_source", "offered")
+    return materialize(reached), unpassed
+
 
+def _search_in_tasks(seats: DataFrame, n_full_tasks: int) -> DataFrame:
+    """Every vendor beyond the frontier, by a breadth-first search of each bundle of rings."""
 
-def _search_in_tasks(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         goods_of, vendors_of = defaultdict(list), defaultdict(list)
         for vendor, goods in zip(rows.vendor_id, rows.goods_id):
             goods_of[vendor].append(goods)
             vendors_of[goods].append(vendor)
-        # Starting from the sources in order keeps the queue sorted by hops, then by source.
-        seen = set(rows.vendor_id[rows.is_source.notna()])
-        queue = [(source, 0, source) for source in sorted(seen)]
+        # Starting in the order of the sources keeps the queue sorted by hops, then by source.
+        frontier = rows.dropna().drop_duplicates("vendor_id").sort_values("nearest_source")
+        queue = list(zip(frontier.vendor_id, frontier.hops.astype(int), frontier.nearest_source))
+        seen = set(frontier.vendor_id)
         for vendor, hops, source in queue:
             for goods in goods_of[vendor]:
                 reached = [other for other in vendors_of.pop(goods, ()) if other not in seen]
                 seen.update(reached)
                 queue.extend((other, hops + 1, source) for other in reached)
-        return pd.DataFrame([entry for entry in queue if entry[1] > 0])
+        return pd.DataFrame(queue[len(frontier) :])
 
-    spark = memberships.sparkSession
-    n_full_tasks = math.ceil(memberships.count() / size_limit(spark, SLICE_ROWS))
-    n_bundles = max(n_full_tasks, spark.sparkContext.defaultParallelism)
+    n_bundles = max(n_full_tasks, seats.sparkSession.sparkContext.defaultParallelism)
     return (
-        Lookup(sources.withColumn("is_source", F.lit(True)), ["vendor_id"])
-        .attach(memberships, spread_by="goods_id")
-        .withColumn("bundle", F.pmod(F.xxhash64("ring"), F.lit(n_bundles)))
+        seats.withColumn("bundle", F.pmod(F.xxhash64("ring_id"), F.lit(n_bundles)))
+        .select("bundle", "vendor_id", "goods_id", "hops", "nearest_source")
         .groupBy("bundle")
         .applyInPandas(search, "vendor_id string, hops int, nearest_source string")
     )
-
-
-def _search_hop_by_hop(memberships: DataFrame, start: DataFrame) -> list[DataFrame]:
-    """The vendors at each distance from 1 on."""
-    if memberships.isEmpty():
-        return []
-    seats = memberships.select("vendor_id", "goods_id")
-    nearest = F.min("nearest_source").alias("nearest_source")
-    levels = [start]
-    while not levels[-1].isEmpty():
-        touched = Lookup(levels[-1], ["vendor_id"]).attach(seats, "inner", "goods_id")
-        goods = touched.groupBy("goods_id").agg(nearest)
-        reached = Lookup.staged(goods, ["goods_id"]).attach(seats, "inner", "vendor_id")
-        neighbours = reached.groupBy("vendor_id").agg(F.lit(len(levels)).alias("hops"), nearest)
-        # Links run both ways, so a neighbour that is not new lies in one of the last two levels.
-        recent = reduce(DataFrame.unionByName, levels[-2:])
-        levels.append(materialize(neighbours.join(recent, "vendor_id", "left_anti")))
-    return levels[1:]

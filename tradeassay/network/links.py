@@ -1,7 +1,7 @@
-"""Which vendors are linked by invoicing the same goods.
+"""How many other vendors each vendor shares goods with, counted exactly.
 
-The graph is kept as memberships of vendors in goods, which grow with the ledger. The pairs of
-vendors that they imply would grow with its square.
+Goods billed by a few vendors have their partners listed. Goods billed by a crowd never do, as
+its pairs would grow with the square of its size: they are counted from the sizes of groups.
 """
 
 from __future__ import annotations
@@ -9,30 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeassay.detectors.invoices import GOODS, repeat_candidates
 from tradeassay.operators.lookup import Lookup
 from tradeassay.operators.staging import materialize
 
-# Goods with more vendors than this are a crowd, whose members are counted and never listed.
+# Goods with more vendors than this are a crowd.
 MAX_LISTED_VENDORS = 16
 
 
-def shared_goods(ledger: DataFrame) -> DataFrame:
-    """One row per ``vendor_id`` and ``goods_id`` that other vendors invoiced too.
-
-    ``n_vendors`` counts the vendors of those goods and ``first_vendor`` is the smallest.
-    """
-    members = materialize(repeat_candidates(ledger).select(*GOODS, "vendor_id").distinct())
-    goods = (
-        members.groupBy(*GOODS)
-        .agg(F.count("*").alias("n_vendors"), F.min("vendor_id").alias("first_vendor"))
-        .where("n_vendors > 1")
-        .withColumn("goods_id", F.monotonically_increasing_id())
-    )
-    shared = Lookup.staged(goods, GOODS).attach(members, "inner", "vendor_id")
-    return materialize(shared.drop(*GOODS))
-
-
 def link_counts(memberships: DataFrame) -> DataFrame:
     """``n_links``: exactly how many other vendors each vendor shares any goods with."""
     is_crowd = F.col("n_vendors") > MAX_LISTED_VENDORS

@@ -5,21 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeassay.network import communities, exposure, rings
+from tradeassay.network.graph import VendorGraph
+from tradeassay.operators.staging import concurrently
 from tradeassay.sources.enrichment import read_tokens
 from tradeassay.sources.inputs import Inputs
 
 
 def vendor_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rings of vendors connected by invoicing the same goods."""
-    return rings.vendor_rings(Inputs(spark, data_dir)["ledger"])
+    ledger = Inputs(spark, data_dir)["ledger"]
+    return rings.vendor_rings(VendorGraph.of(ledger), ledger)
 
 
 def sanction_exposure_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each vendor is tied, through shared invoices, to a sanctioned one."""
     inputs = Inputs(spark, data_dir)
-    return exposure.sanction_exposure(inputs["ledger"], read_tokens(inputs))
+    graph, sources = concurrently(
+        spark,
+        lambda: VendorGraph.of(inputs["ledger"]),
+        lambda: exposure.sanctioned_vendors(inputs["ledger"], read_tokens(inputs)),
+    )
+    return exposure.sanction_exposure(graph, sources)
 
 
 def vendor_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rings split into tightly knit clusters, with busy hubs set apart."""
-    return communities.vendor_communities(Inputs(spark, data_dir)["ledger"])
+    ledger = Inputs(spark, data_dir)["ledger"]
+    return communities.vendor_communities(VendorGraph.of(ledger), ledger)

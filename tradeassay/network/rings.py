@@ -5,37 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeassay.network.links import link_counts, shared_goods
-from tradeassay.operators.components import connected_components
+from tradeassay.network.graph import VendorGraph, with_fraud_counts
+from tradeassay.network.links import link_counts
 from tradeassay.operators.lookup import Lookup
 
 
-def ring_members(memberships: DataFrame) -> DataFrame:
-    """Each linked ``vendor_id`` with an arbitrary name for its ``ring``."""
-    # Tying each vendor to the first one of its goods connects as much as all pairs would.
-    spokes = memberships.selectExpr("first_vendor AS a", "vendor_id AS b").where("a != b")
-    return connected_components(spokes).toDF("vendor_id", "ring")
-
-
-def with_fraud_counts(vendors: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Add ``n_fraud``, each vendor's number of transactions labelled as fraud."""
-    counts = ledger.where("is_fraud = 1").groupBy("vendor_id").agg(F.count("*").alias("n_fraud"))
-    return vendors.join(counts, "vendor_id", "left").fillna(0, ["n_fraud"])
-
-
-def vendor_rings(ledger: DataFrame) -> DataFrame:
+def vendor_rings(graph: VendorGraph, ledger: DataFrame) -> DataFrame:
     """Each linked vendor with its direct links and its ring's smallest id, size and fraud."""
-    memberships = shared_goods(ledger)
-    members = ring_members(memberships)
-    by_ring = with_fraud_counts(members, ledger).groupBy("ring")
-    rings = by_ring.agg(
-        F.min("vendor_id").alias("ring_id"),
-        F.count("*").alias("ring_size"),
-        F.sum("n_fraud").alias("ring_fraud_txns"),
-    )
-    linked = members.join(link_counts(memberships), "vendor_id")
-    return (
-        Lookup.staged(rings, ["ring"])
-        .attach(linked, spread_by="vendor_id")
-        .select("vendor_id", "ring_id", "ring_size", "n_links", "ring_fraud_txns")
+    by_ring = with_fraud_counts(graph.vendors, ledger).groupBy("ring_id")
+    fraud = Lookup.staged(by_ring.agg(F.sum("n_fraud").alias("ring_fraud_txns")), ["ring_id"])
+    linked = graph.vendors.join(link_counts(graph.memberships), "vendor_id")
+    return fraud.attach(linked, spread_by="vendor_id").select(
+        "vendor_id", "ring_id", "ring_size", "n_links", "ring_fraud_txns"
     )

@@ -65,6 +65,16 @@ class Lookup:
         )
         return dealt.join(copied.hint("merge"), [*self._keys, "_slice"], how).drop("_slice")
 
+    def split(self, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The facts whose key may be in the table, and those whose key is surely not.
+
+        This never shuffles, so a table too large to broadcast rules nothing out.
+        """
+        if not self._fits:
+            return facts, facts.limit(0)
+        keys = F.broadcast(self.table)
+        return facts.join(keys, self._keys, "left_semi"), facts.join(keys, self._keys, "left_anti")
+
     def _hot_keys(self, facts: DataFrame) -> DataFrame:
         """Hashes of the hot keys and their slice counts: under MAX_HOT_KEYS pairs of integers.
 

@@ -15,6 +15,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeassay import storage
+from tradeassay.session import is_local
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -24,7 +25,7 @@ _application_folder = cache(storage.folder_until_exit)
 
 def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if not shared and spark.sparkContext.master.partition("[")[0] != "local":
+    if not shared and not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
     return shared or tempfile.gettempdir()
 

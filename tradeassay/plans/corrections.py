@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeassay.detectors.vendors import VENDOR_KEY, vendor_rollup
+from tradeassay.operators.lookup import Lookup
 from tradeassay.operators.staging import concurrently, materialize
 from tradeassay.plans.loading import check_deliveries, quarantine_rejects
 from tradeassay.plans.risk_table import RISK_TABLE, publish_scores
@@ -21,11 +22,13 @@ from tradeassay.sources.inputs import Inputs
 def merge_transactions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """Let each delivered row replace the stored one whole, and say so in ``merge_action``.
 
-    The action is inserted, updated, unchanged (delivered with equal values) or kept.
+    The action is inserted, updated, unchanged (delivered with equal values) or kept. While the
+    delivered ids fit a broadcast, the stored rows that they do not name are not shuffled.
     """
-    values = TRANSACTIONS.names[1:]
-    old = stored.select("transaction_id", F.struct(*values).alias("old"))
-    new = delivered.select("transaction_id", F.struct(*values).alias("new"))
+    key, *values = TRANSACTIONS.names
+    new = materialize(delivered.select(key, F.struct(*values).alias("new")))
+    named, others = Lookup(new.select(key), [key]).split(stored.select(key, *values))
+    old = named.select(key, F.struct(*values).alias("old"))
     action = (
         F.when(F.isnull("new"), "kept")
         .when(F.isnull("old"), "inserted")
@@ -33,9 +36,10 @@ def merge_transactions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     return (
-        old.join(new, "transaction_id", "full")
+        old.join(new, key, "full")
         .withColumns({"merged": F.coalesce("new", "old"), "merge_action": action})
-        .select("transaction_id", "merged.*", "merge_action")
+        .select(key, "merged.*", "merge_action")
+        .unionByName(others.withColumn("merge_action", F.lit("kept")))
     )
 
 
@@ -48,9 +52,10 @@ def refresh_vendors(
     """
     changed = merged.where("merge_action IN ('inserted', 'updated')")
     replaced = before.join(merged.where("merge_action = 'updated'"), "transaction_id", "left_semi")
-    touched = changed.select(*VENDOR_KEY).union(replaced.select(*VENDOR_KEY)).distinct()
-    touched = materialize(touched)
-    fresh = vendor_rollup(merged, places).join(touched, VENDOR_KEY)
+    keys = changed.select(*VENDOR_KEY).union(replaced.select(*VENDOR_KEY))
+    touched = materialize(keys.distinct())
+    affected, _ = Lookup(touched, VENDOR_KEY).split(merged)
+    fresh = vendor_rollup(affected, places).join(touched, VENDOR_KEY)
     return vendors.join(touched, VENDOR_KEY, "left_anti").unionByName(fresh)
 
 

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from tradeassay.detectors import activity, case_file, countries, invoices, market, prices, vendors
 from tradeassay.detectors.structuring import structuring_bursts
 from tradeassay.network.communities import vendor_communities
-from tradeassay.network.exposure import sanction_exposure
+from tradeassay.network.exposure import sanction_exposure, sanctioned_vendors
+from tradeassay.network.graph import VendorGraph
 from tradeassay.network.rings import vendor_rings
+from tradeassay.plans.scoring import current_ledger
 from tradeassay.scoring.composite import scored_ledger
 from tradeassay.scoring.screening import newly_flagged_vendors
 from tradeassay.sinks.store import Store
@@ -19,8 +21,8 @@ from tradeassay.sources.spot_prices import daily_closes
 
 def run_investigation(inputs: Inputs, store: Store) -> dict[str, DataFrame]:
     """Store the vendor case file, the vendor network and every further detector's findings."""
-    ledger, commodities = inputs["ledger"], inputs["commodities"]
-    outside = Enrichment.read(inputs).stored_in(store)
+    ledger, commodities = current_ledger(inputs, store), inputs["commodities"]
+    outside, graph = Enrichment.read(inputs).stored_in(store), VendorGraph.of(ledger)
     builders = {
         "vendor_case_file": lambda: case_file.vendor_case_file(
             ledger, scored_ledger(ledger, outside), inputs["sanctioned_places"]
@@ -36,9 +38,11 @@ def run_investigation(inputs: Inputs, store: Store) -> dict[str, DataFrame]:
         "multiple_invoicing": lambda: invoices.multiple_invoicing(ledger),
         "price_anomalies_unmasked": lambda: prices.unmasked_anomalies(ledger),
         "sanctions_lookback": lambda: newly_flagged_vendors(ledger, outside.tokens),
-        "sanction_exposure_hops": lambda: sanction_exposure(ledger, outside.tokens),
-        "vendor_rings": lambda: vendor_rings(ledger),
-        "vendor_communities": lambda: vendor_communities(ledger),
+        "sanction_exposure_hops": lambda: sanction_exposure(
+            graph, sanctioned_vendors(ledger, outside.tokens)
+        ),
+        "vendor_rings": lambda: vendor_rings(graph, ledger),
+        "vendor_communities": lambda: vendor_communities(graph, ledger),
     }
     if "spot_quotes" in inputs:
         builders["invoice_vs_market_close"] = lambda: market.invoices_against_market(

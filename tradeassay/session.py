@@ -43,6 +43,11 @@ def build_session(
     return builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def size_limit(spark: SparkSession, name: str) -> int:
     """The session's value of ``BROADCAST_BYTES`` or ``SLICE_ROWS``."""
     return int(spark.conf.get(name, str(_LIMITS[name])))

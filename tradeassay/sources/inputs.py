@@ -45,11 +45,15 @@ _TEXT_FORMS = {
 
 
 class Inputs:
-    """The tables of one folder: ``inputs["ledger"]`` reads ``ledger.parquet`` under its schema."""
+    """The tables of one folder: ``inputs["ledger"]`` reads ``ledger.parquet`` under its schema.
+
+    A table's files are listed once, so all steps of a job see the same rows while more land.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._opened: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         """Where the table's Parquet file or folder is expected."""
@@ -63,6 +67,17 @@ class Inputs:
         return self.is_parquet(name) or self._text_path(name) is not None
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._opened:
+            self._opened.setdefault(name, self._open(name))
+        return self._opened[name]
+
+    def register_views(self) -> None:
+        """Let ``spark.sql`` query each table that the folder has by its name."""
+        for name in schemas.INPUT_TABLES:
+            if name in self:
+                self[name].createOrReplaceTempView(name)
+
+    def _open(self, name: str) -> DataFrame:
         schema = schemas.INPUT_TABLES[name]
         if self.is_parquet(name):
             rows = self.spark.read.schema(schema).parquet(self.path(name))
@@ -77,12 +92,6 @@ class Inputs:
             return no_rows(self.spark, schema)
         raise FileNotFoundError(self.path(name))
 
-    def register_views(self) -> None:
-        """Let ``spark.sql`` query each table that the folder has by its name."""
-        for name in schemas.INPUT_TABLES:
-            if name in self:
-                self[name].createOrReplaceTempView(name)
-
     def _text_path(self, name: str) -> str | None:
         if name not in _TEXT_FORMS:
             return None

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tradeassay.session import session_settings
+from tradeassay.session import is_local, session_settings
 from tradeassay.sinks.batches import BatchTable
 from tradeassay.sinks.store import Store
 
@@ -56,10 +56,10 @@ def start(
     it has caught up. State settings that the session has made are left alone.
     """
     spark = store.spark
-    defaults = {
-        **_STATE_SETTINGS,
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
+    defaults = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Partitions with state are never merged, and Spark's default of 200 swamps one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
