@@ -10,6 +10,12 @@ from tradeassay.operators.staging import CHECKPOINT_DIR, scratch_scope
 from tradeassay.session import BROADCAST_BYTES, SLICE_ROWS, build_session, session_settings
 from tradeassay.sinks.store import Store
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=768m",
+}
+
 # Limits so low that small tables take the paths meant for huge ones.
 TINY_LIMITS = {
     BROADCAST_BYTES: "0",
@@ -21,8 +27,7 @@ TINY_LIMITS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
-    session = build_session("tradeassay-tests", "local[*]", settings)
+    session = build_session("tradeassay-tests", "local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get(CHECKPOINT_DIR, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

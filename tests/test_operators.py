@@ -129,13 +129,15 @@ def test_clipping_equals_removing_outliers_one_pass_at_a_time(spark, any_limits)
     for name, left in groups.items():
         for step in range(1, len(left)):
             mean, reach = statistics.fmean(left), 3 * statistics.pstdev(left)
-            expected += [(name, x, step) for x in left if abs(x - mean) > reach > 0]
+            figures = (step, pytest.approx(reach / 3, rel=1e-9))
+            expected += [(name, x, *figures) for x in left if abs(x - mean) > reach > 0]
             left = [x for x in left if not abs(x - mean) > reach > 0]
 
     rows = [(name, x) for name, values in groups.items() for x in [*values, None]]
     numbered = [(number, *row) for number, row in enumerate(rows)]
     table = spark.createDataFrame(numbered, "transaction_id int, name string, x double")
-    assert rows_of(clipped_rows(table, "name", "x", 3), "name", "x", "round_no") == sorted(expected)
+    removed = clipped_rows(table, "name", "x", 3)
+    assert rows_of(removed, "name", "x", "round_no", "round_std") == sorted(expected)
 
 
 def test_latest_row_is_kept_whole(spark):

@@ -108,6 +108,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAM_JOBS)
     stream.add_argument("--every", help="keep polling at this interval, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--max-delay", help="reviews only: forget rows after, say, '90 days'")
     return parser
 
 

@@ -70,6 +70,13 @@ def filtered_model_metrics(
     return segments.segment_metrics(filters.apply(scored_ledger(spark, data_dir)))
 
 
+def view_model_metrics(
+    spark: SparkSession, data_dir: str, filters: Filters = Filters()
+) -> DataFrame:
+    """How well the six scores predict fraud in a filtered view as a whole."""
+    return segments.view_metrics(filters.apply(scored_ledger(spark, data_dir)))
+
+
 def composite_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ROC curve and area of the composite score as a fraud detector."""
     scored = scored_ledger(spark, data_dir)

@@ -1,9 +1,10 @@
 """Sigma clipping: remove each group's outliers again and again until it has none.
 
-What remains of a group is always one interval of values. A pass over the rows summarises that
+The rows are read twice, to count their distinct values and to pick the removed ones. In between,
+what remains of a group is always one interval of values. A pass over the counts summarises that
 interval in a fixed number of buckets, and clipping runs on the summaries for as long as its cuts
-fall between buckets. A cut through a bucket starts a new pass on the narrower interval. The
-result is exact, and the many cuts through a sparse tail cost one pass together.
+fall between buckets. A cut through a bucket starts a new pass on the narrower interval, so the
+result is exact.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ from tradeassay.operators.staging import materialize
 from tradeassay.operators.zscores import LIMIT_SLACK
 from tradeassay.session import SLICE_ROWS, size_limit
 
+# Buckets are too coarse for precise figures once less than this share of their span remains.
+_LEAST_SPAN_SHARE = 1e-3
+
 _CUT_COLUMNS = (
     "round_no int, round_mean double, round_std double, low double, high double, needs_pass boolean"
 )
@@ -27,12 +31,13 @@ _CUT_COLUMNS = (
 
 def clipped_rows(rows: DataFrame, group: str, column: str, limit: float) -> DataFrame:
     """The removed rows, with ``round_no``, ``round_mean``, ``round_std`` and ``z_score``."""
-    whole = rows.groupBy(group).agg(
+    values = materialize(rows.groupBy(group, column).agg(F.count("*").alias("n")))
+    whole = values.groupBy(group).agg(
         F.lit(0).alias("round_no"), F.min(column).alias("low"), F.max(column).alias("high")
     )
     intervals, passes = materialize(whole), []
     while not passes or not intervals.isEmpty():
-        passes.append(materialize(_cuts(_buckets(rows, intervals, group, column), group, limit)))
+        passes.append(materialize(_cuts(_buckets(values, intervals, group, column), group, limit)))
         intervals = passes[-1].where("needs_pass").select(*whole.columns)
 
     cut = F.struct("round_no", "round_mean", "round_std", "low", "high")
@@ -54,22 +59,24 @@ def clipped_rows(rows: DataFrame, group: str, column: str, limit: float) -> Data
     )
 
 
-def _buckets(rows: DataFrame, intervals: DataFrame, group: str, column: str) -> DataFrame:
+def _buckets(values: DataFrame, intervals: DataFrame, group: str, column: str) -> DataFrame:
     """Count, mean, variance and extremes per equal slice of each group's remaining interval."""
-    n_buckets = size_limit(rows.sparkSession, SLICE_ROWS)
-    bucket = F.expr(f"floor(({column} - low) / (high - low) * {n_buckets}) AS bucket")
+    n_buckets = size_limit(values.sparkSession, SLICE_ROWS)
     return (
         Lookup(intervals, [group])
-        .attach(rows, "inner")
+        .attach(values, "inner", column)
         .where(f"low < high AND {column} BETWEEN low AND high")
-        .groupBy(*intervals.columns, bucket)
+        .selectExpr("*", f"floor(({column} - low) / (high - low) * {n_buckets}) AS bucket")
+        .selectExpr("*", f"low + (high - low) * bucket / {n_buckets} AS edge")
+        .groupBy(*intervals.columns, "edge")
         .agg(
-            F.count("*").alias("n"),
-            F.avg(column).alias("centre"),
-            F.var_pop(column).alias("variance"),
+            F.sum("n").alias("n"),
+            F.expr(f"sum(n * ({column} - edge)) / sum(n) AS offset"),
+            F.expr(f"sum(n * pow({column} - edge, 2)) / sum(n) AS square"),
             F.min(column).alias("least"),
             F.max(column).alias("greatest"),
         )
+        .selectExpr("*", "edge + offset AS centre", "abs(square - offset * offset) AS variance")
     )
 
 
@@ -89,7 +96,10 @@ def _cuts(buckets: DataFrame, group: str, limit: float) -> DataFrame:
             if stays.all():
                 break
             leaves = (left.greatest < low) | (left.least > high)
-            round_no, needs_pass = round_no + 1, not (stays | leaves).all()
+            # No value lies between a cut and the nearest bucket that it spares.
+            low, high = max(low, left.least[~leaves].min()), min(high, left.greatest[~leaves].max())
+            is_coarse = high - low < _LEAST_SPAN_SHARE * (start.high - start.low)
+            round_no, needs_pass = round_no + 1, bool(is_coarse or not (stays | leaves).all())
             cuts.append((*key, round_no, mean, std, low, high, needs_pass))
             left = left[stays]
         return pd.DataFrame(cuts)

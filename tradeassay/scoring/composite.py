@@ -86,13 +86,12 @@ class Baselines:
         One missing score leaves the composite null: a blend of the rest would understate risk.
         """
         rows = self.countries.attach(screened, spread_by=spread_by)
+        rows = self.outliers.score(with_price_score(rows))
+        # Vendors go last. Theirs is the join that may shuffle, and a report then moves only scores.
         rows = self.vendors.attach(rows, spread_by=spread_by).fillna(UNSEEN_VENDOR_SCORES)
         weighted = add_all(weight * F.col(name) for name, weight in SCORE_WEIGHTS.items())
-        return (
-            self.outliers.score(with_price_score(rows))
-            .withColumn(COMPOSITE, round_score(weighted))
-            .withColumn("risk_tier", risk_tier())
-        )
+        blended = rows.withColumn(COMPOSITE, round_score(weighted))
+        return blended.withColumn("risk_tier", risk_tier())
 
 
 def with_all_scores(ledger: DataFrame, outside: Enrichment) -> DataFrame:

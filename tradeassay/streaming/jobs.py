@@ -18,6 +18,7 @@ def run_stream(
     name: str,
     every: str | None = None,
     files_per_batch: int | None = None,
+    max_delay: str | None = None,
 ) -> dict[str, DataFrame]:
     """Feed a streaming job the Parquet files that have landed since it last ran."""
 
@@ -40,7 +41,8 @@ def run_stream(
         case "drift":
             job = monitors.watch_spot_drift(feed("spot_quotes"), inputs, store, every)
         case "reviews":
-            job = monitors.match_reviews(feed("ledger"), feed("fraud_reviews"), store, every)
+            streams = feed("ledger"), feed("fraud_reviews")
+            job = monitors.match_reviews(*streams, store, every, max_delay)
         case _:
             raise ValueError(f"no streaming job {name!r}; choose from {', '.join(STREAM_JOBS)}")
     return {name: job.finish()}
