@@ -47,8 +47,17 @@ def test_a_repeated_batch_replaces_its_first_attempt(spark, store):
     assert rows_of(table.read()) == [(0,), (7,)]
 
 
-def test_compaction_keeps_the_newest_row_of_each_key(spark, store, monkeypatch):
-    monkeypatch.setattr(batches, "COMPACTION_INTERVAL", 2)
+@pytest.mark.parametrize("batch_no", [0, 3])
+def test_a_stream_that_lost_its_place_is_refused(spark, store, batch_no):
+    table = store.live_table("log")
+    for earlier in (0, 1):
+        table.write(spark.range(1), earlier)
+    with pytest.raises(ValueError, match="holds 2 batches"):
+        table.write(spark.range(1), batch_no)
+
+
+def test_merging_parts_keeps_the_newest_row_of_each_key(spark, store, monkeypatch):
+    monkeypatch.setattr(batches, "PART_SIZES", (1, 2, 4))
     table = store.live_table("versions", ["key"], ["version"])
     arrivals = [(0, "a", 5), (1, "b", 1), (1, "b", 1), (2, "a", 4), (3, "b", 2), (4, "c", 0)]
     for batch_no, *row in arrivals:

@@ -12,10 +12,11 @@ from tradeassay import storage
 from tradeassay.operators.latest import latest_per_key
 from tradeassay.sinks.tables import Table
 
-COMPACTION_INTERVAL = 16
+# How many batches a part may hold. Full sets of one size are merged into a part of the next, so
+# a reader opens few parts and a row is rewritten only a few times, however long the stream runs.
+PART_SIZES = (1, 16, 256, 4096, 65_536)
 
 _BATCH_NO = "_batch_no"
-_KEYS_FILE = "_keys.json"
 
 
 class BatchTable:
@@ -37,52 +38,54 @@ class BatchTable:
         self.spark = spark
         self.folder = folder
         self._keys_json = json.dumps({"keys": list(keys), "order": list(order)})
-        self._keys_path = f"{folder}/{_KEYS_FILE}"
+        self._keys_path = f"{folder}/_keys.json"
 
     def write(self, rows: DataFrame, batch_no: int) -> DataFrame:
-        """Store one batch and return its rows as stored."""
+        """Store the next batch, or the last one again, and return its rows as stored.
+
+        Any other number means that the stream's progress or the table was lost, and is refused.
+        """
+        n_stored = sum(map(len, self._stored_spans()))
+        if batch_no not in (n_stored - 1, n_stored):
+            raise ValueError(f"{self.folder} holds {n_stored} batches and cannot take {batch_no}")
         if not storage.exists(self.spark, self._keys_path):
             storage.write_text(self.spark, self._keys_path, self._keys_json)
+
+        end = batch_no + 1
         numbered = rows.withColumn(_BATCH_NO, F.lit(batch_no).cast("long"))
-        stored = self._part("batch", batch_no).replace(numbered)
-        if (batch_no + 1) % COMPACTION_INTERVAL == 0 and self._has_doubled():
-            self._part("base", batch_no).replace(self._merged())
+        stored = self._part(range(batch_no, end)).replace(numbered)
+        for smaller, size in zip(PART_SIZES, PART_SIZES[1:]):
+            if end % size == 0:
+                span = range(end - size, end)
+                pieces = [range(first, first + smaller) for first in span[::smaller]]
+                self._part(span).replace(self._merged(pieces))
         return stored.drop(_BATCH_NO)
 
     def exists(self) -> bool:
         """Whether any batch has been completed."""
-        return bool(self._live_parts())
+        return bool(self._stored_spans())
 
     def read(self) -> DataFrame:
         """The table as of the last complete batch."""
-        return self._merged().drop(_BATCH_NO)
-
-    def _part(self, kind: str, batch_no: int) -> Table:
-        return Table(self.spark, f"{self.folder}/{kind}-{batch_no:012d}")
-
-    def _numbers(self, kind: str) -> list[int]:
-        names = (name.partition("-") for name in storage.names_in(self.spark, self.folder))
-        return [int(number) for prefix, _, number in names if prefix == kind]
-
-    def _live_parts(self) -> list[Table]:
-        """The newest compacted base, if there is one, and the batches after it."""
-        complete = (no for no in reversed(self._numbers("base")) if self._part("base", no).exists())
-        base_no = next(complete, -1)
-        parts = [self._part("base", base_no)]
-        parts += [self._part("batch", no) for no in self._numbers("batch") if no > base_no]
-        return [part for part in parts if part.exists()]
-
-    def _has_doubled(self) -> bool:
-        """Compacting only then keeps all rewriting proportional to the rows received."""
-        oldest, *later = (
-            storage.size_of(self.spark, part.current_path()) for part in self._live_parts()
-        )
-        return sum(later) >= oldest
-
-    def _merged(self) -> DataFrame:
-        parts = self._live_parts()
-        if not parts:
+        spans = self._stored_spans()
+        if not spans:
             raise FileNotFoundError(f"no batch has been written to {self.folder}")
+        return self._merged(spans).drop(_BATCH_NO)
+
+    def _part(self, span: range) -> Table:
+        return Table(self.spark, f"{self.folder}/batches-{span[0]:09d}-{span[-1]:09d}")
+
+    def _stored_spans(self) -> list[range]:
+        """The batch numbers of the fewest parts that hold every complete batch."""
+        spans, first = [], 0
+        for size in reversed(PART_SIZES):
+            while self._part(span := range(first, first + size)).exists():
+                spans.append(span)
+                first = span.stop
+        return spans
+
+    def _merged(self, spans: Sequence[range]) -> DataFrame:
+        parts = [self._part(span) for span in spans]
         reader = self.spark.read.schema(parts[-1].read().schema)
         rows = reader.parquet(*(part.current_path() for part in parts))
         stored = json.loads(storage.read_text(self.spark, self._keys_path))

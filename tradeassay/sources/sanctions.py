@@ -31,8 +31,9 @@ def sanction_tokens(places: DataFrame, list_lines: DataFrame) -> DataFrame:
         list_lines.select(F.lower(remarks).alias("remarks"))
         .select(F.explode(F.array(*mentions)).alias("mention"))
         .where("mention != ''")
-        .select(F.rtrim(strip("mention"), F.lit(".")).alias("place"), F.lit(True).alias("listed"))
+        .select(F.regexp_replace(strip("mention"), r"\.+\z", "").alias("place"))
         .where("place != ''")
+        .withColumn("listed", F.lit(True))
     )
     return (
         listed.unionByName(places.selectExpr("place", "false AS listed"))
