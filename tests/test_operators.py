@@ -59,6 +59,13 @@ def test_lookup_deals_a_hot_key_over_tasks_known_or_not(spark, facts, figures, t
         assert largest_task_share(Lookup(figures.where(known), ["key"]).attach(facts)) < 0.3
 
 
+def test_lookup_split_loses_no_row_and_rules_out_no_match(facts, figures, any_limits):
+    maybe, surely_not = Lookup(figures, ["key"]).split(facts)
+    assert rows_of(maybe.unionByName(surely_not), *facts.columns) == rows_of(facts)
+    assert surely_not.join(figures, "key").isEmpty()
+    assert "hashpartitioning" not in plan_of(maybe) + plan_of(surely_not)
+
+
 def test_lookup_measures_text_before_broadcasting(spark, facts, figures):
     wordy = figures.withColumn("note", F.repeat(F.lit("x"), 1000))
     with session_settings(spark, {BROADCAST_BYTES: "1000"}):
