@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeassay.operators.lookup import Lookup
+from tradeassay.operators.shipping import ship_library
 from tradeassay.operators.staging import materialize
 from tradeassay.session import SLICE_ROWS, size_limit
 
@@ -42,18 +43,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def smallest_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each node from 0 on, the smallest one that the edges ``a``, ``b`` connect it with."""
+    root = np.arange(n_nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _block_roots(edges: DataFrame, level: int) -> DataFrame:
+    ship_library(edges.sparkSession)
     block_rows = size_limit(edges.sparkSession, SLICE_ROWS)
 
     def collapse(block: pd.DataFrame) -> pd.DataFrame:
         ends, nodes = pd.factorize(np.concatenate([block.a, block.b]))
         by_draw = np.argsort(pd.util.hash_array(nodes, hash_key=f"{level:016d}"), kind="stable")
         a, b = np.split(np.argsort(by_draw)[ends], 2)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
+        root = smallest_connected(len(nodes), a, b)
         return pd.DataFrame({"node": nodes[by_draw], "root": nodes[by_draw[root]]})
 
     def collapse_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -30,12 +30,17 @@ def _shared_folder(spark: SparkSession) -> str:
     return shared or tempfile.gettempdir()
 
 
+def application_folder(spark: SparkSession) -> str:
+    """This application's own folder in the cluster's checkpoint folder, removed when it ends."""
+    return _application_folder(spark, _shared_folder(spark))
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the cluster's checkpoint folder that nothing has used yet.
 
     What is written there lasts as long as the enclosing ``scratch_scope``, else the application.
     """
-    parent = _scope.get() or _application_folder(spark, _shared_folder(spark))
+    parent = _scope.get() or application_folder(spark)
     return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
