@@ -19,6 +19,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def once(value: Column) -> Column:
+    """``value`` as a generated column, which Spark never copies into the steps that use it.
+
+    A filter on an ordinary column is pushed below it and computes it again for every mention.
+    """
+    return F.explode_outer(F.array(value))
+
+
 def or_empty(text: Column | str) -> Column:
     """The text, with null read as the empty text."""
     return F.coalesce(text, F.lit(""))

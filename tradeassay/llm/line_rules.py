@@ -10,7 +10,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeassay.llm.columns import WORD, carrying, let, no_hashes, or_empty, restored, words_of
+from tradeassay.llm.columns import (
+    WORD,
+    carrying,
+    let,
+    no_hashes,
+    once,
+    or_empty,
+    restored,
+    words_of,
+)
 from tradeassay.operators.lookup import Lookup
 from tradeassay.operators.staging import materialize
 
@@ -49,15 +58,14 @@ def apply_quality_rules(
     host form one host. Repeated rows and exact copies count as one document and get one verdict,
     so a page does not lose its lines for having been fetched often. Texts are read whole.
     """
-    rows = carrying(
-        docs, text=F.col("text"), host=F.xxhash64(host), spread=F.xxhash64("doc_id")
-    )
+    rows = carrying(docs, text=F.col("text"), host=F.xxhash64(host), spread=F.xxhash64("doc_id"))
     boilerplate = Lookup.staged(boilerplate_by_host(rows, limits), ["host"])
-    judged = boilerplate.attach(rows, spread_by="spread").select(
-        "carried",
+    both = F.struct(
         text_measures(F.col("text")).alias("before"),
         _without(F.col("text"), F.coalesce("line_hashes", no_hashes())).alias("after"),
     )
+    rows = boilerplate.attach(rows, spread_by="spread")
+    judged = rows.select("carried", once(both).alias("both")).select("carried", "both.*")
     n_words, n_repeats = F.col("before.n_words"), F.col("before.n_repeat_words")
     left = n_words - F.col("after.n_removed_words")
     failed = (n_words < limits.min_words) | (100 * n_repeats > limits.max_repeat_percent * n_words)

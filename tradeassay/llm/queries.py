@@ -8,12 +8,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeassay.llm import bpe, line_rules, packing, simhash
-from tradeassay.llm.columns import hex64
+from tradeassay.llm import (
+    bpe,
+    language_model,
+    line_rules,
+    packing,
+    quality,
+    simhash,
+    style_tree,
+    substrings,
+    toxicity,
+)
+from tradeassay.llm.columns import hex64, words_of
+from tradeassay.llm.labelled import in_fold
 from tradeassay.llm.tokens import ID_TYPE, vocabulary_file
 
 TOKENIZER = "byte_bpe_50k.json"
 RANKS = "byte_bpe_50k.tiktoken"
+# The number of folds, and the one that is kept out of training.
+CLASSIFIER_HOLD_OUT = (5, 0)
+LANGUAGE_MODEL_HOLD_OUT = (7, 2)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,6 +35,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels that classifiers may learn from."""
+    return read_table(spark, folder, "labels").where(~in_fold(*CLASSIFIER_HOLD_OUT))
+
+
 def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text measures, and whether it is kept once boilerplate lines are gone."""
     judged = line_rules.apply_quality_rules(read_table(spark, folder, "documents"))
@@ -53,3 +72,52 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page, without its site's furniture."""
+    extracted = style_tree.extract_main_text(read_table(spark, folder, "pages"))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, and where."""
+    docs = read_table(spark, folder, "documents")
+    model = toxicity.fit_toxicity(docs, training_labels(spark, folder))
+    return _verdicts(toxicity.score_toxicity(docs, model), "expected_toxic_words", "toxic_spans")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in good lines, and how many lines are bad."""
+    docs = read_table(spark, folder, "documents")
+    scored = quality.score_quality(docs, quality.fit_quality(docs, training_labels(spark, folder)))
+    bad_lines = F.filter("line_quality", lambda line: line["good"] < 0.5)
+    return _verdicts(scored.withColumn("n_bad_lines", F.size(bad_lines)), "n_bad_lines")
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to earlier ones, and a digest of the words it keeps."""
+    edited = substrings.remove_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
+    digest = F.sha2(F.array_join(words_of("text"), " "), 256)
+    return edited.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability under a trigram model of the corpus, and under its unigrams."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(*LANGUAGE_MODEL_HOLD_OUT)
+    model = language_model.fit_language_model(docs.where(~held_out))
+    return language_model.score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def _verdicts(scored: DataFrame, *details: str) -> DataFrame:
+    held_out = in_fold(*CLASSIFIER_HOLD_OUT).alias("held_out")
+    return scored.select("doc_id", held_out, "score", "predicted", *details)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeassay.llm.arrays import bounds_of, owners
-from tradeassay.llm.columns import ascii_lower, carrying, restored, shingle_hashes, words_of
+from tradeassay.llm.columns import ascii_lower, carrying, once, restored, shingle_hashes, words_of
 from tradeassay.llm.tasks import blocks, map_partitions, per_block
 from tradeassay.operators.components import connected_components, smallest_connected
 from tradeassay.operators.lookup import Lookup
@@ -37,8 +37,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     A to Z count as lower case. A null text or one without words gives zero.
     """
     hashes = shingle_hashes(words_of(ascii_lower("text")), shingle_words)
-    # Spark cannot pass nested lambdas to a Python function; the generator keeps the two apart.
-    hashed = docs.select("doc_id", F.explode_outer(F.array(hashes)).alias("hashes"))
+    hashed = docs.select("doc_id", once(hashes).alias("hashes"))
     majority = per_block(_majority_bits, "long", "hashes", size=_BLOCK_HASHES)
     return hashed.select("doc_id", majority.alias("fingerprint"))
 
