@@ -28,7 +28,9 @@ _PREFIX_BYTES = range(3, 9)
 _MIN_CUE_RATIO = 12.0
 # Evidence, in nats, that makes a cue; less will do for toxic documents that no other explains.
 _SURE_EVIDENCE, _NEEDED_EVIDENCE = 14.0, 7.0
-_BLOCK_BYTES = 2**18
+# A longer document has more features by accident, so its hits are scaled to this many distinct
+# words, and no document gives a feature more than a few.
+_USUAL_WORDS, _MAX_HITS = 250, 3.0
 _RESULT = (
     "score double, predicted int, expected_toxic_words double,"
     " toxic_spans array<struct<start: long, end: long, probability: double>>"
@@ -129,28 +131,37 @@ def _originals(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def _cues(
     slots: np.ndarray, kind: np.ndarray, bounds: np.ndarray, toxic: np.ndarray, counted: np.ndarray
 ) -> np.ndarray:
-    """Which features are cues, going by the ``counted`` documents."""
+    """Which features are cues, going by the distinct words of the ``counted`` documents.
+
+    First come those that are surely no accident. Then, one at a time, come those that best
+    explain the toxic documents without a cue so far, such as the few of a rare language.
+    """
     width = slots.max(initial=0) + 1
-    present: list[list[np.ndarray]] = [[], []]
+    docs: list[list[tuple[np.ndarray, np.ndarray]]] = [[], []]
     for doc in counted:
-        present[toxic[doc]].append(np.unique(slots[:, kind[bounds[doc] : bounds[doc + 1]]]))
+        kinds = np.unique(kind[bounds[doc] : bounds[doc + 1]])
+        features, counts = np.unique(slots[:, kinds], return_counts=True)
+        hits = np.minimum(counts * min(1.0, _USUAL_WORDS / len(kinds)), _MAX_HITS)
+        docs[toxic[doc]].append((features, hits))
 
-    def frequencies(docs: list[np.ndarray]) -> np.ndarray:
-        return np.bincount(np.concatenate([np.zeros(0, int), *docs]), minlength=width)
+    def total(some: list) -> np.ndarray:
+        sums = np.zeros(width)
+        for features, hits in some:
+            sums[features] += hits
+        return sums
 
-    (n_clean, n_toxic), (in_clean, in_toxic) = map(len, present), map(frequencies, present)
-    telling = in_toxic * (n_clean + 1) >= _MIN_CUE_RATIO * (in_clean + 0.5) * n_toxic
+    n_clean, in_clean = len(docs[0]) + 1, total(docs[0])
 
-    def evidence(docs: list[np.ndarray]) -> np.ndarray:
+    def evidence(some: list) -> np.ndarray:
         """The log likelihood ratio against a feature falling on these and clean ones by chance."""
-        hits, chance = frequencies(docs), (len(docs) + 0.5) / (len(docs) + n_clean + 1)
+        hits, chance = total(some), (len(some) + 0.5) / (len(some) + n_clean)
         rate = (hits + 1e-9) / (hits + in_clean + 2e-9)
         ratio = hits * np.log(rate / chance) + in_clean * np.log((1 - rate) / (1 - chance))
-        return ratio * (telling & (rate > chance) & (hits > 1))
+        return ratio * (hits * n_clean > _MIN_CUE_RATIO * (in_clean + 0.5) * len(some))
 
-    is_cue, unexplained = evidence(present[1]) >= _SURE_EVIDENCE, present[1]
-    while unexplained := [features for features in unexplained if not is_cue[features].any()]:
-        offers = evidence(unexplained)
+    is_cue, unexplained = evidence(docs[1]) >= _SURE_EVIDENCE, docs[1]
+    while unexplained := [doc for doc in unexplained if not is_cue[doc[0]].any()]:
+        offers = evidence(unexplained) * (total([(doc[0], 1) for doc in unexplained]) > 1)
         if offers.max() < _NEEDED_EVIDENCE:
             break
         is_cue[offers.argmax()] = True
