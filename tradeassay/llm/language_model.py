@@ -104,9 +104,9 @@ def fit_language_model(
     model knows nothing and gives every text the logarithm 0. Only ``text`` is read.
     """
     spark = docs.sparkSession
-    folder = storage.qualified(spark, folder or scratch_folder(spark, "language-model"))
-    if storage.exists(spark, folder):
+    if folder and storage.exists(spark, folder):
         raise FileExistsError(folder)
+    folder = storage.qualified(spark, folder or scratch_folder(spark, "language-model"))
     texts = docs.select(F.lit(0).alias("doc_id"), "text")
     n_shards = parcels.group_count(texts, shard_text_bytes)
     # An empty parcel makes every shard write its file, so that a missing one is an error.

@@ -23,6 +23,7 @@ _BREAKS = _CONTAINERS | _TEXT_BLOCKS | {"br", "hr"}
 _NEVER_OPEN = frozenset(
     "area base body br col embed head hr html img input link meta source track wbr".split()
 )
+_SELF_CLOSING = ("/", " /", '"/', "'/")
 _NOT_TEXT = "script|style|title|textarea|noscript|template|iframe|select"
 # An open element on the left ends where one on the right begins.
 _ENDED_BY = {
@@ -86,7 +87,7 @@ class Page:
         self._pieces: list[str] = []
         self._linked = 0
 
-        parts = _TOKEN.split((source or "").removeprefix("﻿"))
+        parts = _TOKEN.split((source or "").removeprefix("\N{BYTE ORDER MARK}"))
         self._add_text(parts[0])
         for closing, tag, attributes, text in zip(*(parts[n::5] for n in (2, 3, 4, 5))):
             if tag:
@@ -118,7 +119,7 @@ class Page:
         signature, mark = _describe(tag, attributes)
         if tag in _BREAKS:
             self._close_implied(tag)
-        elif attributes.endswith("/"):
+        elif attributes[-2:] in _SELF_CLOSING:
             return
         _, at, muted = self._open[-1]
         if tag in _CONTAINERS or (tag in _TEXT_BLOCKS and (mark or signature != tag)):
