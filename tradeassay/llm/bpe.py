@@ -7,7 +7,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from tradeassay.llm.arrays import flat_bytes
+from tradeassay.llm.arrays import flat_bytes, structs
+from tradeassay.llm.columns import with_fields
 from tradeassay.llm.tasks import per_block
 from tradeassay.llm.tokens import BLOCK_BYTES, ID_TYPE, BlockEncoder, FromVocabulary
 from tradeassay.llm.transducer import Transducer, Utf8Stream, read_ranks
@@ -40,6 +41,18 @@ def decode_tokens(rows: DataFrame, ranks_file: str) -> DataFrame:
     return rows.withColumn("decoded", decoded)
 
 
+def encode_and_decode(docs: DataFrame, ranks_file: str) -> DataFrame:
+    """``encode_texts`` and then ``decode_tokens``, in one Python worker per task instead of two."""
+    encoder, spellings = (FromVocabulary(ranks_file, build) for build in (_encoder, _spellings))
+
+    def round_trip(texts: pa.Array) -> pa.Array:
+        token_ids = encoder.get().encode(texts)
+        return structs(token_ids=token_ids, decoded=_decode(token_ids, spellings.get()))
+
+    both = per_block(round_trip, "token_ids binary, decoded string", "text", size=BLOCK_BYTES)
+    return with_fields(docs, both)
+
+
 def _encoder(content: bytes) -> BlockEncoder:
     encode, split = Transducer(read_ranks(content)).encode, regex.compile(SPLIT_PATTERN).findall
 

@@ -64,9 +64,8 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
-    ranks = vocabulary_file(RANKS)
-    encoded = bpe.encode_texts(read_table(spark, folder, "documents"), ranks)
-    return bpe.decode_tokens(encoded, ranks).select(
+    docs = read_table(spark, folder, "documents")
+    return bpe.encode_and_decode(docs, vocabulary_file(RANKS)).select(
         "doc_id",
         (F.length("token_ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -13,17 +13,17 @@ from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-from tradeassay.llm.arrays import binaries, flat_bytes, is_space
+from tradeassay.llm.arrays import binaries, flat_bytes, hash_spans, is_space
 
 ID_TYPE = np.dtype("<u4")
 # Bytes of text whose distinct words are looked up together.
-BLOCK_BYTES = 4 * 2**20
+BLOCK_BYTES = 2 * 2**20
 
 _MAX_VOCABULARY_BYTES = 256 * 2**20
-_MEMO_BYTES = 64 * 2**20
-_ENTRY_OVERHEAD_BYTES = 110
+_MEMO_BYTES = 32 * 2**20
 
 Tool = TypeVar("Tool")
 _built: dict[Callable, tuple[str, object]] = {}
@@ -53,16 +53,17 @@ class FromVocabulary(Generic[Tool]):
 
 
 class BlockEncoder:
-    """Encodes texts stretch by stretch, and remembers a bounded number of stretches.
+    """Encodes texts stretch by stretch, and remembers a bounded amount of stretches.
 
-    A stretch is a word with the white space before it. The byte-level split pattern never
-    matches across the end of a word, so stretches encode alone as they do in their text.
+    A stretch reaches from the end of one word to the end of the next. The byte-level split pattern
+    never matches across such a place, so stretches encode alone as they do in their text.
     """
 
     def __init__(self, encode_stretches: Callable[[list[bytes]], list[bytes]]):
         self._encode_stretches = encode_stretches
-        self._memo: dict[bytes, bytes] = {}
-        self._room = _MEMO_BYTES
+        # Ordered by hash, and closed by an entry that no search can pass.
+        self._hashes = np.array([2**64 - 1], np.uint64)
+        self._stretches = self._ids = pa.array([b""], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text; none for null."""
@@ -71,29 +72,37 @@ class BlockEncoder:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         stretches = binaries(data, cuts).dictionary_encode()
-        encoded = pa.array(self._look_up(stretches.dictionary), pa.binary())
-        ids, id_bounds = flat_bytes(encoded.take(stretches.indices))
+        ids, id_bounds = flat_bytes(self._look_up(stretches.dictionary).take(stretches.indices))
         return binaries(ids, id_bounds[np.searchsorted(cuts, text_bounds)])
 
-    def _look_up(self, distinct: pa.Array) -> list[bytes]:
-        stretches = distinct.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._memo.get, stretches))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        for at, ids in zip(missing, self._encode_stretches([stretches[at] for at in missing])):
-            found[at] = ids
-            # Frequent words come first, so a full memo is kept rather than started again.
-            if self._room > 0:
-                self._memo[stretches[at]] = ids
-                self._room -= len(stretches[at]) + len(ids) + _ENTRY_OVERHEAD_BYTES
-        return found
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        data, bounds = flat_bytes(distinct)
+        hashes = hash_spans(data, bounds[:-1], bounds[1:])
+        at = np.searchsorted(self._hashes, hashes)
+        differs = pc.not_equal(self._stretches.take(at), distinct)
+        new = np.flatnonzero(differs.to_numpy(zero_copy_only=False))
+        stretches = distinct.take(new)
+        ids = pa.array(self._encode_stretches(stretches.to_pylist()), pa.binary())
+        all_ids = pa.concat_arrays([self._ids, ids])
+        at[new] = len(self._ids) + np.arange(len(new))
+        # Frequent words come first, so a full memo is kept rather than started again.
+        taken = (self._hashes, self._stretches, stretches, all_ids)
+        if sum(part.nbytes for part in taken) <= _MEMO_BYTES:
+            merged = np.concatenate([self._hashes, hashes[new]])
+            order = np.argsort(merged, kind="stable")
+            self._hashes, self._ids = merged[order], all_ids.take(order)
+            self._stretches = pa.concat_arrays([self._stretches, stretches]).take(order)
+            pa.default_memory_pool().release_unused()
+        return all_ids.take(at)
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Marks ASCII white space that follows a character which is surely not white space."""
-    space = is_space(data)
+    """Marks ASCII white space after any other character, and ASCII signs after an ASCII letter."""
+    space, letter = is_space(data), (data | 0x20) - np.uint8(ord("a")) < 26
     ends = np.zeros(len(data) + 1, bool)
     ends[1:-1] = space[1:] & ~space[:-1]
-    # Other white space is encoded in two bytes led by C2 or three led by E1 to E3.
+    # Further white space is encoded in two bytes led by C2 or three led by E1 to E3.
     ends[2:-1] &= data[:-2] != 0xC2
     ends[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    ends[1:-1] |= letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
     return ends

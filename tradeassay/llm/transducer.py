@@ -15,7 +15,7 @@ from collections.abc import Sequence
 # A guess: the tokens that it has closed but that are not yet emitted, and the open token's bytes.
 Guess = tuple[tuple[bytes, ...], bytes]
 
-MAX_ARCS = 300_000
+MAX_ARCS = 200_000
 
 _NO_MERGE = 2**32
 _START = 0
