@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cache
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, connect, land, plan_of
@@ -27,15 +28,35 @@ def score_each_folder_once():
     """The reports on one folder share its scores. The scoring job itself is checked in full."""
     shared = cache(lambda spark, folder: materialize(scored_ledger(spark, folder)))
     with pytest.MonkeyPatch.context() as patch:
-        for package in ("detectors", "reports", "learning"):
+        for package in ("detectors", "reports", "learning", "plans"):
             patch.setattr(f"tradeassay.{package}.queries.scored_ledger", shared)
         yield
 
 
+@pytest.fixture
+def every_write_is_scalable(monkeypatch):
+    """A stored result's own plan is a file scan, so the plans of the writes are checked too."""
+
+    def checked(write):
+        def check_and_write(writer, *args, **options):
+            assert_scalable(writer._df)
+            return write(writer, *args, **options)
+
+        return check_and_write
+
+    for name in ("parquet", "csv"):
+        monkeypatch.setattr(DataFrameWriter, name, checked(getattr(DataFrameWriter, name)))
+
+
+def assert_scalable(rows):
+    plan = plan_of(rows)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+
 def check(spark, folder, name):
     result = QUERIES[name](spark, str(folder))
     assert_matches_sql(result, connect(folder), name)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan_of(result)]
+    assert_scalable(result)
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -43,6 +64,7 @@ def test_sample_tables(spark, data_root, name):
     check(spark, data_root / "sf0.001", name)
 
 
+@pytest.mark.usefixtures("every_write_is_scalable")
 @pytest.mark.parametrize("name", QUERIES)
 def test_awkward_tables_without_broadcasts(spark, awkward_folder, tiny_limits, name):
     check(spark, awkward_folder, name)

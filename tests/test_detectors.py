@@ -42,6 +42,15 @@ def test_the_vendor_table_ignores_case_and_padding_but_not_hyphens(spark, places
     assert dict(rows_of(rollup, "vendor_country", "is_sanctioned")) == expected
 
 
+def test_a_short_list_may_be_long(spark, any_limits):
+    places = frame(spark, "sanctioned_places", ((f"Place {n}", True) for n in range(1001)))
+    rows = ({"vendor_id": f"V{n}", "vendor_country": f"Place {n}"} for n in [0] * 50 + [1000, 1001])
+    ledger, expected = ledger_of(spark, rows), [("V0", 1), ("V1000", 1), ("V1001", 0)]
+    assert rows_of(vendors.vendor_rollup(ledger, places), "vendor_id", "is_sanctioned") == expected
+    tiers = vendors.laundering_tiers(ledger, places)
+    assert rows_of(tiers, "vendor_id", "any_sanctioned") == expected
+
+
 def test_structuring_alerts_are_numbered_among_all_the_vendors_rows(spark, any_limits):
     ledger = payments(
         spark, (1, 9000.0), (1, 8000.0), (1, None), (1, 1e4), (0, 1e6), (2, 8000.0), (2, 8000.0)

@@ -1,17 +1,28 @@
-"""Reading trade documents and holding them against the ledger. The documents are made up."""
+"""Reading trade documents, checking them and screening their parties. All of them are made up."""
 
 from __future__ import annotations
 
 import datetime as dt
+import random
+import re
+from collections import defaultdict
 
+import duckdb
+import pyarrow as pa
 import pytest
 
-from tests.support import frame, ledger_of, rows_of
+from tests.support import frame, land, ledger_of, rows_of, trades
+from tradeassay.documents import queries
 from tradeassay.documents.cross_check import cross_check
-from tradeassay.documents.extraction import extract_facts
+from tradeassay.documents.extraction import HOUSE_WORDING, extract_facts
+from tradeassay.documents.parties import screen_parties
+from tradeassay.operators.staging import materialize
+from tradeassay.plans.outside_checks import run_document_check
+from tradeassay.sources.inputs import Inputs
 
 BILL = """Sea Waybill
-Shipper: V1
+Shipper: Aldoria Metals
+Vendor: V1
 Invoice no.: T00000
 Country of origin: ALDORIA
 Cargo: gold bullion
@@ -24,50 +35,183 @@ CREDIT = """Documentary credit, payable against a bill of lading
 :32B:USD50000,00"""
 
 
-def facts_of(spark, texts):
-    return extract_facts(frame(spark, "trade_documents", texts.items()))
+def documents_of(spark, texts):
+    return frame(spark, "trade_documents", enumerate(texts))
+
+
+def read_each(spark, label: str, values, column: str, *wording) -> dict:
+    documents = documents_of(spark, (f"Invoice: T\n{label}: {value}" for value in values))
+    found = rows_of(extract_facts(documents, *wording), "document_id", column)
+    return {value: fact for value, (_, fact) in zip(values, found, strict=True)}
+
+
+def fields_of(text: str | None) -> list[tuple[str, str]]:
+    parts = (" ".join(line.split()).partition(":") for line in (text or "").split("\n"))
+    return [(label.strip().lower(), value.strip()) for label, _, value in parts if value.strip()]
+
+
+def added_up(values: list[str], factors: dict[str, float]) -> tuple[float | None, bool]:
+    def read(value: str) -> float | None:
+        for unit, factor in factors.items():
+            for number in {value.removeprefix(unit).strip(), value.removesuffix(unit).strip()}:
+                if number != value and re.fullmatch(r"(?a)-?(\d+|\d{1,3}([, ]\d{3})+)(\.\d+)?", number):
+                    return float(re.sub("[, ]", "", number)) * factor
+        return None
+
+    figures = [read(value.lower()) for value in values]
+    return sum(figures) if figures and None not in figures else None, None in figures
+
+
+def plain_facts(document_id: int, text: str | None) -> list[tuple]:
+    items: list[dict] = [defaultdict(list)]
+    for label, value in fields_of(text):
+        items += [defaultdict(list)] * (label == "invoice")
+        items[-1][label].append(value)
+    vendor = next((value for label, value in fields_of(text) if label == "vendor"), None)
+    rows = []
+    for number, item in enumerate(items[1:], 1):
+        tons = added_up(item["net weight"] + item["quantity"], HOUSE_WORDING.tons_per_unit)
+        dollars, goods = added_up(item["amount"], {"usd": 1, "$": 1}), [*item["goods"], None]
+        figures = (tons[0], dollars[0], tons[1], dollars[1])
+        rows.append((document_id, number, item["invoice"][0], vendor, goods[0], *figures))
+    return rows or [(document_id, 0, None, vendor, None, None, None, False, False)]
+
+
+def plain_screening(documents: list[tuple], lines: list[tuple]) -> list[tuple]:
+    def normalised(name: str) -> str:
+        return " ".join(sorted(re.findall(r"[^\W_]+", name.lower())))
+
+    def listed(text: str) -> str:
+        rest = text.partition(",")[2]
+        return normalised(rest[1:].partition('"')[0] if rest[:1] == '"' else rest.partition(",")[0])
+
+    parties = [
+        {"document_id": document_id, "party": normalised(value)}
+        for document_id, text in documents
+        for label, value in fields_of(text)
+        if label in ("shipper", "carrier", "beneficiary")
+    ]
+    names = [{"line_id": line_id, "name": listed(text or "")} for line_id, text in lines]
+    connection = duckdb.connect()
+    connection.register("parties", pa.Table.from_pylist(parties))
+    connection.register("names", pa.Table.from_pylist(names))
+    # DuckDB measures distances in bytes, so other letters stand in as unused ASCII ones.
+    wide = "".join({letter for letter in str([parties, names]) if letter > "z"})
+    narrow = "".join(map(chr, range(ord(":"), ord(":") + len(wide))))
+    found = connection.execute(
+        """SELECT document_id, party, unnest(min({'d': d, 'n': name, 'l': line_id})), count(DISTINCT name)
+           FROM (SELECT *, levenshtein(translate(party, $1, $2), translate(name, $1, $2)) AS d
+                 FROM parties, names WHERE party != '' AND name != '')
+           WHERE d <= least(2, length(name) / 5) GROUP BY 1, 2""",
+        [wide, narrow],
+    )
+    return sorted((doc, party, name, line, d, n) for doc, party, d, name, line, n in found.fetchall())
 
 
 @pytest.mark.parametrize(
     "label, column, expected",
     [
-        ("Weight", "stated_volume_mt", {"2.5 MT": 2.5, "1.250,5 kg": 1.2505, "9 crates": None}),
-        ("Amount", "stated_value_usd", {"US$ 1,234.50": 1234.5, "12,5 USD": 12.5, "EUR 3": None}),
+        ("Weight", "volume_mt", {"2.5 MT": 2.5, "1.250,5 kg": 1.2505, "900 tons": 900, "9 crates": None}),
+        ("Amount", "amount_usd", {"US$ 1,234.50": 1234.5, "12,5 USD": 12.5, "EUR 3": None}),
     ],
 )
 def test_weights_and_amounts_in_several_notations(spark, label, column, expected):
-    facts = facts_of(spark, {text: f"{label}: {text}" for text in expected})
-    assert dict(rows_of(facts, "document_id", column)) == pytest.approx(expected)
+    assert read_each(spark, label, expected, column) == pytest.approx(expected)
+
+
+def test_the_house_wording_reads_one_plain_number_with_one_unit(spark):
+    expected = {"USD 50 000.00": 50_000, "$820": 820, "usd-1,000": -1000, "7 500$": 7500}
+    expected |= dict.fromkeys(["12,5 USD", "$1,0000", "$5 USD", "5", "$", "$.5", "$5.", "-$5", "$٥"])
+    expected |= dict.fromkeys(["about 5 USD", "5 USD or less", "$1e3", "$1O0", "NaN USD"])
+    assert read_each(spark, "AMOUNT\xa0", expected, "amount_usd", HOUSE_WORDING) == expected
 
 
 def test_dates_in_several_notations(spark):
     notations = ["2023-01-31", "31/01/2023", "31-Jan-2023", "January 31, 2023", "230131"]
     expected = dict.fromkeys(notations, dt.date(2023, 1, 31))
     expected |= dict.fromkeys(["31/02/2023", "31 Foo 2023", "soon"])
-    facts = facts_of(spark, {text: f"Date: {text}" for text in expected})
-    assert dict(rows_of(facts, "document_id", "stated_date")) == expected
-
-
-def test_every_document_and_every_unshipped_transaction_gets_a_status(spark):
-    texts = {
-        "bill": BILL,
-        "bill after small print": "terms and conditions\n" * 5000 + BILL,
-        "credit": CREDIT,
-        "inflated": CREDIT.replace("50000", "80000").replace(":59:V1", ":59:V9"),
-        "short and late": BILL.replace("1,020", "600").replace("Mar", "Jun"),
-        "stray": BILL.replace("T00000", "T99999"),
-        "torn": "Bill of lading\nShip",
-        "void": None,
-    }
-    findings = cross_check(facts_of(spark, texts), ledger_of(spark, [{}, {}]))
-    assert rows_of(findings, "document_id", "document_type", "status", "mismatches") == [
-        (None, None, "NO_BILL_OF_LADING", None),
-        ("bill", "bill_of_lading", "MATCH", None),
-        ("bill after small print", "bill_of_lading", "MATCH", None),
-        ("credit", "letter_of_credit", "MATCH", None),
-        ("inflated", "letter_of_credit", "MISMATCH", "vendor,amount"),
-        ("short and late", "bill_of_lading", "MISMATCH", "quantity,date"),
-        ("stray", "bill_of_lading", "UNKNOWN_TRANSACTION", None),
-        ("torn", "bill_of_lading", "UNREADABLE", None),
-        ("void", None, "UNREADABLE", None),
+    assert read_each(spark, "Date", expected, "stated_date") == expected
+
+
+def test_every_item_is_read_with_all_its_lines(spark):
+    text = (
+        "Amount: $9\r\nInvoice: A\r\nGoods: Tin\nGoods: Lead\nNet\tweight: 500 kg\nInvoice:\n"
+        "Gross weight: 9 MT\nQuantity: MT 2\nInvoice: B: 2\nAmount: $1\nAmount: EUR 1\nVendor: V"
+    )
+    documents = frame(spark, "trade_documents", [(1, text), (1, text), (2, None), (3, "Vendor: W")])
+    assert [row[:9] for row in rows_of(extract_facts(documents, HOUSE_WORDING))] == [
+        (1, 1, "A", "V", "Tin", 2.5, None, False, False),
+        (1, 2, "B: 2", "V", None, None, None, False, True),
+        (2, 0, None, None, None, None, None, False, False),
+        (3, 0, None, "W", None, None, None, False, False),
+    ]
+
+
+def test_every_item_and_every_unshipped_transaction_gets_a_status(spark, any_limits):
+    inflated = CREDIT.replace("50000", "80000").replace(":59:V1", ":59:V9")
+    cases = [
+        (BILL, "MATCH", None, None),
+        ("terms and conditions\n" * 5000 + BILL, "MATCH", None, None),
+        (CREDIT, "MATCH", None, None),
+        (f"{BILL}\nAmount: USD 50 000.00", "MATCH", None, None),
+        (inflated, "MISMATCH", "vendor,amount", None),
+        (BILL.replace("1,020", "600").replace("Mar", "Jun"), "MISMATCH", "quantity,date", None),
+        (BILL.replace("1,020 kg", "900 tons"), "MISMATCH", "quantity", None),
+        (f"{BILL}\nNet weight: 1 MT\nAmount: soon", "MISMATCH", "quantity", "amount"),
+        (BILL.replace("kg", "bundles"), "UNVERIFIED", None, "quantity"),
+        (f"{BILL}\nAmount: EUR 9,000,000.00", "UNVERIFIED", None, "amount"),
+        (CREDIT.replace("T00000", "T00001"), "UNVERIFIED", None, "amount"),
+        ("Bill of lading\nInvoice: T00000\nVendor: V1", "UNVERIFIED", None, None),
+        *[(BILL.replace("T00000", "N/A"), "UNKNOWN_TRANSACTION", None, None)] * 50,
+        ("Bill of lading\nShip", "UNREADABLE", None, None),
+        (None, "UNREADABLE", None, None),
+    ]
+    facts = materialize(extract_facts(documents_of(spark, (case[0] for case in cases))))
+    findings = materialize(cross_check(facts, ledger_of(spark, [{}, {"total_value_usd": None}])))
+    assert rows_of(findings, "document_id", "status", "mismatches", "unchecked") == [
+        (None, "NO_BILL_OF_LADING", None, None),
+        *((number, *case[1:]) for number, case in enumerate(cases)),
     ]
+    types = dict(rows_of(findings, "document_id", "document_type"))
+    assert (types[1], types[2], types[len(cases) - 1]) == ("bill_of_lading", "letter_of_credit", None)
+
+
+def test_the_nearest_listed_name_is_reported_once_per_document(spark):
+    lines = ['1,"ORÉ, Tarvo",x', "2,Tarvo Oré", "3,Tarva Ore,x", "4,Lund", "5,Brixa", "6,--", "Lund", None]
+    texts = ["Shipper: tarvo  ore\nCarrier: Ore-Tarvo\nBank: Lund", "Carrier: Lunt\nBeneficiary: Brix", "Shipper: &"]
+    found = screen_parties(documents_of(spark, texts), frame(spark, "sanction_lines", enumerate(lines)))
+    assert rows_of(found) == [(0, "ore tarvo", "ore tarva", 2, 1, 2), (1, "brix", "brixa", 4, 1, 1)]
+
+
+def test_no_close_name_of_any_length_is_missed(spark, any_limits):
+    rng = random.Random(24)
+
+    def misspelt(name: str) -> str:
+        for _ in range(rng.randrange(4)):
+            at = rng.randrange(len(name) + 1)
+            name = name[:at] + rng.choice(["", "a", "ö"]) + name[at + rng.randrange(2) :]
+        return name
+
+    stem = "".join(rng.choices("abö", k=50))
+    names = ["".join(rng.choices("abö", k=size)) for size in [*range(1, 70), 2500]]
+    names += [stem + "".join(rng.choices("abö", k=size)) for size in range(30)]
+    documents = list(enumerate(f"Shipper: {misspelt(name)}" for name in names * 6))
+    lines = list(enumerate(f"x,{name}" for name in names))
+    found = screen_parties(frame(spark, "trade_documents", documents), frame(spark, "sanction_lines", lines))
+    assert rows_of(found) == plain_screening(documents, lines)
+
+
+def test_the_sample_documents_equal_brute_force(spark, data_root):
+    inputs = Inputs(spark, data_root / "sf0.01")
+    documents, lines = (sorted(set(rows_of(inputs[name]))) for name in ("trade_documents", "sanction_lines"))
+    expected = [pytest.approx(row) for document in documents for row in plain_facts(*document)]
+    assert rows_of(queries.trade_document_facts(spark, inputs.folder)) == expected
+    hits = rows_of(queries.sanctioned_party_screening(spark, inputs.folder))
+    assert hits and hits == plain_screening(documents, lines)
+
+
+def test_without_documents_every_trade_lacks_its_bill(spark, store, tmp_path):
+    inputs = Inputs(spark, land(tmp_path, trade_documents=[], ledger=trades([{}])))
+    stored = run_document_check(inputs, store)
+    assert stored["document_facts"].isEmpty() and stored["sanctioned_parties"].isEmpty()
+    assert rows_of(stored["document_findings"], "status") == [("NO_BILL_OF_LADING",)]

@@ -8,11 +8,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.awkward import awkward_tables, csv_line
-from tests.support import Stop, assert_matches_sql, connect, land, rows_of, stop_at, trades
+from tests.awkward import BAD_LINES, awkward_tables, csv_line
+from tests.support import Stop, assert_matches_sql, connect, instant, land, rows_of, stop_at, trades
 from tradeassay.crosscheck import crosscheck_sql
 from tradeassay.plans import (
     alerts,
+    bi_export,
     corrections,
     dashboard,
     investigation,
@@ -25,7 +26,7 @@ from tradeassay.plans import (
 )
 from tradeassay.policy import COMPOSITE
 from tradeassay.reports.filters import Filters
-from tradeassay.schemas import RISK_SCORES, SCORED_LEDGER, conform
+from tradeassay.schemas import RISK_SCORES, SCORED_LEDGER, TRANSACTIONS, conform
 from tradeassay.sources.inputs import Inputs
 
 
@@ -114,6 +115,67 @@ def test_a_merge_survives_a_stop_and_a_repeat(inputs, store, awkward_folder, tab
     assert rows_of(twice) == rows_of(once)
 
 
+def test_a_merge_writes_only_what_it_changes(inputs, store, tmp_path):
+    corrections.start_from_ledger(inputs, store)
+    table, path = store.table("transactions"), tmp_path / "one line.csv"
+    base_files = set(table.read().inputFiles())
+    path.write_text(csv_line(trades([{"vendor_id": "corrected"}])[0]))
+    corrections.run_merge(inputs, store, str(path))
+    assert rows_of(store.spark.read.parquet(table.current_path()), "vendor_id") == [("corrected",)]
+    assert base_files < set(table.read().inputFiles())
+    assert table.read().schema == TRANSACTIONS and table.read().count() == 600
+
+
+def test_jobs_after_a_merge_see_the_merged_rows(inputs, store):
+    scoring.store_scored_ledger(inputs, store)
+    n_merged = corrections.run_merge(inputs, store)["transactions"].count()
+    assert bi_export.run_bi_export(inputs, store)["score_ledger"].count() == n_merged > 600
+    assert dashboard.run_dashboard(inputs, store)["dashboard_kpis"].head().n_txns == n_merged
+    assert training.run_training(inputs, store, False)["fraud_probabilities"].count() == n_merged
+    assert store.table(scoring.SCORED_TABLE).current_path().endswith("v000002")
+
+
+def test_a_ledger_that_has_grown_is_scored_again(spark, store, tmp_path):
+    scoring.store_scored_ledger(Inputs(spark, land(tmp_path, **awkward_tables())), store)
+    grown = Inputs(spark, land(tmp_path, ledger=trades([{"transaction_id": "new"}])))
+    reviewed = scoring.run_review(grown, store)
+    scored = store.table(scoring.SCORED_TABLE).read()
+    assert scored.count() == 601
+    medium = rows_of(scored.where("risk_tier = 'MEDIUM'"), "transaction_id")
+    assert rows_of(reviewed["medium_review_list"], "transaction_id") == medium
+
+
+def test_a_rescore_lists_the_same_rows_after_a_stop_and_a_repeat(inputs, store, awkward_folder):
+    with stop_at(f"/tables/{risk_table.RISK_TABLE}/"), pytest.raises(Stop):
+        corrections.run_rescore(inputs, store)
+    for _ in range(2):
+        changes = corrections.run_rescore(inputs, store)["tier_changes"]
+        assert_matches_sql(changes, connect(awkward_folder), "rescore_after_corrections")
+    assert not changes.where("was_corrected").isEmpty()
+
+
+def test_a_correction_to_a_sanctioned_country_changes_that_tier_alone(spark, store, tmp_path):
+    ledger = trades([{}, {}])
+    lines = [csv_line({**ledger[0], "vendor_country": "Oz"}), csv_line(ledger[1])]
+    folder = land(
+        tmp_path,
+        ledger=ledger,
+        ledger_lines=[(n, "a.csv", instant(0), line) for n, line in enumerate(lines)],
+        countries=[("Aldoria", "AL", 1), ("Oz", "OZ", 2)],
+        commodities=[],
+        sanctioned_places=[("Oz", True)],
+    )
+    # A neutral country gives 0.15 * 50 and too few digits 0.10 * 50; the sanction adds 0.30 * 100.
+    changes = corrections.run_rescore(Inputs(spark, folder), store)["tier_changes"]
+    assert rows_of(changes) == [("T00000", 12.5, 42.5, "LOW", "MEDIUM", True)]
+
+
+def test_a_delivery_of_only_bad_lines_gives_no_findings(spark, store, tmp_path):
+    lines = [(number, "bad.csv", instant(0), text) for number, text in enumerate(BAD_LINES)]
+    inputs = Inputs(spark, land(tmp_path, **{**awkward_tables(), "ledger_lines": lines}))
+    assert monitoring.run_monitoring(inputs, store)[monitoring.FINDINGS_TABLE].isEmpty()
+
+
 def test_outside_sources_are_published_without_a_ledger(spark, store, tmp_path):
     tables = {name: rows for name, rows in awkward_tables().items() if name != "ledger"}
     inputs = Inputs(spark, land(tmp_path, **tables))
@@ -147,6 +209,9 @@ def test_training_on_a_raw_ledger_reports_on_nine_features(inputs, store):
     assert reports["forest_importances"].count() == 9
     assert reports["logistic_coefficients"].count() == 10
     assert reports["class_reports"].count() == 8
+    histogram, (outliers,) = reports["training_histogram"], reports["outlier_count"].collect()
+    sums = histogram.selectExpr("count(*)", "sum(n_txns)", "sum(n_outliers)").head()
+    assert tuple(sums) == (80, 600, outliers.n_outliers)
     n_fraud = inputs["ledger"].where("is_fraud = 1").count()
     summary = reports["model_metrics"].collect()
     assert {row.model for row in summary} == {"logistic", "forest"}

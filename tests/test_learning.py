@@ -8,10 +8,11 @@ from itertools import product
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tests.support import area_under_roc, ledger_of, rows_of
-from tradeassay.learning import metrics, queries, validation
+from tradeassay.learning import classifiers, metrics, queries, validation
 from tradeassay.learning.classifiers import Forest, Logistic
 from tradeassay.learning.features import BASE_FEATURES, CategoryCodes, FeatureBuilder
 from tradeassay.learning.regressions import fit_per_segment
@@ -19,7 +20,12 @@ from tradeassay.learning.segments import segment_metrics, view_metrics
 from tradeassay.learning.serving import FraudModel
 from tradeassay.learning.splits import Folds, labels_of
 from tradeassay.operators.staging import materialize
+from tradeassay.plans import queries as jobs
+from tradeassay.plans.scoring import store_scored_ledger
+from tradeassay.plans.training import run_training
 from tradeassay.scoring.pricing import with_price_score
+from tradeassay.sources.inputs import Inputs
+from tradeassay.streaming.queries import stream_model_scoring
 
 
 @pytest.fixture(scope="module")
@@ -115,6 +121,26 @@ def test_one_class_alone_is_always_predicted(examples, classifier, label):
     assert set(rows_of(model.predict(examples), "probability", "prediction")) == {(label, label)}
 
 
+def test_a_bounded_forest_keeps_the_rare_class_and_ignores_the_cluster(examples, monkeypatch):
+    arrange, seen, predictions = classifiers._arranged, [], []
+    monkeypatch.setattr(classifiers, "TASK_ROWS", 50)
+    monkeypatch.setattr(classifiers, "_arranged", lambda *given: seen.append(given[0]) or arrange(*given))
+    for cores in (2, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        forest = Forest.fit(examples.repartition(cores), BASE_FEATURES, max_rows=300)
+        predictions.append(rows_of(forest.predict(examples), "transaction_id", "probability"))
+    assert len(predictions[0]) == 803 and predictions[0] == predictions[1]
+    labels = Counter(label for (label,) in rows_of(seen[0], "label"))
+    assert labels[1] == 101 and labels[0] == pytest.approx(199, rel=0.15)
+
+
+def test_a_model_without_training_rows_is_saved_and_predicts_no_fraud(spark, ledger, store):
+    FraudModel.fit(ledger.limit(0)).save(store)
+    model = FraudModel.load(store)
+    assert set(rows_of(model.predict(ledger), "probability", "prediction")) == {(0, 0)}
+    assert set(rows_of(model.forest.explain(spark), "importance")) == {(0,)}
+
+
 def test_cross_validation_tests_every_row_once_and_finds_the_fraud(trials):
     scores = validation.fold_scores(trials.values()).toPandas()
     assert sorted(zip(scores.model, scores.fold)) == list(product(["forest", "logistic"], range(5)))
@@ -198,3 +224,33 @@ def test_held_out_accuracy_on_the_sample_tables(spark, data_root, query):
     held_out = predictions[predictions.split == "test"]
     assert area_under_roc(held_out) >= 0.88
     assert held_out.prediction[held_out.label == 1].mean() >= 0.7
+
+
+def test_both_classifiers_reach_their_bounds_on_the_sample_tables(spark, data_root, store):
+    inputs = Inputs(spark, data_root / "sf0.01")
+    store_scored_ledger(inputs, store)
+    reports = run_training(inputs, store)
+    logistic, forest = reports["model_metrics"].orderBy(F.desc("model")).collect()
+    assert logistic.cv_f1 >= 0.3 and min(forest.cv_f1, forest.f1) >= 0.35
+    folds = reports["cross_validation"].where("model = 'forest'").toPandas()
+    f1_scores = 2 * folds.tp / (2 * folds.tp + folds.fp + folds.fn)
+    assert len(folds) == 5 and forest.cv_f1 == pytest.approx(f1_scores.mean())
+
+    ranks = dict(rows_of(reports["forest_importances"], "feature", "importance_rank"))
+    assert min(ranks["price_dev_pct"], ranks["price_delta_risk_score"]) <= 7
+    assert min(ranks["month"], ranks["day_of_week"], ranks["quarter"]) > 5
+
+
+@pytest.mark.parametrize("query", [jobs.saved_model_scoring, stream_model_scoring])
+def test_the_saved_model_finds_fraud_among_new_sample_transactions(spark, data_root, query):
+    inputs = Inputs(spark, data_root / "sf0.01")
+    new = query(spark, inputs.folder).join(inputs["ledger"], "transaction_id", "left_anti")
+    assert area_under_roc(new.toPandas()) >= 0.8
+
+
+def test_the_scores_predict_fraud_in_the_large_sample_commodities(spark, data_root):
+    inputs = Inputs(spark, data_root / "sf0.1")
+    prices = inputs["ledger"].groupBy("commodity").agg(F.count_distinct("unit_price_usd").alias("n"))
+    segments = queries.filtered_model_metrics(spark, inputs.folder).join(prices, "commodity")
+    areas = rows_of(segments.where("n_fraud >= 500 AND n > 1"), "roc_auc")
+    assert areas and min(areas) >= (85,)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations, permutations
 
 import pytest
@@ -12,7 +12,7 @@ from tests.support import groups_of, ledger_of, rows_of
 from tradeassay.network.communities import vendor_communities
 from tradeassay.network.exposure import sanction_exposure, sanctioned_vendors
 from tradeassay.network.graph import VendorGraph
-from tradeassay.network.links import MAX_LISTED_VENDORS
+from tradeassay.network.links import MIN_CROWD_VENDORS
 from tradeassay.network.rings import vendor_rings
 from tradeassay.session import SLICE_ROWS, session_settings
 
@@ -45,7 +45,7 @@ def tangle():
     """Overlapping crowds, small groups inside and outside them, a chain and a self-repeat."""
     rng = random.Random(9)
     names = [f"V{number}" for number in range(130)]
-    crowds = [rng.sample(names[:60], MAX_LISTED_VENDORS + extra) for extra in (0, 1, 1, 9, 20)]
+    crowds = [rng.sample(names[:60], MIN_CROWD_VENDORS + extra) for extra in (0, 1, 1, 9, 20)]
     small = [rng.sample(names, rng.choice([2, 2, 3])) for _ in range(45)]
     return [*crowds, *small, *small[:5], *[[f"c{n}", f"c{n + 1}"] for n in range(4)], ["me", "me"]]
 
@@ -67,6 +67,22 @@ def test_a_crowd_is_counted_without_listing_its_pairs(spark):
     assert rows_of(rings.groupBy(*rings.columns).count()) == [("V0", 50_000, 49_999, 0, 50_000)]
 
 
+def test_vendors_in_large_and_overlapping_small_crowds_are_counted_exactly(spark):
+    n_vendors = 16_000
+    large = [range(n_vendors // 2), range(n_vendors // 2, n_vendors)]
+    large += [range(first, n_vendors, 2) for first in (0, 1)]
+    small = [range(first, first + 20) for first in range(0, n_vendors, 20)]
+    small += [[(first + 801 * step) % n_vendors for step in range(20)] for first in range(0, n_vendors, 20)]
+    reach = defaultdict(int)
+    for group in large + small:
+        members = sum(1 << vendor for vendor in group)
+        for vendor in group:
+            reach[f"V{vendor}"] |= members
+    ledger = invoicing(spark, ([f"V{vendor}" for vendor in group] for group in large + small))
+    found = rows_of(vendor_rings(VendorGraph.of(ledger), ledger), "vendor_id", "n_links")
+    assert dict(found) == {vendor: members.bit_count() - 1 for vendor, members in reach.items()}
+
+
 def test_exposure_equals_a_breadth_first_search(spark, tangle, any_limits):
     sources, partners = {"V70", "V71", "V100", "c0", "c4", "me"}, partners_in(tangle)
     expected, level, hops = {}, {source: source for source in sources}, 0
@@ -108,6 +124,23 @@ def test_a_hub_and_a_bridge_do_not_join_tight_groups(spark):
     assert (figures["c0"], figures["hub"], figures["x0"]) == ((24 / 28, 28), (0, 16), (1, 3))
 
 
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_a_ring_of_cliques_is_split_however_its_vendors_are_named(spark, shuffled):
+    names = [f"V{number:03d}" for number in range(160)]
+    if shuffled:
+        random.Random(25).shuffle(names)
+    cliques = [names[first : first + 4] for first in range(0, 160, 4)]
+    links = [pair for clique in cliques for pair in combinations(clique, 2)]
+    links += [(cliques[number - 1][-1], cliques[number][0]) for number in range(40)]
+    ledger = invoicing(spark, links)
+    found = dict(rows_of(vendor_communities(VendorGraph.of(ledger), ledger), "vendor_id", "community_id"))
+
+    inside = sum(found[a] == found[b] for a, b in links) / len(links)
+    ends = Counter(found[vendor] for link in links for vendor in link)
+    assert inside - sum((count / ends.total()) ** 2 for count in ends.values()) >= 0.8
+    assert all(len({found[vendor] for vendor in clique}) == 1 for clique in cliques)
+
+
 def test_a_ledger_without_shared_goods_has_no_communities(spark):
     ledger = invoicing(spark, [["a"], ["b", "b"]])
     assert vendor_communities(VendorGraph.of(ledger), ledger).isEmpty()

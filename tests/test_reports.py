@@ -78,14 +78,26 @@ def test_the_scatter_sample_is_even_repeatable_and_keeps_rare_classes(spark):
     assert np.abs(drawn - np.linspace(0, 1, len(drawn))).max() < 0.05
 
 
-def test_the_heatmap_matrix_stores_any_spelling_as_a_column(spark, store):
+def test_the_heatmap_matrix_gives_any_spelling_a_column(spark):
     cells = [("A", "Tin", 1.0), ("A", "tin", 2.0), ("B", "Ore `A.1`", 3.0), ("B", "Tin", None)]
     heatmap = spark.createDataFrame(
         cells, "vendor_country string, commodity string, mean_composite double"
     )
-    matrix = store.table("matrix").replace(panels.heatmap_matrix(heatmap))
-    assert matrix.columns == ["vendor_country", "Ore `A.1`", "Tin", "tin (2)"]
-    assert rows_of(matrix) == [("A", None, 1.0, 2.0), ("B", 3.0, None, None)]
+    columns = panels.heatmap_columns(heatmap, width=2)
+    assert rows_of(columns) == [(1, 1, "Ore `A.1`"), (1, 2, "Tin"), (2, 1, "tin")]
+    matrix = panels.heatmap_matrix(heatmap, columns, width=2)
+    assert rows_of(matrix) == [(1, "A", None, 1.0), (1, "B", 3.0, None), (2, "A", 2.0, None)]
+
+
+def test_the_heatmap_matrix_loses_no_cell_of_very_many_commodities(spark):
+    heatmap = spark.range(10_001).selectExpr(
+        "string(id % 7) AS vendor_country", "string(id) AS commodity", "id / 2 AS mean_composite"
+    )
+    columns = panels.heatmap_columns(heatmap)
+    matrix = panels.heatmap_matrix(heatmap, columns)
+    cells = matrix.unpivot(["page", "vendor_country"], None, "name", "mean_composite").dropna()
+    named = cells.join(columns.selectExpr("*", "'column_' || column_no AS name"), ["page", "name"])
+    assert rows_of(named, *heatmap.columns) == rows_of(heatmap)
 
 
 def test_equal_distances_get_a_widened_histogram(spark):

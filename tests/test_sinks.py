@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.support import day, rows_of
-from tradeassay.sinks import batches
+from tradeassay.sinks import batches, tables
 
 TEXTS = [None, "", " pad\t", 'a,"b"', '""', "back\\", "two\nlines", "\r", "#", "\U0001f6a2", "null"]
 
@@ -34,6 +34,23 @@ def test_a_failed_write_leaves_the_old_rows(spark, store):
     assert rows_of(table.replace(table.read().selectExpr("id + 5 AS id"))) == [(5,), (6,)]
 
 
+@pytest.mark.parametrize("share, most_files", [(1000, 4), (0, 2)])
+def test_amendments_replace_rows_by_key_and_are_compacted(spark, store, monkeypatch, share, most_files):
+    monkeypatch.setattr(tables, "MAX_AMENDMENTS", 3)
+    monkeypatch.setattr(tables, "MAX_AMENDED_SHARE", share)
+    table, expected = store.table("stock"), dict.fromkeys(range(4), -1)
+    table.replace(spark.range(0, 4, 1, 1).selectExpr("id", "-1 AS step"))
+    for step, key in enumerate([1, 9, 1, 2, 9]):
+        before = sorted(expected.items())
+        expected[key] = step
+        rows = spark.range(key, key + 1, 1, 1).selectExpr("id", f"{step} AS step")
+        with table.amending(rows, "id") as amended:
+            assert rows_of(table.read()) == before
+        assert dict(rows_of(amended)) == dict(rows_of(table.read())) == expected
+        assert tuple(map(rows_of, table.last_amendment())) == (before, [(key, step)])
+        assert len({Path(file).parent for file in table.read().inputFiles()}) <= most_files
+
+
 def test_an_unpublished_table_cannot_be_read(store):
     for table in (store.table("nothing"), store.live_table("nothing")):
         with pytest.raises(FileNotFoundError):

@@ -115,6 +115,33 @@ def test_a_payload_must_be_one_whole_document(spark):
     assert documents == list(enumerate(expected.values()))
 
 
+def test_a_repeated_key_spoils_no_answer_and_a_forged_ending_saves_none(spark):
+    # The second payload of each source is corrupted on purpose.
+    reading = '[{"p":1,"p":2},[{"country":{"id":"AL"},"date":"2023","value":0,"value":%d}]]'
+    flow, forged = '{"count":1,"count":1,"data":[{"primaryValue":%d}]}', ',"end of document"'
+    readings, flows = (enumerate([payload % 3, payload % 9 + forged]) for payload in (reading, flow))
+    answers = [(n, "lpi", instant(n), 200, payload) for n, payload in readings]
+    latest = latest_indicators(frame(spark, "indicator_responses", answers))
+    assert rows_of(latest) == [("lpi", "AL", 2023, 3)]
+
+    answers = [(n, 842, 1, 2023, "M", "80", instant(n), 200, payload) for n, payload in flows]
+    grid = flow_grid(
+        frame(spark, "trade_responses", answers),
+        frame(spark, "countries", [("Aldoria", "AL", 1)]),
+        frame(spark, "commodities", [TIN]),
+    )
+    assert rows_of(grid, "trade_value_usd") == [(3,)]
+
+
+def test_the_lines_of_each_file_are_counted_once(spark):
+    valid = csv_line(trades([{}])[0])
+    texts = [("a", "Transaction_ID,Date"), ("a", valid), ("a", valid), ("a", "torn"), ("b", "torn")]
+    lines = [(number, file, instant(0), text) for number, (file, text) in enumerate(texts)]
+    counts = deliveries.file_counts(deliveries.check_lines(frame(spark, "ledger_lines", lines * 2)))
+    found = rows_of(counts, "file_name", "n_skipped", "n_valid", "n_rejected")
+    assert found == [("a", 1, 2, 1), ("b", 0, 0, 1)]
+
+
 def test_an_indicator_gap_falls_back_to_an_older_year(spark):
     def answer(response_id, status, *readings):
         records = [{"country": {"id": "AL"}, "date": year, "value": x} for year, x in readings]

@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, connect, land, rows_of, stop_at
+from tests.support import assert_matches_sql, connect, instant, land, rows_of, stop_at, trades
 from tradeassay.learning.serving import FraudModel
 from tradeassay.plans.loading import check_deliveries
 from tradeassay.session import session_settings
 from tradeassay.sources.deliveries import valid_lines
 from tradeassay.sources.inputs import Inputs
-from tradeassay.streaming.feeds import replay
 from tradeassay.streaming.jobs import run_stream
-from tradeassay.streaming.monitors import match_reviews
 
 FAR_FROM_UTC = {"spark.sql.session.timeZone": "America/Los_Angeles"}
 
@@ -83,7 +82,11 @@ def test_classifying_equals_the_saved_model_in_a_batch(spark, interrupted, store
     assert store.table("fraud_model").current_path().endswith("v000001")
 
 
-def test_a_promised_delay_that_holds_loses_no_review(spark, store, awkward_folder):
-    streams = (replay(Inputs(spark, awkward_folder), name) for name in ("ledger", "fraud_reviews"))
-    matches = match_reviews(*streams, store, max_delay="500 days").finish()
-    assert_matches_sql(matches, connect(awkward_folder), "stream_review_match")
+def test_either_side_of_a_match_may_be_years_late_and_no_state_is_kept(spark, store, tmp_path):
+    old, other, recent = trades({"booked_at": instant(hours)} for hours in (0, 0, 50_000))
+    reviews = [(n, f"T0000{n}", 1, None, instant(hours)) for n, hours in enumerate((720, 1, 50_000))]
+    for booked, reviewed in [([old, recent], reviews[1:]), ([], reviews), ([other], [])]:
+        inputs = Inputs(spark, land(tmp_path, ledger=booked, fraud_reviews=reviewed))
+        matches = run_stream(inputs, store, "reviews")["reviews"]
+    assert rows_of(matches, "review_id", "wait_seconds") == [(0, 720 * 3600), (1, 3600), (2, 0)]
+    assert not Path(store.progress_folder("review_matches"), "state").exists()

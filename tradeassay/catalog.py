@@ -15,6 +15,7 @@ _PACKAGES = (
     "scoring",
     "detectors",
     "network",
+    "documents",
     "reports",
     "learning",
     "plans",

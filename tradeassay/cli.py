@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tradeassay.catalog import ready_made_queries
+from tradeassay.learning.classifiers import FOREST_ROWS
 from tradeassay.operators.staging import scratch_scope
 from tradeassay.plans import (
     alerts,
@@ -73,14 +74,16 @@ def _parser() -> argparse.ArgumentParser:
         )
 
     command("score", scoring.run_scoring)
+    command("review", scoring.run_review)
     command("investigate", investigation.run_investigation)
     command("export", bi_export.run_bi_export)
     command("countries", outside_checks.run_country_risk)
     command("documents", outside_checks.run_document_check)
+    command("outliers", training.run_outlier_report)
     command("save-model", training.run_model_saving)
-    command("train", training.run_training).add_argument(
-        "--no-cross-validation", dest="cross_validate", action="store_false"
-    )
+    train = command("train", training.run_training)
+    train.add_argument("--no-cross-validation", dest="cross_validate", action="store_false")
+    train.add_argument("--forest-rows", type=int, default=FOREST_ROWS, help="most rows to fit on")
     command("prices", outside_checks.run_price_validation).add_argument(
         "--tolerance-pct", type=float, default=DRIFT_TOLERANCE_PCT, help="allowed deviation"
     )
@@ -108,7 +111,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAM_JOBS)
     stream.add_argument("--every", help="keep polling at this interval, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int)
-    stream.add_argument("--max-delay", help="reviews only: forget rows after, say, '90 days'")
     return parser
 
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeassay.functions.numeric import total
 from tradeassay.functions.risk import is_near_threshold, price_deviation_pct
 from tradeassay.functions.text import normalise_place
+from tradeassay.operators.lookup import Lookup
 from tradeassay.operators.running import number_rows
 
 VENDOR_KEY = ["vendor_id", "vendor_country"]
@@ -18,30 +21,18 @@ MEDIUM_DEVIATION_PCT = 20
 MEDIUM_NEAR_THRESHOLD_TXNS = 3
 LOW_DEVIATION_PCT = 5
 
-MAX_SHORT_LIST = 1_000
-
-
-def short_list(places: DataFrame) -> list[str]:
-    """The hand-kept short list of sanctioned places, as written."""
-    listed = places.where("short_list").select("place").take(MAX_SHORT_LIST + 1)
-    if len(listed) > MAX_SHORT_LIST:
-        raise ValueError(f"the short list names over {MAX_SHORT_LIST} places")
-    return [row.place for row in listed]
-
 
 def vendor_rollup(ledger: DataFrame, places: DataFrame) -> DataFrame:
     """Count, total and mean value per vendor and country, and whether that is short-listed.
 
     Case and padding are ignored in that match; hyphens are not, and it is never partial.
     """
-    sanctioned = [normalise_place(F.lit(place), " ") for place in short_list(places)]
-    is_sanctioned = normalise_place("vendor_country", " ").isin(sanctioned)
     totals = ledger.groupBy(*VENDOR_KEY).agg(
         F.count("*").alias("total_txns"),
         total("total_value_usd").alias("total_value_usd"),
         F.avg("total_value_usd").alias("avg_value_usd"),
     )
-    return totals.withColumn("is_sanctioned", is_sanctioned.cast("int"))
+    return _short_listed(totals, places, lambda name: normalise_place(name, " "), "vendor_id")
 
 
 def laundering_tiers(ledger: DataFrame, places: DataFrame) -> DataFrame:
@@ -50,13 +41,13 @@ def laundering_tiers(ledger: DataFrame, places: DataFrame) -> DataFrame:
     A country is sanctioned here only if it is spelled exactly as on the short list. This is one
     aggregation, so ``ledger`` may also be a stream.
     """
-    is_sanctioned = F.col("vendor_country").isin(short_list(places))
-    figures = ledger.groupBy("vendor_id").agg(
+    flagged = _short_listed(ledger, places, F.col, "transaction_id")
+    figures = flagged.groupBy("vendor_id").agg(
         F.count("*").alias("n_txns"),
         F.sum("total_value_usd").alias("total_volume_usd"),
         F.avg(price_deviation_pct()).alias("avg_price_dev_pct"),
         F.round(F.max(price_deviation_pct()), 2).alias("max_price_dev_pct"),
-        F.max(is_sanctioned.cast("int")).alias("any_sanctioned"),
+        F.max("is_sanctioned").alias("any_sanctioned"),
         F.count_if(is_near_threshold()).alias("near_ctr_txns"),
     )
     deviation = F.col("avg_price_dev_pct")
@@ -86,3 +77,15 @@ def corridor_ranking(ledger: DataFrame) -> DataFrame:
     order = [F.desc("avg_price_dev_pct"), F.desc("total_volume_usd"), "vendor_id"]
     ranked = number_rows(vendors, corridor, order, "peer_rank")
     return ranked.withColumnRenamed("peer_rank_total", "n_peers")
+
+
+def _short_listed(
+    rows: DataFrame, places: DataFrame, spelled: Callable[[str], Column], spread_by: str
+) -> DataFrame:
+    """Add ``is_sanctioned``: 1 if the vendor's country is ``spelled`` like a short-listed place."""
+    listed = places.where("short_list").select(spelled("place").alias("place"), "short_list")
+    return (
+        Lookup(listed.distinct(), ["place"])
+        .attach(rows.withColumn("place", spelled("vendor_country")), spread_by=spread_by)
+        .select(*rows.columns, F.isnotnull("short_list").cast("int").alias("is_sanctioned"))
+    )

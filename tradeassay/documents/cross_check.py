@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeassay.functions.text import normalise_place
+from tradeassay.operators.lookup import Lookup, broadcast_if_small
 
 # Customary tolerances of documentary credits: 5% on the quantity, and 21 days between shipment
 # and presentation. The amount may differ only by rounding and bank charges.
@@ -13,12 +14,28 @@ QUANTITY_TOLERANCE = 0.05
 AMOUNT_TOLERANCE = 0.01
 MAX_DATE_GAP_DAYS = 21
 
+_STATED = {
+    "vendor_id": "stated_vendor_id",
+    "country": "stated_country",
+    "commodity": "stated_commodity",
+    "volume_mt": "stated_volume_mt",
+    "amount_usd": "stated_value_usd",
+}
+_BOOKED = ("txn_date", "vendor_id", "vendor_country", "commodity", "volume_mt", "total_value_usd")
+
 
 def cross_check(facts: DataFrame, ledger: DataFrame) -> DataFrame:
-    """One row per document, and one per transaction that has no bill of lading.
+    """One row per item of the stored ``facts``, and one per trade that has no bill of lading.
+
+    ``mismatches`` names the facts that disagree, and ``unchecked`` the figures that are stated but
+    cannot be read or that the ledger lacks. The ``status`` is the first of these that applies:
 
-    ``status`` is MATCH, MISMATCH, UNREADABLE, UNKNOWN_TRANSACTION or NO_BILL_OF_LADING.
-    ``mismatches`` names the facts that disagree; one that either side lacks cannot.
+    * UNREADABLE: the document cites no invoice.
+    * UNKNOWN_TRANSACTION: the ledger does not have the invoice.
+    * MISMATCH: some fact disagrees.
+    * UNVERIFIED: a figure is unchecked, or the item states none.
+    * MATCH: every stated figure was compared, and all facts agree.
+    * NO_BILL_OF_LADING, for the trades.
     """
     agreements = {
         "vendor": _same_name("stated_vendor_id", "vendor_id"),
@@ -28,44 +45,54 @@ def cross_check(facts: DataFrame, ledger: DataFrame) -> DataFrame:
         "amount": _close("stated_value_usd", "total_value_usd", AMOUNT_TOLERANCE),
         "date": F.abs(F.datediff("stated_date", "txn_date")) <= MAX_DATE_GAP_DAYS,
     }
-    mismatches = F.concat_ws(",", *(F.when(~agrees, name) for name, agrees in agreements.items()))
+    gaps = {
+        "quantity": F.col("volume_unreadable"),
+        "amount": F.expr("amount_unreadable OR stated_value_usd IS NOT NULL AND isnull(total_value_usd)"),
+    }
+    has_figure = F.coalesce("stated_volume_mt", "stated_value_usd").isNotNull()
     status = (
-        F.when(F.isnull("txn_date"), "UNKNOWN_TRANSACTION")
-        .when(F.col("mismatches") == "", "MATCH")
-        .otherwise("MISMATCH")
+        F.when(F.isnull("transaction_id"), "UNREADABLE")
+        .when(F.isnull("txn_date"), "UNKNOWN_TRANSACTION")
+        .when(F.isnotnull("mismatches"), "MISMATCH")
+        .when(F.isnotnull("unchecked") | ~has_figure, "UNVERIFIED")
+        .otherwise("MATCH")
     )
-    stated = (F.isnotnull(name) for name in facts.columns if name.startswith("stated_"))
-    is_readable = F.isnotnull("document_type") & F.isnotnull("transaction_id") & F.greatest(*stated)
 
+    key = "transaction_id"
+    cited = ledger.join(broadcast_if_small(facts.select(key).distinct()), key, "left_semi")
+    items = facts.withColumnsRenamed(_STATED).withColumn("item", F.hash("document_id", "item_no"))
     compared = (
-        facts.where(is_readable)
-        .join(ledger, "transaction_id", "left")
-        .withColumn("mismatches", mismatches)
+        Lookup.staged(cited.select(key, *_BOOKED), [key])
+        .attach(items, spread_by="item")
+        .withColumn("mismatches", _names_of({name: ~agrees for name, agrees in agreements.items()}))
+        .withColumn("unchecked", F.when(F.isnotnull("txn_date"), _names_of(gaps)))
         .withColumn("status", status)
     )
-    unreadable = facts.where(~is_readable).withColumn("status", F.lit("UNREADABLE"))
-    shipped = facts.where("document_type = 'bill_of_lading'").select("transaction_id").distinct()
-    unshipped = ledger.join(shipped, "transaction_id", "left_anti")
-    return (
-        compared.unionByName(unreadable, allowMissingColumns=True)
-        .unionByName(
-            unshipped.withColumn("status", F.lit("NO_BILL_OF_LADING")), allowMissingColumns=True
-        )
-        .select(
-            "document_id",
-            "document_type",
-            "transaction_id",
-            "vendor_id",
-            "status",
-            F.nullif("mismatches", F.lit("")).alias("mismatches"),
-            "stated_volume_mt",
-            "volume_mt",
-            "stated_value_usd",
-            "total_value_usd",
-        )
+    shipped = facts.where("document_type = 'bill_of_lading'").select(key).distinct()
+    unshipped = ledger.join(broadcast_if_small(shipped), key, "left_anti")
+    return compared.unionByName(
+        unshipped.withColumn("status", F.lit("NO_BILL_OF_LADING")), allowMissingColumns=True
+    ).select(
+        "document_id",
+        "item_no",
+        "document_type",
+        key,
+        "vendor_id",
+        "status",
+        "mismatches",
+        "unchecked",
+        "stated_volume_mt",
+        "volume_mt",
+        "stated_value_usd",
+        "total_value_usd",
     )
 
 
+def _names_of(conditions: dict[str, Column]) -> Column:
+    names = F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))
+    return F.nullif(names, F.lit(""))
+
+
 def _same_name(stated: str, booked: str) -> Column:
     """Most names are spelled alike, which spares normalising them."""
     return (F.col(stated) == F.col(booked)) | (normalise_place(stated) == normalise_place(booked))

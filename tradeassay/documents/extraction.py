@@ -1,15 +1,19 @@
 """Read shipment facts out of the text of trade documents.
 
-Carriers and banks word their forms differently, so each fact has several labels, and weights,
-amounts and dates each have several notations. A fact that cannot be found is null.
+A document has a head and any number of items, each opened by the invoice that it covers. A figure
+that is stated but cannot be read is told apart from one that is not stated, so it is never cleared.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeassay.functions.text import strip
+from tradeassay.documents.fields import values_of, with_fields
 
 # Phrases that name each kind of document. A credit cites the bill it calls for, so the phrase
 # that comes first in the text decides.
@@ -18,79 +22,150 @@ DOCUMENT_TITLES = {
     "letter_of_credit": r"letter\s+of\s+credit|documentary\s+credit",
 }
 
-# Labels that introduce each fact at the start of a line, followed by a colon. The numbered ones
-# are the field tags of interbank credit messages.
-FIELD_LABELS = {
-    "transaction_id": r"invoice\h+(?:no\.?|number|ref\.?)|transaction(?:\h+id)?|:21",
-    "vendor_id": r"shipper|exporter|seller|beneficiary|:59",
-    "country": r"country\h+of\h+origin|origin",
-    "goods": r"description\h+of\h+goods|goods|commodity|cargo|:45A",
-    "weight": r"net\h+weight|weight|quantity",
-    "amount": r"(?:credit\h+)?amount|(?:declared\h+|invoice\h+)?value|:32B",
-    "date": r"shipped\h+on\h+board|date\h+of\h+(?:issue|shipment)|date|:31C",
-}
 
-# Metric tons in one of each unit of weight.
-TONS_PER_UNIT = {
-    r"mt|t|tonnes?|metric\h+tons?": 1.0,
-    r"kgs?|kilos?|kilograms?": 1e-3,
-    r"g|grams?": 1e-6,
-    r"lbs?|pounds?": 453.59237e-6,
-    r"ozt|troy\h+oz|troy\h+ounces?": 31.1034768e-6,
-}
+@dataclass(frozen=True)
+class Wording:
+    """The lower-case labels of each fact, and the units that weights and amounts may have."""
+
+    labels: Mapping[str, Sequence[str]]
+    tons_per_unit: Mapping[str, float]
+    dollar_signs: Sequence[str]
+    decimal_commas: bool = False
+
+    def widened(
+        self, labels: Mapping[str, Sequence[str]], units: Mapping[str, float], signs: Sequence[str]
+    ) -> Wording:
+        """This wording with further labels and units, and with decimal commas allowed."""
+        both = {fact: (*own, *labels[fact]) for fact, own in self.labels.items()}
+        return Wording(both, {**self.tons_per_unit, **units}, (*self.dollar_signs, *signs), True)
+
+
+# The form that the buyer asks its vendors to use.
+HOUSE_WORDING = Wording(
+    labels={
+        "invoice": ["invoice"],
+        "vendor": ["vendor"],
+        "country": ["loading in"],
+        "date": ["issued"],
+        "goods": ["goods"],
+        "weight": ["net weight", "quantity"],
+        "amount": ["amount"],
+    },
+    tons_per_unit={"mt": 1.0, "tons": 1.0, "kg": 1e-3, "lb": 453.59237e-6, "ozt": 31.1034768e-6},
+    dollar_signs=["usd", "$"],
+)
+
+# What carriers and banks write besides. The numbered labels are tags of interbank credit messages.
+ANY_WORDING = HOUSE_WORDING.widened(
+    labels={
+        "invoice": ["invoice no", "invoice no.", "invoice number", "transaction id", ":21"],
+        "vendor": ["vendor id", "seller id", ":59"],
+        "country": ["country of origin", "origin"],
+        "date": ["shipped on board", "date of issue", "date of shipment", "date", ":31c"],
+        "goods": ["description of goods", "commodity", "cargo", ":45a"],
+        "weight": ["weight"],
+        "amount": ["credit amount", "declared value", "invoice value", ":32b"],
+    },
+    units={
+        **dict.fromkeys(["t", "ton", "tonne", "tonnes", "metric ton", "metric tons"], 1.0),
+        **dict.fromkeys(["short ton", "short tons"], 0.90718474),
+        **dict.fromkeys(["kgs", "kilos", "kilograms"], 1e-3),
+        **dict.fromkeys(["g", "grams"], 1e-6),
+        **dict.fromkeys(["lbs", "pounds"], HOUSE_WORDING.tons_per_unit["lb"]),
+        **dict.fromkeys(["troy oz", "troy ounces"], HOUSE_WORDING.tons_per_unit["ozt"]),
+    },
+    signs=["us$"],
+)
 
 _MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
-_NUMBER = r"-?[0-9][0-9.,]*+"
+_POINT_NUMBER = r"\A-?(?:[0-9]{1,3}(?:[, ][0-9]{3})++|[0-9]+)(?:\.[0-9]+)?\z"
+_COMMA_NUMBER = r"\A-?(?:[0-9]{1,3}(?:[. ][0-9]{3})++|[0-9]+),[0-9]*\z"
+
+
+def extract_facts(documents: DataFrame, wording: Wording = ANY_WORDING) -> DataFrame:
+    """One row per ``document_id`` and ``item_no``, from 1; a document without items gives item 0.
+
+    An item's weights, and its amounts, are added up. If any of them cannot be read, the sum is
+    null and marked as unreadable. Of other facts the first one stated counts.
+    """
+    labels, fields = wording.labels, F.col("fields")
+    openings = F.array_compact(
+        F.transform(fields, lambda field, at: F.when(field["label"].isin(*labels["invoice"]), at))
+    )
 
+    def item(start: Column, number: Column) -> Column:
+        end = F.coalesce(F.get("openings", number + 1), F.size(fields))
+        return F.slice(fields, start + 1, end - start)
 
-def extract_facts(documents: DataFrame) -> DataFrame:
-    """Per ``document_id``: its type, the transaction it cites and what it states about it."""
-    title = F.regexp_extract("document_text", f"(?i){'|'.join(DOCUMENT_TITLES.values())}", 0)
-    fields = documents.select(
+    def first(among: str, fact: str) -> Column:
+        return F.get(values_of(among, labels[fact]), 0)
+
+    heads = with_fields(documents).select(
         "document_id",
-        title.alias("title"),
-        *(_labelled(labels).alias(name) for name, labels in FIELD_LABELS.items()),
+        _document_type().alias("document_type"),
+        first("fields", "vendor").alias("vendor_id"),
+        first("fields", "country").alias("country"),
+        first("fields", "date").alias("date"),
+        "fields",
+        F.explode_outer(F.array(openings)).alias("openings"),
     )
-    types = (
-        F.when(F.col("title").rlike(f"(?i){phrases}"), name)
-        for name, phrases in DOCUMENT_TITLES.items()
+    items = heads.select("*", F.posexplode_outer(F.transform("openings", item)).alias("at", "item"))
+    dollars = dict.fromkeys(wording.dollar_signs, 1.0)
+    read = items.withColumns(
+        {
+            name: _figures(values_of("item", labels[name]), units, wording.decimal_commas)
+            for name, units in (("weight", wording.tons_per_unit), ("amount", dollars))
+        }
     )
-    return fields.select(
+    return read.select(
         "document_id",
-        F.coalesce(*types).alias("document_type"),
-        "transaction_id",
-        F.col("vendor_id").alias("stated_vendor_id"),
-        F.col("country").alias("stated_country"),
-        F.col("goods").alias("stated_commodity"),
-        _tons(F.col("weight")).alias("stated_volume_mt"),
-        _dollars(F.col("amount")).alias("stated_value_usd"),
+        F.coalesce(F.col("at") + 1, F.lit(0)).alias("item_no"),
+        first("item", "invoice").alias("transaction_id"),
+        "vendor_id",
+        first("item", "goods").alias("commodity"),
+        _sum("weight").alias("volume_mt"),
+        _sum("amount").alias("amount_usd"),
+        _any_unreadable("weight").alias("volume_unreadable"),
+        _any_unreadable("amount").alias("amount_unreadable"),
+        "document_type",
+        "country",
         _date(F.col("date")).alias("stated_date"),
-    )
+    ).distinct()
 
 
-def _labelled(labels: str) -> Column:
-    rest_of_line = F.regexp_extract("document_text", rf"(?im)^\h*+(?:{labels})\h*+:(.*)", 1)
-    return F.nullif(strip(rest_of_line), F.lit(""))
+def _document_type() -> Column:
+    title = F.regexp_extract("document_text", f"(?iU){'|'.join(DOCUMENT_TITLES.values())}", 0)
+    types = (F.when(title.rlike(f"(?iU){names}"), kind) for kind, names in DOCUMENT_TITLES.items())
+    return F.coalesce(*types)
 
 
-def _number(text: Column) -> Column:
-    """Read ``1,234.5``, ``1.234,5`` or ``1234,5``. Commas that can group thousands do."""
-    digits = F.regexp_extract(text, _NUMBER, 0)
-    has_decimal_point = digits.rlike(r"^-?(?:[0-9]+|[1-9][0-9]{0,2}(?:,[0-9]{3})+)(?:\.[0-9]*)?$")
-    plain = F.when(has_decimal_point, F.translate(digits, ",", ""))
-    return plain.otherwise(F.translate(digits, ",.", ".")).try_cast("double")
+def _figures(values: Column, factors: Mapping[str, float], decimal_commas: bool) -> Column:
+    """Each value as a number times its unit's factor, or null unless it is just those two."""
+    units = "|".join(re.escape(unit) for unit in factors)
+    shape = rf"\A({units})? ?(-?[0-9][0-9., ]*?) ?({units})?\z"
+    factor_of = F.create_map(*(F.lit(part) for pair in factors.items() for part in pair))
 
+    def parts(value: Column) -> Column:
+        return F.array(*(F.regexp_extract(F.lower(value), shape, group) for group in (1, 2, 3)))
 
-def _tons(text: Column) -> Column:
-    factors = (
-        F.when(text.rlike(rf"(?i)^[^0-9]*+{_NUMBER}\h*+(?:{units})\b"), factor)
-        for units, factor in TONS_PER_UNIT.items()
-    )
-    return _number(text) * F.coalesce(*factors)
+    def figure(found: Column) -> Column:
+        before, digits, after = (found[n] for n in range(3))
+        number = F.when(digits.rlike(_POINT_NUMBER), F.translate(digits, ", ", ""))
+        if decimal_commas:
+            number = number.when(digits.rlike(_COMMA_NUMBER), F.translate(digits, ",. ", "."))
+        unit = F.when(before == "", after).when(after == "", before)
+        return number.try_cast("double") * F.try_element_at(factor_of, unit)
+
+    return F.transform(F.transform(values, parts), figure)
+
+
+def _sum(figures: str) -> Column:
+    added = F.aggregate(figures, F.lit(0.0), lambda so_far, figure: so_far + figure)
+    return F.when(F.array_size(figures) > 0, added)
 
 
-def _dollars(text: Column) -> Column:
-    return F.when(text.rlike(r"(?i)USD|US\$|^\$"), _number(text))
+def _any_unreadable(figures: str) -> Column:
+    return F.coalesce(F.exists(figures, lambda figure: figure.isNull()), F.lit(False))
 
 
 def _date(text: Column) -> Column:

@@ -12,7 +12,9 @@ from tradeassay.learning.features import FeatureBuilder, feature_names
 from tradeassay.operators.staging import concurrently, materialize
 from tradeassay.policy import ALERT_TIERS, COMPOSITE
 from tradeassay.reports.filters import Filters
+from tradeassay.scoring.composite import Scoring
 from tradeassay.scoring.queries import scored_ledger
+from tradeassay.sources.enrichment import Enrichment
 from tradeassay.sources.inputs import Inputs
 
 
@@ -20,7 +22,7 @@ def fraud_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label and the fifteen features of every transaction."""
     scored, builder = concurrently(
         spark,
-        lambda: scored_ledger(spark, data_dir),
+        lambda: _rule_scores(spark, data_dir),
         lambda: FeatureBuilder(Inputs(spark, data_dir)["ledger"]),
     )
     return builder.features(scored)
@@ -91,11 +93,17 @@ def composite_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.class_report(metrics.confusion_counts(predictions))
 
 
+def _rule_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All scores but the outlier one, which the features take from their own, wider model."""
+    inputs = Inputs(spark, data_dir)
+    return Scoring.of(inputs["ledger"], Enrichment.read(inputs), with_outliers=False).rows
+
+
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = Inputs(spark, data_dir)["ledger"]
     scored, builder, folds = concurrently(
         spark,
-        lambda: scored_ledger(spark, data_dir),
+        lambda: _rule_scores(spark, data_dir),
         lambda: FeatureBuilder(ledger),
         lambda: splits.Folds(splits.labels_of(ledger)),
     )

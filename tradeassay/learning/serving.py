@@ -24,18 +24,21 @@ class FraudModel:
     forest: Forest
 
     @classmethod
-    def fit(cls, ledger: DataFrame) -> FraudModel:
-        """Train on every row of the ledger."""
+    def fit(cls, ledger: DataFrame, max_rows: int | None = None) -> FraudModel:
+        """Train on every row of the ledger, or on about ``max_rows`` of them."""
         codes = CategoryCodes.fit(ledger)
-        return cls(codes, Forest.fit(with_base_features(ledger, codes), BASE_FEATURES))
+        return cls(codes, Forest.fit(with_base_features(ledger, codes), BASE_FEATURES, max_rows))
 
     def save(self, store: Store) -> None:
         """Write both parts to a new folder, then name that folder as the current model."""
         model_id = uuid.uuid4().hex
         folder = store.model_folder(model_id)
         self.codes.table.write.parquet(f"{folder}/codes")
-        self.forest.model.save(f"{folder}/forest")
-        pointer = store.spark.range(1, numPartitions=1).select(F.lit(model_id).alias("model_id"))
+        if self.forest.model is not None:
+            self.forest.model.save(f"{folder}/forest")
+        pointer = store.spark.range(1, numPartitions=1).select(
+            F.lit(model_id).alias("model_id"), F.lit(self.forest.model is None).alias("is_untrained")
+        )
         store.table(_CURRENT_MODEL).replace(pointer)
 
     @staticmethod
@@ -46,11 +49,12 @@ class FraudModel:
     @classmethod
     def load(cls, store: Store) -> FraudModel:
         """The model last saved to ``store``."""
-        folder = store.model_folder(store.table(_CURRENT_MODEL).read().first().model_id)
-        return cls(
-            CategoryCodes(store.spark.read.parquet(f"{folder}/codes")),
-            Forest(BASE_FEATURES, RandomForestClassificationModel.load(f"{folder}/forest")),
-        )
+        pointer = store.table(_CURRENT_MODEL).read().first().asDict()
+        folder, model = store.model_folder(pointer["model_id"]), None
+        if not pointer.get("is_untrained"):
+            model = RandomForestClassificationModel.load(f"{folder}/forest")
+        codes = CategoryCodes(store.spark.read.parquet(f"{folder}/codes"))
+        return cls(codes, Forest(BASE_FEATURES, model))
 
     def predict(self, transactions: DataFrame, spread_by: str = "transaction_id") -> DataFrame:
         """Add ``label``, ``probability`` and ``prediction``. The label plays no part in them."""

@@ -2,19 +2,21 @@
 
 Hubs, which have far more partners than their partners do, are set apart first, so that they
 cannot join unrelated groups. Every other vendor starts as its own cluster. Each cluster then
-joins the neighbour with which it shares most goods beyond what chance would give within its
-ring (the modularity gain), until no such neighbour is left.
+courts the neighbour with which it shares most goods beyond what chance would give within its
+ring (the modularity gain). Suitors join only a cluster that stays where it is, and only if that
+raises modularity, so choices never chain. This repeats until no merger gains anything.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeassay.network.graph import VendorGraph, with_fraud_counts
-from tradeassay.operators.components import connected_components
 from tradeassay.operators.lookup import Lookup
-from tradeassay.operators.staging import materialize
+from tradeassay.operators.staging import concurrently, materialize
 
 # A hub has at least this many ties, and this many times as many as its average neighbour.
 HUB_MIN_TIES = 6
@@ -96,32 +98,64 @@ def _hubs(ties: DataFrame, min_ties: int, ratio: float) -> DataFrame:
 
 
 def _merge_clusters(ties: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Update the ``cluster`` of ``nodes`` until no merger raises modularity.
-
-    Every cluster that can still gain merges in each step, so their number at least halves.
-    """
+    """Update the ``cluster`` of ``nodes`` until no merger raises modularity."""
     ties = materialize(ties)
     ring_weights = ties.groupBy("ring_id").agg(F.sum("weight").alias("ring_weight"))
     rings = Lookup.staged(ring_weights, ["ring_id"])
     while not (choices := materialize(_best_neighbours(ties, rings))).isEmpty():
-        merged = connected_components(choices)
-        moves = Lookup(merged.toDF("cluster", "merged_into"), ["cluster"])
+        mergers = materialize(_mergers(choices))
+        moves = Lookup(mergers.toDF("cluster", "merged_into"), ["cluster"])
         moved = moves.attach(nodes, spread_by="node")
-        nodes = materialize(moved.selectExpr("node", "coalesce(merged_into, cluster) AS cluster"))
-        ties = materialize(_between_clusters(ties, merged.toDF("node", "cluster")))
+        nodes, ties = concurrently(
+            ties.sparkSession,
+            partial(materialize, moved.selectExpr("node", "nvl(merged_into, cluster) AS cluster")),
+            partial(materialize, _between_clusters(ties, mergers)),
+        )
     return nodes
 
 
 def _best_neighbours(ties: DataFrame, rings: Lookup) -> DataFrame:
-    """For each cluster ``a`` that can gain by a merger, the neighbour ``b`` that gains it most."""
+    """For each cluster ``a`` that can gain by a merger, the neighbour ``b`` that gains it most.
+
+    Equal gains are decided by a hash that both ends agree on, never by the order of names.
+    """
     strengths = ties.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("strength"))
     candidates = _at_both_ends(ties.where("a != b"), materialize(strengths))
+    offer = F.struct("gain", "draw", "b", "a_strength", "ring_weight")
     return (
-        rings.attach(candidates.withColumn("tie", F.xxhash64("a", "b")), spread_by="tie")
-        .selectExpr("a", "b", "weight - a_strength * b_strength / ring_weight AS gain")
+        rings.attach(candidates.withColumn("draw", F.expr("xxhash64(a) ^ xxhash64(b)")), "left", "draw")
+        .withColumn("gain", F.expr("weight - a_strength * b_strength / ring_weight"))
         .where("gain > 0")
         .groupBy("a")
-        .agg(F.max_by("b", F.struct("gain", "b")).alias("b"))
+        .agg(F.max(offer).alias("best"))
+        .select("a", "best.*")
+    )
+
+
+def _mergers(choices: DataFrame) -> DataFrame:
+    """The choices that are carried out, as the new ``cluster`` of each ``node``: disjoint stars.
+
+    A cluster moves only towards one with more suitors, or as many and a higher hash, and only if
+    that one does not want to move itself. Suitors that join together also join each other. Where
+    that could cost more than they gain, the best of them joins alone.
+    """
+    standings = choices.groupBy(F.col("b").alias("node")).agg(F.count("*").alias("suitors"))
+    willing = materialize(
+        _at_both_ends(choices, materialize(standings)).where(
+            "(nvl(a_suitors, 0), xxhash64(a), a) < (b_suitors, xxhash64(b), b)"
+        )
+    )
+    movers = Lookup(willing.selectExpr("a AS b"), ["b"]).attach(willing, "left_anti", "a")
+    among_suitors = "(pow(sum(a_strength), 2) - sum(a_strength * a_strength)) / 2 / max(ring_weight)"
+    stars = movers.groupBy("b").agg(
+        F.expr(f"sum(gain) > {among_suitors} AS all_gain"),
+        F.max_by("a", F.struct("gain", "draw")).alias("best_suitor"),
+    )
+    return (
+        Lookup.staged(stars, ["b"])
+        .attach(willing, "inner", spread_by="a")
+        .where("all_gain OR a = best_suitor")
+        .selectExpr("a AS node", "b AS cluster")
     )
 
 

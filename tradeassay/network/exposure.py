@@ -1,8 +1,9 @@
 """How many shared invoices separate each vendor from a sanctioned one.
 
 No path leaves its ring. Small rings are therefore searched whole, many to a task, in one step.
-A ring too large for that is searched by the whole cluster, one hop at a time, and loses the goods
-that each hop passes. Once its rest is small, a task finishes it, however long its chains are.
+A ring too large for that is searched by the whole cluster, one hop at a time. A hop stores only
+the goods that it passes and the vendors that it reaches. Once the rest of the ring is small, a
+task finishes it, however long its chains are.
 """
 
 from __future__ import annotations
@@ -37,44 +38,54 @@ def sanction_exposure(graph: VendorGraph, sources: DataFrame) -> DataFrame:
     slice_rows = size_limit(sources.sparkSession, SLICE_ROWS)
     is_small = F.col("n_seats") <= slice_rows
     frontier = sources.selectExpr("vendor_id", "0 AS hops", "vendor_id AS nearest_source")
-    unpassed = graph.memberships_with_rings().selectExpr(
-        "ring_id", "vendor_id", "goods_id", "xxhash64(vendor_id, goods_id) AS seat"
+    seats = materialize(
+        graph.memberships_with_rings().selectExpr(
+            "ring_id", "vendor_id", "goods_id", "n_vendors", "xxhash64(vendor_id, goods_id) AS seat"
+        )
     )
-    found = [frontier]
+    rings = seats.groupBy("ring_id").agg(F.count("*").alias("n_seats"))
+    found, passed = [frontier], [seats.select("goods_id").limit(0)]
     for hops in itertools.count(1):
-        seats = materialize(Lookup(frontier, ["vendor_id"]).attach(unpassed, spread_by="seat"))
-        rings = materialize(_exposed_rings(seats))
+        at_frontier = Lookup(frontier, ["vendor_id"])
+        goods = materialize(_goods_ahead(at_frontier.attach(seats, "inner", "seat"), passed[-1]))
+        ahead = goods.groupBy("ring_id").agg(F.sum("n_vendors").alias("n_ahead"))
+        rings = materialize(rings.join(ahead, "ring_id"))
         small, large = rings.where(is_small), rings.where(~is_small)
         if n_seats := small.agg(F.sum("n_seats")).first()[0]:
-            found.append(_search_in_tasks(_seats_of(small, seats), math.ceil(n_seats / slice_rows)))
+            behind = Lookup(reduce(DataFrame.union, passed), ["goods_id"])
+            rest = behind.attach(_within(small, seats, "seat"), "left_anti", "seat")
+            marked = at_frontier.attach(rest, spread_by="seat")
+            found.append(_search_in_tasks(marked, math.ceil(n_seats / slice_rows)))
         if large.isEmpty():
             break
-        frontier, unpassed = _hop(_seats_of(large, seats), hops)
+        goods = _within(large, goods, "goods_id")
+        frontier = materialize(_reached(seats, goods, frontier, hops))
+        rings = large.selectExpr("ring_id", "n_seats - n_ahead AS n_seats")
         found.append(frontier)
+        passed.append(materialize(goods.select("goods_id")))
     return reduce(DataFrame.unionByName, found)
 
 
-def _exposed_rings(seats: DataFrame) -> DataFrame:
-    """The rings that the frontier is in, and how many seats, or memberships, each has left."""
-    rings = seats.groupBy("ring_id").agg(F.count("*").alias("n_seats"), F.max("hops").alias("hops"))
-    return rings.dropna().drop("hops")
+def _goods_ahead(frontier_seats: DataFrame, just_passed: DataFrame) -> DataFrame:
+    """The frontier's goods, but for those that led to it; it has no seat in any earlier ones."""
+    goods = frontier_seats.groupBy("ring_id", "goods_id", "n_vendors")
+    offers = goods.agg(F.min("nearest_source").alias("offered"))
+    return offers.join(just_passed, "goods_id", "left_anti")
 
 
-def _seats_of(rings: DataFrame, seats: DataFrame) -> DataFrame:
-    return Lookup(rings.select("ring_id"), ["ring_id"]).attach(seats, "inner", "seat")
+def _within(rings: DataFrame, rows: DataFrame, spread_by: str) -> DataFrame:
+    return Lookup(rings.select("ring_id"), ["ring_id"]).attach(rows, "inner", spread_by)
 
 
-def _hop(seats: DataFrame, hops: int) -> tuple[DataFrame, DataFrame]:
-    """The vendors that share goods with the frontier, and the seats in all other goods."""
-    passed = seats.dropna().groupBy("goods_id").agg(F.min("nearest_source").alias("offered"))
-    ahead = Lookup.staged(passed, ["goods_id"]).attach(seats.where("hops IS NULL"), "left", "seat")
-    reached = (
-        ahead.where("offered IS NOT NULL")
+def _reached(seats: DataFrame, goods: DataFrame, frontier: DataFrame, hops: int) -> DataFrame:
+    """The vendors beyond the frontier that share ``goods`` with it."""
+    return (
+        Lookup(goods.select("goods_id", "offered"), ["goods_id"])
+        .attach(seats, "inner", "seat")
         .groupBy("vendor_id")
         .agg(F.lit(hops).alias("hops"), F.min("offered").alias("nearest_source"))
+        .join(frontier, "vendor_id", "left_anti")
     )
-    unpassed = ahead.where("offered IS NULL").drop("hops", "nearest_source", "offered")
-    return materialize(reached), unpassed
 
 
 def _search_in_tasks(seats: DataFrame, n_full_tasks: int) -> DataFrame:

@@ -1,85 +1,72 @@
-"""How many other vendors each vendor shares goods with, counted exactly.
+"""How many other vendors each vendor shares goods with, counted exactly and without pairs.
 
-Goods billed by a few vendors have their partners listed. Goods billed by a crowd never do, as
-its pairs would grow with the square of its size: they are counted from the sizes of groups.
+Vendors are numbered, and a set of them is a bitmap, stored as its non-empty 64-bit words. A vendor's
+partners are the union of its goods' bitmaps. Vendors with the same crowds are of one kind, and the
+union of those large bitmaps is formed once per kind.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeassay.operators.lookup import Lookup
+from tradeassay.operators.running import number_rows
 from tradeassay.operators.staging import materialize
 
-# Goods with more vendors than this are a crowd.
-MAX_LISTED_VENDORS = 16
+# Goods are a crowd if they have more vendors than this, and than the root of all memberships.
+MIN_CROWD_VENDORS = 16
 
 
 def link_counts(memberships: DataFrame) -> DataFrame:
     """``n_links``: exactly how many other vendors each vendor shares any goods with."""
-    is_crowd = F.col("n_vendors") > MAX_LISTED_VENDORS
-    partners = (
-        memberships.where(~is_crowd)
-        .groupBy("goods_id")
-        .agg(F.collect_list("vendor_id").alias("vendors"))
-        .selectExpr("explode(vendors) AS vendor_id", "vendors")
-        .selectExpr("vendor_id", "explode(array_remove(vendors, vendor_id)) AS partner_id")
-        .distinct()
-    )
-    crowds = memberships.where(is_crowd)
-    if crowds.isEmpty():
-        return partners.groupBy("vendor_id").agg(F.count("*").alias("n_links"))
-    return _link_counts_with_crowds(partners, crowds)
+    n_seats, largest = memberships.agg(F.count("*"), F.max("n_vendors")).first()
+    limit = max(MIN_CROWD_VENDORS, math.isqrt(n_seats))
+    bitmaps = Lookup.staged(_bitmaps(memberships), ["goods_id"])
 
+    def union_of(seats: DataFrame, owner: str) -> DataFrame:
+        words = bitmaps.attach(seats.select(owner, "goods_id"), "inner", spread_by=owner)
+        return words.groupBy(owner, "word").agg(F.bit_or("bits").alias("bits"))
 
-def _link_counts_with_crowds(partners: DataFrame, crowds: DataFrame) -> DataFrame:
-    """Add up three disjoint sets of a vendor's partners.
+    own = union_of(memberships.where(F.col("n_vendors") <= limit), "vendor_id")
+    reached = own.selectExpr("vendor_id", "bit_count(bits) AS n_reached")
+    if (largest or 0) > limit:
+        crowds = memberships.where(F.col("n_vendors") > limit)
+        kinds = Lookup.staged(_kinds(crowds), ["vendor_id"])
+        delegates = kinds.table.groupBy("kind").agg(F.min("vendor_id").alias("vendor_id"))
+        seats = Lookup.staged(delegates, ["vendor_id"]).attach(crowds, "inner", "goods_id")
+        reached = _with_crowds(own, kinds, materialize(union_of(seats, "kind")))
+    # Every vendor reaches itself.
+    return reached.groupBy("vendor_id").agg((F.sum("n_reached") - 1).alias("n_links"))
 
-    Its largest crowd counts by its size. Its other crowds add whole kinds of vendors, a kind
-    being all vendors with the same set of crowds. Listed partners add those not yet reached.
-    """
-    fingerprint = (F.bit_xor(F.xxhash64(F.lit(half), "goods_id")) for half in (0, 1))
-    vendors = materialize(
-        crowds.groupBy("vendor_id").agg(
-            F.concat_ws(":", *fingerprint).alias("kind"),
-            F.max_by("goods_id", F.struct("n_vendors", "goods_id")).alias("largest"),
-            F.max("n_vendors").alias("largest_size"),
-        )
-    )
-    kinds = vendors.groupBy("kind", "largest").agg(
-        F.min("vendor_id").alias("vendor_id"), F.count("*").alias("kind_size")
-    )
-    seats = materialize(kinds.join(crowds.select("vendor_id", "goods_id"), "vendor_id"))
-    seated = seats.selectExpr("goods_id", "kind AS other_kind", "kind_size")
-    in_largest = seated.withColumnRenamed("goods_id", "largest")
-    further_kinds = materialize(
-        seats.where("goods_id != largest")
-        .select("kind", "largest", "goods_id")
-        .join(seated, "goods_id")
-        .drop("goods_id")
-        .distinct()
-        .join(in_largest, ["largest", "other_kind"], "left_anti")
-    )
 
-    further = further_kinds.groupBy("kind").agg(F.sum("kind_size").alias("n_further"))
-    through_crowds = (
-        Lookup.staged(further, ["kind"])
-        .attach(vendors, spread_by="vendor_id")
-        .selectExpr("vendor_id", "largest_size - 1 + coalesce(n_further, 0) AS n_links")
-    )
-    partner_kinds = vendors.selectExpr("vendor_id AS partner_id", "kind AS other_kind")
-    added = further_kinds.selectExpr("kind", "other_kind", "true AS added")
-    counted_twice = (
-        partners.join(vendors, "vendor_id")
-        .join(partner_kinds, "partner_id")
-        .join(in_largest.withColumn("reached", F.lit(True)), ["largest", "other_kind"], "left")
-        .join(added, ["kind", "other_kind"], "left")
-        .where("reached OR added")
+def _bitmaps(memberships: DataFrame) -> DataFrame:
+    """Vendors are numbered by their largest goods, so that those of one crowd fill few words."""
+    largest = F.max(F.struct("n_vendors", "goods_id")).alias("largest")
+    vendors = memberships.groupBy("vendor_id").agg(largest, F.lit(0).alias("everyone"))
+    numbered = number_rows(vendors, ["everyone"], ["largest", "vendor_id"], "number")
+    return (
+        Lookup.staged(numbered.select("vendor_id", "number"), ["vendor_id"])
+        .attach(memberships, spread_by="goods_id")
+        .groupBy("goods_id", F.expr("number DIV 64 AS word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(number % 64))) AS bits"))
     )
+
+
+def _kinds(crowds: DataFrame) -> DataFrame:
+    fingerprint = (F.bit_xor(F.xxhash64(F.lit(half), "goods_id")) for half in (0, 1))
+    return crowds.groupBy("vendor_id").agg(F.concat_ws(":", *fingerprint).alias("kind"))
+
+
+def _with_crowds(own: DataFrame, kinds: Lookup, unions: DataFrame) -> DataFrame:
+    """Counts of the vendors that each one's crowds reach, and of those its other goods add."""
+    sizes = unions.groupBy("kind").agg(F.sum(F.bit_count("bits")).alias("n_reached"))
+    in_crowds = Lookup.staged(sizes, ["kind"]).attach(kinds.table, spread_by="vendor_id")
+    covered = Lookup(unions.withColumnRenamed("bits", "covered"), ["kind", "word"])
     return (
-        through_crowds.union(partners.select("vendor_id", F.lit(1)))
-        .union(counted_twice.select("vendor_id", F.lit(-1)))
-        .groupBy("vendor_id")
-        .agg(F.sum("n_links").alias("n_links"))
+        covered.attach(kinds.attach(materialize(own), spread_by="word"), spread_by="vendor_id")
+        .selectExpr("vendor_id", "bit_count(bits & ~coalesce(covered, 0)) AS n_reached")
+        .unionByName(in_crowds.drop("kind"))
     )

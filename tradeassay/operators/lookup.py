@@ -13,6 +13,9 @@ from tradeassay.session import BROADCAST_BYTES, SLICE_ROWS, size_limit
 # Slices are widened until fewer keys than this need more than one.
 MAX_HOT_KEYS = 100_000
 
+# A stream's keys cannot be counted ahead, so each of them is dealt over this many slices.
+STREAM_SLICES = 32
+
 _ROW_OVERHEAD_BYTES = 16
 
 
@@ -28,8 +31,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return measured <= size_limit(rows.sparkSession, BROADCAST_BYTES)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``rows``, marked for broadcast if they are measured to fit. For joins without hot keys."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 class Lookup:
-    """A table with one row per key, measured once and then joined to any number of facts.
+    """A table with few rows per key, measured once and then joined to any number of facts.
 
     It is broadcast if it is small enough. Otherwise both sides are shuffled, with the facts
     of each hot key dealt over as many slices as they need and its row copied to each slice.
@@ -54,15 +62,15 @@ class Lookup:
         if self._fits:
             return facts.join(F.broadcast(self.table), self._keys, how)
 
-        hot_keys = F.broadcast(self._hot_keys(facts))
-        is_hot = F.xxhash64(*self._keys) == F.col("_key_hash")
-        slices = F.coalesce("_slices", F.lit(1))
-        dealt = facts.join(hot_keys, is_hot, "left").select(
-            *facts.columns, F.pmod(F.xxhash64(spread_by), slices).alias("_slice")
-        )
-        copied = self.table.join(hot_keys, is_hot, "left").select(
-            *self.table.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")
-        )
+        sides, slices = (facts, self.table), F.lit(STREAM_SLICES)
+        if not facts.isStreaming:
+            hot_keys = F.broadcast(self._hot_keys(facts))
+            is_hot = F.xxhash64(*self._keys) == F.col("_key_hash")
+            sides = [side.join(hot_keys, is_hot, "left") for side in sides]
+            slices = F.coalesce("_slices", F.lit(1))
+        own, every = F.pmod(F.xxhash64(spread_by), slices), F.sequence(F.lit(0), slices - 1)
+        dealt = sides[0].select(*facts.columns, own.alias("_slice"))
+        copied = sides[1].select(*self.table.columns, F.explode(every).alias("_slice"))
         return dealt.join(copied.hint("merge"), [*self._keys, "_slice"], how).drop("_slice")
 
     def split(self, facts: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeassay.operators.lookup import broadcast_if_small
 from tradeassay.operators.staging import materialize
 from tradeassay.session import SLICE_ROWS, size_limit
 
@@ -38,7 +39,7 @@ def running_totals(
     ranges = rows.repartitionByRange(n_slices, *groups, *order)
     sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
     pieces = [*groups, "_slice"]
-    carried = F.broadcast(_carried_over(sliced, groups, amounts))
+    carried = broadcast_if_small(materialize(_carried_over(sliced, groups, amounts)))
     joined = _sum_within(sliced, pieces, order, amounts).join(carried, pieces, "left")
     sums = [column for name in amounts for column in (name, f"{name}_total")]
     return joined.select(*rows.columns, *(_plus(name, f"_carried_{name}") for name in sums))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tradeassay.functions.numeric import total
 from tradeassay.plans.alerts import alert_reports
-from tradeassay.plans.scoring import SCORED_TABLE, scored_or_raw_ledger, store_scored_ledger
+from tradeassay.plans.scoring import current_scored_ledger
 from tradeassay.policy import COMPOSITE
 from tradeassay.schemas import SCORED_LEDGER, conform
 from tradeassay.sinks.store import Store
@@ -29,9 +29,7 @@ def run_bi_export(inputs: Inputs, store: Store) -> dict[str, DataFrame]:
 
     The totals are taken from the files as read back, so the receiver can check its own load.
     """
-    if not store.table(SCORED_TABLE).exists():
-        store_scored_ledger(inputs, store)
-    scored = conform(scored_or_raw_ledger(inputs, store), SCORED_LEDGER)
+    scored = conform(current_scored_ledger(inputs, store), SCORED_LEDGER)
     reports = {"score_ledger": lambda: scored, **alert_reports(scored, inputs["sanctioned_places"])}
     files = store.replace_exports({name: reports[name] for name in DATASETS})
     totals = reduce(DataFrame.union, (_control_totals(name, rows) for name, rows in files.items()))

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeassay.detectors.vendors import VENDOR_KEY, vendor_rollup
-from tradeassay.operators.lookup import Lookup
+from tradeassay.operators.lookup import Lookup, broadcast_if_small
 from tradeassay.operators.staging import concurrently, materialize
 from tradeassay.plans.loading import check_deliveries, quarantine_rejects
 from tradeassay.plans.risk_table import RISK_TABLE, publish_scores
+from tradeassay.plans.scoring import store_scored_ledger
 from tradeassay.policy import COMPOSITE
 from tradeassay.schemas import TRANSACTIONS
 from tradeassay.scoring.composite import scored_ledger
@@ -18,42 +19,35 @@ from tradeassay.sources.deliveries import delivered_transactions
 from tradeassay.sources.enrichment import Enrichment
 from tradeassay.sources.inputs import Inputs
 
+_KEY, *_VALUES = TRANSACTIONS.names
 
-def merge_transactions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Let each delivered row replace the stored one whole, and say so in ``merge_action``.
 
-    The action is inserted, updated, unchanged (delivered with equal values) or kept. While the
-    delivered ids fit a broadcast, the stored rows that they do not name are not shuffled.
+def compare_deliveries(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Each delivered row with the ``old`` values that it replaces, and its ``merge_action``.
+
+    The action is inserted, updated or unchanged. While the delivered ids fit a broadcast, the
+    stored rows that they do not name are not shuffled.
     """
-    key, *values = TRANSACTIONS.names
-    new = materialize(delivered.select(key, F.struct(*values).alias("new")))
-    named, others = Lookup(new.select(key), [key]).split(stored.select(key, *values))
-    old = named.select(key, F.struct(*values).alias("old"))
+    new = materialize(delivered.select(_KEY, F.struct(*_VALUES).alias("new")))
+    named, _ = Lookup(new.select(_KEY), [_KEY]).split(stored)
     action = (
-        F.when(F.isnull("new"), "kept")
-        .when(F.isnull("old"), "inserted")
+        F.when(F.isnull("old"), "inserted")
         .when(F.col("old").eqNullSafe(F.col("new")), "unchanged")
         .otherwise("updated")
     )
-    return (
-        old.join(new, key, "full")
-        .withColumns({"merged": F.coalesce("new", "old"), "merge_action": action})
-        .select(key, "merged.*", "merge_action")
-        .unionByName(others.withColumn("merge_action", F.lit("kept")))
-    )
+    both = new.join(named.select(_KEY, F.struct(*_VALUES).alias("old")), _KEY, "left")
+    return both.select(_KEY, "new.*", "old", action.alias("merge_action"))
 
 
 def refresh_vendors(
-    vendors: DataFrame, before: DataFrame, merged: DataFrame, places: DataFrame
+    vendors: DataFrame, changes: DataFrame, merged: DataFrame, places: DataFrame
 ) -> DataFrame:
-    """Recompute the vendor rows that a merge added transactions to or took them from.
+    """Recompute the vendor rows that ``changes`` added transactions to or took them from.
 
     Recomputing, unlike adding differences, is safe to repeat and gathers no rounding error.
     """
-    changed = merged.where("merge_action IN ('inserted', 'updated')")
-    replaced = before.join(merged.where("merge_action = 'updated'"), "transaction_id", "left_semi")
-    keys = changed.select(*VENDOR_KEY).union(replaced.select(*VENDOR_KEY))
-    touched = materialize(keys.distinct())
+    left = changes.where("old IS NOT NULL").select("old.*")
+    touched = materialize(changes.select(*VENDOR_KEY).union(left.select(*VENDOR_KEY)).distinct())
     affected, _ = Lookup(touched, VENDOR_KEY).split(merged)
     fresh = vendor_rollup(affected, places).join(touched, VENDOR_KEY)
     return vendors.join(touched, VENDOR_KEY, "left_anti").unionByName(fresh)
@@ -71,8 +65,10 @@ def start_from_ledger(inputs: Inputs, store: Store, with_vendors: bool = False)
 def run_merge(inputs: Inputs, store: Store, csv_path: str | None = None) -> dict[str, DataFrame]:
     """Merge the deliveries into ``transactions``, and into ``vendors`` if the store has it.
 
+    Only new and changed transactions are written; deliveries that change nothing publish nothing.
     The vendors are published first. A run that stops between the two still sees the old
-    transactions when it starts again, and so finds the same changes.
+    transactions when it starts again, and so finds the same changes. The returned transactions
+    carry this run's ``merge_action``, which is "kept" for those that were not delivered.
     """
     _, checked = concurrently(
         store.spark,
@@ -80,57 +76,53 @@ def run_merge(inputs: Inputs, store: Store, csv_path: str | None = None) -> dict
         lambda: check_deliveries(inputs, csv_path),
     )
     transactions, vendors = store.table("transactions"), store.table("vendors")
-    before = transactions.read()
 
-    def merge() -> dict[str, DataFrame]:
-        changes = merge_transactions(before, delivered_transactions(checked))
-        with transactions.replacing(changes) as merged:
-            tables = {"transactions": merged}
-            if vendors.exists():
-                fresh = refresh_vendors(vendors.read(), before, merged, inputs["sanctioned_places"])
-                tables["vendors"] = vendors.replace(fresh)
-        return tables
+    def merge() -> DataFrame:
+        compared = compare_deliveries(transactions.read(), delivered_transactions(checked))
+        compared = materialize(compared)
+        changes = compared.where("merge_action != 'unchanged'")
+        if not changes.isEmpty():
+            with transactions.amending(changes.select(_KEY, *_VALUES), _KEY) as merged:
+                if vendors.exists():
+                    places = inputs["sanctioned_places"]
+                    vendors.replace(refresh_vendors(vendors.read(), changes, merged, places))
+        actions = broadcast_if_small(compared.select(_KEY, "merge_action"))
+        return transactions.read().join(actions, _KEY, "left").fillna("kept", ["merge_action"])
 
-    tables, rejects = concurrently(store.spark, merge, lambda: quarantine_rejects(checked, store))
-    return {**tables, **rejects}
+    merged, tables = concurrently(store.spark, merge, lambda: quarantine_rejects(checked, store))
+    if vendors.exists():
+        tables["vendors"] = vendors.read()
+    return {"transactions": merged, **tables}
 
 
 def run_rescore(inputs: Inputs, store: Store, csv_path: str | None = None) -> dict[str, DataFrame]:
     """Merge the deliveries, publish new scores, and list the booked rows whose tier changed.
 
-    Corrections move the baselines, so untouched transactions can change tier too.
+    Corrections move the baselines, so untouched transactions can change tier too. The old scores
+    are those before the last merge that changed anything, which the table itself records. A run
+    that is repeated, or resumed after its merge, therefore lists the same rows.
     """
     tables, outside = concurrently(
         store.spark,
         lambda: run_merge(inputs, store, csv_path),
         lambda: Enrichment.read(inputs).stored_in(store),
     )
-    merged = tables["transactions"]
+    before, brought = store.table("transactions").last_amendment()
     old, new = concurrently(
         store.spark,
-        lambda: scored_ledger(inputs["ledger"], outside),
-        lambda: publish_scores(scored_ledger(merged, outside), store),
+        lambda: scored_ledger(before, outside),
+        lambda: publish_scores(store_scored_ledger(inputs, store, outside), store),
     )
-    corrected = merged.selectExpr("transaction_id", "merge_action = 'updated' AS was_corrected")
     changes = (
         _verdicts(old, "old")
-        .join(_verdicts(new, "new"), "transaction_id")
+        .join(_verdicts(new, "new"), _KEY)
         .where("old_tier != new_tier")
-        .join(corrected.where("was_corrected"), "transaction_id", "left")
+        .join(brought.select(_KEY, F.lit(True).alias("was_corrected")), _KEY, "left")
         .fillna(False)
-        .select(
-            "transaction_id",
-            "old_composite",
-            "new_composite",
-            "old_tier",
-            "new_tier",
-            "was_corrected",
-        )
+        .select(_KEY, "old_composite", "new_composite", "old_tier", "new_tier", "was_corrected")
     )
     return {**tables, RISK_TABLE: new, "tier_changes": store.table("tier_changes").replace(changes)}
 
 
 def _verdicts(scored: DataFrame, run: str) -> DataFrame:
-    return scored.selectExpr(
-        "transaction_id", f"{COMPOSITE} AS {run}_composite", f"risk_tier AS {run}_tier"
-    )
+    return scored.selectExpr(_KEY, f"{COMPOSITE} AS {run}_composite", f"risk_tier AS {run}_tier")

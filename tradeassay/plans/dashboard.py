@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tradeassay.learning.segments import segment_metrics, view_metrics
-from tradeassay.plans.scoring import scored_or_raw_ledger
+from tradeassay.operators.staging import concurrently, materialize
+from tradeassay.plans.scoring import scored_or_raw_ledger, stored_outlier_model
 from tradeassay.reports import panels
 from tradeassay.reports.distributions import score_histograms
 from tradeassay.reports.filters import Filters, filter_choices
@@ -25,25 +26,45 @@ def run_dashboard(
     refreshed ``with_models``.
     """
     whole = complete_scores(scored_or_raw_ledger(inputs, store))
-    view = filters.apply(whole)
-    builders = {
-        "dashboard_kpis": lambda: panels.headline_figures(whole),
-        "filter_values": lambda: filter_choices(whole),
-        "risk_heatmap": lambda: panels.risk_heatmap(view),
+    view, model = filters.apply(whole), stored_outlier_model(store)
+    from_rows = {
         "benford_digit_table": lambda: panels.digit_table(view),
-        "outlier_scatter": lambda: scatter_points(view),
+        "outlier_scatter": lambda: scatter_points(view, model if view is whole else None),
         "score_histograms": lambda: score_histograms(view),
-        "monthly_risk_trend": lambda: panels.monthly_trend(view),
         "fraud_type_breakdown": lambda: panels.fraud_types(view),
-        "country_risk_bands": lambda: panels.country_bands(view),
         "top_risk_vendors": lambda: panels.top_vendors(view),
         "snapshot_digit_table": lambda: panels.digit_table(whole),
-        "snapshot_scatter": lambda: scatter_points(whole),
-        "snapshot_heatmap": lambda: panels.risk_heatmap(whole),
+        "snapshot_scatter": lambda: scatter_points(whole, model),
     }
     if with_models:
-        builders["view_model_metrics"] = lambda: view_metrics(view)
-        builders["filtered_model_metrics"] = lambda: segment_metrics(view)
-    stored = store.replace_tables(builders)
-    matrix = panels.heatmap_matrix(stored["risk_heatmap"])
-    return {**stored, "risk_heatmap_matrix": store.table("risk_heatmap_matrix").replace(matrix)}
+        from_rows["view_model_metrics"] = lambda: view_metrics(view)
+        from_rows["filtered_model_metrics"] = lambda: segment_metrics(view)
+    summed, others = concurrently(
+        store.spark,
+        lambda: _store_summed_panels(materialize(panels.summary_cells(whole)), filters, store),
+        lambda: store.replace_tables(from_rows),
+    )
+    return summed | others
+
+
+def store_heatmap(cells: DataFrame, store: Store) -> dict[str, DataFrame]:
+    """Store the heatmap of some summary ``cells`` as rows, and as a matrix with its headings."""
+    heatmap = store.table("risk_heatmap").replace(panels.risk_heatmap(cells))
+    columns = store.table("risk_heatmap_columns").replace(panels.heatmap_columns(heatmap))
+    matrix = store.table("risk_heatmap_matrix").replace(panels.heatmap_matrix(heatmap, columns))
+    return {"risk_heatmap": heatmap, "risk_heatmap_columns": columns, "risk_heatmap_matrix": matrix}
+
+
+def _store_summed_panels(cells: DataFrame, filters: Filters, store: Store) -> dict[str, DataFrame]:
+    view = filters.apply(cells)
+    builders = {
+        "dashboard_kpis": lambda: panels.headline_figures(cells),
+        "filter_values": lambda: filter_choices(cells),
+        "monthly_risk_trend": lambda: panels.monthly_trend(view),
+        "country_risk_bands": lambda: panels.country_bands(view),
+        "snapshot_heatmap": lambda: panels.risk_heatmap(cells),
+    }
+    tables, heatmaps = concurrently(
+        store.spark, lambda: store.replace_tables(builders), lambda: store_heatmap(view, store)
+    )
+    return tables | heatmaps

@@ -9,6 +9,8 @@ from tradeassay.detectors.countries import reconcile_trade
 from tradeassay.detectors.market import validate_benchmarks
 from tradeassay.documents.cross_check import cross_check
 from tradeassay.documents.extraction import extract_facts
+from tradeassay.documents.parties import screen_parties
+from tradeassay.plans.scoring import current_ledger
 from tradeassay.policy import DRIFT_TOLERANCE_PCT
 from tradeassay.scoring.countries import indicator_risks
 from tradeassay.sinks.store import Store
@@ -60,11 +62,14 @@ def run_price_validation(
     return {**prices, **store.replace_tables(builders)}
 
 
-def run_document_check(
-    inputs: Inputs, store: Store, documents: DataFrame | None = None
-) -> dict[str, DataFrame]:
-    """Store what the trade documents state, and how that compares with the ledger."""
-    texts = inputs["trade_documents"] if documents is None else documents
-    facts = store.table("document_facts").replace(extract_facts(texts))
-    findings = store.table("document_findings").replace(cross_check(facts, inputs["ledger"]))
-    return {"document_facts": facts, "document_findings": findings}
+def run_document_check(inputs: Inputs, store: Store) -> dict[str, DataFrame]:
+    """Store what trade documents state, hold that against the ledger, and screen their parties."""
+    documents = inputs["trade_documents"]
+    facts = store.table("document_facts").replace(extract_facts(documents))
+    findings = store.replace_tables(
+        {
+            "document_findings": lambda: cross_check(facts, current_ledger(inputs, store)),
+            "sanctioned_parties": lambda: screen_parties(documents, inputs["sanction_lines"]),
+        }
+    )
+    return {"document_facts": facts, **findings}

@@ -11,9 +11,10 @@ from tradeassay.operators.staging import concurrently
 from tradeassay.plans import corrections, loading, outside_checks, risk_table, scoring, training
 from tradeassay.plans.alerts import run_alerts
 from tradeassay.plans.bi_export import run_bi_export
-from tradeassay.plans.dashboard import run_dashboard
+from tradeassay.plans.dashboard import run_dashboard, store_heatmap
 from tradeassay.plans.monitoring import FINDINGS_TABLE, run_monitoring
 from tradeassay.reports.filters import Filters
+from tradeassay.reports.panels import summary_cells
 from tradeassay.reports.queries import FEATURED_COMMODITIES
 from tradeassay.scoring.queries import price_delta_score, scored_ledger
 from tradeassay.sinks.store import Store
@@ -125,6 +126,16 @@ def fraud_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.run_training(inputs, store)["model_metrics"]
 
 
+def training_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction's six-feature distance, its histogram bin and its place in the scatter."""
+    return training.run_outlier_report(*_workspace(spark, data_dir))["training_scatter"]
+
+
+def medium_periodic_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the MEDIUM transactions for review, and return each vendor's monthly trend in them."""
+    return scoring.run_review(*_workspace(spark, data_dir))["medium_periodic_review"]
+
+
 def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a fraud model, load it again, and score the newly delivered transactions."""
     inputs, store = _workspace(spark, data_dir)
@@ -143,6 +154,12 @@ def dashboard_refresh(
     return _digest(panels, PANEL_DIGEST).toDF("panel", "label", "sublabel", "figure")
 
 
+def risk_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean composite risk per country and commodity, stored both as rows and as a matrix."""
+    cells = summary_cells(scored_ledger(spark, data_dir))
+    return store_heatmap(cells, Store.scratch(spark))["risk_heatmap"]
+
+
 def bi_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the four BI datasets and return their control totals."""
     return run_bi_export(*_workspace(spark, data_dir))["control_totals"]

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame
 
 from tradeassay.operators.spreading import spread_if_small
+from tradeassay.reports import follow_up
 from tradeassay.reports.distributions import score_summary
 from tradeassay.reports.run_summary import tier_distribution, top_transactions
-from tradeassay.scoring.composite import scored_ledger
+from tradeassay.schemas import SCORED_LEDGER
+from tradeassay.scoring.composite import Scoring
+from tradeassay.scoring.outliers import OutlierModel
 from tradeassay.sinks.store import Store
 from tradeassay.sources.enrichment import Enrichment
 from tradeassay.sources.inputs import Inputs
@@ -25,10 +30,12 @@ def current_ledger(inputs: Inputs, store: Store) -> DataFrame:
 def store_scored_ledger(
     inputs: Inputs, store: Store, outside: Enrichment | None = None
 ) -> DataFrame:
-    """Score the current ledger and replace the stored scored ledger."""
-    ledger = current_ledger(inputs, store)
-    scored = scored_ledger(ledger, outside or Enrichment.read(inputs))
-    return store.table(SCORED_TABLE).replace(spread_if_small(scored, ledger.count()))
+    """Score the current ledger and replace the stored scored ledger, noting what was scored."""
+    version = _ledger_version(inputs, store)
+    scoring = Scoring.of(current_ledger(inputs, store), outside or Enrichment.read(inputs))
+    scored = spread_if_small(scoring.rows.select(*SCORED_LEDGER.names), scoring.n_rows)
+    notes = {"ledger_version": version, "outlier_model": asdict(scoring.outliers)}
+    return store.table(SCORED_TABLE).replace(scored, notes)
 
 
 def run_scoring(
@@ -46,11 +53,48 @@ def run_scoring(
     return {SCORED_TABLE: scored, **reports}
 
 
-def scored_or_raw_ledger(inputs: Inputs, store: Store) -> DataFrame:
-    """The stored scored ledger, with any dropped label columns back; else the raw ledger."""
+def run_review(inputs: Inputs, store: Store) -> dict[str, DataFrame]:
+    """Store what raises no alert but needs a look: MEDIUM and incompletely scored transactions."""
+    scored = current_scored_ledger(inputs, store)
+    return store.replace_tables(
+        {
+            "unscored_transactions": lambda: follow_up.unscored_transactions(scored),
+            "medium_review_list": lambda: follow_up.review_list(scored),
+            "medium_periodic_review": lambda: follow_up.review_trends(scored),
+        }
+    )
+
+
+def current_scored_ledger(inputs: Inputs, store: Store) -> DataFrame:
+    """The scores of the current ledger, which is scored first unless that has been done."""
     if not store.table(SCORED_TABLE).exists():
+        return store_scored_ledger(inputs, store)
+    return scored_or_raw_ledger(inputs, store)
+
+
+def scored_or_raw_ledger(inputs: Inputs, store: Store) -> DataFrame:
+    """The stored scored ledger, with any dropped label columns back; else the raw ledger.
+
+    If the ledger has changed since it was scored, it is scored again. A scored ledger that came
+    from elsewhere, or whose ledger is not at hand, is taken as it is.
+    """
+    table = store.table(SCORED_TABLE)
+    if not table.exists():
         return current_ledger(inputs, store)
-    scored = store.table(SCORED_TABLE).read()
+    then, now = table.notes().get("ledger_version"), _ledger_version(inputs, store)
+    if then and now and then != now:
+        return store_scored_ledger(inputs, store)
+    scored = table.read()
     if missing_label_columns(scored):
         return restore_label_columns(scored, current_ledger(inputs, store))
     return scored
+
+
+def stored_outlier_model(store: Store) -> OutlierModel | None:
+    """The outlier model behind the stored scored ledger, if it is known."""
+    fitted = store.table(SCORED_TABLE).notes().get("outlier_model")
+    return fitted and OutlierModel(**fitted)
+
+
+def _ledger_version(inputs: Inputs, store: Store) -> str | None:
+    return store.table("transactions").current_path() or inputs.version("ledger")

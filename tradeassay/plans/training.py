@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeassay.learning import metrics
-from tradeassay.learning.classifiers import CLASSIFIERS
+from tradeassay.learning.classifiers import CLASSIFIERS, FOREST_ROWS
 from tradeassay.learning.features import FeatureBuilder
 from tradeassay.learning.serving import FraudModel
 from tradeassay.learning.splits import FOLDS, TEST_FOLD, Folds, class_balance, labels_of
@@ -14,16 +14,24 @@ from tradeassay.learning.validation import fold_scores, held_out_predictions, ru
 from tradeassay.operators.staging import concurrently
 from tradeassay.plans.loading import check_deliveries
 from tradeassay.plans.scoring import current_ledger, scored_or_raw_ledger
+from tradeassay.reports.distributions import DistanceBins, distance_histogram
+from tradeassay.reports.scatter import placed
+from tradeassay.scoring.outliers import WIDE_FEATURES, OutlierModel, with_derived_features
 from tradeassay.sinks.store import Store
 from tradeassay.sources.deliveries import delivered_transactions
 from tradeassay.sources.inputs import Inputs
 
+WIDE_PRICE_AXIS_LIMIT_PCT = 200
 
-def run_training(inputs: Inputs, store: Store, cross_validate: bool = True) -> dict[str, DataFrame]:
+
+def run_training(
+    inputs: Inputs, store: Store, cross_validate: bool = True, forest_rows: int = FOREST_ROWS
+) -> dict[str, DataFrame]:
     """Train both classifiers on one split and store their metrics and explanations.
 
     A scored ledger gives fifteen features and a raw one nine. Cross-validation trains each
-    classifier four more times; without it ``cv_f1`` is left out.
+    classifier four more times; without it ``cv_f1`` is left out. A forest is grown on about
+    ``forest_rows`` rows, or with 0 on all; every row is scored either way.
     """
     ledger = scored_or_raw_ledger(inputs, store)
     builder, folds = concurrently(
@@ -31,14 +39,13 @@ def run_training(inputs: Inputs, store: Store, cross_validate: bool = True) -> d
     )
     examples = store.table("training_examples").replace(builder.examples(ledger, folds))
 
-    trials = run_trials(examples, range(FOLDS) if cross_validate else [TEST_FOLD])
+    trials = run_trials(examples, range(FOLDS) if cross_validate else [TEST_FOLD], forest_rows)
     tested = {name: trials[name, TEST_FOLD] for name in CLASSIFIERS}
     logistic, forest = tested["logistic"].model, tested["forest"].model
     on_test = held_out_predictions(tested.values())
     counts = metrics.confusion_counts(on_test, ["model"])
     builders = {
         "class_balance": lambda: class_balance(ledger),
-        "outlier_count": lambda: builder.outlier_count(ledger),
         "confusion_matrices": lambda: counts,
         "class_reports": lambda: metrics.class_report(counts, ["model"]),
         "roc_points": lambda: metrics.roc_points(on_test, ["model"]),
@@ -50,11 +57,38 @@ def run_training(inputs: Inputs, store: Store, cross_validate: bool = True) -> d
     }
     if cross_validate:
         builders["cross_validation"] = lambda: fold_scores(trials.values())
-    reports = store.replace_tables(builders)
+    reports = store.replace_tables(builders) | _store_outliers(ledger, builder.outliers, store)
     summary = store.table("model_metrics").replace(_model_metrics(examples, reports))
     return {**reports, "model_metrics": summary}
 
 
+def run_outlier_report(inputs: Inputs, store: Store) -> dict[str, DataFrame]:
+    """Store the histogram, scatter and count of six-feature outliers, without training anything."""
+    ledger = current_ledger(inputs, store)
+    model = OutlierModel.fit(with_derived_features(ledger), WIDE_FEATURES)
+    return _store_outliers(ledger, model, store)
+
+
+def _store_outliers(ledger: DataFrame, model: OutlierModel, store: Store) -> dict[str, DataFrame]:
+    measured = model.score(with_derived_features(ledger))
+    bins = DistanceBins.over(measured)
+    columns = ("transaction_id", "distance", "is_outlier", bins.bin_no().alias("bin_no"))
+    points = measured.select(*columns, *placed(WIDE_PRICE_AXIS_LIMIT_PCT, missing_value=0.0))
+    points = store.table("training_scatter").replace(points)
+    n_txns, n_outliers = F.count("*"), F.count_if("is_outlier")
+    counts = points.agg(
+        n_txns.alias("n_txns"),
+        n_outliers.alias("n_outliers"),
+        F.try_divide(100 * n_outliers, n_txns).alias("outlier_pct"),
+        F.lit(model.threshold).alias("threshold"),
+    )
+    builders = {
+        "training_histogram": lambda: distance_histogram(points),
+        "outlier_count": lambda: counts,
+    }
+    return {"training_scatter": points, **store.replace_tables(builders)}
+
+
 def _model_metrics(examples: DataFrame, reports: dict[str, DataFrame]) -> DataFrame:
     n_train = examples.where("split = 'train'").agg(F.count("*")).scalar()
     counts = reports["confusion_matrices"]

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeassay.operators.running import running_totals
 from tradeassay.policy import ALL_SCORES
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+DISTANCE_BINS = 80
 
 
 def score_histograms(scored: DataFrame, bins: int = 60) -> DataFrame:
@@ -72,26 +74,42 @@ def score_summary(scored: DataFrame) -> DataFrame:
     return named.fillna(0, ["n_values"]).drop("score_no")
 
 
-def distance_histogram(measured: DataFrame, bins: int = 80) -> DataFrame:
+@dataclass(frozen=True)
+class DistanceBins:
+    """``count`` equal bins from ``low`` to ``high``; only the last includes its end."""
+
+    low: float
+    high: float
+    count: int
+
+    @classmethod
+    def over(cls, measured: DataFrame, bins: int = DISTANCE_BINS) -> DistanceBins:
+        """Bins over the range of ``distance``, widened if that is one point. No rows, no bins."""
+        low, high = measured.agg(F.min("distance"), F.max("distance")).first()
+        if low is None:
+            return cls(0.0, 1.0, 0)
+        return cls(low - 0.5, high + 0.5, bins) if low == high else cls(low, high, bins)
+
+    def bin_no(self) -> Column:
+        """The bin of a row's ``distance``, from 1."""
+        share = (F.col("distance") - self.low) / (self.high - self.low)
+        return F.least(F.floor(share * self.count) + 1, F.lit(self.count)).cast("int")
+
+
+def distance_histogram(measured: DataFrame, bins: int = DISTANCE_BINS) -> DataFrame:
     """Rows and outliers in equal bins from the least to the greatest ``distance``."""
-    low, high = measured.agg(F.min("distance"), F.max("distance")).first()
-    n_rows = 0 if low is None else bins
-    if low == high:
-        low, high = (low or 0.0) - 0.5, (high or 0.0) + 0.5
-    width = (high - low) / bins
-
-    bin_no = F.least(F.floor((F.col("distance") - low) / (high - low) * bins) + 1, F.lit(bins))
-    every_bin = measured.sparkSession.range(1, n_rows + 1, numPartitions=1)
-    number = F.col("id")
+    cut = DistanceBins.over(measured, bins)
+    width, number = (cut.high - cut.low) / bins, F.col("id")
+    every_bin = measured.sparkSession.range(1, cut.count + 1, numPartitions=1)
     return (
-        measured.select(bin_no.alias("id"), "is_outlier")
+        measured.select(cut.bin_no().alias("id"), "is_outlier")
         .unionByName(every_bin, allowMissingColumns=True)
         .groupBy("id")
         .agg(F.count("is_outlier").alias("n_txns"), F.count_if("is_outlier").alias("n_outliers"))
         .select(
             number.cast("int").alias("bin_no"),
-            (low + (number - 1) * width).alias("bin_start"),
-            F.when(number == bins, high).otherwise(low + number * width).alias("bin_end"),
+            (cut.low + (number - 1) * width).alias("bin_start"),
+            F.when(number == bins, cut.high).otherwise(cut.low + number * width).alias("bin_end"),
             "n_txns",
             "n_outliers",
         )

@@ -1,13 +1,23 @@
-"""What becomes of the findings: are alerts reviewed in time, and which fraud do they catch?"""
+"""What follows from the scores: which transactions need a review, and which fraud they catch."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeassay.functions.numeric import add_all, total
+from tradeassay.functions.risk import risk_tier
+from tradeassay.functions.text import month_label
 from tradeassay.operators.lookup import Lookup
 from tradeassay.operators.staging import materialize
-from tradeassay.policy import ALERT_TIERS, ALL_SCORES, COMPOSITE, TIER_ACTIONS, TIER_FLOORS
+from tradeassay.policy import (
+    ALERT_TIERS,
+    ALL_SCORES,
+    COMPOSITE,
+    SCORE_WEIGHTS,
+    TIER_ACTIONS,
+    TIER_FLOORS,
+)
 
 # An alert is due for review this many hours after its transaction was booked.
 REVIEW_DEADLINE_HOURS = 24
@@ -48,6 +58,64 @@ def review_backlog(scored: DataFrame, reviews: DataFrame) -> DataFrame:
     return alerts.join(waits, "transaction_id", "left").withColumn("status", status)
 
 
+def unscored_transactions(scored: DataFrame) -> DataFrame:
+    """The rows that are LOW only for lack of a score, the reasons, and the risk they already show.
+
+    ``partial_composite`` counts a missing score as 0, so the true composite can only be higher.
+    """
+    causes = {
+        "missing_unit_price": "unit_price_usd IS NULL",
+        "missing_spot_price": "market_spot_price IS NULL",
+        "zero_spot_price": "market_spot_price = 0",
+        "unknown_country": "geopolitical_risk_score IS NULL",
+    }
+    reasons = F.concat_ws(",", *(F.when(F.expr(cause), name) for name, cause in causes.items()))
+    partial = add_all(share * F.coalesce(name, F.lit(0.0)) for name, share in SCORE_WEIGHTS.items())
+    listed = scored.where(F.isnull(COMPOSITE)).select(
+        "transaction_id",
+        "vendor_id",
+        "vendor_country",
+        reasons.alias("reasons"),
+        "ofac_risk_score",
+        partial.alias("partial_composite"),
+    )
+    return listed.withColumn("partial_tier", risk_tier("partial_composite"))
+
+
+def review_list(scored: DataFrame) -> DataFrame:
+    """Every MEDIUM transaction with its scores and the month in whose review it belongs."""
+    return scored.where("risk_tier = 'MEDIUM'").select(
+        month_label("txn_date").alias("month"),
+        "vendor_id",
+        "transaction_id",
+        "total_value_usd",
+        *ALL_SCORES,
+    )
+
+
+def review_trends(scored: DataFrame) -> DataFrame:
+    """Each vendor's months with MEDIUM transactions, against the month before and as a streak.
+
+    The windows hold one row per month of a vendor, however many transactions it has.
+    """
+    medium = F.col("risk_tier") == "MEDIUM"
+    months = scored.groupBy("vendor_id", F.trunc("txn_date", "month").alias("month")).agg(
+        F.count("*").alias("n_txns"),
+        F.count_if(medium).alias("n_medium"),
+        total(F.when(medium, F.col("total_value_usd"))).alias("medium_value_usd"),
+        F.avg(F.when(medium, F.col(COMPOSITE))).alias("mean_composite"),
+    )
+    so_far = Window.partitionBy("vendor_id").orderBy("month")
+    follows = F.lag("month").over(so_far) == F.add_months("month", -1)
+    began = F.max(F.when(F.col("prev_n_medium") == 0, F.col("month"))).over(so_far)
+    return (
+        months.where("n_medium > 0")
+        .withColumn("prev_n_medium", F.when(follows, F.lag("n_medium").over(so_far)).otherwise(0))
+        .withColumn("streak_months", F.months_between("month", began).cast("int") + 1)
+        .withColumn("month", month_label("month"))
+    )
+
+
 def score_coverage(scored: DataFrame) -> DataFrame:
     """Per type of labelled fraud and per score: how many cases reach the HIGH level on it.
 

@@ -2,60 +2,84 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeassay.functions.numeric import round_mean, total
 from tradeassay.functions.risk import BENFORD_SHARES, leading_digit, risk_tier, severity_band
 from tradeassay.functions.text import month_label
+from tradeassay.operators.lookup import Lookup
+from tradeassay.operators.running import number_rows
 from tradeassay.policy import ALL_SCORES, COMPOSITE
 
 # A digit is flagged when its share is this many percentage points off Benford's law.
 DIGIT_GAP_LIMIT = 2
 HIGH_MEAN_RISK, MEDIUM_MEAN_RISK = 50, 25
+# Commodities on each page of the heatmap matrix.
+MATRIX_COLUMNS = 50
 
 
-def headline_figures(scored: DataFrame) -> DataFrame:
-    """One row: size, value, fraud among the labelled rows, critical count and mean risk."""
-    n_fraud = F.count_if(F.col("is_fraud") == 1)
-    return scored.agg(
+def summary_cells(scored: DataFrame) -> DataFrame:
+    """Counts and sums per country, commodity, tier and month, which several panels add up.
+
+    The dashboard's filters apply to these cells as they do to the rows.
+    """
+    name = "geopolitical_risk_score"
+    geopolitical = F.col(name) if name in scored.columns else F.lit(None).cast("double")
+    month = F.trunc("txn_date", "month").alias("month")
+    return scored.groupBy("vendor_country", "commodity", "risk_tier", month).agg(
         F.count("*").alias("n_txns"),
-        F.round(total("total_value_usd") / 1e9, 2).alias("total_volume_busd"),
+        F.sum("total_value_usd").alias("value_usd"),
+        F.count_if(F.col("is_fraud") == 1).alias("n_fraud"),
+        F.count("is_fraud").alias("n_labelled"),
+        F.sum(COMPOSITE).alias("composite_sum"),
+        F.count(COMPOSITE).alias("composite_count"),
+        F.sum(geopolitical).alias("geopolitical_sum"),
+        F.count(geopolitical).alias("geopolitical_count"),
+    )
+
+
+def headline_figures(cells: DataFrame) -> DataFrame:
+    """One row: size, value, fraud among the labelled rows, critical count and mean risk."""
+    n_fraud = _count("n_fraud")
+    return cells.agg(
+        _count("n_txns").alias("n_txns"),
+        F.round(total("value_usd") / 1e9, 2).alias("total_volume_busd"),
         n_fraud.alias("n_fraud"),
-        F.round(F.try_divide(100 * n_fraud, F.count("is_fraud")), 1).alias("fraud_rate_pct"),
-        F.count_if(F.col("risk_tier") == "CRITICAL").alias("n_critical"),
-        F.round(F.avg(COMPOSITE), 1).alias("avg_composite"),
+        F.round(F.try_divide(100 * n_fraud, F.sum("n_labelled")), 1).alias("fraud_rate_pct"),
+        _count(F.expr("if(risk_tier = 'CRITICAL', n_txns, 0)")).alias("n_critical"),
+        F.round(_pooled("composite"), 1).alias("avg_composite"),
     )
 
 
-def risk_heatmap(scored: DataFrame) -> DataFrame:
+def risk_heatmap(cells: DataFrame) -> DataFrame:
     """Row count and mean composite for each country and commodity that occur together."""
-    return scored.groupBy("vendor_country", "commodity").agg(
-        F.count("*").alias("n_txns"), _mean(COMPOSITE).alias("mean_composite")
+    return cells.groupBy("vendor_country", "commodity").agg(
+        _count("n_txns").alias("n_txns"), round_mean(_pooled("composite")).alias("mean_composite")
     )
 
 
-def heatmap_matrix(heatmap: DataFrame) -> DataFrame:
-    """The heatmap with a row per country and a column per commodity.
+def heatmap_columns(heatmap: DataFrame, width: int = MATRIX_COLUMNS) -> DataFrame:
+    """The matrix's headings: each commodity's ``page`` and ``column_no``, in code point order."""
+    commodities = heatmap.select("commodity", F.lit(0).alias("all")).distinct()
+    return number_rows(commodities, ["all"], ["commodity"], "number").selectExpr(
+        f"(number - 1) DIV {width} + 1 AS page",
+        f"int((number - 1) % {width}) + 1 AS column_no",
+        "commodity",
+    )
 
-    Spark refuses to pivot on more than ``spark.sql.pivotMaxValues`` commodities.
-    """
-    matrix = heatmap.groupBy("vendor_country").pivot("commodity").agg(F.max("mean_composite"))
-    return matrix.toDF(*_storable_names(matrix.columns))
 
+def heatmap_matrix(heatmap: DataFrame, columns: DataFrame, width: int = MATRIX_COLUMNS) -> DataFrame:
+    """The heatmap with a row per page and country, and a column per commodity of that page.
 
-def _storable_names(names: Iterable[str]) -> list[str]:
-    """Number the names that differ from an earlier one only in case, as files require."""
-    taken: dict[str, str] = {}
-    for name in names:
-        candidate, copy_no = name, 1
-        while candidate.lower() in taken:
-            copy_no += 1
-            candidate = f"{name} ({copy_no})"
-        taken[candidate.lower()] = candidate
-    return list(taken.values())
+    Commodities are free text and may be any number, so the stored ``columns`` name them.
+    """
+    cells = (
+        F.expr(f"max(mean_composite) FILTER (WHERE column_no = {number}) AS column_{number}")
+        for number in range(1, width + 1)
+    )
+    placed = Lookup(columns, ["commodity"]).attach(heatmap, spread_by="vendor_country")
+    return placed.groupBy("page", "vendor_country").agg(*cells)
 
 
 def digit_table(ledger: DataFrame) -> DataFrame:
@@ -81,10 +105,10 @@ def digit_table(ledger: DataFrame) -> DataFrame:
     )
 
 
-def monthly_trend(scored: DataFrame) -> DataFrame:
+def monthly_trend(cells: DataFrame) -> DataFrame:
     """Row count and mean composite per month of the trade day."""
-    months = scored.groupBy(F.trunc("txn_date", "month").alias("month")).agg(
-        F.count("*").alias("txn_count"), _mean(COMPOSITE).alias("avg_risk")
+    months = cells.groupBy("month").agg(
+        _count("n_txns").alias("txn_count"), round_mean(_pooled("composite")).alias("avg_risk")
     )
     return months.withColumn("month", month_label("month"))
 
@@ -100,14 +124,12 @@ def fraud_types(ledger: DataFrame) -> DataFrame:
     return counts.withColumn("share_pct", 100 * F.col("n_txns") / n_typed)
 
 
-def country_bands(scored: DataFrame) -> DataFrame:
+def country_bands(cells: DataFrame) -> DataFrame:
     """Mean composite and geopolitical risk per country, with a severity band."""
-    name = "geopolitical_risk_score"
-    geopolitical = F.col(name) if name in scored.columns else F.lit(None).cast("double")
-    return scored.groupBy("vendor_country").agg(
-        _mean(COMPOSITE).alias("mean_composite"),
-        F.avg(geopolitical).alias("mean_geopolitical"),
-        severity_band(F.avg(COMPOSITE), HIGH_MEAN_RISK, MEDIUM_MEAN_RISK).alias("band"),
+    return cells.groupBy("vendor_country").agg(
+        round_mean(_pooled("composite")).alias("mean_composite"),
+        _pooled("geopolitical").alias("mean_geopolitical"),
+        severity_band(_pooled("composite"), HIGH_MEAN_RISK, MEDIUM_MEAN_RISK).alias("band"),
     )
 
 
@@ -116,11 +138,15 @@ def top_vendors(scored: DataFrame, top: int = 50) -> DataFrame:
     vendors = scored.groupBy("vendor_id", "vendor_country").agg(
         F.count("*").alias("txn_count"),
         F.round(total("total_value_usd")).alias("total_value_usd"),
-        *(_mean(name).alias(name) for name in ALL_SCORES if name in scored.columns),
+        *(round_mean(F.avg(name)).alias(name) for name in ALL_SCORES if name in scored.columns),
     )
     riskiest = vendors.orderBy(F.desc(COMPOSITE), "vendor_id", "vendor_country").limit(top)
     return riskiest.withColumn("risk_tier", risk_tier())
 
 
-def _mean(score: str) -> Column:
-    return round_mean(F.avg(score))
+def _count(counts: Column | str) -> Column:
+    return F.coalesce(F.sum(counts), F.lit(0))
+
+
+def _pooled(score: str) -> Column:
+    return F.try_divide(F.sum(f"{score}_sum"), F.sum(f"{score}_count"))

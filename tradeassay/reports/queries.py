@@ -26,15 +26,7 @@ FEATURED_COMMODITIES = ("Gold_Bullion", "Copper_Cathode")
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures of the scored ledger."""
-    return panels.headline_figures(scored_ledger(spark, data_dir))
-
-
-def risk_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean composite risk per country and commodity, stored both as rows and as a matrix."""
-    store = Store.scratch(spark)
-    cells = store.table("risk_heatmap").replace(panels.risk_heatmap(scored_ledger(spark, data_dir)))
-    store.table("risk_heatmap_matrix").replace(panels.heatmap_matrix(cells))
-    return cells
+    return panels.headline_figures(_cells(spark, data_dir))
 
 
 def benford_digit_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +36,7 @@ def benford_digit_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction count and mean composite risk by month."""
-    return panels.monthly_trend(scored_ledger(spark, data_dir))
+    return panels.monthly_trend(_cells(spark, data_dir))
 
 
 def fraud_type_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +46,7 @@ def fraud_type_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_risk_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean composite and geopolitical risk per country, with a severity band."""
-    return panels.country_bands(scored_ledger(spark, data_dir))
+    return panels.country_bands(_cells(spark, data_dir))
 
 
 def top_risk_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +104,11 @@ def alert_review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return follow_up.review_backlog(scored, inputs["fraud_reviews"])
 
 
+def unscored_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions that are LOW only for lack of a score, and the risk that they already show."""
+    return follow_up.unscored_transactions(scored_ledger(spark, data_dir))
+
+
 def fraud_type_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each type of labelled fraud that each score catches."""
     return follow_up.score_coverage(scored_ledger(spark, data_dir))
@@ -143,3 +140,7 @@ def approx_distinct_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendors that hold a large share of a commodity's transactions."""
     return sketches.heavy_vendors(Inputs(spark, data_dir)["ledger"])
+
+
+def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panels.summary_cells(scored_ledger(spark, data_dir))

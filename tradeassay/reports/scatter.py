@@ -4,32 +4,38 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeassay.functions.numeric import at_most, log_size
 from tradeassay.functions.risk import price_deviation_pct
 from tradeassay.policy import SEED
-from tradeassay.scoring.outliers import with_outlier_score
+from tradeassay.scoring.outliers import OutlierModel
 
 PRICE_AXIS_LIMIT_PCT = 150
 
 
-def scatter_points(view: DataFrame, axis_limit_pct: float = PRICE_AXIS_LIMIT_PCT) -> DataFrame:
-    """Place each row and class it as fraud, outlier or normal, judged within ``view`` alone."""
+def scatter_points(view: DataFrame, model: OutlierModel | None = None) -> DataFrame:
+    """Each row with its distance and place, judged by ``model`` or else within ``view`` alone."""
+    measured = (model or OutlierModel.fit(view)).score(view)
+    return measured.select("transaction_id", "distance", *placed())
+
+
+def placed(
+    axis_limit_pct: float = PRICE_AXIS_LIMIT_PCT, missing_value: float | None = None
+) -> list[Column]:
+    """A measured row's two coordinates, and its class: fraud, outlier or normal."""
     capped = F.coalesce(at_most(price_deviation_pct(), axis_limit_pct), F.lit(0.0))
     point_class = (
         F.when(F.col("is_fraud") == 1, "fraud")
         .when(F.col("is_outlier"), "outlier")
         .otherwise("normal")
     )
-    return with_outlier_score(view).select(
-        "transaction_id",
-        "distance",
-        log_size("total_value_usd").alias("log_value"),
+    return [
+        F.coalesce(log_size("total_value_usd"), F.lit(missing_value)).alias("log_value"),
         capped.alias("price_dev_capped"),
         point_class.alias("point_class"),
-    )
+    ]
 
 
 def sample_points(points: DataFrame, per_class: int = 2000, seed: int = SEED) -> DataFrame:

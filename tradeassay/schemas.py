@@ -73,7 +73,7 @@ INPUT_TABLES = {
         payload="string",
     ),
     "sanction_lines": _schema(line_id="long", line_text="string"),
-    "trade_documents": _schema(document_id="string", document_text="string"),
+    "trade_documents": _schema(document_id="long", document_text="string"),
     "countries": _schema(country="string", iso2="string", m49_code="long"),
     "commodities": _schema(
         commodity="string",

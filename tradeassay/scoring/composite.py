@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tradeassay.functions.numeric import add_all, count_present, mean_of_present, round_score
 from tradeassay.functions.risk import risk_tier
 from tradeassay.operators.lookup import Lookup
-from tradeassay.operators.staging import concurrently
+from tradeassay.operators.staging import concurrently, materialize
 from tradeassay.policy import COMPOSITE, SCORE_WEIGHTS, SCORES
 from tradeassay.schemas import SCORED_LEDGER
 from tradeassay.scoring.countries import geopolitical_scores
@@ -34,23 +34,16 @@ class Baselines:
 
     vendors: Lookup
     countries: Lookup
-    outliers: OutlierModel
+    outliers: OutlierModel | None
 
     @classmethod
     def fit(cls, ledger: DataFrame, outside: Enrichment) -> Baselines:
         """Aggregate the ledger. Each of the three passes reads only the few columns it needs."""
-
-        def country_scores() -> DataFrame:
-            scores = geopolitical_scores(
-                ledger, outside.countries, outside.indicators, outside.trade_flows
-            )
-            return scores.selectExpr("country AS vendor_country", "geopolitical_risk_score")
-
         return cls(
             *concurrently(
                 ledger.sparkSession,
                 lambda: Lookup(vendor_scores(ledger), ["vendor_id"]),
-                lambda: Lookup.staged(country_scores(), ["vendor_country"]),
+                lambda: _country_scores(ledger, outside),
                 lambda: OutlierModel.fit(ledger),
             )
         )
@@ -85,8 +78,11 @@ class Baselines:
 
         One missing score leaves the composite null: a blend of the rest would understate risk.
         """
-        rows = self.countries.attach(screened, spread_by=spread_by)
-        rows = self.outliers.score(with_price_score(rows))
+        rows = with_price_score(self.countries.attach(screened, spread_by=spread_by))
+        if self.outliers:
+            rows = self.outliers.score(rows)
+        else:
+            rows = rows.withColumn("mahalanobis_risk_score", F.lit(None).cast("double"))
         # Vendors go last. Theirs is the join that may shuffle, and a report then moves only scores.
         rows = self.vendors.attach(rows, spread_by=spread_by).fillna(UNSEEN_VENDOR_SCORES)
         weighted = add_all(weight * F.col(name) for name, weight in SCORE_WEIGHTS.items())
@@ -94,14 +90,44 @@ class Baselines:
         return blended.withColumn("risk_tier", risk_tier())
 
 
+@dataclass(frozen=True)
+class Scoring:
+    """A ledger's ``rows`` scored against its own baselines, and what was learned on the way."""
+
+    rows: DataFrame
+    n_rows: int
+    outliers: OutlierModel | None
+
+    @classmethod
+    def of(cls, ledger: DataFrame, outside: Enrichment, with_outliers: bool = True) -> Scoring:
+        """One grouping by country gives the spellings to screen, the trade totals and the count.
+
+        For callers with an outlier model of their own, that score and the composite can stay null.
+        """
+        spark = ledger.sparkSession
+
+        def by_country() -> list:
+            sums = F.sum("total_value_usd").alias("total_value_usd"), F.count("*").alias("n_txns")
+            totals = materialize(ledger.groupBy("vendor_country").agg(*sums))
+            return concurrently(
+                spark,
+                lambda: with_sanctions_score(ledger, outside.tokens, countries=totals),
+                lambda: _country_scores(totals, outside),
+                lambda: totals.agg(F.sum("n_txns")).first()[0] or 0,
+            )
+
+        (screened, countries, n_rows), vendors, outliers = concurrently(
+            spark,
+            by_country,
+            lambda: Lookup(vendor_scores(ledger), ["vendor_id"]),
+            lambda: OutlierModel.fit(ledger) if with_outliers else None,
+        )
+        return cls(Baselines(vendors, countries, outliers).score(screened), n_rows, outliers)
+
+
 def with_all_scores(ledger: DataFrame, outside: Enrichment) -> DataFrame:
     """Score a ledger against its own baselines, keeping ``distance`` and ``is_outlier``."""
-    screened, baselines = concurrently(
-        ledger.sparkSession,
-        lambda: with_sanctions_score(ledger, outside.tokens),
-        lambda: Baselines.fit(ledger, outside),
-    )
-    return baselines.score(screened)
+    return Scoring.of(ledger, outside).rows
 
 
 def scored_ledger(ledger: DataFrame, outside: Enrichment) -> DataFrame:
@@ -124,3 +150,9 @@ def complete_scores(rows: DataFrame) -> DataFrame:
     if "risk_tier" not in rows.columns:
         rows = rows.withColumn("risk_tier", risk_tier())
     return rows
+
+
+def _country_scores(invoiced: DataFrame, outside: Enrichment) -> Lookup:
+    scores = geopolitical_scores(invoiced, outside.countries, outside.indicators, outside.trade_flows)
+    by_country = scores.selectExpr("country AS vendor_country", "geopolitical_risk_score")
+    return Lookup.staged(by_country, ["vendor_country"])

@@ -20,11 +20,17 @@ PROXY_MARK = "sanctioned"
 
 
 def with_sanctions_score(
-    rows: DataFrame, tokens: DataFrame, spread_by: str = "transaction_id"
+    rows: DataFrame,
+    tokens: DataFrame,
+    spread_by: str = "transaction_id",
+    countries: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``ofac_risk_score``: 100 if the vendor's country is sanctioned, else 0."""
-    hits = _sanctioned_spellings(rows, tokens).select("vendor_country", "is_built_in")
-    lookup = Lookup.staged(hits, ["vendor_country"])
+    """Add ``ofac_risk_score``: 100 if the vendor's country is sanctioned, else 0.
+
+    A smaller table with all of the rows' ``countries`` saves a pass over them.
+    """
+    hits = _sanctioned_spellings(rows if countries is None else countries, tokens)
+    lookup = Lookup.staged(hits.select("vendor_country", "is_built_in"), ["vendor_country"])
     score = F.when(F.col("is_built_in").isNull(), 0.0).otherwise(100.0).alias("ofac_risk_score")
     return lookup.attach(rows, spread_by=spread_by).select(*rows.columns, score)
 

@@ -3,7 +3,8 @@
 A table is a folder of versions ``v000001``, ``v000002``, ... A version counts once its
 ``_schema.json`` exists, which is written last, and the highest such version is the table.
 A failed write therefore leaves the old rows in place, a job may replace the table it is
-reading, and nothing is ever deleted.
+reading, and nothing is ever deleted. A version holds either all rows, or only those that amend
+the earlier versions which its notes name.
 """
 
 from __future__ import annotations
@@ -11,16 +12,26 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradeassay import storage
+from tradeassay.operators.latest import latest_per_key
+from tradeassay.operators.lookup import broadcast_if_small
+
+# Amendments are joined into one when there are this many, and written into the table as a whole
+# when they reach this share of its size.
+MAX_AMENDMENTS = 16
+MAX_AMENDED_SHARE = 0.25
 
 _VERSION = re.compile(r"v(\d{6,})")
 _SCHEMA_FILE = "_schema.json"
+_NOTES_FILE = "_notes.json"
 
 # RFC 4180 with text kept as it is. An empty string is written "" and a null as nothing.
 _CSV_OPTIONS = {
@@ -58,22 +69,78 @@ class Table:
         path = self.current_path()
         if path is None:
             raise FileNotFoundError(f"nothing has been published to {self.folder}")
-        schema = json.loads(storage.read_text(self.spark, f"{path}/{_SCHEMA_FILE}"))
-        return self._read_files(path, StructType.fromJson(schema))
+        return self._read_version(path)
+
+    def notes(self) -> dict:
+        """What was noted with the current version; nothing before the first."""
+        path = self.current_path()
+        return self._notes_at(path) if path else {}
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, notes: Mapping | None = None) -> DataFrame:
         """Publish ``rows`` as the table's whole content and return them as stored."""
-        with self.replacing(rows) as stored:
+        with self.replacing(rows, notes) as stored:
             return stored
 
     @contextmanager
-    def replacing(self, rows: DataFrame) -> Iterator[DataFrame]:
+    def replacing(self, rows: DataFrame, notes: Mapping | None = None) -> Iterator[DataFrame]:
         """Write ``rows``, yield them as stored, and publish them unless the block raises."""
         path = self._version_path(max(self._version_numbers(), default=0) + 1)
         self._write_files(path, rows)
         yield self._read_files(path, rows.schema)
+        if notes:
+            storage.write_text(self.spark, f"{path}/{_NOTES_FILE}", json.dumps(notes))
         storage.write_text(self.spark, f"{path}/{_SCHEMA_FILE}", rows.schema.json())
 
+    @contextmanager
+    def amending(self, rows: DataFrame, key: str) -> Iterator[DataFrame]:
+        """Like ``replacing``, but writes only ``rows``, which add to or replace those of their key.
+
+        Yields the whole table as it will be.
+        """
+        base, *earlier = self._layers()
+        base_size, *sizes = (storage.size_of(self.spark, self._at(name)) for name in (base, *earlier))
+        if sum(sizes) > MAX_AMENDED_SHARE * base_size:
+            self.replace(self.read())
+        elif len(earlier) >= MAX_AMENDMENTS:
+            parts = [self._read_files(self._at(name), rows.schema) for name in earlier]
+            self.replace(_newest(parts, key), {"amends": [base], "key": key})
+        notes = {"amends": self._layers(), "key": key}
+        with self.replacing(rows, notes) as stored:
+            yield self._amended(stored, notes)
+
+    def last_amendment(self) -> tuple[DataFrame, DataFrame]:
+        """The rows before the current version, and those it brought, if it is an amendment.
+
+        Otherwise the current rows, and none.
+        """
+        *earlier, current = map(self._at, self._layers())
+        before = self._read_version(earlier[-1] if earlier else current)
+        return before, self._read_files(current, before.schema) if earlier else before.limit(0)
+
+    def _read_version(self, path: str) -> DataFrame:
+        schema = json.loads(storage.read_text(self.spark, f"{path}/{_SCHEMA_FILE}"))
+        rows, notes = self._read_files(path, StructType.fromJson(schema)), self._notes_at(path)
+        return self._amended(rows, notes) if "amends" in notes else rows
+
+    def _amended(self, rows: DataFrame, notes: Mapping) -> DataFrame:
+        key = notes["key"]
+        base, *earlier = (self._read_files(self._at(name), rows.schema) for name in notes["amends"])
+        keys = reduce(DataFrame.union, (part.select(key) for part in (*earlier, rows)))
+        untouched = base.join(broadcast_if_small(keys), key, "left_anti")
+        return _newest([*earlier, rows], key).unionByName(untouched)
+
+    def _layers(self) -> list[str]:
+        """The names of the versions that make up the table, oldest first."""
+        return [*self.notes().get("amends", []), self.current_path().rpartition("/")[2]]
+
+    def _notes_at(self, path: str) -> dict:
+        notes = f"{path}/{_NOTES_FILE}"
+        found = storage.exists(self.spark, notes)
+        return json.loads(storage.read_text(self.spark, notes)) if found else {}
+
+    def _at(self, name: str) -> str:
+        return f"{self.folder}/{name}"
+
     def _version_numbers(self) -> list[int]:
         matches = map(_VERSION.fullmatch, storage.names_in(self.spark, self.folder))
         return [int(match[1]) for match in matches if match]
@@ -98,3 +165,11 @@ class CsvExport(Table):
         # Spark reads "" as null too, unless null is given a spelling that no field has.
         reader = self.spark.read.options(**_CSV_OPTIONS, multiLine=True, nullValue=uuid.uuid4().hex)
         return reader.schema(schema).csv(path)
+
+
+def _newest(parts: list[DataFrame], key: str) -> DataFrame:
+    """Each key's row from the last of ``parts`` that has it."""
+    if len(parts) == 1:
+        return parts[0]
+    numbered = (part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts))
+    return latest_per_key(reduce(DataFrame.unionByName, numbered), [key], ["_part"]).drop("_part")

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_END_MARK = "end of document"
+# Without this, Spark rejects a whole document for one repeated key. It has no form per call.
+_ALLOW_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
 def parsed_answers(responses: DataFrame) -> DataFrame:
     """The successful responses, with ``document``: the payload as a variant, if all of it is JSON.
 
-    Spark stops reading after the first complete value. Parsing the payload inside an array,
-    ahead of an end mark, exposes anything that trails it.
+    Spark stops reading after the first complete value. Parsing the payload inside an array, ahead
+    of an end mark that it cannot know, exposes anything that trails it. Of a repeated key the
+    last value counts, which this turns on for the session.
     """
-    framed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(f',"{_END_MARK}"]')))
-    is_whole = F.try_variant_get("framed", "$[1]", "string") == _END_MARK
+    responses.sparkSession.conf.set(_ALLOW_REPEATED_KEYS, "true")
+    end_mark = uuid.uuid4().hex
+    framed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(f',"{end_mark}"]')))
+    is_whole = F.try_variant_get("framed", "$[1]", "string") == end_mark
     return (
         responses.where("http_status = 200")
         .withColumn("framed", framed)

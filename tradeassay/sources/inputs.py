@@ -63,6 +63,11 @@ class Inputs:
         """Whether the table is there in its Parquet form."""
         return storage.exists(self.spark, self.path(name))
 
+    def version(self, name: str) -> str | None:
+        """A text that changes with the table's files; ``None`` if it has none."""
+        path = self.path(name) if self.is_parquet(name) else self._text_path(name)
+        return path and storage.version_of(self.spark, path)
+
     def __contains__(self, name: str) -> bool:
         return self.is_parquet(name) or self._text_path(name) is not None
 

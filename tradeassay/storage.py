@@ -40,6 +40,13 @@ def size_of(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def version_of(spark: SparkSession, path: str) -> str:
+    """A text that changes when the file at ``path`` is rewritten, or files land below it."""
+    system, location = _locate(spark, path)
+    content, changed = system.getContentSummary(location), system.getFileStatus(location)
+    return f"{content.getFileCount()}-{content.getLength()}-{changed.getModificationTime()}"
+
+
 def file_count(spark: SparkSession, path: str) -> int:
     """How many files lie at and below ``path``."""
     system, location = _locate(spark, path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tradeassay.sinks.store import Store
 from tradeassay.sources.inputs import Inputs
-from tradeassay.streaming import deliveries, monitors
+from tradeassay.streaming import deliveries, monitors, reviews
 from tradeassay.streaming.feeds import watch
 
 STREAM_JOBS = ("ingest", "score", "classify", "structuring", "tiers", "totals", "drift", "reviews")
@@ -18,7 +18,6 @@ def run_stream(
     name: str,
     every: str | None = None,
     files_per_batch: int | None = None,
-    max_delay: str | None = None,
 ) -> dict[str, DataFrame]:
     """Feed a streaming job the Parquet files that have landed since it last ran."""
 
@@ -41,8 +40,7 @@ def run_stream(
         case "drift":
             job = monitors.watch_spot_drift(feed("spot_quotes"), inputs, store, every)
         case "reviews":
-            streams = feed("ledger"), feed("fraud_reviews")
-            job = monitors.match_reviews(*streams, store, every, max_delay)
+            job = reviews.match_reviews(feed("ledger"), feed("fraud_reviews"), store, every)
         case _:
             raise ValueError(f"no streaming job {name!r}; choose from {', '.join(STREAM_JOBS)}")
     return {name: job.finish()}

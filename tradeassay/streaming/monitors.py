@@ -1,4 +1,4 @@
-"""Jobs on the streams of booked transactions, market quotes and investigators' reviews."""
+"""Jobs on the streams of booked transactions and market quotes."""
 
 from __future__ import annotations
 
@@ -16,8 +16,6 @@ from tradeassay.streaming.runner import LiveJob, start
 
 # A transaction booked more days than this after its trade day is late.
 BOOKING_GRACE_DAYS = 7
-# A review counts as a fresh label if it comes within this many hours of the booking.
-REVIEW_WINDOW_HOURS = 720
 
 _SECONDS_PER_DAY = 86_400
 
@@ -66,48 +64,6 @@ def watch_spot_drift(
     return _keep_current(drift, store, "spot_drift", ["commodity", "price_date"], every)
 
 
-def match_reviews(
-    ledger: DataFrame,
-    reviews: DataFrame,
-    store: Store,
-    every: str | None = None,
-    max_delay: str | None = None,
-) -> LiveJob:
-    """Append each decided review that follows its transaction within the review window.
-
-    Either side may arrive first, by any margin, so both are remembered for good. If the feeds
-    promise a ``max_delay``, such as ``"90 days"``, older state is released.
-    """
-    booked = ledger.select("transaction_id", "vendor_id", "booked_at")
-    decided = reviews.where("is_fraud IS NOT NULL").selectExpr(
-        "review_id", "transaction_id AS reviewed_id", "is_fraud AS verdict", "reviewed_at"
-    )
-    if max_delay:
-        booked = booked.withWatermark("booked_at", max_delay)
-        decided = decided.withWatermark("reviewed_at", max_delay)
-    # Intervals follow the session's clock changes. The join leaves a day to spare for those,
-    # and the exact limit is then applied to the elapsed time.
-    follows = F.expr(
-        "reviewed_id = transaction_id AND reviewed_at >= booked_at"
-        f" AND reviewed_at <= booked_at + INTERVAL {REVIEW_WINDOW_HOURS + 24} HOURS"
-    )
-    matches = (
-        decided.dropDuplicates(["review_id", "reviewed_at"])
-        .join(booked, follows)
-        .selectExpr("*", "unix_micros(reviewed_at) - unix_micros(booked_at) AS wait_micros")
-        .where(F.col("wait_micros") <= REVIEW_WINDOW_HOURS * 3600 * 10**6)
-        .selectExpr(
-            "review_id",
-            "transaction_id",
-            "vendor_id",
-            "verdict",
-            "wait_micros DIV 1000000 AS wait_seconds",
-        )
-    )
-    table = store.live_table("review_matches")
-    return LiveJob(table, [start(matches, store, "review_matches", table.write, every=every)])
-
-
 def _is_late() -> Column:
     """Judged by the UTC date of the booking, whatever the session's time zone."""
     booking_day = F.floor(F.unix_seconds("booked_at") / _SECONDS_PER_DAY)

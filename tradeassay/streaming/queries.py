@@ -8,6 +8,7 @@ from tradeassay.sinks.store import Store
 from tradeassay.sources.inputs import Inputs
 from tradeassay.streaming import deliveries, monitors
 from tradeassay.streaming.feeds import replay
+from tradeassay.streaming.reviews import match_reviews
 
 
 def stream_ledger_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,4 +61,4 @@ def stream_review_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving transactions paired with investigators' verdicts."""
     inputs = Inputs(spark, data_dir)
     ledger, reviews = replay(inputs, "ledger"), replay(inputs, "fraud_reviews")
-    return monitors.match_reviews(ledger, reviews, Store.scratch(spark)).finish()
+    return match_reviews(ledger, reviews, Store.scratch(spark)).finish()
