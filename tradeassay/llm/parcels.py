@@ -88,7 +88,10 @@ def group_count(docs: DataFrame, text_bytes: int = GROUP_TEXT_BYTES) -> int:
 
 
 def send(docs: DataFrame, parcels_of: Callable[[np.ndarray, pa.Array], pa.Table]) -> DataFrame:
-    """The parcels made from each block of ids and texts. Rows without an id are left out."""
+    """The parcels made from each block of ids and texts. Rows without an id are left out.
+
+    Blocks follow the order of the ids, so a task that is run again sends the very same parcels.
+    """
 
     def send_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,7 +100,7 @@ def send(docs: DataFrame, parcels_of: Callable[[np.ndarray, pa.Array], pa.Table]
                 yield from parcels_of(doc_ids, texts).to_batches()
 
     known = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    return map_partitions(known, send_blocks, SCHEMA)
+    return map_partitions(known.sortWithinPartitions("doc_id"), send_blocks, SCHEMA)
 
 
 def receive(
