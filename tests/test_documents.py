@@ -54,7 +54,9 @@ def added_up(values: list[str], factors: dict[str, float]) -> tuple[float | None
     def read(value: str) -> float | None:
         for unit, factor in factors.items():
             for number in {value.removeprefix(unit).strip(), value.removesuffix(unit).strip()}:
-                if number != value and re.fullmatch(r"(?a)-?(\d+|\d{1,3}([, ]\d{3})+)(\.\d+)?", number):
+                if number != value and re.fullmatch(
+                    r"(?a)-?(\d+|\d{1,3}([, ]\d{3})+)(\.\d+)?", number
+                ):
                     return float(re.sub("[, ]", "", number)) * factor
         return None
 
@@ -99,19 +101,26 @@ def plain_screening(documents: list[tuple], lines: list[tuple]) -> list[tuple]:
     wide = "".join({letter for letter in str([parties, names]) if letter > "z"})
     narrow = "".join(map(chr, range(ord(":"), ord(":") + len(wide))))
     found = connection.execute(
-        """SELECT document_id, party, unnest(min({'d': d, 'n': name, 'l': line_id})), count(DISTINCT name)
+        """SELECT document_id, party, unnest(min({'d': d, 'n': name, 'l': line_id})),
+                  count(DISTINCT name)
            FROM (SELECT *, levenshtein(translate(party, $1, $2), translate(name, $1, $2)) AS d
                  FROM parties, names WHERE party != '' AND name != '')
            WHERE d <= least(2, length(name) / 5) GROUP BY 1, 2""",
         [wide, narrow],
     )
-    return sorted((doc, party, name, line, d, n) for doc, party, d, name, line, n in found.fetchall())
+    return sorted(
+        (doc, party, name, line, d, n) for doc, party, d, name, line, n in found.fetchall()
+    )
 
 
 @pytest.mark.parametrize(
     "label, column, expected",
     [
-        ("Weight", "volume_mt", {"2.5 MT": 2.5, "1.250,5 kg": 1.2505, "900 tons": 900, "9 crates": None}),
+        (
+            "Weight",
+            "volume_mt",
+            {"2.5 MT": 2.5, "1.250,5 kg": 1.2505, "900 tons": 900, "9 crates": None},
+        ),
         ("Amount", "amount_usd", {"US$ 1,234.50": 1234.5, "12,5 USD": 12.5, "EUR 3": None}),
     ],
 )
@@ -121,7 +130,9 @@ def test_weights_and_amounts_in_several_notations(spark, label, column, expected
 
 def test_the_house_wording_reads_one_plain_number_with_one_unit(spark):
     expected = {"USD 50 000.00": 50_000, "$820": 820, "usd-1,000": -1000, "7 500$": 7500}
-    expected |= dict.fromkeys(["12,5 USD", "$1,0000", "$5 USD", "5", "$", "$.5", "$5.", "-$5", "$٥"])
+    expected |= dict.fromkeys(
+        ["12,5 USD", "$1,0000", "$5 USD", "5", "$", "$.5", "$5.", "-$5", "$٥"]
+    )
     expected |= dict.fromkeys(["about 5 USD", "5 USD or less", "$1e3", "$1O0", "NaN USD"])
     assert read_each(spark, "AMOUNT\xa0", expected, "amount_usd", HOUSE_WORDING) == expected
 
@@ -173,13 +184,30 @@ def test_every_item_and_every_unshipped_transaction_gets_a_status(spark, any_lim
         *((number, *case[1:]) for number, case in enumerate(cases)),
     ]
     types = dict(rows_of(findings, "document_id", "document_type"))
-    assert (types[1], types[2], types[len(cases) - 1]) == ("bill_of_lading", "letter_of_credit", None)
+    assert (types[1], types[2], types[len(cases) - 1]) == (
+        "bill_of_lading", "letter_of_credit", None
+    )
 
 
 def test_the_nearest_listed_name_is_reported_once_per_document(spark):
-    lines = ['1,"ORÉ, Tarvo",x', "2,Tarvo Oré", "3,Tarva Ore,x", "4,Lund", "5,Brixa", "6,--", "Lund", None]
-    texts = ["Shipper: tarvo  ore\nCarrier: Ore-Tarvo\nBank: Lund", "Carrier: Lunt\nBeneficiary: Brix", "Shipper: &"]
-    found = screen_parties(documents_of(spark, texts), frame(spark, "sanction_lines", enumerate(lines)))
+    lines = [
+        '1,"ORÉ, Tarvo",x',
+        "2,Tarvo Oré",
+        "3,Tarva Ore,x",
+        "4,Lund",
+        "5,Brixa",
+        "6,--",
+        "Lund",
+        None,
+    ]
+    texts = [
+        "Shipper: tarvo  ore\nCarrier: Ore-Tarvo\nBank: Lund",
+        "Carrier: Lunt\nBeneficiary: Brix",
+        "Shipper: &",
+    ]
+    found = screen_parties(
+        documents_of(spark, texts), frame(spark, "sanction_lines", enumerate(lines))
+    )
     assert rows_of(found) == [(0, "ore tarvo", "ore tarva", 2, 1, 2), (1, "brix", "brixa", 4, 1, 1)]
 
 
@@ -197,13 +225,17 @@ def test_no_close_name_of_any_length_is_missed(spark, any_limits):
     names += [stem + "".join(rng.choices("abö", k=size)) for size in range(30)]
     documents = list(enumerate(f"Shipper: {misspelt(name)}" for name in names * 6))
     lines = list(enumerate(f"x,{name}" for name in names))
-    found = screen_parties(frame(spark, "trade_documents", documents), frame(spark, "sanction_lines", lines))
+    found = screen_parties(
+        frame(spark, "trade_documents", documents), frame(spark, "sanction_lines", lines)
+    )
     assert rows_of(found) == plain_screening(documents, lines)
 
 
 def test_the_sample_documents_equal_brute_force(spark, data_root):
     inputs = Inputs(spark, data_root / "sf0.01")
-    documents, lines = (sorted(set(rows_of(inputs[name]))) for name in ("trade_documents", "sanction_lines"))
+    documents, lines = (
+        sorted(set(rows_of(inputs[name]))) for name in ("trade_documents", "sanction_lines")
+    )
     expected = [pytest.approx(row) for document in documents for row in plain_facts(*document)]
     assert rows_of(queries.trade_document_facts(spark, inputs.folder)) == expected
     hits = rows_of(queries.sanctioned_party_screening(spark, inputs.folder))

@@ -124,7 +124,9 @@ def test_one_class_alone_is_always_predicted(examples, classifier, label):
 def test_a_bounded_forest_keeps_the_rare_class_and_ignores_the_cluster(examples, monkeypatch):
     arrange, seen, predictions = classifiers._arranged, [], []
     monkeypatch.setattr(classifiers, "TASK_ROWS", 50)
-    monkeypatch.setattr(classifiers, "_arranged", lambda *given: seen.append(given[0]) or arrange(*given))
+    monkeypatch.setattr(
+        classifiers, "_arranged", lambda *given: seen.append(given[0]) or arrange(*given)
+    )
     for cores in (2, 64):
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
         forest = Forest.fit(examples.repartition(cores), BASE_FEATURES, max_rows=300)
@@ -250,7 +252,9 @@ def test_the_saved_model_finds_fraud_among_new_sample_transactions(spark, data_r
 
 def test_the_scores_predict_fraud_in_the_large_sample_commodities(spark, data_root):
     inputs = Inputs(spark, data_root / "sf0.1")
-    prices = inputs["ledger"].groupBy("commodity").agg(F.count_distinct("unit_price_usd").alias("n"))
+    prices = inputs["ledger"].groupBy("commodity").agg(
+        F.count_distinct("unit_price_usd").alias("n")
+    )
     segments = queries.filtered_model_metrics(spark, inputs.folder).join(prices, "commodity")
     areas = rows_of(segments.where("n_fraud >= 500 AND n > 1"), "roc_auc")
     assert areas and min(areas) >= (85,)

@@ -72,7 +72,7 @@ def test_vendors_in_large_and_overlapping_small_crowds_are_counted_exactly(spark
     large = [range(n_vendors // 2), range(n_vendors // 2, n_vendors)]
     large += [range(first, n_vendors, 2) for first in (0, 1)]
     small = [range(first, first + 20) for first in range(0, n_vendors, 20)]
-    small += [[(first + 801 * step) % n_vendors for step in range(20)] for first in range(0, n_vendors, 20)]
+    small += [[(row[0] + 801 * step) % n_vendors for step in range(20)] for row in small]
     reach = defaultdict(int)
     for group in large + small:
         members = sum(1 << vendor for vendor in group)
@@ -133,7 +133,8 @@ def test_a_ring_of_cliques_is_split_however_its_vendors_are_named(spark, shuffle
     links = [pair for clique in cliques for pair in combinations(clique, 2)]
     links += [(cliques[number - 1][-1], cliques[number][0]) for number in range(40)]
     ledger = invoicing(spark, links)
-    found = dict(rows_of(vendor_communities(VendorGraph.of(ledger), ledger), "vendor_id", "community_id"))
+    communities = vendor_communities(VendorGraph.of(ledger), ledger)
+    found = dict(rows_of(communities, "vendor_id", "community_id"))
 
     inside = sum(found[a] == found[b] for a, b in links) / len(links)
     ends = Counter(found[vendor] for link in links for vendor in link)

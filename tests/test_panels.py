@@ -9,6 +9,7 @@ from tests.support import day, frame, instant, land, ledger_of, rows_of
 from tradeassay.detectors.case_file import vendor_case_file
 from tradeassay.detectors.countries import vendor_trade_shares
 from tradeassay.detectors.vendors import corridor_ranking
+from tradeassay.functions.risk import risk_tier
 from tradeassay.learning import queries as learning
 from tradeassay.operators.staging import materialize
 from tradeassay.plans.bi_export import run_bi_export
@@ -46,11 +47,11 @@ def scored(spark):
         [(f"T{number:05d}", *verdict) for number, verdict in enumerate(VERDICTS)],
         ["transaction_id", SCORES[0], "others", COMPOSITE, "risk_tier"],
     )
-    missing = dict.fromkeys(
-        ["price_delta_risk_score", "geopolitical_risk_score"], F.expr("if(vendor_id = 'D', NULL, others)")
-    )
-    ledger = ledger_of(spark, ({**dict(zip(TRADE_COLUMNS, row)), "booked_at": instant(0)} for row in TRADES))
-    scores = {**dict.fromkeys(SCORES[1:], F.col("others")), **missing, "is_outlier": F.expr("others > 50")}
+    rows = ({**dict(zip(TRADE_COLUMNS, row)), "booked_at": instant(0)} for row in TRADES)
+    ledger, scores = ledger_of(spark, rows), dict.fromkeys(SCORES[1:], F.col("others"))
+    for name in ("price_delta_risk_score", "geopolitical_risk_score"):
+        scores[name] = F.expr("if(vendor_id = 'D', NULL, others)")
+    scores["is_outlier"] = F.expr("others > 50")
     return materialize(ledger.join(verdicts, "transaction_id").withColumns(scores))
 
 
@@ -62,7 +63,8 @@ def tokens(spark):
 def test_headline_figures_trend_heatmap_and_bands(scored):
     cells = panels.summary_cells(scored)
     assert rows_of(panels.headline_figures(cells)) == [(6, 3.51, 3, 60.0, 1, 42.2)]
-    assert rows_of(panels.monthly_trend(cells)) == [("2022-12", 1, 79), ("2023-01", 2, 44), ("2023-02", 3, 22)]
+    trend = rows_of(panels.monthly_trend(cells))
+    assert trend == [("2022-12", 1, 79), ("2023-01", 2, 44), ("2023-02", 3, 22)]
     assert rows_of(panels.risk_heatmap(cells)) == [
         ("Oz", "Gold", 3, 55.67),
         ("Oz", "Tin", 1, 30),
@@ -78,7 +80,8 @@ def test_headline_figures_trend_heatmap_and_bands(scored):
 
 def test_riskiest_vendors_and_transactions(scored):
     vendors = panels.top_vendors(scored, top=2)
-    assert rows_of(vendors, "vendor_id", "txn_count", "total_value_usd", COMPOSITE, "risk_tier") == [
+    columns = "vendor_id", "txn_count", "total_value_usd", COMPOSITE, "risk_tier"
+    assert rows_of(vendors, *columns) == [
         ("A", 2, 3e9, 65, "HIGH"),
         ("B", 2, 3e8, 33.5, "MEDIUM"),
     ]
@@ -92,9 +95,9 @@ def test_score_summary_and_histogram(scored):
     assert rows_of(distributions.score_summary(scored).where(is_composite)) == [
         (COMPOSITE, 5, 42.2, 24.51, 14, 30, 37, 51, 79)
     ]
-    histogram = distributions.score_histograms(scored, bins=5).where(is_composite).drop("score_name")
+    histogram = distributions.score_histograms(scored, bins=5).where(is_composite)
     counts = enumerate([1, 2, 1, 1, 0])
-    assert rows_of(histogram) == [(at + 1, 20 * at, count, 42.2) for at, count in counts]
+    assert rows_of(histogram) == [(COMPOSITE, at + 1, 20 * at, count, 42.2) for at, count in counts]
 
 
 def test_tiers_and_control_figures(scored, tokens):
@@ -135,13 +138,14 @@ def test_the_tiers_as_a_classifier(spark, scored, monkeypatch):
 
 def test_an_alert_is_on_time_by_its_first_decided_review_since_booking(spark, scored):
     def statuses(*reviews) -> list[tuple]:
-        rows = [(n, "T00000", verdict, None, instant(hours)) for n, (verdict, hours) in enumerate(reviews)]
+        rows = [(n, "T00000", label, None, instant(at)) for n, (label, at) in enumerate(reviews)]
         backlog = follow_up.review_backlog(scored, frame(spark, "fraud_reviews", rows))
         return rows_of(backlog, "action", "hours_to_review", "status")
 
     unreviewed = ("manual review", None, "OPEN")
     assert statuses((1, 24), (0, 30)) == [("freeze and escalate", 24, "ON_TIME"), unreviewed]
-    assert statuses((1, -1), (None, 2), (0, 30)) == [("freeze and escalate", 30, "LATE"), unreviewed]
+    late = statuses((1, -1), (None, 2), (0, 30))
+    assert late == [("freeze and escalate", 30, "LATE"), unreviewed]
 
 
 def test_a_sanctioned_row_that_is_low_for_lack_of_scores_is_listed(scored):
@@ -152,8 +156,9 @@ def test_a_sanctioned_row_that_is_low_for_lack_of_scores_is_listed(scored):
 
 def test_medium_streaks_cross_the_year_and_end_at_a_gap(spark):
     months = [(-20, 30.0), (-10, 40.0), (5, 25.0), (6, None), (40, 10.0), (70, 26.0)]
-    rows = [("A", day(n), 5.0, score, "MEDIUM" if (score or 0) >= 25 else "LOW") for n, score in months]
-    scored = spark.createDataFrame(rows, ["vendor_id", "txn_date", "total_value_usd", COMPOSITE, "risk_tier"])
+    rows = [("A", day(number), 5.0, score) for number, score in months]
+    scored = spark.createDataFrame(rows, ["vendor_id", "txn_date", "total_value_usd", COMPOSITE])
+    scored = scored.withColumn("risk_tier", risk_tier())
     assert rows_of(follow_up.review_trends(scored)) == [
         ("A", "2022-12", 2, 2, 10, 35, 0, 1),
         ("A", "2023-01", 2, 1, 5, 25, 2, 2),

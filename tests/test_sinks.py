@@ -35,7 +35,9 @@ def test_a_failed_write_leaves_the_old_rows(spark, store):
 
 
 @pytest.mark.parametrize("share, most_files", [(1000, 4), (0, 2)])
-def test_amendments_replace_rows_by_key_and_are_compacted(spark, store, monkeypatch, share, most_files):
+def test_amendments_replace_rows_by_key_and_are_compacted(
+    spark, store, monkeypatch, share, most_files
+):
     monkeypatch.setattr(tables, "MAX_AMENDMENTS", 3)
     monkeypatch.setattr(tables, "MAX_AMENDED_SHARE", share)
     table, expected = store.table("stock"), dict.fromkeys(range(4), -1)

@@ -119,7 +119,7 @@ def test_a_repeated_key_spoils_no_answer_and_a_forged_ending_saves_none(spark):
     # The second payload of each source is corrupted on purpose.
     reading = '[{"p":1,"p":2},[{"country":{"id":"AL"},"date":"2023","value":0,"value":%d}]]'
     flow, forged = '{"count":1,"count":1,"data":[{"primaryValue":%d}]}', ',"end of document"'
-    readings, flows = (enumerate([payload % 3, payload % 9 + forged]) for payload in (reading, flow))
+    readings, flows = (enumerate([text % 3, text % 9 + forged]) for text in (reading, flow))
     answers = [(n, "lpi", instant(n), 200, payload) for n, payload in readings]
     latest = latest_indicators(frame(spark, "indicator_responses", answers))
     assert rows_of(latest) == [("lpi", "AL", 2023, 3)]

@@ -84,7 +84,7 @@ def test_classifying_equals_the_saved_model_in_a_batch(spark, interrupted, store
 
 def test_either_side_of_a_match_may_be_years_late_and_no_state_is_kept(spark, store, tmp_path):
     old, other, recent = trades({"booked_at": instant(hours)} for hours in (0, 0, 50_000))
-    reviews = [(n, f"T0000{n}", 1, None, instant(hours)) for n, hours in enumerate((720, 1, 50_000))]
+    reviews = [(n, f"T0000{n}", 1, None, instant(at)) for n, at in enumerate((720, 1, 50_000))]
     for booked, reviewed in [([old, recent], reviews[1:]), ([], reviews), ([other], [])]:
         inputs = Inputs(spark, land(tmp_path, ledger=booked, fraud_reviews=reviewed))
         matches = run_stream(inputs, store, "reviews")["reviews"]

@@ -45,10 +45,8 @@ def cross_check(facts: DataFrame, ledger: DataFrame) -> DataFrame:
         "amount": _close("stated_value_usd", "total_value_usd", AMOUNT_TOLERANCE),
         "date": F.abs(F.datediff("stated_date", "txn_date")) <= MAX_DATE_GAP_DAYS,
     }
-    gaps = {
-        "quantity": F.col("volume_unreadable"),
-        "amount": F.expr("amount_unreadable OR stated_value_usd IS NOT NULL AND isnull(total_value_usd)"),
-    }
+    unbooked = F.isnotnull("stated_value_usd") & F.isnull("total_value_usd")
+    gaps = {"quantity": F.col("volume_unreadable"), "amount": F.col("amount_unreadable") | unbooked}
     has_figure = F.coalesce("stated_volume_mt", "stated_value_usd").isNotNull()
     status = (
         F.when(F.isnull("transaction_id"), "UNREADABLE")

@@ -113,10 +113,16 @@ def _rarest(stretches: DataFrame) -> DataFrame:
 
 def _shortened(stretches: DataFrame, number: str) -> DataFrame:
     """A hash of each way to delete up to ``edits`` characters; position 0 deletes none."""
+
+    def without(position: str) -> Column:
+        return F.expr(f"left(stretch, {position} - 1) || substr(stretch, {position} + 1)")
+
+    # Each row is about to become hundreds, which the size of its file does not show.
+    n_tasks = int(stretches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        stretches.repartition(int(stretches.sparkSession.conf.get("spark.sql.shuffle.partitions")), number)
+        stretches.repartition(n_tasks, number)
         .selectExpr("*", "explode(sequence(0, if(edits > 0, length(stretch), 0))) AS later")
-        .withColumn("stretch", F.expr("left(stretch, later - 1) || substr(stretch, later + 1)"))
+        .withColumn("stretch", without("later"))
         .selectExpr("*", "explode(sequence(0, if(edits > 1 AND later > 0, later - 1, 0))) AS at")
-        .selectExpr(number, "xxhash64(offset, left(stretch, at - 1) || substr(stretch, at + 1)) AS remnant")
+        .select(number, F.xxhash64("offset", without("at")).alias("remnant"))
     )

@@ -37,7 +37,8 @@ class FraudModel:
         if self.forest.model is not None:
             self.forest.model.save(f"{folder}/forest")
         pointer = store.spark.range(1, numPartitions=1).select(
-            F.lit(model_id).alias("model_id"), F.lit(self.forest.model is None).alias("is_untrained")
+            F.lit(model_id).alias("model_id"),
+            F.lit(self.forest.model is None).alias("is_untrained"),
         )
         store.table(_CURRENT_MODEL).replace(pointer)
 

@@ -121,9 +121,10 @@ def _best_neighbours(ties: DataFrame, rings: Lookup) -> DataFrame:
     """
     strengths = ties.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("strength"))
     candidates = _at_both_ends(ties.where("a != b"), materialize(strengths))
+    drawn = candidates.withColumn("draw", F.expr("xxhash64(a) ^ xxhash64(b)"))
     offer = F.struct("gain", "draw", "b", "a_strength", "ring_weight")
     return (
-        rings.attach(candidates.withColumn("draw", F.expr("xxhash64(a) ^ xxhash64(b)")), "left", "draw")
+        rings.attach(drawn, spread_by="draw")
         .withColumn("gain", F.expr("weight - a_strength * b_strength / ring_weight"))
         .where("gain > 0")
         .groupBy("a")
@@ -146,9 +147,9 @@ def _mergers(choices: DataFrame) -> DataFrame:
         )
     )
     movers = Lookup(willing.selectExpr("a AS b"), ["b"]).attach(willing, "left_anti", "a")
-    among_suitors = "(pow(sum(a_strength), 2) - sum(a_strength * a_strength)) / 2 / max(ring_weight)"
+    worst_loss = "(pow(sum(a_strength), 2) - sum(a_strength * a_strength)) / 2 / max(ring_weight)"
     stars = movers.groupBy("b").agg(
-        F.expr(f"sum(gain) > {among_suitors} AS all_gain"),
+        F.expr(f"sum(gain) > {worst_loss} AS all_gain"),
         F.max_by("a", F.struct("gain", "draw")).alias("best_suitor"),
     )
     return (

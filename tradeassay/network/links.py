@@ -1,8 +1,8 @@
 """How many other vendors each vendor shares goods with, counted exactly and without pairs.
 
-Vendors are numbered, and a set of them is a bitmap, stored as its non-empty 64-bit words. A vendor's
-partners are the union of its goods' bitmaps. Vendors with the same crowds are of one kind, and the
-union of those large bitmaps is formed once per kind.
+Vendors are numbered, and a set of them is a bitmap, stored as its non-empty 64-bit words. The
+partners of a vendor are the union of its goods' bitmaps. Vendors with the same crowds are of one
+kind, and the union of those large bitmaps is formed once per kind.
 """
 
 from __future__ import annotations

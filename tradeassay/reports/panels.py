@@ -69,7 +69,9 @@ def heatmap_columns(heatmap: DataFrame, width: int = MATRIX_COLUMNS) -> DataFram
     )
 
 
-def heatmap_matrix(heatmap: DataFrame, columns: DataFrame, width: int = MATRIX_COLUMNS) -> DataFrame:
+def heatmap_matrix(
+    heatmap: DataFrame, columns: DataFrame, width: int = MATRIX_COLUMNS
+) -> DataFrame:
     """The heatmap with a row per page and country, and a column per commodity of that page.
 
     Commodities are free text and may be any number, so the stored ``columns`` name them.

@@ -152,7 +152,7 @@ def complete_scores(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def _country_scores(invoiced: DataFrame, outside: Enrichment) -> Lookup:
-    scores = geopolitical_scores(invoiced, outside.countries, outside.indicators, outside.trade_flows)
+def _country_scores(sums: DataFrame, outside: Enrichment) -> Lookup:
+    scores = geopolitical_scores(sums, outside.countries, outside.indicators, outside.trade_flows)
     by_country = scores.selectExpr("country AS vendor_country", "geopolitical_risk_score")
     return Lookup.staged(by_country, ["vendor_country"])

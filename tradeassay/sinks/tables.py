@@ -97,8 +97,8 @@ class Table:
 
         Yields the whole table as it will be.
         """
-        base, *earlier = self._layers()
-        base_size, *sizes = (storage.size_of(self.spark, self._at(name)) for name in (base, *earlier))
+        base, *earlier = layers = self._layers()
+        base_size, *sizes = (storage.size_of(self.spark, self._at(name)) for name in layers)
         if sum(sizes) > MAX_AMENDED_SHARE * base_size:
             self.replace(self.read())
         elif len(earlier) >= MAX_AMENDMENTS:
