@@ -10,7 +10,8 @@ an empty table stays empty.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ from tradeassay.llm import line_rules, packing, simhash, substrings, toxicity
 from tradeassay.llm.columns import carrying, restored
 from tradeassay.llm.queries import TOKENIZER, read_table, training_labels
 from tradeassay.llm.tokens import vocabulary_file
-from tradeassay.operators.staging import materialize
+from tradeassay.operators.staging import materialize, scratch_scope
+from tradeassay.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,6 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return STAGES[-1][1](spark, docs, sf_dir)
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    options, spark = parser.parse_args(argv), build_session("corpus-pipeline")
+    with scratch_scope(spark):
+        packing.assemble_sequences(run(spark, options.input)).write.parquet(options.output)
+
+
 def _shielded(docs: DataFrame, *needed: str) -> DataFrame:
     """Show an operator only the columns it needs, so that its outputs replace none of the rest."""
     return carrying(docs, **{name: F.col(name) for name in needed})
@@ -74,3 +86,7 @@ def _shielded(docs: DataFrame, *needed: str) -> DataFrame:
 
 def _with_edited_text(rows: DataFrame) -> DataFrame:
     return restored(rows, text=F.col("text"), n_chars=F.length("text").cast("long"))
+
+
+if __name__ == "__main__":
+    main()
