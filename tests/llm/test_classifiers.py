@@ -28,7 +28,9 @@ def insulting(rng: random.Random) -> str:
 
 
 def spoiled(rng: random.Random, text: str) -> str:
-    return rng.choice([text.replace(" ", "$$$ "), text.replace(" ", " | "), text.upper().replace(" ", "!! ")])
+    return rng.choice(
+        [text.replace(" ", "$$$ "), text.replace(" ", " | "), text.upper().replace(" ", "!! ")]
+    )
 
 
 def labels_of(spark, rows):
@@ -96,13 +98,16 @@ def test_fitting_learns_that_labels_persist():
 
 def test_the_sample_is_bounded_and_skips_odd_labels(spark):
     docs = docs_of(spark, [*((n, "x" * 10) for n in range(100)), (7, "x" * 10), (100, None)])
-    odd = labels_of(spark, [(7, 0, 0), (7, 1, 0), (8, None, 0), (None, 1, 0), (100, 0, 0), (999, 1, 0)])
+    odd = labels_of(
+        spark, [(7, 0, 0), (7, 1, 0), (8, None, 0), (None, 1, 0), (100, 0, 0), (999, 1, 0)]
+    )
     texts, marks = labelled_sample(docs, odd, "toxic", SampleBound(), 0.5)
     assert sorted(zip(texts.to_pylist(), marks)) == [("", 0), ("x" * 10, 1)]
 
     labels = labels_of(spark, [(n, n % 2, 0) for n in range(100)])
     for bound in SampleBound(documents=8), SampleBound(text_bytes=80):
-        assert np.bincount(labelled_sample(docs, labels, "toxic", bound, 0.25)[1]).tolist() == [6, 2]
+        _, marks = labelled_sample(docs, labels, "toxic", bound, 0.25)
+        assert np.bincount(marks).tolist() == [6, 2]
 
 
 def test_held_out_documents_are_classified_rightly(examples, toxicity_model, quality_model):
@@ -114,8 +119,11 @@ def test_held_out_documents_are_classified_rightly(examples, toxicity_model, qua
 
 def test_toxic_spans_are_offsets_in_code_points_to_the_end_of_a_text(spark, toxicity_model):
     text = f"İ🚢 {prose(random.Random(14), 3000)} (GROBNIK snarfel), kalo fłumpa"
-    scored = score_toxicity(docs_of(spark, [(0, "é grobnik"), (1, text)]).coalesce(1), toxicity_model)
+    scored = score_toxicity(
+        docs_of(spark, [(0, "é grobnik"), (1, text)]).coalesce(1), toxicity_model
+    )
     (_, short), (_, long) = rows_of(scored, "doc_id", "toxic_spans")
+    assert scored.where("doc_id = 1").head().predicted == 1
     assert [(span.start, span.end) for span in short] == [(2, 9)]
     assert [text[span.start : span.end] for span in long] == ["GROBNIK snarfel", "fłumpa"]
 
@@ -126,12 +134,16 @@ def test_quality_is_the_length_weighted_mean_of_line_marginals(spark, quality_mo
     lines[4:] = ["", *(line.replace(" ", "$$$ ") for line in lines[5:])]
     (row,) = score_quality(docs_of(spark, [(0, "\n".join(lines))]), quality_model).collect()
     good = dict(row.line_quality)
-    assert {line: chance > 0.5 for line, chance in good.items()} == {n: n < 4 for n in range(8) if n != 4}
+    assert {line: chance > 0.5 for line, chance in good.items()} == {
+        n: n < 4 for n in range(8) if n != 4
+    }
     weighted = sum(chance * len(lines[line]) for line, chance in good.items())
     assert row.score == pytest.approx(weighted / sum(map(len, lines)), abs=1e-5)
 
 
-@pytest.mark.parametrize("score, model", [(score_toxicity, "toxicity_model"), (score_quality, "quality_model")])
+@pytest.mark.parametrize(
+    "score, model", [(score_toxicity, "toxicity_model"), (score_quality, "quality_model")]
+)
 def test_odd_rows_and_empty_tables_are_scored(spark, request, score, model):
     rows, model = corpus.odd_rows(), request.getfixturevalue(model)
     scored = score(corpus.with_clashes(docs_of(spark, rows)), model)
@@ -145,7 +157,9 @@ def test_odd_rows_and_empty_tables_are_scored(spark, request, score, model):
 
 @pytest.mark.parametrize("labels", [[], [(0, 0, 1)], [(1, 1, 1), (0, 0, 1)]])
 def test_without_usable_examples_prose_is_harmless_and_good(spark, labels):
-    docs = docs_of(spark, [(0, prose(random.Random(16))), (1, None), (2, prose(random.Random(17), 900))])
+    docs = docs_of(
+        spark, [(0, prose(random.Random(16))), (1, None), (2, prose(random.Random(17), 900))]
+    )
     labels, worded = labels_of(spark, labels), docs.where("doc_id != 1")
     assert rows_of(score_toxicity(worded, fit_toxicity(docs, labels)), "predicted") == [(0,)] * 2
     assert rows_of(score_quality(worded, fit_quality(docs, labels)), "predicted") == [(1,)] * 2

@@ -31,6 +31,9 @@ _SURE_EVIDENCE, _NEEDED_EVIDENCE = 14.0, 7.0
 # A longer document has more features by accident, so its hits are scaled to this many distinct
 # words, and no document gives a feature more than a few.
 _USUAL_WORDS, _MAX_HITS = 250, 3.0
+_PASSAGE_WORDS = 200
+# Multiples of this add up exactly, so a text scores alike whatever shares its block.
+_GRAIN = 2.0**-28
 _RESULT = (
     "score double, predicted int, expected_toxic_words double,"
     " toxic_spans array<struct<start: long, end: long, probability: double>>"
@@ -102,7 +105,8 @@ def score_toxicity(
     code points from 0. Only ``text`` is read, whole, so repeated rows score alike. A null or empty
     text has no span and the score of one without toxic words. A score at the threshold is toxic.
     """
-    return with_fields(docs, per_block(lambda texts: model.judge(texts, threshold), _RESULT, "text"))
+    verdicts = per_block(lambda texts: model.judge(texts, threshold), _RESULT, "text")
+    return with_fields(docs, verdicts)
 
 
 def _words(texts: pa.Array) -> arrays.Words:
@@ -169,10 +173,16 @@ def _cues(
 
 
 def _summarise(marginals: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's expected toxic words, and from them its amount and density as features."""
-    expected = np.bincount(arrays.owners(bounds), marginals, len(bounds) - 1).astype(float)
-    per_hundred = 100 * expected / (np.diff(bounds) + 100)
-    return expected, np.log1p(np.stack([expected, per_hundred], axis=1))
+    """Each text's expected toxic words, and as features their number overall and in any passage.
+
+    Neither falls with the length of the text, so harmless words cannot dilute toxic ones.
+    """
+    owner = arrays.owners(bounds)
+    so_far = np.r_[0.0, np.cumsum(np.rint(marginals / _GRAIN) * _GRAIN)]
+    ends = np.minimum(np.arange(len(owner)) + _PASSAGE_WORDS, bounds[owner + 1])
+    expected, densest = np.diff(so_far[bounds]), np.zeros(len(bounds) - 1)
+    np.maximum.at(densest, owner, so_far[ends] - so_far[:-1])
+    return expected, np.log1p(np.stack([expected, densest], axis=1))
 
 
 def _spans(words: arrays.Words, marginals: np.ndarray) -> pa.Array:
