@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tradeassay import storage
 from tradeassay.llm import arrays, parcels
+from tradeassay.llm.columns import or_empty
 from tradeassay.llm.mapped import map_arrays, save_arrays
 from tradeassay.llm.ngram_trie import ID_MASK, NO_WORD, NgramTrie, as_bigrams, ngram_keys, roots_of
 from tradeassay.operators.lookup import Lookup
@@ -39,9 +40,11 @@ _END_HASH = 0
 _PAIRS = parcels.Layout(2)
 # A class, its tokens and its distinct tokens.
 _CLASS_COUNTS = parcels.Layout(3)
-_SUMS = "text_id long, n_tokens long, n_known long, base_score long, lift long"
-# Logarithms are summed as multiples of this, so that the order of the sum does not matter.
-_UNIT = 2.0**-32
+# A text, with some of its tokens, how many of them are known, and their logarithms: the unigram's
+# and what the context adds to it. Those are whole multiples of a unit, and so add up exactly.
+_ANSWERS = parcels.Layout(5)
+_SUMS = "text_id long, n_tokens double, n_known double, base double, lift double"
+_BASE_UNIT, _LIFT_UNIT = 2.0**-32, 2.0**-12
 
 
 @dataclass(frozen=True)
@@ -131,37 +134,36 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Also gives ``n_tokens``, ``n_known`` (those seen in training), ``base_score`` (by add-one
     unigrams) and ``perplexity``. A null or empty text is one end token. Repeated rows and rows
-    without an id are scored like any other, and other columns are ignored.
+    without an id are scored like any other; rows that share an id must be copies. Other columns
+    are ignored.
     """
     # Copies of a row send their sums under one number, which is then divided among them.
-    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("text_id"))
-    texts = rows.selectExpr("text_id AS doc_id", "text")
-    n_lanes = max(model.n_shards, parcels.group_count(texts))
+    text_id = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(or_empty("text")))
+    texts = docs.select(text_id.alias("doc_id"), "text")
+    n_groups = max(model.n_shards, parcels.group_count(texts))
 
     def answered(ask, answer) -> DataFrame:
-        questions = parcels.send(texts, partial(ask, model, n_lanes))
-        answers = parcels.receive(questions, _PAIRS, partial(answer, model), _SUMS)
-        return parcels.settle(_summed(answers))
-
-    names = parcels.settle(rows.drop("text"))
-    parts = answered(_ask_vocabulary, _answer_vocabulary).union(answered(_ask_tries, _answer_tries))
-    parts = parts.unionByName(names.selectExpr("text_id", "1L AS copies"), allowMissingColumns=True)
-    scores = _summed(parts).selectExpr(
-        "text_id",
-        "n_tokens DIV copies AS n_tokens",
-        "n_known DIV copies AS n_known",
-        f"double(base_score) / double(copies) * {_UNIT}D AS base_score",
-        f"double(base_score + lift) / double(copies) * {_UNIT}D AS score",
+        questions = parcels.send(texts, partial(ask, model, n_groups))
+        answers = parcels.receive(questions, _PAIRS, partial(answer, model, n_groups))
+        return parcels.settle(parcels.receive(answers, _ANSWERS, _add_up, _SUMS))
+
+    names = parcels.settle(docs.select("doc_id", text_id.alias("text_id")))
+    scores = (
+        answered(_ask_vocabulary, _answer_vocabulary)
+        .union(answered(_ask_tries, _answer_tries))
+        .unionByName(names.selectExpr("text_id", "1 AS copies"), allowMissingColumns=True)
+        .groupBy("text_id")
+        .agg(
+            F.expr("bigint(sum(n_tokens) / sum(copies)) AS n_tokens"),
+            F.expr("bigint(sum(n_known) / sum(copies)) AS n_known"),
+            F.expr("sum(base) / sum(copies) AS base_score"),
+            F.expr("sum(base + lift) / sum(copies) AS score"),
+        )
     )
     scored = Lookup.staged(scores, ["text_id"]).attach(names, spread_by="doc_id").drop("text_id")
     return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
-def _summed(parts: DataFrame) -> DataFrame:
-    sums = (F.sum(F.col(name).cast("decimal(28)")).alias(name) for name in parts.columns[1:])
-    return parts.groupBy("text_id").agg(*sums)
-
-
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = arrays.Words(pc.ascii_lower(texts))
     hashes = np.insert(words.hashes(), words.bounds[1:], _END_HASH)
@@ -235,47 +237,50 @@ def _write_trie(model: LanguageModel, smoothing: Smoothing, shard: int, pairs: n
     return pa.table({"n_ngrams": [len(keys)], "n_bytes": [n_bytes]})
 
 
-def _ask_vocabulary(model: LanguageModel, n_lanes: int, text_ids: np.ndarray, texts: pa.Array):
+def _ask_vocabulary(model: LanguageModel, n_groups: int, text_ids: np.ndarray, texts: pa.Array):
     hashes, bounds = _tokens(texts)
     shards = _vocabulary_shard(hashes, model.n_shards)
-    return _questions(shards, hashes, text_ids, bounds, n_lanes)
+    return _questions(shards, hashes, text_ids[arrays.owners(bounds)], n_groups)
 
 
-def _ask_tries(model: LanguageModel, n_lanes: int, text_ids: np.ndarray, texts: pa.Array):
+def _ask_tries(model: LanguageModel, n_groups: int, text_ids: np.ndarray, texts: pa.Array):
     hashes, bounds = _tokens(texts)
     trigrams = model.trigrams(hashes, bounds)
-    return _questions(model.shard_of(trigrams), trigrams, text_ids, bounds, n_lanes)
+    return _questions(model.shard_of(trigrams), trigrams, text_ids[arrays.owners(bounds)], n_groups)
 
 
-def _questions(shards, keys, text_ids, bounds, n_lanes: int) -> pa.Table:
+def _questions(shards: np.ndarray, keys: np.ndarray, text_ids: np.ndarray, n_groups: int):
     """A shard that is asked more than its share, as for a very common word, gets more lanes."""
-    lane_size = math.ceil(1.5 * len(keys) / n_lanes)
-    return _PAIRS.pack(shards, [text_ids[arrays.owners(bounds)], keys], lane_size)
+    order, lane_size = np.argsort(keys), math.ceil(1.5 * len(keys) / n_groups)
+    return _PAIRS.pack(shards[order], [keys[order], text_ids[order]], lane_size)
 
 
-def _answer_vocabulary(model: LanguageModel, shard: int, pairs: np.ndarray) -> pa.Table:
-    text_ids, hashes = pairs[0], pairs[1].view(np.uint64)
+def _answer_vocabulary(model: LanguageModel, n_groups: int, shard: int, pairs: np.ndarray):
+    hashes, text_ids = pairs[0].view(np.uint64), pairs[1]
     vocabulary = map_arrays(f"{model.folder}/vocabulary-{shard}")
     at = np.searchsorted(vocabulary["hashes"], hashes)
     counts = np.append(vocabulary["counts"], 0)[at]
     counts *= np.append(vocabulary["hashes"], np.uint64(0))[at] == hashes
     base = np.log10((counts + 1) / (model.n_tokens + model.n_distinct + 1))
-    return _sums(text_ids, n_tokens=1, n_known=counts > 0, base_score=base / _UNIT, lift=0)
+    return _answers(text_ids, [1, counts > 0, np.rint(base / _BASE_UNIT), 0], n_groups)
 
 
-def _answer_tries(model: LanguageModel, shard: int, pairs: np.ndarray) -> pa.Table:
-    text_ids, trigrams = pairs
+def _answer_tries(model: LanguageModel, n_groups: int, shard: int, pairs: np.ndarray):
+    trigrams, asked = np.unique(pairs[0], return_inverse=True)
     trie = NgramTrie.from_arrays(map_arrays(f"{model.folder}/trie-{shard}"))
     unigrams = np.log10(model.unigrams(trigrams))
     lift = trie.log_probabilities(trigrams, unigrams) - unigrams
-    return _sums(text_ids, n_tokens=0, n_known=0, base_score=0, lift=lift / _UNIT)
+    return _answers(pairs[1], [0, 0, 0, np.rint(lift / _LIFT_UNIT)[asked]], n_groups)
+
+
+def _answers(text_ids: np.ndarray, amounts: list, n_groups: int) -> pa.Table:
+    texts, text_of = np.unique(text_ids, return_inverse=True)
+    sums = (np.bincount(text_of, np.broadcast_to(amount, len(text_of))) for amount in amounts)
+    return _ANSWERS.pack(arrays.mix(texts.view(np.uint64)) % n_groups, [texts, *sums])
 
 
-def _sums(text_ids: np.ndarray, **amounts) -> pa.Table:
-    """Questions arrive in runs of one text, and each run is answered by one row."""
-    firsts = arrays.run_bounds(text_ids)[:-1]
-    sums = {
-        name: np.add.reduceat(np.rint(np.zeros(len(text_ids)) + amount).astype(np.int64), firsts)
-        for name, amount in amounts.items()
-    }
-    return pa.table({"text_id": text_ids[firsts], **sums})
+def _add_up(_: int, answers: np.ndarray) -> pa.Table:
+    texts, text_of = np.unique(answers[0], return_inverse=True)
+    n_tokens, n_known, base, lift = (np.bincount(text_of, amount) for amount in answers[1:])
+    sums = [texts, n_tokens, n_known, base * _BASE_UNIT, lift * _LIFT_UNIT]
+    return pa.table(sums, ["text_id", "n_tokens", "n_known", "base", "lift"])

@@ -129,18 +129,28 @@ class NgramTrie(NamedTuple):
         }
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each key's probability, or NaN, and the back-off of its context, or 0."""
-        keys, inverse = np.unique(keys, return_inverse=True)
-        roots = self.levels[0].children(np.zeros(len(keys), int), roots_of(keys))
-        contexts = self.levels[1].children(roots, keys >> ID_BITS & ID_MASK)
-        ngrams = self.levels[2].children(contexts, keys & ID_MASK)
-        return self.probabilities.at(ngrams, np.nan)[inverse], self.backoffs.at(contexts, 0.0)[inverse]
+        """Each key's probability, or NaN, and the back-off of its context, or 0.
+
+        Neighbours share the search for what they have in common, so sorted keys are found fastest.
+        """
+        contexts = self._nodes(keys >> ID_BITS, _DEPTH - 1)
+        ngrams = self.levels[-1].children(contexts, keys & ID_MASK)
+        return self.probabilities.at(ngrams, np.nan), self.backoffs.at(contexts, 0.0)
 
     def log_probabilities(self, trigrams: np.ndarray, unigrams: np.ndarray) -> np.ndarray:
         """The log10 probability of each trigram's word, backing off to the given ``unigrams``."""
         result, backoff = self.find(trigrams)
         unseen = np.isnan(result)
-        bigram, bigram_backoff = self.find(as_bigrams(trigrams[unseen]))
+        bigrams, asked = np.unique(as_bigrams(trigrams[unseen]), return_inverse=True)
+        bigram, bigram_backoff = (values[asked] for values in self.find(bigrams))
         shorter = np.where(np.isnan(bigram), bigram_backoff + unigrams[unseen], bigram)
         result[unseen] = backoff[unseen] + shorter
         return result
+
+    def _nodes(self, paths: np.ndarray, depth: int) -> np.ndarray:
+        if not depth:
+            return np.zeros(len(paths), int)
+        runs = run_bounds(paths)
+        paths = paths[runs[:-1]]
+        parents = self._nodes(paths >> ID_BITS, depth - 1)
+        return np.repeat(self.levels[depth - 1].children(parents, paths & ID_MASK), np.diff(runs))
