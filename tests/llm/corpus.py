@@ -19,9 +19,9 @@ ODD_TEXTS = [
     "one",
     "two words",
     "É İ ẞ UPPER lower",
-    "no\xa0break  wide　 \x85 next\x1c\x1f \x00 nul",
+    "no\xa0break \u2003wide\u3000 \x85 next\x1c\x1f \x00 nul",
     "it's  THEY'RE 'll '' 12,345.67e8\r\n\r\n  tail \n",
-    "<|endoftext|> 🚢👩‍👩‍👧 é � \U0010ffff",
+    "<|endoftext|> 🚢👩\u200d👩\u200d👧 é � \U0010ffff",
     "#*$% a&b|c <d>\n#*$% a&b|c <d>\n\n\n#*$% a&b|c <d> ",
     "echo " * 3000,
     "x" * 70_000,

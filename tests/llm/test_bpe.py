@@ -21,7 +21,7 @@ from tradeassay.llm.queries import RANKS
 from tradeassay.llm.tokens import BlockEncoder, vocabulary_file
 from tradeassay.llm.transducer import Transducer, Utf8Stream, read_ranks
 
-TRICKY = st.text("ab sStl'.1é×\n\t\r\xa0\x85 　 猫🚢\x1c`@[{", max_size=30)
+TRICKY = st.text("ab sStl'.1é×\n\t\r\xa0\x85\u2003\u3000\u1680猫🚢\x1c`@[{", max_size=30)
 
 
 @cache
@@ -63,10 +63,13 @@ def test_tokens_are_emitted_before_the_input_ends_from_finitely_many_states():
     assert len(states) < 40
 
 
-@given(st.lists(st.lists(st.none() | TRICKY, max_size=4), max_size=4), st.sampled_from([0, 200, 9999]))
+@given(
+    st.lists(st.lists(st.none() | TRICKY, max_size=4), max_size=4), st.sampled_from([0, 200, 9999])
+)
 def test_stretches_split_as_their_text_does_whatever_is_remembered(batches, memo_bytes):
     def marked(text: str | None) -> bytes:
-        return "".join(f"{piece}|" for piece in regex.findall(bpe.SPLIT_PATTERN, text or "")).encode()
+        pieces = regex.findall(bpe.SPLIT_PATTERN, text or "")
+        return "".join(f"{piece}|" for piece in pieces).encode()
 
     encoder = BlockEncoder(lambda stretches: [marked(one.decode()) for one in stretches])
     with pytest.MonkeyPatch.context() as patch:
@@ -85,7 +88,8 @@ def test_bytes_in_any_portions_decode_as_they_do_whole(values, portion):
 
 def test_a_character_is_given_out_with_its_last_byte():
     stream = Utf8Stream()
-    assert [stream.feed(bytes([byte])) for byte in "🚢é!".encode()] == ["", "", "", "🚢", "", "é", "!"]
+    parts = [stream.feed(bytes([byte])) for byte in "🚢é!".encode()]
+    assert parts == ["", "", "", "🚢", "", "é", "!"]
 
 
 @pytest.mark.parametrize("name", [RANKS, "byte_bpe_multi_50k.tiktoken"])
@@ -93,7 +97,8 @@ def test_odd_documents_encode_as_in_tiktoken_and_come_back(spark, name):
     rows, path, expected = corpus.odd_rows(), vocabulary_file(name), encoding(ranks_of(name))
     docs = corpus.with_clashes(docs_of(spark, rows))
     wanted = corpus.in_order((doc_id, expected(text), text or "") for doc_id, text in rows)
-    for result in bpe.decode_tokens(bpe.encode_texts(docs, path), path), bpe.encode_and_decode(docs, path):
+    in_two_steps = bpe.decode_tokens(bpe.encode_texts(docs, path), path)
+    for result in in_two_steps, bpe.encode_and_decode(docs, path):
         assert rows_of(result, "doc_id", "token_ids", "decoded") == wanted
         corpus.assert_clashes_survive(result)
 

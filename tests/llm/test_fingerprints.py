@@ -37,14 +37,20 @@ def test_a_page_is_found_in_a_book_and_sketches_merge(spark):
     rng = random.Random(10)
     page, other = prose(rng, 40), prose(rng, 40)
     book, mixed = f"{prose(rng, 2000)} {page} {prose(rng, 2000)}", f"{page} {other}"
-    texts = spark.createDataFrame([(page, mixed, book, "", "a b")], ["page", "mixed", "book", "none", "tiny"])
+    texts = spark.createDataFrame(
+        [(page, mixed, book, "", "a b")], ["page", "mixed", "book", "none", "tiny"]
+    )
     sketches = texts.select(*(sketch(name).alias(name) for name in texts.columns))
-    pairs = ["page book", "mixed book", "book page", "none none", "none page", "tiny tiny", "tiny page"]
+    pairs = [
+        "page book", "mixed book", "book page", "none none", "none page", "tiny tiny", "tiny page"
+    ]
     estimates = sketches.select(*(containment(*pair.split()) for pair in pairs)).head()
     assert estimates[0] == 1 and tuple(estimates[3:]) == (1, 0, 1, 0)
     assert tuple(estimates[1:3]) == pytest.approx((0.5, 0.01), rel=0.3)
 
-    union, coarser = sketches.select(merged("mixed", "book", "tiny"), rescaled(sketches.book, 64)).head()
+    union, coarser = sketches.select(
+        merged("mixed", "book", "tiny"), rescaled(sketches.book, 64)
+    ).head()
     assert union == retained(hashes_of(mixed) | hashes_of(book) | hashes_of("a b"))
     assert coarser == retained(hashes_of(book), 64)
 

@@ -14,7 +14,6 @@ from hypothesis import strategies as st
 from tests.llm import corpus
 from tests.llm.corpus import docs_of
 from tests.support import rows_of
-from tradeassay.llm import parcels
 from tradeassay.llm.elias_fano import EliasFano
 from tradeassay.llm.language_model import LanguageModel, Smoothing, fit_language_model, score_texts
 from tradeassay.llm.mapped import map_arrays, save_arrays
@@ -98,17 +97,12 @@ def test_a_mapped_trie_finds_its_ngrams_and_no_others(tmp_path):
     np.testing.assert_allclose(found, expected, atol=8 / 255)
 
 
-def test_parcels_carry_any_integers_and_spread_over_lanes():
-    layout, column = parcels.Layout(2), np.array([2**63 - 1, -(2**63), 0, -1, 7, 7])
-    sent = layout.pack(np.array([300, 300, 1, 300, 300, 300]), [column, column[::-1]], lane_size=2)
-    assert sent.select(["group", "lane"]).to_pydict() == {"group": [1, 300, 300, 300], "lane": [0, 0, 1, 2]}
-    assert sorted(zip(*layout.unpack(sent))) == sorted(zip(column, column[::-1]))
-
-
 @pytest.mark.parametrize("shard_text_bytes", [10**9, 5000])
 def test_scores_equal_those_of_dictionaries_in_any_number_of_shards(spark, shard_text_bytes):
     rng = random.Random(21)
-    rows = list(enumerate([*(walk(rng, rng.randrange(1, 90)) for _ in range(150)), *corpus.ODD_TEXTS]))
+    rows = list(
+        enumerate([*(walk(rng, rng.randrange(1, 90)) for _ in range(150)), *corpus.ODD_TEXTS])
+    )
     rows += [rows[1], rows[3], (None, rows[1][1]), (None, None)]
     training = [row for row in rows if (row[0] or 0) % 3]
     model = fit_language_model(docs_of(spark, training), shard_text_bytes=shard_text_bytes)
@@ -134,6 +128,15 @@ def test_a_stored_model_prefers_unseen_text_in_its_natural_order(spark, tmp_path
         fit_language_model(training, folder)
 
 
+def test_a_small_model_scores_a_much_larger_corpus(spark):
+    rng = random.Random(26)
+    rows = list(enumerate(walk(rng, 20_000) for _ in range(9)))
+    model = fit_language_model(docs_of(spark, [(0, rows[0][1][:900])]))
+    found = rows_of(score_texts(docs_of(spark, rows), model).drop("perplexity"))
+    expected = plain_scores([(0, rows[0][1][:900])], rows)
+    assert model.n_shards == 1 and found == [pytest.approx(row, rel=1e-3) for row in expected]
+
+
 def test_a_model_of_no_texts_knows_nothing(spark):
     model = fit_language_model(docs_of(spark, []))
     assert score_texts(docs_of(spark, []), model).isEmpty()

@@ -74,7 +74,8 @@ def test_copies_count_once_and_the_limit_grows_with_the_host(spark):
     docs = docs_of(spark, enumerate(texts))
     for share, n_edited in ((0.1, 0), (0.05, 7)):
         judged = apply_quality_rules(docs, Limits(max_line_share=share))
-        assert tuple(judged.selectExpr("sum(n_removed_lines)", "every(kept)").head()) == (n_edited, True)
+        n_removed, all_kept = judged.selectExpr("sum(n_removed_lines)", "every(kept)").head()
+        assert n_removed == n_edited and all_kept
 
 
 def test_an_empty_table_and_an_unbounded_limit(spark):

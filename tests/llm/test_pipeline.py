@@ -22,7 +22,9 @@ from tradeassay.operators.staging import materialize
 
 def folder_of(spark, path, rows, labels) -> str:
     docs = docs_of(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
-    corpus.with_clashes(docs).withColumn("kept", F.lit("mine")).write.parquet(f"{path}/documents.parquet")
+    corpus.with_clashes(docs).withColumn("kept", F.lit("mine")).write.parquet(
+        f"{path}/documents.parquet"
+    )
     labels_of(spark, labels).write.parquet(f"{path}/labels.parquet")
     return str(path)
 
@@ -43,31 +45,41 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
     for (_, stage), outcome in zip(corpus_pipeline.STAGES, outcomes):
         docs = materialize(stage(spark, docs, folder))
         assert docs.dtypes == original.dtypes
-        assert rows_of(docs, "doc_id", "text", "n_chars", "kept") == [(*row, len(row[1]), "mine") for row in outcome]
+        assert rows_of(docs, "doc_id", "text", "n_chars", "kept") == [
+            (*row, len(row[1]), "mine") for row in outcome
+        ]
     corpus.assert_clashes_survive(docs)
     packed = rows_of(corpus_pipeline.run(spark, folder))
     assert [piece[:5] for piece in packed] == pieces_of(outcomes[-1], 1024)
 
 
 def test_an_empty_corpus_packs_to_nothing(spark, tmp_path):
-    assert corpus_pipeline.run(spark, folder_of(spark, tmp_path, [], [])).isEmpty()
+    corpus_pipeline.main([folder_of(spark, tmp_path, [], []), f"{tmp_path}/sequences"])
+    sequences = spark.read.parquet(f"{tmp_path}/sequences")
+    assert "token_ids" in sequences.columns and sequences.isEmpty()
 
 
 @pytest.mark.parametrize(
-    "query, label, least", [(queries.toxicity_scores, "toxic", 0.98), (queries.quality_scores, "quality", 0.99)]
+    "query, label, least",
+    [(queries.toxicity_scores, "toxic", 0.98), (queries.quality_scores, "quality", 0.99)],
 )
 def test_held_out_accuracy_on_the_sample_tables(spark, data_root, query, label, least):
     folder = data_root / "sf0.1"
-    found = query(spark, folder).join(queries.read_table(spark, folder, "labels"), "doc_id").toPandas()
+    labels = queries.read_table(spark, folder, "labels")
+    found = query(spark, folder).join(labels, "doc_id").toPandas()
     assert list(found.held_out) == [zlib.crc32(b"%d" % doc_id) % 5 == 0 for doc_id in found.doc_id]
     assert (found.predicted == found[label])[found.held_out].mean() >= least
 
 
 @pytest.mark.parametrize("query", [queries.toxicity_scores, queries.quality_scores])
-def test_held_out_labels_and_other_columns_do_not_reach_the_scores(spark, data_root, tmp_path, query):
+def test_held_out_labels_and_other_columns_do_not_reach_the_scores(
+    spark, data_root, tmp_path, query
+):
     folder = data_root / "sf0.001"
     docs, labels = (queries.read_table(spark, folder, name) for name in ("documents", "labels"))
-    flipped = [f"if(crc32(string(doc_id)) % 5 = 0, 1 - {n}, {n}) AS {n}" for n in ("toxic", "quality")]
+    flipped = [
+        f"if(crc32(string(doc_id)) % 5 = 0, 1 - {n}, {n}) AS {n}" for n in ("toxic", "quality")
+    ]
     labels.selectExpr("doc_id", *flipped).write.parquet(f"{tmp_path}/labels.parquet")
     docs.select("doc_id", "text").repartition(4).write.parquet(f"{tmp_path}/documents.parquet")
     assert rows_of(query(spark, tmp_path)) == rows_of(query(spark, folder))

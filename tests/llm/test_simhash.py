@@ -73,7 +73,9 @@ def test_no_link_is_lost_in_crowded_buckets(spark, tiny_limits, radius, bucket_s
 
 def test_one_row_of_each_group_stays(spark, any_limits):
     one, other = (prose(random.Random(seed)) for seed in (8, 9))
-    rows = [*((n, one) for n in range(5, 60)), (2, other), (2, other), (3, None), (4, ""), (None, one)]
+    rows = [
+        *((n, one) for n in range(5, 60)), (2, other), (2, other), (3, None), (4, ""), (None, one)
+    ]
     kept = simhash.drop_near_duplicates(corpus.with_clashes(docs_of(spark, rows)))
     assert rows_of(kept, "doc_id", "text") == [(None, one), (2, other), (3, None), (5, one)]
     corpus.assert_clashes_survive(kept)

@@ -15,6 +15,8 @@ from tests.support import rows_of
 from tradeassay.llm.markup import Page
 from tradeassay.llm.style_tree import Pruning, extract_main_text, main_text, site_style_trees
 
+FRAGMENTS = [*"<>/=\"' &;ax\n", "<p", "</p>", "<div>", "</div>", "<li>", "<b>", "</a>", "<!--"]
+
 
 def pages_of(spark, rows):
     return spark.createDataFrame(rows, "page_id long, url string, html string")
@@ -31,15 +33,31 @@ def alone(source: str | None) -> str:
         ("just text, 1 < 2", "just text, 1 < 2"),
         ("<P>a&nbsp;&amp;\n\tb &#x1F6A2;&lt;p&gt;<p> </p><p>c<i>d</i> e", "a & b 🚢<p>\ncd e"),
         ("<title>t</title><script>a='</p><p>'</script><style>p{}</style><!-- <p>x -->y", "y"),
-        ('<p title="a > b">one<br>two<p><b>three<p>four</b></div></p><a href="cut', "one\ntwo\nthree\nfour"),
-        ("<ul><li>a<ul><li>b</ul><li>c</ul><table><tr><td>d<td>e<tr><th>f</table>", "a\nb\nc\nd\ne\nf"),
+        (
+            '<p title="a > b">one<br>two<p><b>three<p>four</b></div></p><a href="cut',
+            "one\ntwo\nthree\nfour",
+        ),
+        (
+            "<ul><li>a<ul><li>b</ul><li>c</ul><table><tr><td>d<td>e<tr><th>f</table>",
+            "a\nb\nc\nd\ne\nf",
+        ),
         ("<header>h</header><nav>n</nav><p>body</p><aside>s</aside><footer>f</footer>", "body"),
         ("<p>body<p class=ad>buy<div id=comments><article>me too</article></div>", "body"),
         ("<p>a <span class='ad'>buy <span>now</span></span>b<button>x</button><p hidden>c", "a b"),
         ("<pre>x <span class=comment># why</span></pre>", "x # why"),
-        ("<div>hi</div><article><header><h1>T</h1></header>text<form>mail</form></article>", "T\ntext"),
-        ("<form><div class=with-sidebar><h1>T</h1>long text<div class=sidebar>s</div>", "T\nlong text"),
-        ("<div><a href=/>Home</a> <a href=/b>Blog</a></div><div>See <a href=x>this</a> too</div>", "See this too"),
+        (
+            "<div>hi</div><article><header><h1>T</h1></header>text<form>mail</form></article>",
+            "T\ntext",
+        ),
+        (
+            "<form><div class=with-sidebar><h1>T</h1>long text<div class=sidebar>s</div>",
+            "T\nlong text",
+        ),
+        (
+            "<div><a href=/>Home</a> <a href=/b>Blog</a></div>"
+            "<div>See <a href=x>this</a> too</div>",
+            "See this too",
+        ),
         ("<nav>menu</nav><article></article><footer>legal</footer>", ""),
         pytest.param("<div>" * 20_000 + "deep", "deep", id="deep"),
         pytest.param("<p>word</p>" * 50_000, "\n".join(["word"] * 50_000), id="long"),
@@ -49,7 +67,7 @@ def test_a_page_without_a_site_is_read_by_its_markup(source, text):
     assert alone(source) == text
 
 
-@given(st.lists(st.sampled_from([*"<>/=\"' &;ax\n", "<p", "</p>", "<div>", "</div>", "<li>", "<b>", "</a>", "<!--"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_soup_gives_trimmed_blocks(parts):
     text = alone("".join(parts))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
@@ -57,7 +75,9 @@ def test_any_soup_gives_trimmed_blocks(parts):
 
 def test_importance_is_the_entropy_of_styles_and_texts(spark):
     bodies = ["<div>aa</div>", "<div>aa<ul></ul></div>", "<div>bb</div>", "<div>cc<ul></ul></div>"]
-    rows = [(n, f"http://user@Site.example:80/{n}", f"same{body}") for n, body in enumerate(bodies * 2)]
+    rows = [
+        (n, f"http://user@Site.example:80/{n}", f"same{body}") for n, body in enumerate(bodies * 2)
+    ]
     tree = site_style_trees(pages_of(spark, rows))
     half = math.log(2, 4)
     assert rows_of(tree, "host", "n_pages", "presentation", "content") == [
@@ -69,7 +89,7 @@ def test_importance_is_the_entropy_of_styles_and_texts(spark):
 @pytest.mark.parametrize("use_markup", [False, True])
 def test_a_template_with_meaningless_markup_is_learned_from_its_site(spark, any_limits, use_markup):
     rng, rows, expected = random.Random(11), [], []
-    notice, quote, adverts = sentence(rng, 90), sentence(rng, 8), [sentence(rng, 7) for _ in range(2)]
+    notice, quote, *adverts = (sentence(rng, n_words) for n_words in (90, 8, 7, 7))
     for number in range(30):
         blocks = [sentence(rng, rng.randint(5, 20)) for _ in range(3)] + [quote] * (number % 2)
         html = (

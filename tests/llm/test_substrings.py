@@ -12,7 +12,7 @@ from tests.llm import corpus
 from tests.llm.corpus import docs_of, sentence, words
 from tests.support import rows_of
 from tradeassay.llm import parcels, substrings
-from tradeassay.llm.substrings import remove_repeated_passages, window_lengths
+from tradeassay.llm.substrings import remove_repeated_passages, repeat_lengths, window_lengths
 
 
 def deduplicated(rows: list[tuple], size: int) -> list[tuple]:
@@ -85,9 +85,21 @@ def test_the_search_ends_when_no_candidate_survives(spark, monkeypatch):
     assert len(levels) == 2
 
 
+def test_doubling_goes_on_until_the_longest_repeat_is_passed(spark):
+    def shared(n_words: int) -> str:
+        return " ".join(f"{n_words}w{k}" for k in range(n_words))
+
+    sizes = [3, 3, 7, 7, 16, 16, 40, 40]
+    found = repeat_lengths(
+        docs_of(spark, ((n, f"{n} {shared(size)}") for n, size in enumerate(sizes)))
+    )
+    assert rows_of(found) == [(2, 4), (3, 4), (4, 16), (5, 16), (6, 32), (7, 32)]
+
+
 def test_a_hot_window_is_not_sent_to_one_group():
-    sent = substrings._seeds(4, False, 20, np.arange(2000), pa.array(["a b c d"] * 2000))
-    sizes = [parcels.Layout(5).unpack(sent.slice(row, 1)).shape[1] for row in range(len(sent))]
+    texts = pa.array(["a b c d"] * 2000)
+    sent = substrings._seeds(4, False, parcels.Post(20), np.arange(2000), texts)
+    sizes = [parcels.unpack(sent.slice(row, 1)).shape[1] for row in range(len(sent))]
     assert sum(sizes) == 2000 and max(sizes) < 150
 
 

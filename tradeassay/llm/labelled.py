@@ -54,7 +54,8 @@ def labelled_sample(
         .agg(F.max("text").alias("text"))
     )
     room, chosen = [share * bound.text_bytes for share in shares], []
-    for draw, value, size in sorted(drawn.select("draw", "label", F.octet_length("text")).collect()):
+    sizes = drawn.select("draw", "label", F.octet_length("text")).collect()
+    for draw, value, size in sorted(sizes):
         if size <= room[value]:
             room[value] -= size
             chosen.append(draw)

@@ -13,7 +13,8 @@ corpus. Queries travel to their shard, and only the fixed-size class table is re
 
 from __future__ import annotations
 
-import math
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -28,22 +29,20 @@ from tradeassay.llm import arrays, parcels
 from tradeassay.llm.columns import or_empty
 from tradeassay.llm.mapped import map_arrays, save_arrays
 from tradeassay.llm.ngram_trie import ID_MASK, NO_WORD, NgramTrie, as_bigrams, ngram_keys, roots_of
+from tradeassay.llm.parcels import Post
 from tradeassay.operators.lookup import Lookup
 from tradeassay.operators.staging import scratch_folder
 
+log = logging.getLogger(__name__)
+
 # Ids before those of the classes: the start of a text, and any class that training never saw.
 _START, _UNSEEN, _FIRST_CLASS = NO_WORD + 1, NO_WORD + 2, NO_WORD + 3
 _N_CLASSES = ID_MASK + 1 - _FIRST_CLASS
 _END_HASH = 0
 
-# A token's hash, a class or an n-gram's key, with a count or with the text that asks about it.
-_PAIRS = parcels.Layout(2)
-# A class, its tokens and its distinct tokens.
-_CLASS_COUNTS = parcels.Layout(3)
-# A text, with some of its tokens, how many of them are known, and their logarithms: the unigram's
-# and what the context adds to it. Those are whole multiples of a unit, and so add up exactly.
-_ANSWERS = parcels.Layout(5)
 _SUMS = "text_id long, n_tokens double, n_known double, base double, lift double"
+# A token's unigram logarithm, and what its context adds to that, travel as whole multiples of
+# these units, and so add up alike in any order.
 _BASE_UNIT, _LIFT_UNIT = 2.0**-32, 2.0**-12
 
 
@@ -110,22 +109,22 @@ def fit_language_model(
     if folder and storage.exists(spark, folder):
         raise FileExistsError(folder)
     folder = storage.qualified(spark, folder or scratch_folder(spark, "language-model"))
-    texts = docs.select(F.lit(0).alias("doc_id"), "text")
-    n_shards = parcels.group_count(texts, shard_text_bytes)
-    # An empty parcel makes every shard write its file, so that a missing one is an error.
-    every_shard = spark.range(n_shards).selectExpr("id", "0", "binary(NULL)")
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    post = Post(parcels.group_count(texts, shard_text_bytes))
 
-    tokens = parcels.send(texts, partial(_count_tokens, n_shards)).union(every_shard)
-    by_class = parcels.receive(tokens, _PAIRS, partial(_write_vocabulary, folder))
+    # Every shard writes its files, so that a missing one is an error and not an empty shard.
+    tokens = parcels.send(texts, partial(_count_tokens, post))
+    by_class = post.deliver(tokens, partial(_write_vocabulary, folder), to_all=True)
     # Each class belongs to one shard, so this is at most one record per class.
-    class_counts = _CLASS_COUNTS.unpack(parcels.settle(by_class).toArrow())
-    _write_classes(folder, *class_counts, texts.count(), n_shards)
+    class_counts = parcels.unpack(parcels.settle(by_class).toArrow()).reshape(3, -1)
+    _write_classes(folder, class_counts, texts.count(), post.n_groups)
     model = LanguageModel(folder)
 
-    ngrams = parcels.send(texts, partial(_count_ngrams, model))
-    totals = parcels.receive(ngrams, _PAIRS, partial(_total_ngrams, model)).union(every_shard)
+    ngrams = parcels.send(texts, partial(_count_ngrams, model, post))
+    totals = post.deliver(ngrams, partial(_total_ngrams, model, post))
     write_trie = partial(_write_trie, model, smoothing)
-    parcels.settle(parcels.receive(totals, _PAIRS, write_trie, "n_ngrams long, n_bytes long"))
+    sizes = parcels.settle(post.deliver(totals, write_trie, "n_ngrams long, n_bytes long", True))
+    log.info("%s holds %d n-grams in %d bytes", folder, *sizes.groupBy().sum().first())
     return model
 
 
@@ -140,12 +139,15 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     # Copies of a row send their sums under one number, which is then divided among them.
     text_id = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(or_empty("text")))
     texts = docs.select(text_id.alias("doc_id"), "text")
-    n_groups = max(model.n_shards, parcels.group_count(texts))
+    # A shard that is asked more than its share, as for a very common word, gets more tasks.
+    to_texts = Post(parcels.group_count(texts))
+    copies = max(1, round(to_texts.n_groups / model.n_shards))
+    to_shards = Post(copies * model.n_shards, salted=True)
 
-    def answered(ask, answer) -> DataFrame:
-        questions = parcels.send(texts, partial(ask, model, n_groups))
-        answers = parcels.receive(questions, _PAIRS, partial(answer, model, n_groups))
-        return parcels.settle(parcels.receive(answers, _ANSWERS, _add_up, _SUMS))
+    def answered(ask: Callable, answer: Callable) -> DataFrame:
+        questions = parcels.send(texts, partial(ask, model, to_shards))
+        answers = to_shards.deliver(questions, partial(answer, model, to_texts))
+        return parcels.settle(to_texts.deliver(answers, _add_up, _SUMS))
 
     names = parcels.settle(docs.select("doc_id", text_id.alias("text_id")))
     scores = (
@@ -174,21 +176,24 @@ def _vocabulary_shard(hashes: np.ndarray, n_shards: int) -> np.ndarray:
     return hashes % _N_CLASSES % n_shards
 
 
-def _count_tokens(n_shards: int, _: np.ndarray, texts: pa.Array) -> pa.Table:
+def _count_tokens(post: Post, _: np.ndarray, texts: pa.Array) -> pa.Table:
     hashes, counts = np.unique(_tokens(texts)[0], return_counts=True)
-    return _PAIRS.pack(_vocabulary_shard(hashes, n_shards), [hashes, counts])
+    return post.pack(_vocabulary_shard(hashes, post.n_groups), [hashes, counts])
 
 
-def _write_vocabulary(folder: str, shard: int, pairs: np.ndarray) -> pa.Table:
-    hashes, counts = arrays.sum_by_key(pairs[0].view(np.uint64), pairs[1])
+def _write_vocabulary(folder: str, shard: int, records: np.ndarray) -> pa.Table:
+    """Store the shard's exact counts, and report each class's tokens and distinct tokens."""
+    hashes, counts = records.reshape(2, -1)
+    hashes, counts = arrays.sum_by_key(hashes.view(np.uint64), counts)
     save_arrays(f"{folder}/vocabulary-{shard}", {"hashes": hashes, "counts": counts})
     classes, class_counts = arrays.sum_by_key(hashes % _N_CLASSES, counts)
     n_distinct = np.unique(hashes % _N_CLASSES, return_counts=True)[1]
-    return _CLASS_COUNTS.pack(np.full(len(classes), shard), [classes, class_counts, n_distinct])
+    return Post(1).pack(np.zeros(len(classes), int), [classes, class_counts, n_distinct])
 
 
-def _write_classes(folder: str, classes, counts, n_distinct, n_texts: int, n_shards: int) -> None:
+def _write_classes(folder: str, class_counts: np.ndarray, n_texts: int, n_shards: int) -> None:
     """Frequent classes get small ids, which keeps the gaps in the tries small."""
+    classes, counts, n_distinct = class_counts
     by_count = np.lexsort([classes, -counts])
     ids = np.full(_N_CLASSES, _UNSEEN, np.int32)
     ids[classes[by_count]] = _FIRST_CLASS + np.arange(len(classes))
@@ -199,7 +204,7 @@ def _write_classes(folder: str, classes, counts, n_distinct, n_texts: int, n_sha
     save_arrays(f"{folder}/classes", table)
 
 
-def _count_ngrams(model: LanguageModel, _: np.ndarray, texts: pa.Array) -> pa.Table:
+def _count_ngrams(model: LanguageModel, post: Post, _: np.ndarray, texts: pa.Array) -> pa.Table:
     """Trigrams, and the bigrams of split roots. A shard works out the others from its trigrams.
 
     They are first summed by their own hash, which no frequent word or pair can skew.
@@ -207,23 +212,27 @@ def _count_ngrams(model: LanguageModel, _: np.ndarray, texts: pa.Array) -> pa.Ta
     trigrams = model.trigrams(*_tokens(texts))
     bigrams = as_bigrams(trigrams[model.shards_of_root(trigrams)[1] > 1])
     keys, counts = np.unique(np.concatenate([trigrams, bigrams]), return_counts=True)
-    return _PAIRS.pack(arrays.mix(keys.view(np.uint64)) % model.n_shards, [keys, counts])
+    return post.pack(arrays.mix(keys.view(np.uint64)) % model.n_shards, [keys, counts])
 
 
-def _total_ngrams(model: LanguageModel, _: int, pairs: np.ndarray) -> pa.Table:
-    keys, counts = arrays.sum_by_key(*pairs)
+def _total_ngrams(model: LanguageModel, post: Post, _: int, records: np.ndarray) -> pa.Table:
+    """Send each trigram to its shard, and each bigram to all shards of its root."""
+    keys, counts = arrays.sum_by_key(*records)
     is_bigram = keys == as_bigrams(keys)
     first, n_shards = model.shards_of_root(keys)
     copies = arrays.bounds_of(np.where(is_bigram, n_shards, 1))
     source = arrays.owners(copies)
     shard = np.where(is_bigram, first, model.shard_of(keys))[source] + arrays.places(copies)
-    return _PAIRS.pack(shard, [keys[source], counts[source]])
+    return post.pack(shard, [keys[source], counts[source]])
 
 
-def _write_trie(model: LanguageModel, smoothing: Smoothing, shard: int, pairs: np.ndarray):
-    keys, counts = pairs
+def _write_trie(
+    model: LanguageModel, smoothing: Smoothing, shard: int, records: np.ndarray
+) -> pa.Table:
+    keys, counts = records.reshape(2, -1)
     whole = model.shards_of_root(keys)[1] == 1
-    keys, counts = arrays.sum_by_key(np.r_[keys, as_bigrams(keys[whole])], np.r_[counts, counts[whole]])
+    with_bigrams = np.r_[keys, as_bigrams(keys[whole])], np.r_[counts, counts[whole]]
+    keys, counts = arrays.sum_by_key(*with_bigrams)
     bounds = arrays.run_bounds(keys & ~ID_MASK)
     context = arrays.owners(bounds)
     total = np.add.reduceat(counts, bounds[:-1]) + smoothing.concentration
@@ -237,46 +246,55 @@ def _write_trie(model: LanguageModel, smoothing: Smoothing, shard: int, pairs: n
     return pa.table({"n_ngrams": [len(keys)], "n_bytes": [n_bytes]})
 
 
-def _ask_vocabulary(model: LanguageModel, n_groups: int, text_ids: np.ndarray, texts: pa.Array):
+def _ask_vocabulary(model: LanguageModel, post: Post, ids: np.ndarray, texts: pa.Array) -> pa.Table:
     hashes, bounds = _tokens(texts)
-    shards = _vocabulary_shard(hashes, model.n_shards)
-    return _questions(shards, hashes, text_ids[arrays.owners(bounds)], n_groups)
+    return _questions(model, post, _vocabulary_shard(hashes, model.n_shards), hashes, ids, bounds)
 
 
-def _ask_tries(model: LanguageModel, n_groups: int, text_ids: np.ndarray, texts: pa.Array):
+def _ask_tries(model: LanguageModel, post: Post, ids: np.ndarray, texts: pa.Array) -> pa.Table:
     hashes, bounds = _tokens(texts)
     trigrams = model.trigrams(hashes, bounds)
-    return _questions(model.shard_of(trigrams), trigrams, text_ids[arrays.owners(bounds)], n_groups)
-
-
-def _questions(shards: np.ndarray, keys: np.ndarray, text_ids: np.ndarray, n_groups: int):
-    """A shard that is asked more than its share, as for a very common word, gets more lanes."""
-    order, lane_size = np.argsort(keys), math.ceil(1.5 * len(keys) / n_groups)
-    return _PAIRS.pack(shards[order], [keys[order], text_ids[order]], lane_size)
-
-
-def _answer_vocabulary(model: LanguageModel, n_groups: int, shard: int, pairs: np.ndarray):
-    hashes, text_ids = pairs[0].view(np.uint64), pairs[1]
-    vocabulary = map_arrays(f"{model.folder}/vocabulary-{shard}")
+    return _questions(model, post, model.shard_of(trigrams), trigrams, ids, bounds)
+
+
+def _questions(
+    model: LanguageModel,
+    post: Post,
+    shards: np.ndarray,
+    keys: np.ndarray,
+    text_ids: np.ndarray,
+    bounds: np.ndarray,
+) -> pa.Table:
+    """For more text than the model has seen, a shard serves several groups; a block picks one."""
+    copy = int(arrays.mix(text_ids[:1].view(np.uint64))[0]) % (post.n_groups // model.n_shards)
+    order = np.argsort(keys)
+    records = keys[order], text_ids[arrays.owners(bounds)[order]]
+    return post.pack(copy * model.n_shards + shards[order], records)
+
+
+def _answer_vocabulary(model: LanguageModel, post: Post, group: int, asked: np.ndarray) -> pa.Table:
+    hashes, text_ids = asked[0].view(np.uint64), asked[1]
+    vocabulary = map_arrays(f"{model.folder}/vocabulary-{group % model.n_shards}")
     at = np.searchsorted(vocabulary["hashes"], hashes)
     counts = np.append(vocabulary["counts"], 0)[at]
     counts *= np.append(vocabulary["hashes"], np.uint64(0))[at] == hashes
     base = np.log10((counts + 1) / (model.n_tokens + model.n_distinct + 1))
-    return _answers(text_ids, [1, counts > 0, np.rint(base / _BASE_UNIT), 0], n_groups)
+    return _answers(post, text_ids, [1, counts > 0, np.rint(base / _BASE_UNIT), 0])
 
 
-def _answer_tries(model: LanguageModel, n_groups: int, shard: int, pairs: np.ndarray):
-    trigrams, asked = np.unique(pairs[0], return_inverse=True)
-    trie = NgramTrie.from_arrays(map_arrays(f"{model.folder}/trie-{shard}"))
+def _answer_tries(model: LanguageModel, post: Post, group: int, asked: np.ndarray) -> pa.Table:
+    trigrams, trigram_of = np.unique(asked[0], return_inverse=True)
+    trie = NgramTrie.from_arrays(map_arrays(f"{model.folder}/trie-{group % model.n_shards}"))
     unigrams = np.log10(model.unigrams(trigrams))
     lift = trie.log_probabilities(trigrams, unigrams) - unigrams
-    return _answers(pairs[1], [0, 0, 0, np.rint(lift / _LIFT_UNIT)[asked]], n_groups)
+    return _answers(post, asked[1], [0, 0, 0, np.rint(lift / _LIFT_UNIT)[trigram_of]])
 
 
-def _answers(text_ids: np.ndarray, amounts: list, n_groups: int) -> pa.Table:
+def _answers(post: Post, text_ids: np.ndarray, amounts: list) -> pa.Table:
+    """One record per text, with the sums of the ``amounts`` in the order of ``_SUMS``."""
     texts, text_of = np.unique(text_ids, return_inverse=True)
     sums = (np.bincount(text_of, np.broadcast_to(amount, len(text_of))) for amount in amounts)
-    return _ANSWERS.pack(arrays.mix(texts.view(np.uint64)) % n_groups, [texts, *sums])
+    return post.pack(arrays.mix(texts.view(np.uint64)) % post.n_groups, [texts, *sums])
 
 
 def _add_up(_: int, answers: np.ndarray) -> pa.Table:

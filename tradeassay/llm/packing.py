@@ -130,7 +130,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``token_ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per sequence: its ``token_ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
     joined = F.aggregate("parts.token_ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
@@ -153,7 +153,8 @@ def _encoder(content: bytes) -> BlockEncoder:
     tokenizer = Tokenizer.from_buffer(content)
     tokenizer.encode_special_tokens = True
     splitter = tokenizer.pre_tokenizer
-    if tokenizer.normalizer or not getattr(splitter, "use_regex", False) or splitter.add_prefix_space:
+    is_byte_level = getattr(splitter, "use_regex", False)
+    if tokenizer.normalizer or not is_byte_level or splitter.add_prefix_space:
         raise ValueError("packing needs a byte-level tokenizer that leaves the text as it is")
 
     def encode_stretches(stretches: list[bytes]) -> list[bytes]:

@@ -1,14 +1,17 @@
 """Shuffling billions of small integer records as compressed parcels instead of as rows.
 
 A task sends each group one parcel per block of its input. Spark moves and groups the parcels, and
-the receiver gets its records back as columns. That takes a third of the disk that rows would.
+the receiver gets its records back as columns, at a few bytes of disk each. Where there are so many
+groups that a block has few records for each, parcels first go to relays, which gather the records
+for a range of groups and send them on. Parcels thus stay large at any size of corpus.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,67 +25,99 @@ from tradeassay.operators.shipping import ship_library
 from tradeassay.operators.staging import materialize
 from tradeassay.session import session_settings
 
-SCHEMA = "group long, lane int, records binary"
+SCHEMA = "group long, lane long, records binary"
 # Bytes of text whose records make one group, and bytes of text that a sender takes at once.
 GROUP_TEXT_BYTES = 4 * 2**20
 SENDER_TEXT_BYTES = 4 * 2**20
+# The most addresses that one block is divided among.
+FAN_OUT = 2048
 
+_ARROW_SCHEMA = pa.schema({"group": pa.int64(), "lane": pa.int64(), "records": pa.binary()})
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
-class Layout:
-    """Records of ``width`` 64-bit integers. The first ``rising`` are stored as differences."""
+class Post:
+    """Delivers records of 64-bit integers to the groups from 0 up to ``n_groups``.
 
-    width: int
-    rising: int = 1
-
-    def pack(
-        self, groups: np.ndarray, columns: Sequence[np.ndarray], lane_size: int | None = None
-    ) -> pa.Table:
-        """Parcels of the records in their order, addressed to ``groups``.
+    Where a group's records need not meet, the post may be ``salted``: what a group gets beyond its
+    share then goes to further lanes, and so to other tasks.
+    """
 
-        Where a group's records need not meet, ``lane_size`` salts it: each further ``lane_size``
-        records go to another lane, and so to another task.
+    n_groups: int
+    salted: bool = False
+    fan_out: int = FAN_OUT
+
+    def pack(self, groups: np.ndarray, columns: Iterable[np.ndarray]) -> pa.Table:
+        """Parcels of the records. They compress best if the first column ascends."""
+        span, *_ = self._spans()
+        return self._pack(groups, list(columns), span, math.ceil(self.n_groups / span), 0)
+
+    def deliver(
+        self,
+        parcels: DataFrame,
+        handle: Callable[[int, np.ndarray], pa.Table],
+        schema: str = SCHEMA,
+        to_all: bool = False,
+    ) -> DataFrame:
+        """Call ``handle`` with the number and the columns of each group, or of each of its lanes.
+
+        With ``to_all``, groups without records are called too.
         """
-        order = np.argsort(groups.astype(np.min_scalar_type(groups.max(initial=0))), kind="stable")
-        matrix = np.empty((self.width, len(order)), np.int64)
-        for row, column in zip(matrix, columns, strict=True):
+        spark, spans = parcels.sparkSession, self._spans()
+        ship_library(spark)
+        for span, finer in zip(spans, spans[1:]):
+            dealt = parcels.withColumn("relay", F.pmod(F.xxhash64("records"), F.lit(span)))
+            send_on = _of_one_table(partial(self._relay, finer, span // finer))
+            parcels = dealt.groupBy("group", "lane", "relay").applyInArrow(send_on, SCHEMA)
+        if to_all:
+            parcels = parcels.union(spark.range(self.n_groups).selectExpr("id", "0", "NULL"))
+        receive = _of_one_table(lambda table: handle(table["group"][0].as_py(), unpack(table)))
+        return parcels.groupBy("group", "lane").applyInArrow(receive, schema)
+
+    def _spans(self) -> list[int]:
+        """How many groups share an address on each leg of the way."""
+        legs = 1
+        while self.fan_out**legs < self.n_groups:
+            legs += 1
+        return [math.ceil(self.n_groups ** (1 / legs)) ** left for left in reversed(range(legs))]
+
+    def _relay(self, span: int, n_addresses: int, parcels: pa.Table) -> pa.Table:
+        *columns, groups = unpack(parcels.sort_by("records"))
+        return self._pack(groups, columns, span, n_addresses, parcels["lane"][0].as_py())
+
+    def _pack(
+        self, groups: np.ndarray, columns: list[np.ndarray], span: int, n_addresses: int, lane: int
+    ) -> pa.Table:
+        addresses = (groups // span).astype(np.min_scalar_type(self.n_groups // span))
+        order, columns = np.argsort(addresses, kind="stable"), columns + [groups] * (span > 1)
+        matrix = np.empty((len(columns), len(order)), np.int64)
+        for row, column in zip(matrix, columns):
             row[:] = column[order]
-        groups, compress = groups[order], zstandard.ZstdCompressor(level=1).compress
-        bounds, size = run_bounds(groups).tolist(), lane_size or len(groups)
-        addresses, lanes, parcels = [], [], []
+        addresses, compress = addresses[order], zstandard.ZstdCompressor(level=1).compress
+        size = math.ceil(1.5 * len(order) / n_addresses) if self.salted else len(order)
+        bounds, rows = run_bounds(addresses).tolist(), []
         for first, end in zip(bounds, bounds[1:]):
-            for lane, start in enumerate(range(first, end, size)):
-                part = matrix[:, start : min(start + size, end)].copy()
-                part[: self.rising, 1:] = np.diff(part[: self.rising])
-                planes = part.view(np.uint8).reshape(self.width, -1, 8).transpose(0, 2, 1)
-                addresses.append(int(groups[first]))
-                lanes.append(lane)
-                parcels.append(compress(planes.tobytes()))
-        return pa.table(
-            {
-                "group": pa.array(addresses, pa.int64()),
-                "lane": pa.array(lanes, pa.int32()),
-                "records": pa.array(parcels, pa.binary()),
-            }
-        )
-
-    def unpack(self, parcels: pa.Table) -> np.ndarray:
-        """The records of all parcels, one column of them per row. A null parcel has none."""
-        decompress = zstandard.ZstdDecompressor().decompress
-        parts = [np.empty((self.width, 0), np.int64)]
-        for parcel in parcels["records"].drop_null():
-            planes = np.frombuffer(decompress(parcel.as_buffer()), np.uint8)
-            part = planes.reshape(self.width, 8, -1).transpose(0, 2, 1).copy().view(np.int64)[..., 0]
-            np.cumsum(part[: self.rising], axis=1, out=part[: self.rising])
-            parts.append(part)
-        return np.hstack(parts)
+            for number, start in enumerate(range(first, end, size), lane * self.fan_out):
+                records = compress(_planes(matrix[:, start : min(start + size, end)]))
+                rows.append({"group": int(addresses[first]), "lane": number, "records": records})
+        return pa.Table.from_pylist(rows, _ARROW_SCHEMA)
+
+
+def unpack(parcels: pa.Table) -> np.ndarray:
+    """The records of all parcels, one column of them per row; no columns if there are none."""
+    decompress, parts = zstandard.ZstdDecompressor().decompress, []
+    for parcel in parcels["records"].drop_null():
+        data = np.frombuffer(decompress(parcel.as_buffer()), np.uint8)
+        part = data[1:].reshape(data[0], 8, -1).transpose(0, 2, 1).copy().view(np.int64)[..., 0]
+        np.cumsum(part[0], out=part[0])
+        parts.append(part)
+    return np.hstack(parts) if parts else np.empty((0, 0), np.int64)
 
 
 def group_count(docs: DataFrame, text_bytes: int = GROUP_TEXT_BYTES) -> int:
     """How many groups give each the records of ``text_bytes``, and every core something to do."""
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return max(math.ceil(total / text_bytes), min(partitions, 1 + 32 * total // text_bytes))
 
@@ -103,22 +138,24 @@ def send(docs: DataFrame, parcels_of: Callable[[np.ndarray, pa.Array], pa.Table]
     return map_partitions(known.sortWithinPartitions("doc_id"), send_blocks, SCHEMA)
 
 
-def receive(
-    parcels: DataFrame,
-    layout: Layout,
-    handle: Callable[[int, np.ndarray], pa.Table],
-    schema: str = SCHEMA,
-) -> DataFrame:
-    """Call ``handle`` with the number and the records of each group, or of each of its lanes."""
-
-    def open_parcels(table: pa.Table) -> pa.Table:
-        return handle(table["group"][0].as_py(), layout.unpack(table))
-
-    ship_library(parcels.sparkSession)
-    return parcels.groupBy("group", "lane").applyInArrow(open_parcels, schema)
-
-
 def settle(rows: DataFrame) -> DataFrame:
     """Store ``rows`` in the shared folder, and free the disk that their shuffles took."""
     with session_settings(rows.sparkSession, _DROP_SHUFFLE_FILES):
         return materialize(rows)
+
+
+def _planes(records: np.ndarray) -> bytes:
+    """The number of columns, then each one's bytes by significance; the first as differences."""
+    records = records.copy()
+    records[0, 1:] = np.diff(records[0])
+    planes = records.view(np.uint8).reshape(len(records), -1, 8).transpose(0, 2, 1)
+    return bytes([len(records)]) + planes.tobytes()
+
+
+def _of_one_table(function: Callable) -> Callable[[pa.Table], pa.Table]:
+    """Spark reads from a function's signature how to call it."""
+
+    def on_group(table: pa.Table) -> pa.Table:
+        return function(table)
+
+    return on_group

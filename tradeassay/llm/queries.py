@@ -96,7 +96,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of the words it keeps."""
-    edited = substrings.remove_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    edited = substrings.remove_repeated_passages(docs)
     digest = F.sha2(F.array_join(words_of("text"), " "), 256)
     return edited.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 

@@ -126,12 +126,8 @@ def spanning_links(distinct: DataFrame, radius: int, bucket_size: int) -> DataFr
     if bucket_size < 2**radius:
         raise ValueError("bucket_size must be at least 2 ** radius")
     key = ["mask", "masked"]
-    pending = distinct.select("fingerprint", F.lit(0).cast("long").alias("mask"))
-    masks, edges = [0], []
-    while masks:
-        finer = F.create_map(*(part for mask in masks for part in _refinement(mask, radius)))
-        members = pending.select("fingerprint", F.explode(finer[F.col("mask")]).alias("mask"))
-        members = members.withColumn("masked", F.expr("fingerprint & mask"))
+    members, edges = _refined(distinct.withColumn("mask", F.lit(0)), [0], radius), []
+    while True:
         sizes = members.groupBy(*key).count()
         overfull = Lookup.staged(sizes.where(F.col("count") > bucket_size), key)
         members = overfull.attach(members, spread_by="fingerprint")
@@ -144,18 +140,21 @@ def spanning_links(distinct: DataFrame, radius: int, bucket_size: int) -> DataFr
         link = partial(_link_buckets, radius=radius)
         edges.append(materialize(map_partitions(buckets.select("members"), link, "a long, b long")))
         masks = [row.mask for row in overfull.table.select("mask").distinct().collect()]
-        if masks:
-            pending = materialize(
-                members.where("count IS NOT NULL").select("fingerprint", "mask").distinct()
-            )
-    return reduce(DataFrame.union, edges).selectExpr("string(a) AS a", "string(b) AS b")
+        if not masks:
+            return reduce(DataFrame.union, edges).selectExpr("string(a) AS a", "string(b) AS b")
+        members = materialize(_refined(members.where("count > 0"), masks, radius).distinct())
 
 
-def _refinement(mask: int, radius: int) -> tuple[Column, Column]:
+def _refined(members: DataFrame, masks: list[int], radius: int) -> DataFrame:
+    """Each fingerprint under all the masks that cover what its own, one of ``masks``, left free."""
+
     def as_long(bits: int) -> Column:
         return F.lit((bits + 2**63) % 2**64 - 2**63).cast("long")
 
-    return as_long(mask), F.array(*map(as_long, covering_masks(radius, mask % 2**64)))
+    covers = (F.array(*map(as_long, covering_masks(radius, mask % 2**64))) for mask in masks)
+    finer = F.map_from_arrays(F.array(*map(as_long, masks)), F.array(*covers))
+    spread = members.select("fingerprint", F.explode(finer[F.col("mask")]).alias("mask"))
+    return spread.withColumn("masked", F.expr("fingerprint & mask"))
 
 
 def _link_buckets(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:

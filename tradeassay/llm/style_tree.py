@@ -129,7 +129,8 @@ def main_text(page: Page, tree: dict[int, tuple[float, float]], pruning: Pruning
         inside = branch_mass[n] / max(branch_chars[n], 1)
         importance = inside + pruning.presentation_weight * (presentation[n] - inside)
         standing[n] = n in spine or (standing[node.parent] and importance >= limit)
-    return "\n".join(text for n, text in page.blocks if standing[n] and chars[n] and own[n] >= limit)
+    kept = (text for n, text in page.blocks if standing[n] and chars[n] and own[n] >= limit)
+    return "\n".join(kept)
 
 
 def _trust(nodes: list[Node]) -> list[float]:
@@ -142,7 +143,10 @@ def _trust(nodes: list[Node]) -> list[float]:
         wraps = titles[n] and (node.in_article or 2 * size[n] > size[_ROOT])
         marked = node.mark == DECLARED or (node.mark == SUGGESTED and not wraps)
         furniture[n] = marked or furniture[node.parent]
-    shares = [0.0 if gone else 1 - node.link_chars / max(node.chars, 1) for node, gone in zip(nodes, furniture)]
+    shares = [
+        0.0 if is_furniture else 1 - node.link_chars / max(node.chars, 1)
+        for node, is_furniture in zip(nodes, furniture)
+    ]
     prose = [share * node.chars for node, share in zip(nodes, shares)]
     in_articles = sum(amount for node, amount in zip(nodes, prose) if node.in_article)
     has_article = 2 * in_articles > sum(prose) or any(
@@ -166,7 +170,8 @@ def _features(sources: pa.Array) -> pa.Array:
     def of(page: Page) -> list[tuple[int, int, int]]:
         digest = xxhash.xxh64_intdigest
         styles = [(node.key, digest(repr(node.style)) >> 1, 0) for node in page.nodes]
-        return styles + [(page.nodes[n].key, digest(text) >> 1, len(text)) for n, text in page.blocks]
+        texts = [(page.nodes[n].key, digest(text) >> 1, len(text)) for n, text in page.blocks]
+        return styles + texts
 
     return pa.array([of(Page(source)) for source in sources.to_pylist()], _FEATURE_LISTS)
 

@@ -1,16 +1,19 @@
 """Substring deduplication by level-wise doubling.
 
 A window can repeat only if both its halves do. All short windows are therefore sifted first; the
-repeated ones alone are paired into windows of twice the length, and those are sifted in turn. The
-last pairing overlaps its halves to reach the wanted length exactly. The search ends there, as a
-longer repeat covers no further words, or as soon as no candidate survives.
+repeated ones alone are paired into windows of twice the length, and those are sifted in turn, until
+no candidate survives. To remove passages, the last pairing overlaps its halves to reach the wanted
+length exactly, and the search can end there, as a longer repeat covers no further words.
 
 A window is known by a hash of its halves' names, so only the first level reads the texts.
 """
 
 from __future__ import annotations
 
-from functools import partial
+import itertools
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,20 +23,42 @@ from pyspark.sql import functions as F
 
 from tradeassay.llm import arrays, parcels
 from tradeassay.llm.columns import carrying, restored
+from tradeassay.llm.parcels import Post
 from tradeassay.llm.tasks import per_block
 from tradeassay.operators.lookup import Lookup
 
 WINDOW_WORDS = 13
 SEED_WORDS = 4
 
-# A window's document and place; its name and 32 more bits of it; whether it is known to repeat.
-_WINDOWS = parcels.Layout(5)
-# The document, place and name of a window that repeats.
-_SURVIVORS = parcels.Layout(3)
 # Seeds are by far the most numerous, and a false match only makes one more candidate.
 _SEED_NAME_BITS = 48
 _RUNS = "doc_id long, run_starts array<int>, run_lengths array<int>"
-_CUT = "text string, n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>"
+_CUT = (
+    "text string, n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>"
+)
+
+
+class Windows(NamedTuple):
+    """Each window's document and place, and its name with 32 more bits as a ``witness``."""
+
+    doc: np.ndarray
+    place: np.ndarray
+    name: np.ndarray
+    witness: np.ndarray
+
+    def kinds(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Number equal windows alike, and give each kind's smallest document and its count."""
+        order = np.argsort(self.name)
+        bounds = arrays.run_bounds(self.name[order])
+        if self.witness.any() and len(self._runs(order)) > len(bounds):
+            order = np.lexsort([self.witness, self.name])
+            bounds = self._runs(order)
+        kind = np.empty(len(order), np.int64)
+        kind[order] = arrays.owners(bounds)
+        return kind, np.minimum.reduceat(self.doc[order], bounds[:-1]), np.diff(bounds)
+
+    def _runs(self, order: np.ndarray) -> np.ndarray:
+        return arrays.run_bounds(self.name[order], self.witness[order])
 
 
 def remove_repeated_passages(
@@ -52,7 +77,9 @@ def remove_repeated_passages(
     be copies. A row without an id neither loses words nor makes others lose any.
     """
     lengths = window_lengths(seed_words, window_words)
-    runs = Lookup(_later_windows(docs, lengths, group_text_bytes), ["doc_id"])
+    post = Post(parcels.group_count(docs, group_text_bytes))
+    *_, (_, later) = _levels(docs, post, lengths, last=window_words)
+    runs = Lookup(parcels.settle(post.deliver(later, _runs, _RUNS)), ["doc_id"])
     rows = carrying(docs, doc_id=F.col("doc_id"), spread=F.xxhash64("text"))
     text = F.col("carried.text")
     cut = per_block(partial(_cut, lengths), _CUT, text, "run_starts", "run_lengths")
@@ -61,6 +88,22 @@ def remove_repeated_passages(
     return restored(edited, **{name: F.col("cut")[name] for name in names})
 
 
+def repeat_lengths(docs: DataFrame, seed_words: int = SEED_WORDS) -> DataFrame:
+    """Each ``doc_id`` with a repeat, and the longest doubled ``window_words`` at which it has one.
+
+    This doubles until no candidate survives, and so shows what window to remove passages by.
+    Repeats within a document and between repeated rows count here.
+    """
+    post = Post(parcels.group_count(docs))
+    levels = _levels(docs, post, (seed_words << level for level in itertools.count()))
+    reached = (
+        post.deliver(survivors, _runs, _RUNS).select("doc_id", F.lit(length).alias("length"))
+        for length, survivors in levels
+    )
+    by_doc = reduce(DataFrame.union, reached).groupBy("doc_id")
+    return by_doc.agg(F.max("length").alias("window_words"))
+
+
 def window_lengths(seed_words: int, window_words: int) -> list[int]:
     """The window length of each level."""
     if min(seed_words, window_words) < 1:
@@ -71,69 +114,71 @@ def window_lengths(seed_words: int, window_words: int) -> list[int]:
     return lengths
 
 
-def _later_windows(docs: DataFrame, lengths: list[int], group_text_bytes: int) -> DataFrame:
-    """Per document, the runs of places where a window starts that an earlier document has."""
-    n_groups = parcels.group_count(docs, group_text_bytes)
+def _levels(
+    docs: DataFrame, post: Post, lengths: Iterable[int], last: int | None = None
+) -> Iterator[tuple[int, DataFrame]]:
+    """Each length with the parcels of its repeated windows, addressed to their documents.
+
+    At the ``last`` length, only the windows that an earlier document has survive.
+    """
     survivors = None
-    for shorter, length in zip([0, *lengths], lengths):
-        is_last = length == lengths[-1]
+    for shorter, length in itertools.pairwise(itertools.chain([0], lengths)):
+        is_last = length == last
         if survivors is None:
-            windows = parcels.send(docs, partial(_seeds, length, is_last, n_groups))
+            windows = parcels.send(docs, partial(_seeds, length, is_last, post))
         else:
-            extend = partial(_extend, length - shorter, is_last, n_groups)
-            windows = parcels.receive(survivors, _SURVIVORS, extend)
-        sift = partial(_sift, is_last, n_groups)
-        survivors = parcels.settle(parcels.receive(windows, _WINDOWS, sift))
-        if survivors.isEmpty():
-            break
-    return parcels.settle(parcels.receive(survivors, _SURVIVORS, _runs, _RUNS))
+            windows = post.deliver(survivors, partial(_extend, length - shorter, is_last, post))
+        survivors = parcels.settle(post.deliver(windows, partial(_sift, is_last, post)))
+        yield length, survivors
+        if is_last or survivors.isEmpty():
+            return
 
 
-def _seeds(length: int, is_last: bool, n_groups: int, doc_ids: np.ndarray, texts: pa.Array):
+def _seeds(length: int, is_last: bool, post: Post, ids: np.ndarray, texts: pa.Array) -> pa.Table:
     words = arrays.Words(texts)
     fits = _has_room(words.bounds, length)
     name = _seed_names(words.hashes(), length)[fits] >> (0 if is_last else 64 - _SEED_NAME_BITS)
-    doc, place = doc_ids[arrays.owners(words.bounds)[fits]], arrays.places(words.bounds)[fits]
-    return _post(doc, place, name, np.zeros(len(name), np.uint32), is_last, n_groups)
+    doc, place = ids[arrays.owners(words.bounds)[fits]], arrays.places(words.bounds)[fits]
+    return _by_name(Windows(doc, place, name, np.zeros(len(name), np.uint32)), is_last, post)
 
 
-def _extend(step: int, is_last: bool, n_groups: int, _: int, survivors: np.ndarray) -> pa.Table:
+def _extend(step: int, is_last: bool, post: Post, _: int, survivors: np.ndarray) -> pa.Table:
     """Pair each repeated window with the one ``step`` words on, where that repeats too."""
     position, (doc, place, name) = _in_reading_order(survivors)
     right = np.minimum(np.searchsorted(position, position + step), len(position) - 1)
     left = np.flatnonzero(position[right] == position + step)
-    name = name.view(np.uint64)
-    longer = arrays.combine(name[left], name[right[left]])
-    return _post(doc[left], place[left], longer, name[left].astype(np.uint32), is_last, n_groups)
+    first, second = name.view(np.uint64)[[left, right[left]]]
+    longer = Windows(doc[left], place[left], arrays.combine(first, second), first.astype(np.uint32))
+    return _by_name(longer, is_last, post)
 
 
-def _post(doc, place, name, witness, is_last: bool, n_groups: int) -> pa.Table:
+def _by_name(windows: Windows, is_last: bool, post: Post) -> pa.Table:
     """Address windows to the group of their name, but only one of each that is at hand.
 
     The other occurrences are already known to repeat and are spread evenly, so a passage that a
     third of the corpus shares costs its group one record per sender. At the last level, repeats
     within the earliest document are left for ``_cut`` to find.
     """
-    kind, earliest, counts = _kinds(doc, name, witness)
-    is_later = doc > earliest[kind]
+    kind, earliest, counts = windows.kinds()
+    is_later = windows.doc > earliest[kind]
     envoy_of = np.empty(len(counts), np.int64)
     envoy_of[kind[~is_later]] = np.flatnonzero(~is_later)
     is_envoy = envoy_of[kind] == np.arange(len(kind))
     repeats = is_later if is_last else counts[kind] > 1
-    address = np.where(is_envoy, name, arrays.mix(doc.view(np.uint64))) % n_groups
+    address = np.where(is_envoy, windows.name, arrays.mix(windows.doc.view(np.uint64)))
     sent = is_envoy | repeats
-    columns = (column[sent] for column in (doc, place, name, witness, repeats))
-    return _WINDOWS.pack(address[sent], columns)
+    return post.pack(address[sent] % post.n_groups, (one[sent] for one in (*windows, repeats)))
 
 
-def _sift(is_last: bool, n_groups: int, _: int, windows: np.ndarray) -> pa.Table:
+def _sift(is_last: bool, post: Post, _: int, records: np.ndarray) -> pa.Table:
     """Send the windows that repeat to their documents; at the last level only the later ones."""
-    doc, place, name, witness, repeats = windows
-    kind, earliest, counts = _kinds(doc, name, witness)
-    kept = np.flatnonzero((repeats > 0) | (doc > earliest[kind] if is_last else counts[kind] > 1))
-    kept = kept[np.argsort(doc[kept], kind="stable")]
-    address = arrays.mix(doc[kept].view(np.uint64)) % n_groups
-    return _SURVIVORS.pack(address, [doc[kept], place[kept], name[kept] * (not is_last)])
+    windows, is_known = Windows(*records[:-1]), records[-1] > 0
+    kind, earliest, counts = windows.kinds()
+    repeats = windows.doc > earliest[kind] if is_last else counts[kind] > 1
+    kept = np.flatnonzero(is_known | repeats)
+    doc, place, name = records[:3, kept[np.argsort(windows.doc[kept], kind="stable")]]
+    address = arrays.mix(doc.astype(np.uint64)) % post.n_groups
+    return post.pack(address, [doc, place, name * (not is_last)])
 
 
 def _runs(_: int, survivors: np.ndarray) -> pa.Table:
@@ -150,7 +195,9 @@ def _runs(_: int, survivors: np.ndarray) -> pa.Table:
     )
 
 
-def _cut(lengths: list[int], texts: pa.Array, run_starts: pa.Array, run_lengths: pa.Array):
+def _cut(
+    lengths: list[int], texts: pa.Array, run_starts: pa.Array, run_lengths: pa.Array
+) -> pa.Array:
     words = arrays.Words(texts)
     removed = np.flatnonzero(_covered(words, lengths, run_starts, run_lengths))
     owner = np.searchsorted(words.bounds, removed, "right") - 1
@@ -185,10 +232,13 @@ def _covered(
     return begun > np.concatenate([np.zeros(lengths[-1], int), begun])[: len(begun)]
 
 
-def _without_spans(words: arrays.Words, first, end, text_of) -> pa.Array:
+def _without_spans(
+    words: arrays.Words, first: np.ndarray, end: np.ndarray, text_of: np.ndarray
+) -> pa.Array:
     """Each span goes with the space after it, unless that breaks a line which keeps words."""
     start, stop = words.starts[first], words.ends[end - 1]
-    next_word = np.minimum(np.append(words.starts, len(words.data))[end], words.text_bounds[text_of + 1])
+    text_end = words.text_bounds[text_of + 1]
+    next_word = np.minimum(np.append(words.starts, len(words.data))[end], text_end)
     opens_line = (first == words.bounds[text_of]) | (words.data[start - 1] == ord("\n"))
     ends_line = words.data[next_word - 1] == ord("\n")
     stop = np.where(ends_line & ~opens_line, stop, next_word)
@@ -211,18 +261,6 @@ def _seed_names(hashes: np.ndarray, length: int) -> np.ndarray:
     return names
 
 
-def _kinds(doc, name, witness) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Number equal windows alike, and give each kind's smallest document and its count."""
-    order = np.argsort(name)
-    bounds = arrays.run_bounds(name[order])
-    if witness.any() and len(arrays.run_bounds(name[order], witness[order])) > len(bounds):
-        order = np.lexsort([witness, name])
-        bounds = arrays.run_bounds(name[order], witness[order])
-    kind = np.empty(len(order), np.int64)
-    kind[order] = arrays.owners(bounds)
-    return kind, np.minimum.reduceat(doc[order], bounds[:-1]), np.diff(bounds)
-
-
 def _in_reading_order(survivors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct survivors by document and place, after positions that count words there."""
     doc, place, _ = survivors
