@@ -149,7 +149,7 @@ def _planes(records: np.ndarray) -> bytes:
     records = records.copy()
     records[0, 1:] = np.diff(records[0])
     planes = records.view(np.uint8).reshape(len(records), -1, 8).transpose(0, 2, 1)
-    return bytes([len(records)]) + planes.tobytes()
+    return bytes([len(records)]) + np.ascontiguousarray(planes).tobytes()
 
 
 def _of_one_table(function: Callable) -> Callable[[pa.Table], pa.Table]:
