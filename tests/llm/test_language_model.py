@@ -37,16 +37,17 @@ def plain_scores(training: list[tuple], rows: list[tuple]) -> list[tuple]:
     for contexts, token in (step for _, text in training for step in in_context(text)):
         for context in contexts:
             followers[context][token] += 1
-    results = []
+    results, totals = [], Counter({context: seen.total() for context, seen in followers.items()})
     for doc_id, text in rows:
         base = score = 0.0
         for contexts, token in in_context(text):
             chance = (counts[token] + 1) / mass
             base += math.log10(chance)
-            for seen in (followers[context] for context in contexts):
+            for context in contexts:
+                seen = followers[context]
                 spare = smoothing.concentration + smoothing.discount * len(seen)
                 own = max(seen[token] - smoothing.discount, 0)
-                chance = (own + spare * chance) / (seen.total() + smoothing.concentration)
+                chance = (own + spare * chance) / (totals[context] + smoothing.concentration)
             score += math.log10(chance)
         known = sum(token in counts for token in tokens_of(text))
         results.append((doc_id, len(tokens_of(text)), known, base, score))

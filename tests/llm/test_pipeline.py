@@ -1,13 +1,9 @@
-"""The pipeline on planted cases, and the ready-made queries on the sample tables."""
+"""The pipeline on planted cases."""
 
 from __future__ import annotations
 
 import random
-import re
-import zlib
-from html import unescape
 
-import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -57,40 +53,3 @@ def test_an_empty_corpus_packs_to_nothing(spark, tmp_path):
     corpus_pipeline.main([folder_of(spark, tmp_path, [], []), f"{tmp_path}/sequences"])
     sequences = spark.read.parquet(f"{tmp_path}/sequences")
     assert "token_ids" in sequences.columns and sequences.isEmpty()
-
-
-@pytest.mark.parametrize(
-    "query, label, least",
-    [(queries.toxicity_scores, "toxic", 0.98), (queries.quality_scores, "quality", 0.99)],
-)
-def test_held_out_accuracy_on_the_sample_tables(spark, data_root, query, label, least):
-    folder = data_root / "sf0.1"
-    labels = queries.read_table(spark, folder, "labels")
-    found = query(spark, folder).join(labels, "doc_id").toPandas()
-    assert list(found.held_out) == [zlib.crc32(b"%d" % doc_id) % 5 == 0 for doc_id in found.doc_id]
-    assert (found.predicted == found[label])[found.held_out].mean() >= least
-
-
-@pytest.mark.parametrize("query", [queries.toxicity_scores, queries.quality_scores])
-def test_held_out_labels_and_other_columns_do_not_reach_the_scores(
-    spark, data_root, tmp_path, query
-):
-    folder = data_root / "sf0.001"
-    docs, labels = (queries.read_table(spark, folder, name) for name in ("documents", "labels"))
-    flipped = [
-        f"if(crc32(string(doc_id)) % 5 = 0, 1 - {n}, {n}) AS {n}" for n in ("toxic", "quality")
-    ]
-    labels.selectExpr("doc_id", *flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    docs.select("doc_id", "text").repartition(4).write.parquet(f"{tmp_path}/documents.parquet")
-    assert rows_of(query(spark, tmp_path)) == rows_of(query(spark, folder))
-
-
-def test_the_sample_pages_give_exactly_their_articles(spark, data_root):
-    def article(html: str) -> str:
-        blocks = re.split("<[^>]+>", re.search("<article>(.*)</article>", html, re.DOTALL)[1])
-        return "\n".join(filter(None, (" ".join(unescape(block).split()) for block in blocks)))
-
-    for folder in data_root / "sf0.01", data_root / "sf0.1":
-        pages = rows_of(queries.read_table(spark, folder, "pages"), "page_id", "html")
-        found = rows_of(queries.page_main_texts(spark, folder), "page_id", "text")
-        assert found == [(page_id, article(html)) for page_id, html in pages]

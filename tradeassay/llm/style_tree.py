@@ -40,6 +40,8 @@ class Pruning:
     min_page_share: float = 0.005
     # A branch goes if it has less than this share of the importance of the page's main content.
     min_importance: float = 0.4
+    # A page whose weightiest node has less importance than this has no main content to go by.
+    min_main_importance: float = 0.16
     presentation_weight: float = 0.2
     use_markup: bool = True
 
@@ -115,7 +117,7 @@ def main_text(page: Page, tree: dict[int, tuple[float, float]], pruning: Pruning
 
     # A marked article is content even if the site has published it on every page.
     is_article = pruning.use_markup and nodes[main].in_article
-    is_content = is_article or own[main] >= pruning.min_importance**2
+    is_content = is_article or own[main] >= pruning.min_main_importance
     limit = pruning.min_importance * (content[main] if is_content else 1.0)
     spine = {main}
     for n in reversed(range(main + 1)):
