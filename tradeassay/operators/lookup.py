@@ -43,12 +43,13 @@ class Lookup:
     of each hot key dealt over as many slices as they need and its row copied to each slice.
 
     ``table`` is read more than once, so it should be stored; ``Lookup.staged`` sees to that.
+    A part of a table that has been measured may be ``known_to_fit``.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], known_to_fit: bool = False):
         self.table = table
         self._keys = list(keys)
-        self._fits = fits_broadcast(table)
+        self._fits = known_to_fit or fits_broadcast(table)
 
     @classmethod
     def staged(cls, rows: DataFrame, keys: Sequence[str]) -> Lookup:
