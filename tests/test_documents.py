@@ -189,6 +189,13 @@ def test_every_item_and_every_unshipped_transaction_gets_a_status(spark, any_lim
     )
 
 
+def test_a_second_invoice_is_checked_on_its_own_figures(spark):
+    bill = f"{BILL}\nInvoice: T00001\nWeight: 400 kg\nWeight: 600 kg\nInvoice: T00002\nWeight: 2 t"
+    ledger = ledger_of(spark, [{}, {"txn_date": dt.date(2023, 9, 1)}, {}])
+    findings = cross_check(materialize(extract_facts(documents_of(spark, [bill]))), ledger)
+    assert rows_of(findings, "item_no", "status") == [(1, "MATCH"), (2, "MATCH"), (3, "MISMATCH")]
+
+
 def test_the_nearest_listed_name_is_reported_once_per_document(spark):
     lines = [
         '1,"ORÉ, Tarvo",x',

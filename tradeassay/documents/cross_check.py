@@ -37,13 +37,15 @@ def cross_check(facts: DataFrame, ledger: DataFrame) -> DataFrame:
     * MATCH: every stated figure was compared, and all facts agree.
     * NO_BILL_OF_LADING, for the trades.
     """
+    # A document has one date, but may bundle the trades of months. The first item dates it.
+    days_apart = F.when(F.col("item_no") == 1, F.abs(F.datediff("stated_date", "txn_date")))
     agreements = {
         "vendor": _same_name("stated_vendor_id", "vendor_id"),
         "country": _same_name("stated_country", "vendor_country"),
         "commodity": _same_name("stated_commodity", "commodity"),
         "quantity": _close("stated_volume_mt", "volume_mt", QUANTITY_TOLERANCE),
         "amount": _close("stated_value_usd", "total_value_usd", AMOUNT_TOLERANCE),
-        "date": F.abs(F.datediff("stated_date", "txn_date")) <= MAX_DATE_GAP_DAYS,
+        "date": days_apart <= MAX_DATE_GAP_DAYS,
     }
     unbooked = F.isnotnull("stated_value_usd") & F.isnull("total_value_usd")
     gaps = {"quantity": F.col("volume_unreadable"), "amount": F.col("amount_unreadable") | unbooked}
