@@ -8,6 +8,7 @@ factor per level, and a hub costs one row per block, not one per edge.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,9 +28,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named after an arbitrary one of its nodes.
     """
     levels: list[DataFrame] = []
-    while not levels or not edges.isEmpty():
-        rooted = _block_roots(edges, len(levels))
-        roots = materialize(rooted.groupBy("node").agg(F.collect_set("root").alias("roots")))
+    block_rows = size_limit(edges.sparkSession, SLICE_ROWS)
+    while (n_edges := edges.count()) or not levels:
+        # Edges spread thinly over many partitions would hardly contract.
+        n_blocks = max(1, math.ceil(n_edges / block_rows))
+        packed = edges.select("a", "b").distinct().coalesce(n_blocks)
+        by_node = _block_roots(packed, len(levels), block_rows).groupBy("node")
+        roots = materialize(by_node.agg(F.collect_set("root").alias("roots")))
         levels.append(roots.selectExpr("node", "array_min(roots) AS component"))
         edges = roots.selectExpr("array_min(roots) AS a", "explode(roots) AS b").where("a != b")
 
@@ -53,9 +58,8 @@ def smallest_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray
     return root
 
 
-def _block_roots(edges: DataFrame, level: int) -> DataFrame:
+def _block_roots(edges: DataFrame, level: int, block_rows: int) -> DataFrame:
     ship_library(edges.sparkSession)
-    block_rows = size_limit(edges.sparkSession, SLICE_ROWS)
 
     def collapse(block: pd.DataFrame) -> pd.DataFrame:
         ends, nodes = pd.factorize(np.concatenate([block.a, block.b]))
@@ -75,5 +79,5 @@ def _block_roots(edges: DataFrame, level: int) -> DataFrame:
             yield collapse(pd.concat(block))
 
     # Sorting makes a task that is run again form the same blocks and give the same roots.
-    ordered = edges.select("a", "b").distinct().sortWithinPartitions("a", "b")
+    ordered = edges.sortWithinPartitions("a", "b")
     return ordered.mapInPandas(collapse_blocks, "node string, root string")
