@@ -16,6 +16,8 @@ import numpy as np
 # Log-odds beyond this are certain in double precision, and would overflow when multiplied.
 _MAX_LOG_ODDS = 40.0
 _HISTORY = 8
+# Whole chains are solved together until they have about this many positions.
+_BLOCK_POSITIONS = 2**15
 
 
 @dataclass(frozen=True)
@@ -39,6 +41,15 @@ class Chain:
         self, scores: np.ndarray, linked: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, float]:
         """P(1 here), P(1 here and at the position before), and the log of the partition sum."""
+        single, pair, log_sum = np.empty(len(scores)), np.empty(len(scores)), 0.0
+        starts = np.flatnonzero(~linked)
+        cuts = starts[np.unique(starts // _BLOCK_POSITIONS, return_index=True)[1]].tolist()
+        for block in map(slice, cuts, [*cuts[1:], None]):
+            single[block], pair[block], part = self._solve(scores[block], linked[block])
+            log_sum += part
+        return single, pair, log_sum
+
+    def _solve(self, scores: np.ndarray, linked: np.ndarray) -> tuple:
         field = scores + self.bias + self.enter * linked + self.leave * np.roll(linked, -1)
         odds = np.exp(np.clip(field, -_MAX_LOG_ODDS, _MAX_LOG_ODDS))
         together = np.clip(self.stay - self.enter - self.leave, -_MAX_LOG_ODDS, _MAX_LOG_ODDS)

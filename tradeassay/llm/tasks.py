@@ -42,6 +42,8 @@ def per_block(
             arguments = batch.flatten()
             for block in blocks(arguments[0], size):
                 yield function(*(argument[block] for argument in arguments))
+                # The pool would keep its peak for as long as the worker is reused.
+                pa.default_memory_pool().release_unused()
 
     # Otherwise a filter on the result is pushed below it and calls the function a second time.
     return F.arrow_udf(apply, result_type).asNondeterministic()(F.struct(*columns))

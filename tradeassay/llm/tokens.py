@@ -92,7 +92,6 @@ class BlockEncoder:
             order = np.argsort(merged, kind="stable")
             self._hashes, self._ids = merged[order], all_ids.take(order)
             self._stretches = pa.concat_arrays([self._stretches, stretches]).take(order)
-            pa.default_memory_pool().release_unused()
         return all_ids.take(at)
 
 
