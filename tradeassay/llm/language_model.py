@@ -139,10 +139,10 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     # Copies of a row send their sums under one number, which is then divided among them.
     text_id = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(or_empty("text")))
     texts = docs.select(text_id.alias("doc_id"), "text")
-    # A shard that is asked more than its share, as for a very common word, gets more tasks.
     to_texts = Post(parcels.group_count(texts))
-    copies = max(1, round(to_texts.n_groups / model.n_shards))
-    to_shards = Post(copies * model.n_shards, salted=True)
+    turns = max(1, round(to_texts.n_groups / model.n_shards))
+    # A shard that is asked more than its share, as for a very common word, gets more tasks.
+    to_shards = Post(turns * model.n_shards, salted=True)
 
     def answered(ask: Callable, answer: Callable) -> DataFrame:
         questions = parcels.send(texts, partial(ask, model, to_shards))
@@ -266,10 +266,10 @@ def _questions(
     bounds: np.ndarray,
 ) -> pa.Table:
     """For more text than the model has seen, a shard serves several groups; a block picks one."""
-    copy = int(arrays.mix(text_ids[:1].view(np.uint64))[0]) % (post.n_groups // model.n_shards)
+    turn = int(arrays.mix(text_ids[:1].view(np.uint64))[0]) % (post.n_groups // model.n_shards)
     order = np.argsort(keys)
     records = keys[order], text_ids[arrays.owners(bounds)[order]]
-    return post.pack(copy * model.n_shards + shards[order], records)
+    return post.pack(turn * model.n_shards + shards[order], records)
 
 
 def _answer_vocabulary(model: LanguageModel, post: Post, group: int, asked: np.ndarray) -> pa.Table:
