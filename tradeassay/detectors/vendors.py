@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tradeassay.functions.numeric import total
 from tradeassay.functions.risk import is_near_threshold, price_deviation_pct
 from tradeassay.functions.text import normalise_place
-from tradeassay.operators.lookup import Lookup
+from tradeassay.operators.lookup import Lookup, fits_broadcast
 from tradeassay.operators.running import number_rows
 
 VENDOR_KEY = ["vendor_id", "vendor_country"]
@@ -85,7 +85,7 @@ def _short_listed(
     """Add ``is_sanctioned``: 1 if the vendor's country is ``spelled`` like a short-listed place."""
     listed = places.where("short_list").select(spelled("place").alias("place"), "short_list")
     return (
-        Lookup(listed.distinct(), ["place"])
+        Lookup(listed.distinct(), ["place"], known_to_fit=fits_broadcast(listed))
         .attach(rows.withColumn("place", spelled("vendor_country")), spread_by=spread_by)
         .select(*rows.columns, F.isnotnull("short_list").cast("int").alias("is_sanctioned"))
     )
