@@ -43,7 +43,7 @@ def test_packed_pieces_carry_the_checksums_of_their_ids(spark, folder, rows):
     found = rows_of(queries.packed_pieces(spark, folder))
     expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in pieces_of(rows, 1024)]
     assert [piece[:5] for piece in found] == expected
-    assert len({piece[5] for piece in found}) < 1.025 * sum(piece[3] for piece in found) / 1024
+    assert len({piece[5] for piece in found}) < 1.005 * sum(piece[3] for piece in found) / 1024
 
 
 def test_groups_come_with_hexadecimal_fingerprints(spark, folder, rows):

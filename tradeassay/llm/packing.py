@@ -103,9 +103,12 @@ def pack_pieces(
 ) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there; offsets have no gaps.
 
-    Pieces are dealt by hash into one stream per ``stream_documents`` of the ``n_documents``, and
-    arrive in the order of that hash. A task that is run again thus packs the same sequences, and
-    ties need no rule of their own. A null length counts as zero.
+    Pieces are dealt by hash into one stream per ``stream_documents`` of the ``n_documents``. Each
+    is placed for good as it arrives. They arrive in waves of about ``open_bins`` documents, the
+    longest of a wave first, so its short pieces find the bins of its long ones still open.
+
+    Ties go by hash, so a task that is run again packs the same sequences. A null length counts
+    as zero.
     """
     rows = carrying(
         pieces,
@@ -113,8 +116,10 @@ def pack_pieces(
         arrival=F.xxhash64("doc_id", "piece"),
         content=F.xxhash64("*"),
     )
-    streams = rows.repartition(max(1, math.ceil(n_documents / stream_documents)), "arrival")
-    streams = streams.sortWithinPartitions("arrival", "content")
+    n_streams = max(1, math.ceil(n_documents / stream_documents))
+    wave = F.pmod("arrival", F.lit(max(1, math.ceil(n_documents / n_streams / open_bins))))
+    streams = rows.repartition(n_streams, "arrival")
+    streams = streams.sortWithinPartitions(wave, F.desc("length"), "arrival", "content")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins, stream = OpenBins(capacity, open_bins), TaskContext.get().partitionId()
