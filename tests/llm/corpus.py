@@ -30,7 +30,7 @@ ODD_TEXTS = [
 # Names that the operators use for their own working columns, and some that are hard to quote.
 CLASHING = (
     "carried host spread result both cut leads line_hashes tree hashes pieces group lane records"
-    " text_id run_starts label draw count _slice _key_hash a.b `c` SCORE"
+    " text_id variant run_starts label draw count _slice _key_hash a.b `c` SCORE"
 ).split()
 
 

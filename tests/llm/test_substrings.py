@@ -64,6 +64,16 @@ def test_odd_rows_and_a_passage_in_most_documents(spark, any_limits):
     corpus.assert_clashes_survive(edited)
 
 
+@pytest.mark.parametrize("size", [1, 9])
+def test_different_texts_under_one_id_are_judged_each_on_its_own(spark, size):
+    rng = random.Random(27)
+    texts = [" ".join(rng.choices("ab", k=rng.randrange(40))) for _ in range(90)]
+    rows = [(rng.randrange(-6, 6), text) for text in texts]
+    rows += [rows[0], (rows[0][0], None), (None, texts[0])]
+    edited = remove_repeated_passages(docs_of(spark, rows), size, group_text_bytes=1000)
+    assert corpus.in_order(outcome(edited)) == deduplicated(rows, size)
+
+
 def test_what_is_kept_keeps_its_lines(spark):
     texts = ["a b c", "x\na b c\ny", "x  a b c\ny", "a b c x a\tb\nc y", "a b c"]
     edited = remove_repeated_passages(docs_of(spark, enumerate(texts)).where("doc_id != 1"), 3)
@@ -97,8 +107,8 @@ def test_doubling_goes_on_until_the_longest_repeat_is_passed(spark):
 
 
 def test_a_hot_window_is_not_sent_to_one_group():
-    texts = pa.array(["a b c d"] * 2000)
-    sent = substrings._seeds(4, False, parcels.Post(20), np.arange(2000), texts)
+    ids, texts = np.arange(2000), pa.array(["a b c d"] * 2000)
+    sent = substrings._seeds(4, False, parcels.Post(20), ids, texts, np.zeros_like(ids))
     sizes = [parcels.unpack(sent.slice(row, 1)).shape[1] for row in range(len(sent))]
     assert sum(sizes) == 2000 and max(sizes) < 150
 

@@ -68,6 +68,11 @@ def hex64(value: Column | str) -> Column:
     return F.lower(F.lpad(F.hex(value), 16, "0"))
 
 
+def input_split() -> Column:
+    """A salt for a join by document: repeated rows differ only in where they are read."""
+    return F.spark_partition_id()
+
+
 def carrying(rows: DataFrame, **working: Column) -> DataFrame:
     """The ``working`` columns beside ``carried``, a struct in which no input name can clash."""
     return rows.select(F.struct("*").alias("carried"), *_named(working))

@@ -16,10 +16,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeassay.llm.arrays import run_bounds
+from tradeassay.llm.columns import or_empty
 from tradeassay.llm.tasks import blocks, map_partitions
 from tradeassay.operators.shipping import ship_library
 from tradeassay.operators.staging import materialize
@@ -122,20 +123,31 @@ def group_count(docs: DataFrame, text_bytes: int = GROUP_TEXT_BYTES) -> int:
     return max(math.ceil(total / text_bytes), min(partitions, 1 + 32 * total // text_bytes))
 
 
-def send(docs: DataFrame, parcels_of: Callable[[np.ndarray, pa.Array], pa.Table]) -> DataFrame:
-    """The parcels made from each block of ids and texts. Rows without an id are left out.
+def text_variant(docs: DataFrame) -> Column:
+    """A number that tells apart the different texts under one ``doc_id``.
 
-    Blocks follow the order of the ids, so a task that is run again sends the very same parcels.
+    If no id repeats it is zero, which takes no room in a parcel. Only the ids are read to see so.
+    """
+    repeated = docs.select("doc_id").dropna().groupBy("doc_id").count().where("count > 1")
+    return F.lit(0).cast("long") if repeated.isEmpty() else F.xxhash64(or_empty("text"))
+
+
+def send(docs: DataFrame, parcels_of: Callable[..., pa.Table], *numbers: str) -> DataFrame:
+    """The parcels made from each block of ids, texts and further columns of ``numbers``.
+
+    Rows without an id are left out. Blocks follow the order of the ids and numbers, so a task
+    that is run again sends the very same parcels.
     """
 
     def send_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch["text"], SENDER_TEXT_BYTES):
                 doc_ids, texts = batch["doc_id"][block].to_numpy(), batch["text"][block]
-                yield from parcels_of(doc_ids, texts).to_batches()
+                further = (batch[name][block].to_numpy() for name in numbers)
+                yield from parcels_of(doc_ids, texts, *further).to_batches()
 
-    known = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    return map_partitions(known.sortWithinPartitions("doc_id"), send_blocks, SCHEMA)
+    known = docs.select(F.col("doc_id").cast("long"), "text", *numbers).where("doc_id IS NOT NULL")
+    return map_partitions(known.sortWithinPartitions("doc_id", *numbers), send_blocks, SCHEMA)
 
 
 def settle(rows: DataFrame) -> DataFrame:

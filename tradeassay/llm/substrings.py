@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeassay.llm import arrays, parcels
-from tradeassay.llm.columns import carrying, restored
+from tradeassay.llm.columns import carrying, input_split, restored
 from tradeassay.llm.parcels import Post
 from tradeassay.llm.tasks import per_block
 from tradeassay.operators.lookup import Lookup
@@ -32,16 +32,20 @@ SEED_WORDS = 4
 
 # Seeds are by far the most numerous, and a false match only makes one more candidate.
 _SEED_NAME_BITS = 48
-_RUNS = "doc_id long, run_starts array<int>, run_lengths array<int>"
+_RUNS = "doc_id long, variant long, run_starts array<int>, run_lengths array<int>"
 _CUT = (
     "text string, n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>"
 )
 
 
 class Windows(NamedTuple):
-    """Each window's document and place, and its name with 32 more bits as a ``witness``."""
+    """Each window's text and place, and its name with 32 more bits as a ``witness``.
+
+    A text is known by its document's id and its ``variant`` under that id.
+    """
 
     doc: np.ndarray
+    variant: np.ndarray
     place: np.ndarray
     name: np.ndarray
     witness: np.ndarray
@@ -73,14 +77,14 @@ def remove_repeated_passages(
     Windows are judged on the input, whole texts of any length, and the rest keeps its layout.
 
     Every row is returned. A null text has no words and stays null. A repeat within one document,
-    or between repeated rows, removes nothing, as neither id is smaller; rows that share an id must
-    be copies. A row without an id neither loses words nor makes others lose any.
+    or between rows that share an id, copies or not, removes nothing, as neither id is smaller.
+    A row without an id neither loses words nor makes others lose any.
     """
     lengths = window_lengths(seed_words, window_words)
-    post = Post(parcels.group_count(docs, group_text_bytes))
-    *_, (_, later) = _levels(docs, post, lengths, last=window_words)
-    runs = Lookup(parcels.settle(post.deliver(later, _runs, _RUNS)), ["doc_id"])
-    rows = carrying(docs, doc_id=F.col("doc_id"), spread=F.xxhash64("text"))
+    post, variant = Post(parcels.group_count(docs, group_text_bytes)), parcels.text_variant(docs)
+    *_, (_, later) = _levels(docs, variant, post, lengths, last=window_words)
+    runs = Lookup(parcels.settle(post.deliver(later, _runs, _RUNS)), ["doc_id", "variant"])
+    rows = carrying(docs, doc_id=F.col("doc_id"), variant=variant, spread=input_split())
     text = F.col("carried.text")
     cut = per_block(partial(_cut, lengths), _CUT, text, "run_starts", "run_lengths")
     edited = runs.attach(rows, spread_by="spread").select("carried", cut.alias("cut"))
@@ -94,8 +98,8 @@ def repeat_lengths(docs: DataFrame, seed_words: int = SEED_WORDS) -> DataFrame:
     This doubles until no candidate survives, and so shows what window to remove passages by.
     Repeats within a document and between repeated rows count here.
     """
-    post = Post(parcels.group_count(docs))
-    levels = _levels(docs, post, (seed_words << level for level in itertools.count()))
+    post, variant = Post(parcels.group_count(docs)), parcels.text_variant(docs)
+    levels = _levels(docs, variant, post, (seed_words << level for level in itertools.count()))
     reached = (
         post.deliver(survivors, _runs, _RUNS).select("doc_id", F.lit(length).alias("length"))
         for length, survivors in levels
@@ -115,17 +119,17 @@ def window_lengths(seed_words: int, window_words: int) -> list[int]:
 
 
 def _levels(
-    docs: DataFrame, post: Post, lengths: Iterable[int], last: int | None = None
+    docs: DataFrame, variant: Column, post: Post, lengths: Iterable[int], last: int | None = None
 ) -> Iterator[tuple[int, DataFrame]]:
     """Each length with the parcels of its repeated windows, addressed to their documents.
 
     At the ``last`` length, only the windows that an earlier document has survive.
     """
-    survivors = None
+    texts, survivors = docs.select("doc_id", "text", variant.alias("variant")), None
     for shorter, length in itertools.pairwise(itertools.chain([0], lengths)):
         is_last = length == last
         if survivors is None:
-            windows = parcels.send(docs, partial(_seeds, length, is_last, post))
+            windows = parcels.send(texts, partial(_seeds, length, is_last, post), "variant")
         else:
             windows = post.deliver(survivors, partial(_extend, length - shorter, is_last, post))
         survivors = parcels.settle(post.deliver(windows, partial(_sift, is_last, post)))
@@ -134,21 +138,25 @@ def _levels(
             return
 
 
-def _seeds(length: int, is_last: bool, post: Post, ids: np.ndarray, texts: pa.Array) -> pa.Table:
+def _seeds(
+    length: int, is_last: bool, post: Post, ids: np.ndarray, texts: pa.Array, variants: np.ndarray
+) -> pa.Table:
     words = arrays.Words(texts)
     fits = _has_room(words.bounds, length)
     name = _seed_names(words.hashes(), length)[fits] >> (0 if is_last else 64 - _SEED_NAME_BITS)
-    doc, place = ids[arrays.owners(words.bounds)[fits]], arrays.places(words.bounds)[fits]
-    return _by_name(Windows(doc, place, name, np.zeros(len(name), np.uint32)), is_last, post)
+    text, place = arrays.owners(words.bounds)[fits], arrays.places(words.bounds)[fits]
+    seeds = Windows(ids[text], variants[text], place, name, np.zeros(len(name), np.uint32))
+    return _by_name(seeds, is_last, post)
 
 
 def _extend(step: int, is_last: bool, post: Post, _: int, survivors: np.ndarray) -> pa.Table:
     """Pair each repeated window with the one ``step`` words on, where that repeats too."""
-    position, (doc, place, name) = _in_reading_order(survivors)
+    position, (*origin, name) = _in_reading_order(survivors)
     right = np.minimum(np.searchsorted(position, position + step), len(position) - 1)
     left = np.flatnonzero(position[right] == position + step)
     first, second = name.view(np.uint64)[[left, right[left]]]
-    longer = Windows(doc[left], place[left], arrays.combine(first, second), first.astype(np.uint32))
+    origin = (column[left] for column in origin)
+    longer = Windows(*origin, arrays.combine(first, second), first.astype(np.uint32))
     return _by_name(longer, is_last, post)
 
 
@@ -157,15 +165,17 @@ def _by_name(windows: Windows, is_last: bool, post: Post) -> pa.Table:
 
     The other occurrences are already known to repeat and are spread evenly, so a passage that a
     third of the corpus shares costs its group one record per sender. At the last level, repeats
-    within the earliest document are left for ``_cut`` to find.
+    within the earliest text are left for ``_cut`` to find, and texts that tie with it go along.
     """
     kind, earliest, counts = windows.kinds()
     is_later = windows.doc > earliest[kind]
     envoy_of = np.empty(len(counts), np.int64)
     envoy_of[kind[~is_later]] = np.flatnonzero(~is_later)
     is_envoy = envoy_of[kind] == np.arange(len(kind))
+    if is_last:
+        is_envoy |= ~is_later & (windows.variant != windows.variant[envoy_of[kind]])
     repeats = is_later if is_last else counts[kind] > 1
-    address = np.where(is_envoy, windows.name, arrays.mix(windows.doc.view(np.uint64)))
+    address = np.where(is_envoy, windows.name, _text_address(windows.doc, windows.variant))
     sent = is_envoy | repeats
     return post.pack(address[sent] % post.n_groups, (one[sent] for one in (*windows, repeats)))
 
@@ -176,21 +186,26 @@ def _sift(is_last: bool, post: Post, _: int, records: np.ndarray) -> pa.Table:
     kind, earliest, counts = windows.kinds()
     repeats = windows.doc > earliest[kind] if is_last else counts[kind] > 1
     kept = np.flatnonzero(is_known | repeats)
-    doc, place, name = records[:3, kept[np.argsort(windows.doc[kept], kind="stable")]]
-    address = arrays.mix(doc.astype(np.uint64)) % post.n_groups
-    return post.pack(address, [doc, place, name * (not is_last)])
+    doc, variant, place, name = records[:4, kept[np.argsort(windows.doc[kept], kind="stable")]]
+    address = _text_address(doc, variant) % post.n_groups
+    return post.pack(address, [doc, variant, place, name * (not is_last)])
+
+
+def _text_address(doc: np.ndarray, variant: np.ndarray) -> np.ndarray:
+    return arrays.mix((doc ^ variant).view(np.uint64))
 
 
 def _runs(_: int, survivors: np.ndarray) -> pa.Table:
-    position, (doc, place, _) = _in_reading_order(survivors)
+    position, (doc, variant, place, _) = _in_reading_order(survivors)
     runs = arrays.run_bounds(position - np.arange(len(position)))
     firsts = runs[:-1]
-    by_doc = arrays.run_bounds(doc[firsts])
+    by_text = arrays.run_bounds(doc[firsts], variant[firsts])
     return pa.table(
         {
-            "doc_id": doc[firsts][by_doc[:-1]],
-            "run_starts": arrays.lists(place[firsts].astype(np.int32), by_doc),
-            "run_lengths": arrays.lists(np.diff(runs).astype(np.int32), by_doc),
+            "doc_id": doc[firsts][by_text[:-1]],
+            "variant": variant[firsts][by_text[:-1]],
+            "run_starts": arrays.lists(place[firsts].astype(np.int32), by_text),
+            "run_lengths": arrays.lists(np.diff(runs).astype(np.int32), by_text),
         }
     )
 
@@ -262,9 +277,9 @@ def _seed_names(hashes: np.ndarray, length: int) -> np.ndarray:
 
 
 def _in_reading_order(survivors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct survivors by document and place, after positions that count words there."""
-    doc, place, _ = survivors
-    position = np.unique(doc, return_inverse=True)[1] << 32 | place
+    """The distinct survivors by text and place, after positions that count words there."""
+    doc, variant, place, _ = survivors
+    position = np.unique(doc ^ variant, return_inverse=True)[1] << 32 | place
     order = np.argsort(position)
     order = order[arrays.run_bounds(position[order])[:-1]]
     return position[order], np.ascontiguousarray(survivors[:, order])
