@@ -105,6 +105,7 @@ def test_scores_equal_those_of_dictionaries_in_any_number_of_shards(spark, shard
         enumerate([*(walk(rng, rng.randrange(1, 90)) for _ in range(150)), *corpus.ODD_TEXTS])
     )
     rows += [rows[1], rows[3], (None, rows[1][1]), (None, None)]
+    rows += [(1, rows[2][1]), (1, None), (0, rows[1][1])]
     training = [row for row in rows if (row[0] or 0) % 3]
     model = fit_language_model(docs_of(spark, training), shard_text_bytes=shard_text_bytes)
     assert model.n_tokens == sum(len(tokens_of(text)) for _, text in training)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tradeassay import storage
 from tradeassay.llm import arrays, parcels
-from tradeassay.llm.columns import or_empty
+from tradeassay.llm.columns import input_split, or_empty
 from tradeassay.llm.mapped import map_arrays, save_arrays
 from tradeassay.llm.ngram_trie import ID_MASK, NO_WORD, NgramTrie, as_bigrams, ngram_keys, roots_of
 from tradeassay.llm.parcels import Post
@@ -132,12 +132,12 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Each row's ``doc_id`` with ``score``, the model's log10 probability of its whole text.
 
     Also gives ``n_tokens``, ``n_known`` (those seen in training), ``base_score`` (by add-one
-    unigrams) and ``perplexity``. A null or empty text is one end token. Repeated rows and rows
-    without an id are scored like any other; rows that share an id must be copies. Other columns
-    are ignored.
+    unigrams) and ``perplexity``. A null or empty text is one end token. Repeated rows, different
+    texts under one id and rows without an id are scored like any other. Other columns are ignored.
     """
     # Copies of a row send their sums under one number, which is then divided among them.
-    text_id = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(or_empty("text")))
+    by_id = F.col("doc_id").cast("long").bitwiseXOR(parcels.text_variant(docs))
+    text_id = F.coalesce(by_id, F.xxhash64(or_empty("text")))
     texts = docs.select(text_id.alias("doc_id"), "text")
     to_texts = Post(parcels.group_count(texts))
     turns = max(1, round(to_texts.n_groups / model.n_shards))
@@ -162,8 +162,10 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
             F.expr("sum(base + lift) / sum(copies) AS score"),
         )
     )
-    scored = Lookup.staged(scores, ["text_id"]).attach(names, spread_by="doc_id").drop("text_id")
-    return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
+    rows = names.withColumn("spread", input_split())
+    scored = Lookup.staged(scores, ["text_id"]).attach(rows, spread_by="spread")
+    perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
+    return scored.drop("text_id", "spread").withColumn("perplexity", perplexity)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
