@@ -83,3 +83,13 @@ def test_one_row_of_each_group_stays(spark, any_limits):
 
 def test_an_empty_table_has_no_groups(spark):
     assert simhash.drop_near_duplicates(docs_of(spark, [])).isEmpty()
+
+
+def test_different_texts_under_one_id_stay_or_go_each_with_its_own_group(spark, any_limits):
+    rng = random.Random(28)
+    old, new, other = (prose(rng) for _ in range(3))
+    rows = [(1, old), (2, old), (2, new), (2, new), (2, other), (2, f" {other}"), (3, other)]
+    kept = rows_of(simhash.drop_near_duplicates(docs_of(spark, rows)), "doc_id", "text")
+    assert sorted((doc_id, text.strip()) for doc_id, text in kept) == sorted(
+        [(1, old), (2, new), (2, other)]
+    )

@@ -17,7 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeassay.llm.arrays import bounds_of, owners
-from tradeassay.llm.columns import ascii_lower, carrying, once, restored, shingle_hashes, words_of
+from tradeassay.llm.columns import (
+    ascii_lower,
+    carrying,
+    input_split,
+    once,
+    restored,
+    shingle_hashes,
+    words_of,
+)
 from tradeassay.llm.tasks import blocks, map_partitions, per_block
 from tradeassay.operators.components import connected_components, smallest_connected
 from tradeassay.operators.lookup import Lookup
@@ -60,17 +68,19 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     """Keep one row of each of the ``near_duplicate_groups``: the one with the smallest id.
 
-    Of repeated rows one stays. Rows without an id cannot be told apart and all stay.
+    Of repeated rows one stays. Different texts under one id are judged each on its own, and
+    their ties go by hash. Rows without an id cannot be told apart and all stay.
     """
+    identity = F.struct("doc_id", F.xxhash64("text").alias("variant"))
+    rows = carrying(docs, doc_id=F.when(F.isnotnull("doc_id"), identity))
     fates = (
-        near_duplicate_groups(docs, **options)
+        near_duplicate_groups(rows.select("doc_id", "carried.text"), **options)
         .where("doc_id IS NOT NULL")
         .groupBy("doc_id")
         .agg(F.expr("bool_or(doc_id = component_id) AS leads"), F.count("*").alias("n_rows"))
     )
     affected = Lookup.staged(fates.where("NOT leads OR n_rows > 1").drop("n_rows"), ["doc_id"])
-    rows = carrying(docs, doc_id=F.col("doc_id"), spread=F.xxhash64("text"))
-    rows = affected.attach(rows, spread_by="spread")
+    rows = affected.attach(rows.withColumn("spread", input_split()), spread_by="spread")
     kept = rows.where("leads IS NULL")
     if not affected.table.where("leads").isEmpty():
         kept = kept.unionByName(rows.where("leads").dropDuplicates(["doc_id"]))
