@@ -22,7 +22,7 @@ CAPACITY = 1024
 END_ID = 2
 OPEN_BINS = 2048
 # Documents that one task packs. The room left unused at a stream's end is shared among as many.
-STREAM_DOCUMENTS = 32_768
+STREAM_DOCUMENTS = 8192
 
 _PIECES = "array<struct<piece: int, start: long, length: long, token_ids: binary>>"
 _STRETCHES_PER_CALL = 512

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tradeassay.llm.arrays import run_bounds
 from tradeassay.llm.columns import or_empty
-from tradeassay.llm.tasks import blocks, map_partitions
+from tradeassay.llm.tasks import blocks, map_partitions, release_memory
 from tradeassay.operators.shipping import ship_library
 from tradeassay.operators.staging import materialize
 from tradeassay.session import session_settings
@@ -132,7 +132,12 @@ def text_variant(docs: DataFrame) -> Column:
     return F.lit(0).cast("long") if repeated.isEmpty() else F.xxhash64(or_empty("text"))
 
 
-def send(docs: DataFrame, parcels_of: Callable[..., pa.Table], *numbers: str) -> DataFrame:
+def send(
+    docs: DataFrame,
+    parcels_of: Callable[..., pa.Table],
+    *numbers: str,
+    text_bytes: int = SENDER_TEXT_BYTES,
+) -> DataFrame:
     """The parcels made from each block of ids, texts and further columns of ``numbers``.
 
     Rows without an id are left out. Blocks follow the order of the ids and numbers, so a task
@@ -141,7 +146,7 @@ def send(docs: DataFrame, parcels_of: Callable[..., pa.Table], *numbers: str) ->
 
     def send_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch["text"], SENDER_TEXT_BYTES):
+            for block in blocks(batch["text"], text_bytes):
                 doc_ids, texts = batch["doc_id"][block].to_numpy(), batch["text"][block]
                 further = (batch[name][block].to_numpy() for name in numbers)
                 yield from parcels_of(doc_ids, texts, *further).to_batches()
@@ -168,6 +173,8 @@ def _of_one_table(function: Callable) -> Callable[[pa.Table], pa.Table]:
     """Spark reads from a function's signature how to call it."""
 
     def on_group(table: pa.Table) -> pa.Table:
-        return function(table)
+        result = function(table)
+        release_memory()
+        return result
 
     return on_group

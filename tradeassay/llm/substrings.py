@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeassay.llm import arrays, parcels
@@ -32,6 +32,8 @@ SEED_WORDS = 4
 
 # Seeds are by far the most numerous, and a false match only makes one more candidate.
 _SEED_NAME_BITS = 48
+# Sorting a block's seeds takes over fifty times the memory of its text.
+_SEED_TEXT_BYTES = 2 * 2**20
 _RUNS = "doc_id long, variant long, run_starts array<int>, run_lengths array<int>"
 _CUT = (
     "text string, n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>"
@@ -129,7 +131,8 @@ def _levels(
     for shorter, length in itertools.pairwise(itertools.chain([0], lengths)):
         is_last = length == last
         if survivors is None:
-            windows = parcels.send(texts, partial(_seeds, length, is_last, post), "variant")
+            seeds = partial(_seeds, length, is_last, post)
+            windows = parcels.send(texts, seeds, "variant", text_bytes=_SEED_TEXT_BYTES)
         else:
             windows = post.deliver(survivors, partial(_extend, length - shorter, is_last, post))
         survivors = parcels.settle(post.deliver(windows, partial(_sift, is_last, post)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -15,6 +17,22 @@ from tradeassay.operators.shipping import ship_library
 # Bytes of text, or items of lists, that are worked on at once. A longer row is a block of its own.
 BLOCK_SIZE = 2**20
 
+# What this worker has built for its tasks, by builder, with a digest of what it was built from.
+worker_tools: dict[Callable, tuple[str, object]] = {}
+
+
+def release_memory() -> None:
+    """Hand back freed memory, which the allocators would keep for as long as a worker is reused."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
+def make_room() -> None:
+    """Give up the tools of earlier jobs too, ahead of work that needs all of a worker's share."""
+    worker_tools.clear()
+    release_memory()
+
 
 def blocks(values: pa.Array, size: int = BLOCK_SIZE) -> Iterator[slice]:
     """Cut texts, binaries or lists into runs of whole rows with about ``size`` bytes or items."""
@@ -44,6 +62,7 @@ def per_block(
                 yield function(*(argument[block] for argument in arguments))
                 # The pool would keep its peak for as long as the worker is reused.
                 pa.default_memory_pool().release_unused()
+        release_memory()
 
     # Otherwise a filter on the result is pushed below it and calls the function a second time.
     return F.arrow_udf(apply, result_type).asNondeterministic()(F.struct(*columns))
@@ -54,6 +73,12 @@ def map_partitions(
     function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
     schema,
 ) -> DataFrame:
-    """``mapInArrow`` for a function that uses this library."""
+    """``mapInArrow`` for a function that uses this library, in a worker that is left lean."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make_room()
+        yield from function(batches)
+        release_memory()
+
+    return rows.mapInArrow(apply, schema)

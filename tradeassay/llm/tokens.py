@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 from tradeassay.llm.arrays import binaries, flat_bytes, hash_spans, is_space
+from tradeassay.llm.tasks import worker_tools
 
 ID_TYPE = np.dtype("<u4")
 # Bytes of text whose distinct words are looked up together.
@@ -26,7 +27,6 @@ _MAX_VOCABULARY_BYTES = 256 * 2**20
 _MEMO_BYTES = 32 * 2**20
 
 Tool = TypeVar("Tool")
-_built: dict[Callable, tuple[str, object]] = {}
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -47,9 +47,9 @@ class FromVocabulary(Generic[Tool]):
 
     def get(self) -> Tool:
         """The worker's tool, with whatever it has cached in earlier tasks."""
-        if _built.get(self._build, ("",))[0] != self._digest:
-            _built[self._build] = self._digest, self._build(self._content.value)
-        return _built[self._build][1]
+        if worker_tools.get(self._build, ("",))[0] != self._digest:
+            worker_tools[self._build] = self._digest, self._build(self._content.value)
+        return worker_tools[self._build][1]
 
 
 class BlockEncoder:
