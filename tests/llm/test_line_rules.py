@@ -78,7 +78,24 @@ def test_copies_count_once_and_the_limit_grows_with_the_host(spark):
         assert n_removed == n_edited and all_kept
 
 
-def test_an_empty_table_and_an_unbounded_limit(spark):
+def test_a_large_host_loses_the_same_lines_as_a_small_one(spark, any_limits):
+    # The texts and their notice are made up for the test.
+    rng = random.Random(27)
+    notice, at_the_limit = sentence(rng, 8), sentence(rng, 9)
+    bodies = [prose(rng, 2) + f"\n{at_the_limit}" * (n < 5) for n in range(700)]
+    rows = [(n, body + f"\n{notice}" * 2 * (n < 6), "large") for n, body in enumerate(bodies)]
+    rows += [(700 + n, rows[n][1], "small") for n in range(6)]
+    rows += [(706, rows[0][1], "other"), *[(707, rows[0][1], "large")] * 30]
+    judged = apply_quality_rules(docs_of(spark, rows))
+    assert rows_of(judged, "doc_id", "text", "n_removed_lines") == [
+        *((n, body, 2 * (n < 6)) for n, body in enumerate(bodies)),
+        *((700 + n, bodies[n], 2) for n in range(6)),
+        (706, rows[0][1], 0),
+        *[(707, bodies[0], 2)] * 30,
+    ]
+
+
+def test_an_empty_table_and_a_negative_share(spark):
     assert apply_quality_rules(docs_of(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="max_line_share"):
-        apply_quality_rules(docs_of(spark, []), Limits(max_line_share=0))
+        apply_quality_rules(docs_of(spark, []), Limits(max_line_share=-0.01))

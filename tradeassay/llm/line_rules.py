@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tradeassay.llm.columns import (
     WORD,
     carrying,
+    input_split,
     let,
-    no_hashes,
     once,
     or_empty,
     restored,
@@ -34,9 +34,10 @@ _LOW_HALF = 2**32 - 1
 class Limits:
     """When a line is boilerplate, and when a document is rejected."""
 
-    # A line goes if more documents of its host have it than both of these allow.
+    # A line goes if more documents of its host have it than this, however large the host is.
     max_line_documents: int = 5
-    max_line_share: float = 0.01
+    # A caller may also spare the lines that no more than this share of a host's documents have.
+    max_line_share: float = 0.0
     # A document fails on its own if it is shorter or more repetitive than this.
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -58,11 +59,17 @@ def apply_quality_rules(
     host form one host. Repeated rows and exact copies count as one document and get one verdict,
     so a page does not lose its lines for having been fetched often. Texts are read whole.
     """
-    rows = carrying(docs, text=F.col("text"), host=F.xxhash64(host), spread=F.xxhash64("doc_id"))
-    boilerplate = Lookup.staged(boilerplate_by_host(rows, limits), ["host"])
+    rows = carrying(
+        docs,
+        text=F.col("text"),
+        host=F.xxhash64(host),
+        document=F.xxhash64(or_empty("text")),
+        spread=F.xxhash64("doc_id"),
+    )
+    boilerplate = Lookup.staged(boilerplate_by_document(rows, limits), ["host", "document"])
     both = F.struct(
         text_measures(F.col("text")).alias("before"),
-        _without(F.col("text"), F.coalesce("line_hashes", no_hashes())).alias("after"),
+        _without(F.col("text"), F.col("line_hashes")).alias("after"),
     )
     rows = boilerplate.attach(rows, spread_by="spread")
     judged = rows.select("carried", once(both).alias("both")).select("carried", "both.*")
@@ -81,32 +88,36 @@ def apply_quality_rules(
     )
 
 
-def boilerplate_by_host(rows: DataFrame, limits: Limits) -> DataFrame:
-    """For each ``host`` the ``line_hashes`` above the limits.
+def boilerplate_by_document(rows: DataFrame, limits: Limits) -> DataFrame:
+    """For each ``host`` and ``document`` that has lines above the limits, their ``line_hashes``.
 
-    A host's list cannot outgrow the mean lines of its documents divided by ``max_line_share``,
-    however many documents it has. Counts are made distinct per document before they are summed,
-    so neither a hot host nor a hot line meets in one task.
+    A list holds only the document's own lines, so a host may repeat any number of them. Counts are
+    made distinct per document before they are summed, and joined back by a ``Lookup``, so neither
+    a hot host nor a hot line meets in one task.
     """
-    if limits.max_line_share <= 0:
-        raise ValueError("max_line_share must be positive")
-    hashes = F.transform(_worded_lines(F.col("text")), _line_hash)
-    # The null line is in every document, so its count is the host's.
-    lines = F.concat(hashes, F.array(F.lit(None).cast("long")))
-    counts = materialize(
-        rows.select("host", F.xxhash64(or_empty("text")).alias("document"), lines.alias("lines"))
-        .select("host", "document", F.explode_outer("lines").alias("line"))
-        .groupBy("host", "line")
+    if limits.max_line_share < 0:
+        raise ValueError("max_line_share must not be negative")
+    hashes = F.array_distinct(F.transform(_worded_lines(F.col("text")), _line_hash))
+    listed = materialize(rows.select("host", "document", hashes.alias("lines")))
+    lines = listed.select("host", "document", F.explode("lines").alias("line"))
+    repeated = (
+        lines.groupBy("host", "line")
         .agg(F.count_distinct("document").alias("n_documents"))
         .where(F.col("n_documents") > limits.max_line_documents)
     )
-    totals = counts.where("line IS NULL").selectExpr("host", "n_documents AS n_on_host")
+    if limits.max_line_share:
+        totals = listed.groupBy("host").agg(F.count_distinct("document").alias("n_on_host"))
+        repeated = (
+            Lookup.staged(totals, ["host"])
+            .attach(materialize(repeated), "inner", spread_by="line")
+            .where(F.col("n_documents") > limits.max_line_share * F.col("n_on_host"))
+        )
+    salted = lines.withColumn("spread", F.xxhash64("document", input_split()))
     return (
-        Lookup(totals, ["host"])
-        .attach(counts.where("line IS NOT NULL"), "inner", spread_by="line")
-        .where(F.col("n_documents") > limits.max_line_share * F.col("n_on_host"))
-        .groupBy("host")
-        .agg(F.collect_list("line").alias("line_hashes"))
+        Lookup.staged(repeated.select("host", "line"), ["host", "line"])
+        .attach(salted, "inner", spread_by="spread")
+        .groupBy("host", "document")
+        .agg(F.collect_set("line").alias("line_hashes"))
     )
 
 
@@ -173,6 +184,8 @@ def _line_hash(line: Column) -> Column:
 
 
 def _without(text: Column, line_hashes: Column) -> Column:
+    """The text without the listed lines, and what that removed. A null list removes nothing."""
+
     def strip(lines: Column) -> Column:
         def outcome(removed: Column) -> Column:
             rest = let(
