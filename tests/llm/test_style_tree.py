@@ -104,6 +104,22 @@ def test_a_template_with_meaningless_markup_is_learned_from_its_site(spark, any_
     assert rows_of(found, "page_id", "text") == [*expected, (30, ""), (31, notice)]
 
 
+def test_a_small_template_is_learned_on_a_large_site(spark, any_limits):
+    # The site and its notice are made up for the test.
+    rng = random.Random(28)
+    notice, texts = sentence(rng, 40), [sentence(rng, 15) for _ in range(700)]
+    sources = [f"<div class=x>{text}</div><div class=y>{notice}</div>" for text in texts[:3]]
+    sources += [f"<div>{text}</div>" for text in texts[3:]]
+    rows = [(n, f"https://site.example/{n}", source) for n, source in enumerate(sources)]
+    rows += [(700, "https://site.example/copy", sources[0])] * 30
+    rows += [(701, "https://other.example/", sources[0])]
+    assert rows_of(extract_main_text(pages_of(spark, rows)), "page_id", "text") == [
+        *enumerate(texts),
+        *[(700, texts[0])] * 30,
+        (701, f"{texts[0]}\n{notice}"),
+    ]
+
+
 def test_copies_keep_their_article_and_odd_rows_have_a_result(spark):
     rows = [(n, "http://a.example/", f"<nav>{n}</nav><article>Same é</article>") for n in range(5)]
     rows += [(5, None, "<div>Copied</div>")] * 4 + [(6, "", None), (None, "no url", "")]

@@ -18,8 +18,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeassay.llm.columns import carrying, or_empty, restored
+from tradeassay.llm.columns import carrying, input_split, or_empty, restored
 from tradeassay.llm.markup import DECLARED, SUGGESTED, Node, Page
+from tradeassay.llm.parcels import settle
 from tradeassay.llm.tasks import per_block
 from tradeassay.operators.lookup import Lookup
 from tradeassay.operators.staging import materialize
@@ -34,10 +35,9 @@ _UNKNOWN = (1.0, 1.0)
 class Pruning:
     """What belongs to a site's tree, and what is cut."""
 
-    # A node is in the tree if this many of the site's distinct pages, and this share, have it.
+    # A node is in the tree if this many of the site's distinct pages have it, on any size of site.
     # Any other is a page's own and fully important.
     min_pages: int = 3
-    min_page_share: float = 0.005
     # A branch goes if it has less than this share of the importance of the page's main content.
     min_importance: float = 0.4
     # A page whose weightiest node has less importance than this has no main content to go by.
@@ -45,6 +45,10 @@ class Pruning:
     presentation_weight: float = 0.2
     use_markup: bool = True
 
+    def __post_init__(self):
+        if self.min_pages < 2:
+            raise ValueError("a style tree needs at least two pages")
+
 
 def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFrame:
     """Add ``text``, the blocks of the whole ``html`` that survive pruning, and ``n_chars``.
@@ -54,10 +58,9 @@ def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFra
     ``url`` form one site, and repeated rows and exact copies count once in the tree. Of equally
     weighty nodes the first is the main content.
     """
-    trees = site_style_trees(pages, pruning).groupBy("host")
-    by_host = trees.agg(F.collect_list(F.struct("node", "presentation", "content")).alias("tree"))
-    rows = carrying(pages, host=_host(), spread=F.xxhash64("page_id", "url"))
-    rows = Lookup.staged(by_host, ["host"]).attach(rows, spread_by="spread")
+    trees = Lookup(settle(_trees_by_page(pages, pruning)), ["host", "page"])
+    rows = carrying(pages, host=_host(), page=_page(), spread=F.xxhash64("page_id", "url"))
+    rows = trees.attach(rows, spread_by="spread")
     text = per_block(partial(_main_texts, pruning), "string", F.col("carried.html"), "tree")
     extracted = rows.select("carried", text.alias("text"))
     return restored(extracted, text=F.col("text"), n_chars=F.length("text").cast("long"))
@@ -68,18 +71,20 @@ def site_style_trees(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFram
 
     Presentation is the entropy of the node's styles. Content is one less the entropy with which
     its blocks of text spread over the pages, averaged by length. Both are to the base of the
-    node's pages. A tree cannot outgrow the mean nodes per page divided by ``min_page_share``, and
-    it is built from sums, so no site's pages ever meet in one task.
+    node's pages. A tree has every node that reaches ``min_pages``, and it is built from sums, so
+    no site's pages ever meet in one task.
     """
-    if pruning.min_page_share <= 0 or pruning.min_pages < 2:
-        raise ValueError("a style tree needs a positive page share and at least two pages")
-    listed = pages.select(
-        _host().alias("host"),
-        F.xxhash64(or_empty("html")).alias("page"),
-        per_block(_features, _FEATURES, "html").alias("features"),
-    )
+    return _merged(_features_by_page(pages), pruning)
+
+
+def _features_by_page(pages: DataFrame) -> DataFrame:
+    features = per_block(_features, _FEATURES, "html")
+    return pages.select(_host().alias("host"), _page().alias("page"), features.alias("features"))
+
+
+def _merged(listed: DataFrame, pruning: Pruning) -> DataFrame:
     # A feature without characters is a style, and a node has one on each of its pages.
-    nodes = materialize(
+    return (
         listed.select("host", "page", F.inline("features"))
         .groupBy("host", "node", "feature", "chars")
         .agg(F.count_distinct("page").alias("n"))
@@ -90,12 +95,6 @@ def site_style_trees(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFram
             F.expr("try_divide(sum(chars * n * ln(n)), sum(chars * n)) AS text_sameness"),
         )
         .where(F.col("n_pages") >= pruning.min_pages)
-    )
-    totals = nodes.where(F.col("node") == _ROOT).selectExpr("host", "n_pages AS n_on_host")
-    return (
-        Lookup(totals, ["host"])
-        .attach(nodes, "inner", spread_by="node")
-        .where(F.col("n_pages") >= pruning.min_page_share * F.col("n_on_host"))
         .selectExpr(
             "host",
             "node",
@@ -106,6 +105,20 @@ def site_style_trees(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFram
     )
 
 
+def _trees_by_page(pages: DataFrame, pruning: Pruning) -> DataFrame:
+    """For each ``host`` and ``page`` the ``tree`` of its own nodes, so no row grows with a site."""
+    listed = materialize(_features_by_page(pages))
+    keys = F.array_distinct("features.node")
+    nodes = listed.select("host", "page", F.explode(keys).alias("node"))
+    salted = nodes.withColumn("spread", F.xxhash64("page", input_split()))
+    return (
+        Lookup(settle(_merged(listed, pruning).drop("n_pages")), ["host", "node"])
+        .attach(salted, "inner", spread_by="spread")
+        .groupBy("host", "page")
+        .agg(F.collect_set(F.struct("node", "presentation", "content")).alias("tree"))
+    )
+
+
 def main_text(page: Page, tree: dict[int, tuple[float, float]], pruning: Pruning) -> str:
     """Prune a page by its site's ``tree``, the presentation and content importance of each key."""
     nodes = page.nodes
@@ -168,6 +181,10 @@ def _host() -> Column:
     return F.lower(F.regexp_extract(or_empty("url"), r"//(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
+def _page() -> Column:
+    return F.xxhash64(or_empty("html"))
+
+
 def _features(sources: pa.Array) -> pa.Array:
     def of(page: Page) -> list[tuple[int, int, int]]:
         digest = xxhash.xxh64_intdigest
