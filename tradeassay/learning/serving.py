@@ -5,12 +5,14 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeassay.learning.classifiers import Forest
+from tradeassay import storage
+from tradeassay.learning.classifiers import FOREST_DEPTH, Forest
 from tradeassay.learning.features import BASE_FEATURES, CategoryCodes, with_base_features
+from tradeassay.learning.trees import Trees
+from tradeassay.operators.shipping import ship_library
 from tradeassay.sinks.store import Store
 
 _CURRENT_MODEL = "fraud_model"
@@ -35,7 +37,7 @@ class FraudModel:
         folder = store.model_folder(model_id)
         self.codes.table.write.parquet(f"{folder}/codes")
         if self.forest.model is not None:
-            self.forest.model.save(f"{folder}/forest")
+            self.forest.model.save(store.spark, f"{folder}/trees")
         pointer = store.spark.range(1, numPartitions=1).select(
             F.lit(model_id).alias("model_id"),
             F.lit(self.forest.model is None).alias("is_untrained"),
@@ -49,11 +51,14 @@ class FraudModel:
 
     @classmethod
     def load(cls, store: Store) -> FraudModel:
-        """The model last saved to ``store``."""
+        """The model last saved to ``store``, whose forest may also be in MLlib's format."""
+        ship_library(store.spark)
         pointer = store.table(_CURRENT_MODEL).read().first().asDict()
         folder, model = store.model_folder(pointer["model_id"]), None
-        if not pointer.get("is_untrained"):
-            model = RandomForestClassificationModel.load(f"{folder}/forest")
+        if storage.exists(store.spark, f"{folder}/forest"):
+            model = Trees.read_mllib(store.spark, f"{folder}/forest", FOREST_DEPTH)
+        elif not pointer.get("is_untrained"):
+            model = Trees.load(store.spark, f"{folder}/trees")
         codes = CategoryCodes(store.spark.read.parquet(f"{folder}/codes"))
         return cls(codes, Forest(BASE_FEATURES, model))
 
