@@ -114,6 +114,18 @@ def test_the_regression_reaches_the_optimum(spark, examples):
     assert list(explained.coefficient) == pytest.approx([*coefficients, intercept], abs=0.01)
 
 
+@pytest.mark.parametrize("start_rows", [10, 300])
+def test_a_large_regression_reaches_the_optimum_of_all_rows(examples, monkeypatch, start_rows):
+    monkeypatch.setattr(classifiers, "MAX_MLLIB_ROWS", 100)
+    monkeypatch.setattr(classifiers, "_START_ROWS", start_rows)
+    monkeypatch.delattr(classifiers, "LogisticRegression")
+    model, table = Logistic.fit(examples, BASE_FEATURES), examples.toPandas()
+    scales = [std or np.inf for std in model.stds]
+    standardised = (table[list(BASE_FEATURES)].to_numpy() - model.means) / scales
+    expected = gradient_descent_fit(standardised, table.label.to_numpy())
+    assert [model.intercept, *model.coefficients] == pytest.approx(expected, abs=1e-3)
+
+
 @pytest.mark.parametrize("classifier", [Logistic, Forest])
 @pytest.mark.parametrize("label", [0, 1])
 def test_one_class_alone_is_always_predicted(examples, classifier, label):
