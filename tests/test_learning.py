@@ -164,6 +164,16 @@ def test_cross_validation_tests_every_row_once_and_finds_the_fraud(trials):
         assert folds.f1.mean() > 0.85
 
 
+def test_large_folds_are_judged_alike_without_being_cached(examples, trials, monkeypatch):
+    monkeypatch.setattr(classifiers, "MAX_MLLIB_ROWS", 100)
+    monkeypatch.delattr(classifiers, "LogisticRegression")
+    monkeypatch.setattr(validation, "CLASSIFIERS", {"logistic": Logistic})
+    found = validation.fold_scores(validation.run_trials(examples).values())
+    expected = validation.fold_scores(trials["logistic", fold] for fold in range(5))
+    counts = ("fold", "tp", "fp", "tn", "fn")
+    assert rows_of(found, *counts) == rows_of(expected, *counts)
+
+
 def test_the_forest_relies_on_the_planted_feature(spark, trials):
     importances = trials["forest", 0].model.explain(spark)
     first, *_ = rows_of(importances, "importance_rank", "feature", "band")
