@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeassay.detectors.vendors import VENDOR_KEY, vendor_rollup
-from tradeassay.operators.lookup import Lookup, broadcast_if_small
+from tradeassay.operators.lookup import Lookup, broadcast_if_small, sift
 from tradeassay.operators.staging import concurrently, materialize
 from tradeassay.plans.loading import check_deliveries, quarantine_rejects
 from tradeassay.plans.risk_table import RISK_TABLE, publish_scores
@@ -25,11 +25,11 @@ _KEY, *_VALUES = TRANSACTIONS.names
 def compare_deliveries(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """Each delivered row with the ``old`` values that it replaces, and its ``merge_action``.
 
-    The action is inserted, updated or unchanged. While the delivered ids fit a broadcast, the
-    stored rows that they do not name are not shuffled.
+    The action is inserted, updated or unchanged. Stored rows are sifted by the delivered ids
+    before they are shuffled.
     """
     new = materialize(delivered.select(_KEY, F.struct(*_VALUES).alias("new")))
-    named, _ = Lookup(new.select(_KEY), [_KEY]).split(stored)
+    named, _ = sift(stored, new, _KEY)
     action = (
         F.when(F.isnull("old"), "inserted")
         .when(F.col("old").eqNullSafe(F.col("new")), "unchanged")
@@ -110,13 +110,11 @@ def run_rescore(inputs: Inputs, store: Store, csv_path: str | None = None) -> di
     before, brought = store.table("transactions").last_amendment()
     old, new = concurrently(
         store.spark,
-        lambda: scored_ledger(before, outside),
+        lambda: materialize(scored_ledger(before, outside).select(_KEY, COMPOSITE, "risk_tier")),
         lambda: publish_scores(store_scored_ledger(inputs, store, outside), store),
     )
     changes = (
-        _verdicts(old, "old")
-        .join(_verdicts(new, "new"), _KEY)
-        .where("old_tier != new_tier")
+        _tier_changes(old, new)
         .join(brought.select(_KEY, F.lit(True).alias("was_corrected")), _KEY, "left")
         .fillna(False)
         .select(_KEY, "old_composite", "new_composite", "old_tier", "new_tier", "was_corrected")
@@ -124,5 +122,14 @@ def run_rescore(inputs: Inputs, store: Store, csv_path: str | None = None) -> di
     return {**tables, RISK_TABLE: new, "tier_changes": store.table("tier_changes").replace(changes)}
 
 
+def _tier_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Both verdicts where the tiers differ. Rows that are LOW in both runs need not meet."""
+    raised = old.select(_KEY, "risk_tier").union(new.select(_KEY, "risk_tier"))
+    raised = raised.where("risk_tier != 'LOW'")
+    earlier, _ = sift(_verdicts(old, "old"), raised, _KEY)
+    later, _ = sift(_verdicts(new, "new"), raised, _KEY)
+    return earlier.join(later, _KEY).where("old_tier != new_tier")
+
+
 def _verdicts(scored: DataFrame, run: str) -> DataFrame:
     return scored.selectExpr(_KEY, f"{COMPOSITE} AS {run}_composite", f"risk_tier AS {run}_tier")
