@@ -76,3 +76,9 @@ def test_rows_that_stay_low_are_not_shuffled_to_compare_tiers(spark):
     changes = corrections._tier_changes(old, new)
     assert rows_of(changes) == [(1, 0, "HIGH", 0, "LOW"), (3, 0, "LOW", 0, "HIGH")]
     assert shuffled_rows(changes) < 100
+
+
+def test_kept_rows_are_not_shuffled_to_get_their_action(merged):
+    actions = [row[-1] for row in rows_of(merged)]
+    assert actions == ["kept"] * 2950 + ["updated"] * 50 + ["inserted"] * 50
+    assert shuffled_rows(merged) < 1200

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeassay.detectors.vendors import VENDOR_KEY, vendor_rollup
-from tradeassay.operators.lookup import Lookup, broadcast_if_small, sift
+from tradeassay.operators.lookup import Lookup, join_few, sift
 from tradeassay.operators.staging import concurrently, materialize
 from tradeassay.plans.loading import check_deliveries, quarantine_rejects
 from tradeassay.plans.risk_table import RISK_TABLE, publish_scores
@@ -86,8 +86,8 @@ def run_merge(inputs: Inputs, store: Store, csv_path: str | None = None) -> dict
                 if vendors.exists():
                     places = inputs["sanctioned_places"]
                     vendors.replace(refresh_vendors(vendors.read(), changes, merged, places))
-        actions = broadcast_if_small(compared.select(_KEY, "merge_action"))
-        return transactions.read().join(actions, _KEY, "left").fillna("kept", ["merge_action"])
+        actions = compared.select(_KEY, "merge_action")
+        return join_few(transactions.read(), actions, _KEY, "left").fillna("kept", ["merge_action"])
 
     merged, tables = concurrently(store.spark, merge, lambda: quarantine_rejects(checked, store))
     if vendors.exists():
