@@ -19,6 +19,13 @@ def test_an_export_is_read_back_unchanged(spark, store):
     assert rows_of(store.export("report").replace(table)) == rows_of(table)
 
 
+def test_a_large_export_is_cut_into_files_that_keep_its_order(spark, store, tiny_limits):
+    export = store.export("report")
+    assert rows_of(export.replace(spark.range(0, 50, 1, 1))) == [(n,) for n in range(50)]
+    files = [file.read_text().split() for file in sorted(Path(export.current_path()).glob("*.csv"))]
+    assert files == [["id", *map(str, range(50)[start : start + 20])] for start in (0, 20, 40)]
+
+
 def test_an_empty_export_has_its_header(spark, store):
     export = store.export("report")
     assert export.replace(spark.range(0).selectExpr("id", "'' AS note")).isEmpty()
