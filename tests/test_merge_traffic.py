@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 
 from tests.awkward import csv_line
 from tests.support import instant, land, rows_of, trades
+from tradeassay.learning.serving import FraudModel
 from tradeassay.operators.lookup import fits_broadcast, join_few
 from tradeassay.operators.staging import materialize
-from tradeassay.plans import corrections
+from tradeassay.plans import corrections, training
 from tradeassay.policy import COMPOSITE
 from tradeassay.session import BROADCAST_BYTES, session_settings
 from tradeassay.sources.inputs import Inputs
@@ -82,3 +83,19 @@ def test_kept_rows_are_not_shuffled_to_get_their_action(merged):
     actions = [row[-1] for row in rows_of(merged)]
     assert actions == ["kept"] * 2950 + ["updated"] * 50 + ["inserted"] * 50
     assert shuffled_rows(merged) < 1200
+
+
+def test_booked_ids_are_not_shuffled_to_find_new_deliveries(spark, store, tmp_path, monkeypatch):
+    rows = trades([{}] * 3050)
+    lines = [(number, "a.csv", instant(0), csv_line(row)) for number, row in enumerate(rows[2950:])]
+    inputs = Inputs(spark, land(tmp_path / "in", ledger=rows[:3000], ledger_lines=lines))
+    FraudModel.fit(inputs["ledger"].limit(0)).save(store)
+    predict, judged = FraudModel.predict, []
+    monkeypatch.setattr(
+        FraudModel, "predict", lambda model, new: judged.append(new) or predict(model, new)
+    )
+    predictions = training.run_prediction(inputs, store)["predictions"]
+    new_ids = [row["transaction_id"] for row in rows[3000:]]
+    assert [row[0] for row in rows_of(predictions)] == new_ids
+    assert [row[0] for row in rows_of(judged[0])] == new_ids
+    assert shuffled_rows(judged[0]) < 600
