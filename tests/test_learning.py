@@ -12,7 +12,7 @@ from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tests.support import area_under_roc, ledger_of, rows_of
-from tradeassay.learning import classifiers, metrics, queries, validation
+from tradeassay.learning import classifiers, metrics, queries, regressions, validation
 from tradeassay.learning.classifiers import Forest, Logistic
 from tradeassay.learning.features import BASE_FEATURES, CategoryCodes, FeatureBuilder
 from tradeassay.learning.regressions import fit_per_segment
@@ -174,6 +174,33 @@ def test_large_folds_are_judged_alike_without_being_cached(examples, trials, mon
     assert rows_of(found, *counts) == rows_of(expected, *counts)
 
 
+def test_large_folds_share_their_passes_and_keep_their_own_fits(examples, monkeypatch):
+    monkeypatch.setattr(classifiers, "MAX_MLLIB_ROWS", 100)
+    monkeypatch.setattr(classifiers, "_START_ROWS", 300)
+    monkeypatch.setattr(validation, "CLASSIFIERS", {"logistic": Logistic})
+    sums_at, read = regressions._sums_at, []
+    monkeypatch.setattr(
+        regressions, "_sums_at", lambda *given: read.append(given[1].count()) or sums_at(*given)
+    )
+    trials, table = validation.run_trials(examples), examples.toPandas()
+    assert 0 < sum(n_rows > 500 for n_rows in read) <= 6
+    for fold in range(5):
+        model, train = trials["logistic", fold].model, table[table.fold != fold]
+        values = train[list(BASE_FEATURES)].to_numpy()
+        assert model.means == pytest.approx(values.mean(axis=0))
+        assert model.stds == pytest.approx(values.std(axis=0))
+        standardised = (values - model.means) / [std or np.inf for std in model.stds]
+        expected = gradient_descent_fit(standardised, train.label.to_numpy())
+        assert [model.intercept, *model.coefficients] == pytest.approx(expected, abs=1e-3)
+
+
+def test_forests_drawn_together_equal_those_drawn_alone(examples):
+    together = Forest.fit_without(examples, BASE_FEATURES, [1, 3], max_rows=150)
+    alone = Forest.fit(examples.where("fold != 3"), BASE_FEATURES, max_rows=150)
+    assert np.array_equal(together[1].model.threshold, alone.model.threshold)
+    assert not np.array_equal(together[0].model.threshold, alone.model.threshold)
+
+
 def test_the_forest_relies_on_the_planted_feature(spark, trials):
     importances = trials["forest", 0].model.explain(spark)
     first, *_ = rows_of(importances, "importance_rank", "feature", "band")
